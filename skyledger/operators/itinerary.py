@@ -117,26 +117,21 @@ def align_itineraries(df: DataFrame, flight_style: str = "alpha", stage: str = "
     )
 
 
-def _cut_pieces(cuts: Column, n: Column) -> Column:
-    """Pieces of an aligned row given sorted 1-based cut positions.
+def _cut_pieces(starts: Column, ends: Column) -> Column:
+    """Pieces of an aligned row given the 1-based first and last leg of each.
 
-    A cut after leg c ends one piece at leg c and starts the next at c + 1;
-    the airport at the cut (position c + 1) belongs to both pieces.
+    The airport after a piece's last leg closes it, so the airport at a cut
+    belongs to both neighbouring pieces.
     """
-    starts = F.concat(F.array(F.lit(1)), F.transform(cuts, lambda c: c + 1))
-    ends = F.concat(cuts, F.array(n))
-
-    def piece(p):
-        s = F.get(starts, p - 1)
-        e = F.get(ends, p - 1)
+    def piece(s, e):
         return F.struct(
-            p.cast("int").alias("part_no"),
+            F.lit(0).alias("part_no"),
             F.slice("flights", s, e - s + 1).alias("flights"),
             F.slice("dates", s, e - s + 1).alias("dates"),
             F.slice("airports", s, e - s + 2).alias("airports"),
         )
 
-    return F.transform(F.sequence(F.lit(1), F.size(starts)), piece)
+    return F.zip_with(starts, ends, piece)
 
 
 def split_on_date_gap(df: DataFrame, max_gap_days: int = 1, step: str = "date") -> DataFrame:
@@ -145,21 +140,28 @@ def split_on_date_gap(df: DataFrame, max_gap_days: int = 1, step: str = "date")
 
     Adds ``part_no`` (1, 2, ... in leg order). Uncut rows keep ``id`` and
     ``parent_id``; pieces get new ids with ``parent_id`` = the source id.
+    Intermediate lists (leg days, cut positions, piece bounds) are separate
+    columns so that each is computed once per row.
     """
     n = F.size("flights")
-    days = F.transform("dates", leading_date)
     legs = F.when(n >= 2, F.sequence(F.lit(1), n - 1)).otherwise(F.array().cast("array<int>"))
-    cuts = F.filter(legs, lambda i: F.abs(F.datediff(F.get(days, i), F.get(days, i - 1))) > max_gap_days)
-    whole = F.array(F.struct(F.lit(1).alias("part_no"), "flights", "dates", "airports"))
-    pieces = F.when(alive(), _cut_pieces(cuts, n)).otherwise(whole)
+    staged = df.withColumn("_days", F.transform("dates", leading_date))
+    staged = staged.withColumn("_cuts", F.when(alive(), F.filter(
+        legs, lambda i: F.abs(F.datediff(F.get(F.col("_days"), i), F.get(F.col("_days"), i - 1))) > max_gap_days))
+        .otherwise(F.array().cast("array<int>")))
+    staged = staged.withColumn("_starts", F.concat(F.array(F.lit(1)), F.transform("_cuts", lambda c: c + 1))) \
+                   .withColumn("_ends", F.concat(F.col("_cuts"), F.array(F.greatest(n, F.lit(1)))))
+    whole = F.array(F.struct(F.lit(0).alias("part_no"), "flights", "dates", "airports"))
+    pieces = F.when(F.size("_cuts") > 0, _cut_pieces(F.col("_starts"), F.col("_ends"))).otherwise(whole)
     keep = [c for c in df.columns if c not in LISTS + ("part_no",)]
-    out = df.select(*keep, F.size(pieces).alias("_pieces"), F.explode(pieces).alias("_p"))
-    split = F.col("_pieces") > 1
+    out = staged.select(*keep, (F.size("_cuts") > 0).alias("_split"), F.posexplode(pieces).alias("_pos", "_p"))
+    split = F.col("_split")
+    part_no = (F.col("_pos") + 1).cast("int")
     return out.select(
         *[c for c in keep if c not in ("id", "parent_id")],
-        F.when(split, child_id("id", step, "_p.part_no")).otherwise(F.col("id")).alias("id"),
+        F.when(split, child_id("id", step, part_no)).otherwise(F.col("id")).alias("id"),
         F.when(split, F.col("id")).otherwise(F.col("parent_id")).alias("parent_id"),
-        F.col("_p.part_no").alias("part_no"),
+        part_no.alias("part_no"),
         F.col("_p.flights").alias("flights"),
         F.col("_p.dates").alias("dates"),
         F.col("_p.airports").alias("airports"),

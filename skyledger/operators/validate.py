@@ -117,21 +117,34 @@ def verdict(faults: Column) -> Column:
 
 
 def default_checks(airline_col: str, repeated_airports_first: bool = False) -> list[Column]:
-    """The ordered verdicts of the validation stage."""
+    """The ordered fault lists of the validation stage."""
     checks = [
-        verdict(required_slot_faults()),
-        verdict(flight_number_faults()),
-        verdict(repeated_faults("flights", "FN_CONSECUTIVE_DUPLICATE")),
-        verdict(slot_count_faults()),
-        verdict(date_faults()),
-        verdict(airline_code_faults(airline_col)),
-        verdict(airport_faults()),
+        required_slot_faults(),
+        flight_number_faults(),
+        repeated_faults("flights", "FN_CONSECUTIVE_DUPLICATE"),
+        slot_count_faults(),
+        date_faults(),
+        airline_code_faults(airline_col),
+        airport_faults(),
     ]
     if repeated_airports_first:
-        checks.insert(0, verdict(repeated_faults("airports", "AP_CONSECUTIVE_DUPLICATE")))
+        checks.insert(0, repeated_faults("airports", "AP_CONSECUTIVE_DUPLICATE"))
     return checks
 
 
+def first_verdict(df: DataFrame, fault_lists: list[Column], live: Column) -> DataFrame:
+    """Add ``_v``: the verdict of the first fault list that is not empty.
+
+    Each list is its own column, computed once per live row, and the verdict
+    reads the first non-empty one.
+    """
+    names = [f"_faults{i}" for i in range(len(fault_lists))]
+    empty = F.array().cast(f"array<{FAULT}>")
+    df = df.withColumns({n: F.when(live, f).otherwise(empty) for n, f in zip(names, fault_lists)})
+    first = F.coalesce(*[F.when(F.size(n) > 0, F.col(n)) for n in names])
+    return df.withColumn("_vf", first).withColumn("_v", verdict(F.col("_vf"))).drop(*names, "_vf")
+
+
 def mark_duplicates(df: DataFrame, identity: list[str], order: list[str], row_key: str = "id") -> Column | DataFrame:
     """Add ``_first``: true on the first live row per identity.
 
@@ -156,19 +169,24 @@ def mark_duplicates(df: DataFrame, identity: list[str], order: list[str], row_ke
 
 def validate_itineraries(df: DataFrame, airline_col: str, identity: list[str], order: list[str],
                          stage: str = "validate", repeated_airports_first: bool = False,
-                         checks: list[Column] | None = None, clean_style: str = "alnum") -> DataFrame:
+                         checks: list[Column] | None = None, clean_style: str = "alnum",
+                         materialize=None) -> DataFrame:
     """Validate live rows, mark duplicate segments, normalise clean flights.
 
     Flights first get the loose scientific-notation repair. The first check
     that finds a fault sets ``reason_code`` and ``reason_detail``; passing rows
     are de-duplicated (losers get DUPLICATE_SEGMENT); clean rows get flight
     style ``clean_style``. Rows rejected earlier pass through unchanged.
+    ``materialize`` (frame -> frame) may store the verdicts before the
+    de-duplication reads them twice (winners and the join back).
     """
     live = F.col("reason_code").isNull()
     df = df.withColumn("flights", F.when(live, F.transform("flights", lambda f: repair_scientific(f, "loose")))
                        .otherwise(F.col("flights")))
     checks = checks if checks is not None else default_checks(airline_col, repeated_airports_first)
-    df = df.withColumn("_v", F.when(live, F.coalesce(*checks)))
+    df = first_verdict(df, checks, live)
+    if materialize is not None:
+        df = materialize(df)
     df = mark_duplicates(df, identity, order)
     failed = live & F.col("_v").isNotNull()
     dup = live & F.col("_v").isNull() & F.col("_first").isNull()

@@ -70,14 +70,16 @@ def split_stage(chain: DataFrame, profile: Profile, max_gap_days: int = 1) -> Da
 
 
 def validate_stage(chain: DataFrame, profile: Profile, stage: str = "validate",
-                   repeated_airports_first: bool = False) -> DataFrame:
+                   repeated_airports_first: bool = False, store=None, name: str = "validate") -> DataFrame:
+    materialize = None if store is None else (lambda df: store.write(df, f"{name}-verdicts"))
     return validate_itineraries(chain, profile.airline, list(profile.identity), [profile.key, "part_no", "id"],
-                                stage=stage, repeated_airports_first=repeated_airports_first)
+                                stage=stage, repeated_airports_first=repeated_airports_first,
+                                materialize=materialize)
 
 
-def route_step(chain: DataFrame, step: str, profile: Profile) -> DataFrame:
+def route_step(chain: DataFrame, step: str, profile: Profile, store=None, name: str = "route") -> DataFrame:
     if step == "revalidate":
-        return validate_stage(chain, profile, stage="route", repeated_airports_first=True)
+        return validate_stage(chain, profile, stage="route", repeated_airports_first=True, store=store, name=name)
     if step in SPLIT_RULES:
         return apply_split_rule(chain, SPLIT_RULES[step])
     if step in REJECT_RULES:
@@ -89,7 +91,8 @@ def route_stage(chain: DataFrame, profile: Profile, store, prefix: str = "route"
     """Run the profile's route steps in order, writing each step's result as
     its own stage (each step reads the previous step's written output)."""
     for i, step in enumerate(profile.route, start=1):
-        chain = store.write(route_step(chain, step, profile), f"{prefix}-{i:02d}-{step}")
+        name = f"{prefix}-{i:02d}-{step}"
+        chain = store.write(route_step(chain, step, profile, store, name), name)
     return chain
 
 
@@ -104,7 +107,8 @@ def clean_chain(source: DataFrame, profile: Profile, store, max_gap_days: int =
     """
     chain = start_chain(source, profile.key, id_col, parent_col)
     split = store.write(split_stage(chain, profile, max_gap_days), "split")
-    validated = store.write(validate_stage(split.filter(F.col("reason_code").isNull()), profile), "validate")
+    validated = store.write(validate_stage(split.filter(F.col("reason_code").isNull()), profile, store=store),
+                            "validate")
     routed = route_stage(validated.filter(F.col("reason_code").isNull()), profile, store)
     result = (split.filter(F.col("reason_code").isNotNull())
               .unionByName(validated.filter(F.col("reason_code").isNotNull()))

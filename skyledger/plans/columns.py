@@ -65,3 +65,65 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 rows with the smallest record id, in order (a top-k read)."""
     df = _exports(spark, data_dir)
     return df.select("record_id", "ticket_no", "flight_number", "sector").orderBy("record_id").limit(20)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over tables registered under their names); the tests
+# compare the jobs above with these statements.
+# ---------------------------------------------------------------------------
+
+PREVIEW_ROWS_SQL = """
+SELECT record_id, ticket_no, flight_number, sector FROM booking_exports ORDER BY record_id LIMIT 20
+"""
+
+_EXPORT_COLUMNS = ("record_id", "source_file", "company", "airline_pnr", "gds_pnr", "ticket_no",
+                   "invoice_refund_id", "group_name", "pax_name", "airline_code", "airline_name",
+                   "booking_status", "flight_number", "sector", "departure_date", "arrival_date", "exported_at")
+
+COLUMN_FILL_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS nulls, count({c}) AS filled FROM booking_exports"
+    for c in _EXPORT_COLUMNS)
+
+CLEAN_CELLS_SQL = "SELECT record_id, " + ", ".join(
+    f"nullif(regexp_replace(regexp_replace({c}, '[\\r\\n]', ' ', 'g'), '^\\s+|\\s+$', '', 'g'), '') AS {c}"
+    for c in ("company", "group_name", "pax_name")) + " FROM booking_exports"
+
+_CHAIN_SQL = """list_filter(list_transform(string_split(coalesce({col}, ''), '/'),
+                       lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), lambda x: x <> '')"""
+
+SECTOR_TO_AIRPORTS_SQL = f"""
+WITH t AS (SELECT record_id, {_CHAIN_SQL.format(col='sector')} AS chain FROM booking_exports),
+     p AS (SELECT record_id, chain, list_filter(chain, lambda x: contains(x, '-')) AS legs FROM t)
+SELECT record_id,
+  CASE WHEN len(legs) > 0 THEN
+    [regexp_replace(string_split(legs[1], '-')[1], '^\\s+|\\s+$', '', 'g')]
+    || list_transform(legs, lambda x: regexp_replace(string_split(x, '-')[-1], '^\\s+|\\s+$', '', 'g'))
+  ELSE [] END AS pairs,
+  chain
+FROM p
+"""
+
+_TOKENS_SQL = f"""
+WITH t AS (SELECT record_id, list_transform({_CHAIN_SQL.format(col='flight_number')},
+                                            lambda x: regexp_replace(x, '\\s', '', 'g')) AS toks FROM booking_exports),
+     u AS (SELECT record_id, unnest(range(1, len(toks) + 1)) AS pos, unnest(toks) AS token FROM t)
+"""
+
+REPAIR_SCIENTIFIC_NOTATION_SQL = _TOKENS_SQL + r"""
+SELECT record_id, CAST(pos AS INTEGER) AS pos, token,
+  regexp_replace(token, '^(\d+)(?:\.0+)?[eE]\+?(\d+)$', '\1E\2') AS loose,
+  regexp_replace(token, '^(\d+)\.0+[eE]\+?(\d+)$', '\1E\2') AS strict,
+  regexp_replace(regexp_replace(regexp_replace(regexp_replace(token,
+      '(\.[0-9]*[1-9])0+E', '\1E', 'g'), '\.0+E', 'E', 'g'), 'E\+0*', 'E', 'g'), 'E-0*', 'E-', 'g') AS chain
+FROM u
+"""
+
+NORMALIZE_FLIGHT_NUMBERS_SQL = _TOKENS_SQL + r"""
+SELECT record_id, CAST(pos AS INTEGER) AS pos, token,
+  regexp_replace(upper(regexp_replace(regexp_replace(token, '^(\d+)(?:\.0+)?[eE]\+?(\d+)$', '\1E\2'),
+                                      '\s', '', 'g')), '^([A-Z]{1,3})0+(\d)', '\1\2') AS alpha,
+  regexp_replace(upper(regexp_replace(token, '\s', '', 'g')), '^([A-Z0-9]{2,3}?)0*(\d+)$', '\1\2') AS alnum,
+  regexp_replace(upper(replace(token, '-', '')), '^([A-Z]+)0+(\d)', '\1\2') AS hyphen,
+  regexp_replace(token, '\s', '', 'g') AS spaces
+FROM u
+"""

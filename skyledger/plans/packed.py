@@ -14,7 +14,7 @@ from skyledger.operators.dimensions import airport_flags, lookup
 from skyledger.operators.itinerary import unpack_packed_exports
 from skyledger.operators.journeys import cascade
 from skyledger.operators.legs import legs_list, standard_legs
-from skyledger.plans.chain import PACKED, clean_chain, split_stage, start_chain
+from skyledger.plans.chain import PACKED, route_stage, split_stage, start_chain, validate_stage
 from skyledger.sources.sinks import export_legs_csv, read_csv_text
 from skyledger.sources.stages import StageStore
 from skyledger.sources.tables import read_table
@@ -48,10 +48,31 @@ class PackedRun:
                                                           "itineraries")
         return self._cache["itineraries"]
 
+    def _once(self, name: str, build):
+        if name not in self._cache:
+            self._cache[name] = build()
+        return self._cache[name]
+
+    def split(self) -> DataFrame:
+        """All rows after alignment and the calendar-day split (written)."""
+        return self._once("split", lambda: self.store.write(
+            split_stage(start_chain(self.itineraries(), "record_id"), PACKED), "split"))
+
+    def validated(self) -> DataFrame:
+        """Rows kept by the split, validated and de-duplicated (written)."""
+        return self._once("validate", lambda: self.store.write(validate_stage(
+            self.split().filter(F.col("reason_code").isNull()), PACKED, store=self.store), "validate"))
+
+    def routed(self) -> DataFrame:
+        """Clean validated rows after the ordered route rules (each written)."""
+        return self._once("route", lambda: route_stage(
+            self.validated().filter(F.col("reason_code").isNull()), PACKED, self.store))
+
     def stages(self) -> dict[str, DataFrame]:
-        if "stages" not in self._cache:
-            self._cache["stages"] = clean_chain(self.itineraries(), PACKED, self.store)
-        return self._cache["stages"]
+        result = (self.split().filter(F.col("reason_code").isNotNull())
+                  .unionByName(self.validated().filter(F.col("reason_code").isNotNull()))
+                  .unionByName(self.routed()))
+        return {"split": self.split(), "validate": self.validated(), "route": self.routed(), "result": result}
 
     def cleaned(self) -> DataFrame:
         """Final clean itineraries and every rejected row (written)."""
@@ -91,8 +112,7 @@ def load_packed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_itineraries_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aligned itineraries split on calendar-day gaps, plus rejected rows."""
     run = PackedRun(spark, data_dir)
-    chain = start_chain(run.itineraries(), "record_id")
-    split = run.store.write(split_stage(chain, PACKED), "split")
+    split = run.split()
     run.store.write(split.filter(F.col("reason_code").isNotNull()), "rejects-split")
     return split.select("record_id", "part_no", "id", "parent_id", "flights", "dates", "airports", "reason_code")
 
@@ -100,7 +120,7 @@ def split_itineraries_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation verdict of every row kept by the date split."""
     run = PackedRun(spark, data_dir)
-    validated = run.stages()["validate"]
+    validated = run.validated()
     run.store.write(validated.filter(F.col("reason_code").isNotNull()), "rejects-validate")
     return validated.select("record_id", "part_no", "id", "flights", "reason_code", "reason_detail")
 
@@ -108,7 +128,7 @@ def validate_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_route_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route splits and rejections over clean itineraries."""
     run = PackedRun(spark, data_dir)
-    routed = run.stages()["route"]
+    routed = run.routed()
     return routed.select("record_id", "id", "parent_id", "flights", "dates", "airports", "reason_code")
 
 

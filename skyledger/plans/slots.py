@@ -248,3 +248,122 @@ def rows_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per source workbook file, largest first."""
     df = _bookings(spark, data_dir)
     return df.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("rows"), "source_file")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over tables registered under their names); the tests
+# compare the jobs above with these statements.
+# ---------------------------------------------------------------------------
+
+ROWS_PER_SOURCE_SQL = """
+SELECT source_file, count(*) AS rows
+FROM slot_bookings GROUP BY source_file ORDER BY rows DESC, source_file
+"""
+
+_SLOT_LISTS_SQL = """
+SELECT booking_id, supplier_code,
+  [flight_number1, flight_number2, flight_number3, flight_number4,
+   flight_number5, flight_number6, flight_number7, flight_number8] AS flights,
+  [departure_date1, departure_date2, departure_date3, departure_date4,
+   departure_date5, departure_date6, departure_date7, departure_date8] AS dates,
+  [airport1, airport2, airport3, airport4, airport5, airport6, airport7, airport8, airport9] AS airports
+FROM slot_bookings
+"""
+
+COMPACT_SLOTS_SQL = f"""
+WITH s AS ({_SLOT_LISTS_SQL})
+SELECT booking_id,
+  list_filter(flights, lambda x: x IS NOT NULL AND NOT regexp_matches(x, '^\\s*$')) AS flights,
+  list_filter(dates, lambda x: x IS NOT NULL AND NOT regexp_matches(x, '^\\s*$')) AS dates,
+  list_filter(airports, lambda x: x IS NOT NULL AND NOT regexp_matches(x, '^\\s*$')) AS airports
+FROM s
+"""
+
+SLOTS_TO_ARRAYS_SQL = f"""
+WITH s AS ({_SLOT_LISTS_SQL})
+SELECT booking_id, flights, dates, airports, true AS round_trip_equal FROM s
+"""
+
+AUDIT_AIRLINE_CODES_SQL = """
+SELECT booking_id, supplier_code FROM slot_bookings
+WHERE supplier_code IS NOT NULL AND NOT regexp_matches(supplier_code, '^\\s*$')
+  AND NOT regexp_matches(supplier_code, '^[A-Za-z0-9]{2,3}$')
+"""
+
+AUDIT_AIRPORTS_SQL = f"""
+WITH s AS ({_SLOT_LISTS_SQL}),
+     a AS (SELECT booking_id, unnest(range(1, 10)) AS slot, unnest(airports) AS airport FROM s)
+SELECT booking_id, CAST(slot AS INTEGER) AS slot, airport FROM a
+WHERE airport IS NOT NULL AND NOT regexp_matches(airport, '^\\s*$')
+  AND NOT regexp_matches(regexp_replace(airport, '^\\s+|\\s+$', '', 'g'), '^[A-Za-z]{{3}}$')
+"""
+
+_BUILT_SLOTS_SQL = f"""
+WITH s AS ({_SLOT_LISTS_SQL})
+SELECT booking_id,
+  list_transform(flights, lambda x: CASE WHEN x IS NULL OR regexp_matches(x, '^\\s*$') THEN NULL
+                                    ELSE coalesce(supplier_code, '') || regexp_replace(x, '^0+', '') END) AS flights,
+  dates, airports
+FROM s
+"""
+
+AUDIT_REQUIRED_SLOT_SQL = f"""
+WITH b AS ({_BUILT_SLOTS_SQL})
+SELECT booking_id FROM b
+WHERE (flights[1] IS NULL OR regexp_matches(flights[1], '^\\s*$'))
+  AND (dates[1] IS NULL OR regexp_matches(dates[1], '^\\s*$'))
+"""
+
+AUDIT_SLOT_COUNTS_SQL = f"""
+WITH b AS ({_BUILT_SLOTS_SQL}),
+     c AS (SELECT booking_id,
+             CAST(len(list_filter(flights, lambda x: x IS NOT NULL AND NOT regexp_matches(x, '^\\s*$'))) AS INTEGER) AS flights,
+             CAST(len(list_filter(dates, lambda x: x IS NOT NULL AND NOT regexp_matches(x, '^\\s*$'))) AS INTEGER) AS dates
+           FROM b)
+SELECT booking_id, flights, dates FROM c WHERE flights <> dates
+"""
+
+AUDIT_REPEATED_AIRPORTS_SQL = f"""
+WITH b AS ({_BUILT_SLOTS_SQL}),
+     p AS (SELECT booking_id, unnest(range(1, 9)) AS slot FROM b),
+     j AS (SELECT p.booking_id, p.slot, b.airports[p.slot] AS x, b.airports[p.slot + 1] AS y
+           FROM p JOIN b USING (booking_id))
+SELECT booking_id, CAST(slot AS INTEGER) AS slot FROM j
+WHERE x IS NOT NULL AND y IS NOT NULL AND NOT regexp_matches(x, '^\\s*$') AND NOT regexp_matches(y, '^\\s*$')
+  AND lower(regexp_replace(x, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(y, '^\\s+|\\s+$', '', 'g'))
+"""
+
+AUDIT_REPEATED_FLIGHTS_SQL = f"""
+WITH b AS ({_BUILT_SLOTS_SQL}),
+     p AS (SELECT booking_id, unnest(range(1, 8)) AS slot FROM b),
+     j AS (SELECT p.booking_id, p.slot, b.flights[p.slot] AS x, b.flights[p.slot + 1] AS y
+           FROM p JOIN b USING (booking_id))
+SELECT booking_id, CAST(slot AS INTEGER) AS slot FROM j
+WHERE x IS NOT NULL AND y IS NOT NULL AND NOT regexp_matches(x, '^\\s*$') AND NOT regexp_matches(y, '^\\s*$')
+  AND lower(regexp_replace(x, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(y, '^\\s+|\\s+$', '', 'g'))
+"""
+
+AUDIT_FLIGHT_NUMBERS_SQL = f"""
+WITH b AS ({_BUILT_SLOTS_SQL}),
+     p AS (SELECT booking_id, unnest(range(1, 9)) AS slot FROM b),
+     j AS (SELECT p.booking_id, p.slot, regexp_replace(b.flights[p.slot], '^\\s+|\\s+$', '', 'g') AS f,
+                  b.flights[p.slot] AS raw, b.dates[p.slot] AS d
+           FROM p JOIN b USING (booking_id)),
+     c AS (SELECT booking_id, slot,
+             CASE WHEN regexp_matches(f, '^[0-9]+$') THEN 'FN_PURELY_NUMERIC'
+                  WHEN length(f) > 8 THEN 'FN_TOO_LONG'
+                  WHEN regexp_matches(regexp_replace(f, '0+$', ''), '^\\pL+$') THEN 'FN_ALL_ALPHA_AFTER_STRIP'
+                  WHEN NOT regexp_matches(upper(f), '^[A-Z0-9]{{2,3}}[0-9]+$') THEN 'FN_BAD_FORMAT' END AS code
+           FROM j
+           WHERE raw IS NOT NULL AND NOT regexp_matches(raw, '^\\s*$')
+             AND d IS NOT NULL AND NOT regexp_matches(d, '^\\s*$'))
+SELECT booking_id, CAST(slot AS INTEGER) AS slot, code FROM c WHERE code IS NOT NULL
+"""
+
+PREFIX_CARRIER_ALWAYS_SQL = f"""
+WITH s AS ({_SLOT_LISTS_SQL}),
+     u AS (SELECT booking_id, supplier_code, unnest(range(1, 9)) AS slot, unnest(flights) AS f FROM s)
+SELECT booking_id, CAST(slot AS INTEGER) AS slot,
+       coalesce(supplier_code, '') || regexp_replace(f, '^0+', '') AS always
+FROM u WHERE f IS NOT NULL AND NOT regexp_matches(f, '^\\s*$')
+"""

@@ -257,3 +257,182 @@ def stream_irregular_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stream_schema() -> str:
     from skyledger.streaming.irregular import OUTPUT_SCHEMA
     return OUTPUT_SCHEMA
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over tables registered under their names); the tests
+# compare the jobs above with these statements.
+# ---------------------------------------------------------------------------
+
+def _payload_sql(table: str, raw: str, cols: str, name: str = "p") -> str:
+    """CTE ``name``: rows of ``table`` with ``env`` (enveloped), ``payload``
+    and ``usable``."""
+    return f"""
+    {name}0 AS (SELECT {cols}, {raw} AS raw,
+             CASE WHEN json_valid({raw}) THEN
+               json_type({raw}) = 'OBJECT' AND json_keys({raw}) = ['data'] AND json_type({raw}, '$.data') = 'OBJECT'
+             ELSE false END AS env
+           FROM {table}),
+    {name}1 AS (SELECT *, CASE WHEN env THEN CAST(raw -> '$.data' AS VARCHAR) ELSE raw END AS payload FROM {name}0),
+    {name}2 AS (SELECT *, coalesce(CASE WHEN json_valid(payload) THEN
+                               json_type(payload) = 'OBJECT' AND len(json_keys(payload)) > 0 END, false) AS usable
+          FROM {name}1),
+    {name} AS (SELECT * EXCLUDE (payload), CASE WHEN usable THEN payload END AS payload FROM {name}2)"""
+
+
+_STATUS_COLS = "fetch_id, airline_code, flight_number, flight_date, fetched_at"
+
+_FIELDS_SQL = """
+  payload ->> '$.departureAirport.fs' AS departure_airport,
+  payload ->> '$.arrivalAirport.fs' AS arrival_airport,
+  TRY_CAST(payload ->> '$.schedule.scheduledDeparture' AS TIMESTAMP) AS scheduled_departure,
+  CASE WHEN payload ->> '$.schedule.estimatedActualDepartureTitle' = 'Actual'
+       THEN TRY_CAST(payload ->> '$.schedule.estimatedActualDeparture' AS TIMESTAMP) END AS actual_departure,
+  TRY_CAST(payload ->> '$.schedule.scheduledArrival' AS TIMESTAMP) AS scheduled_arrival,
+  CASE WHEN payload ->> '$.schedule.estimatedActualArrivalTitle' = 'Actual'
+       THEN TRY_CAST(payload ->> '$.schedule.estimatedActualArrival' AS TIMESTAMP) END AS actual_arrival,
+  payload ->> '$.status.statusCode' AS status_code,
+  payload ->> '$.status.status' AS status,
+  payload ->> '$.status.finalStatus' AS final_status"""
+
+
+def _computed_sql(end: str) -> str:
+    return f"""CASE WHEN payload ->> '$.schedule.estimatedActual{end}Title' IN ('Actual', 'Estimated')
+       THEN (epoch_us(TRY_CAST(payload ->> '$.schedule.estimatedActual{end}' AS TIMESTAMP))
+             - epoch_us(TRY_CAST(payload ->> '$.schedule.scheduled{end}' AS TIMESTAMP))) / 60000000.0 END"""
+
+
+_FLAGS_SQL = f"""
+  coalesce(CASE WHEN json_type(payload, '$.flightNote.canceled') = 'BOOLEAN'
+                THEN payload ->> '$.flightNote.canceled' = 'true' END, false)
+    OR coalesce(payload ->> '$.status.statusCode' = 'C', false) AS is_canceled,
+  coalesce(CASE WHEN json_type(payload, '$.status.diverted') = 'BOOLEAN'
+                THEN payload ->> '$.status.diverted' = 'true' END, false)
+    OR coalesce(payload ->> '$.status.statusCode' = 'D', false) AS is_diverted,
+  coalesce({_computed_sql('Departure')}, 0) > 10 OR coalesce({_computed_sql('Arrival')}, 0) > 10 AS is_delayed"""
+
+READ_STATUS_JSON_SQL = f"""
+WITH {_payload_sql('status_cache', 'raw_json', _STATUS_COLS)}
+SELECT fetch_id, usable, CASE WHEN usable THEN env END AS enveloped,
+  CASE WHEN usable THEN payload ->> '$.status.statusCode' END AS status_code,
+  CASE WHEN usable THEN payload ->> '$.departureAirport.fs' END AS departure_airport,
+  CASE WHEN usable THEN payload ->> '$.arrivalAirport.fs' END AS arrival_airport
+FROM p
+"""
+
+EXTRACT_STATUS_SQL = f"""
+WITH {_payload_sql('status_cache', 'raw_json', _STATUS_COLS)}
+SELECT fetch_id, flight_date, airline_code || flight_number AS flight_number, airline_code, {_FIELDS_SQL}
+FROM p WHERE usable
+"""
+
+FLIGHT_DELAYS_SQL = f"""
+WITH {_payload_sql('status_cache', 'raw_json', _STATUS_COLS)}
+SELECT fetch_id,
+  TRY_CAST(payload ->> '$.status.delay.departure.minutes' AS DOUBLE) AS reported_departure,
+  TRY_CAST(payload ->> '$.status.delay.arrival.minutes' AS DOUBLE) AS reported_arrival,
+  {_computed_sql('Departure')} AS computed_departure,
+  {_computed_sql('Arrival')} AS computed_arrival
+FROM p WHERE usable
+"""
+
+IRREGULAR_FLAGS_SQL = f"""
+WITH {_payload_sql('status_cache', 'raw_json', _STATUS_COLS)}
+SELECT fetch_id, {_FLAGS_SQL}
+FROM p WHERE usable
+"""
+
+REFRESH_STATUS_CACHE_SQL = f"""
+WITH {_payload_sql('status_cache', 'raw_json', _STATUS_COLS)},
+  k AS (SELECT *, row_number() OVER (PARTITION BY airline_code, flight_number, flight_date
+                                     ORDER BY fetched_at DESC, fetch_id DESC) AS rn FROM p)
+SELECT airline_code, flight_number, flight_date, fetch_id, fetched_at, usable FROM k WHERE rn = 1
+"""
+
+STATUS_CORRECTIONS_SQL = f"""
+WITH {_payload_sql('status_cache', 'raw_json', _STATUS_COLS)},
+  f AS (SELECT airline_code, flight_number, flight_date, fetch_id, fetched_at,
+               CASE WHEN usable THEN c END AS c, CASE WHEN usable THEN d END AS d, CASE WHEN usable THEN l END AS l
+        FROM (SELECT *, {_FLAGS_SQL.replace(' AS is_canceled', ' AS c').replace(' AS is_diverted', ' AS d')
+                          .replace(' AS is_delayed', ' AS l')} FROM p)),
+  r AS (SELECT *, row_number() OVER w1 AS first_rn, row_number() OVER w2 AS latest_rn,
+               count(*) OVER (PARTITION BY airline_code, flight_number, flight_date) AS n
+        FROM f
+        WINDOW w1 AS (PARTITION BY airline_code, flight_number, flight_date ORDER BY fetch_id),
+               w2 AS (PARTITION BY airline_code, flight_number, flight_date ORDER BY fetched_at DESC, fetch_id DESC))
+SELECT a.airline_code, a.flight_number, a.flight_date, a.fetch_id AS first_fetch_id, b.fetch_id AS latest_fetch_id,
+       a.c OR a.d OR a.l AS first_irregular, b.c OR b.d OR b.l AS latest_irregular
+FROM r a JOIN r b USING (airline_code, flight_number, flight_date)
+WHERE a.first_rn = 1 AND b.latest_rn = 1 AND a.n >= 2
+  AND (a.c IS DISTINCT FROM b.c OR a.d IS DISTINCT FROM b.d OR a.l IS DISTINCT FROM b.l)
+"""
+
+_FLAT_BOARDS_SQL = f"""
+  {_payload_sql('board_snapshots', 'payload', 'board_id, airport AS board_airport, board_date, hour, direction',
+                 name='bp')},
+  e AS (SELECT board_id, board_airport, board_date, hour, direction,
+               unnest(CASE WHEN usable AND json_type(payload, '$.flights') = 'ARRAY'
+                           THEN json_extract(payload, '$.flights[*]') ELSE [] END) AS e FROM bp),
+  flat AS (SELECT board_id, board_airport, board_date, hour, direction,
+                  e ->> '$.carrier.fs' AS airline_code, e ->> '$.carrier.flightNumber' AS flight_number,
+                  e ->> '$.airport.fs' AS other_airport
+           FROM e
+           WHERE coalesce(e ->> '$.isCodeshare', 'false') <> 'true'
+             AND coalesce(e ->> '$.carrier.fs', '') <> '' AND coalesce(e ->> '$.carrier.flightNumber', '') <> '')"""
+
+FLATTEN_BOARDS_SQL = f"""
+WITH {_FLAT_BOARDS_SQL}
+SELECT * FROM flat
+"""
+
+PENDING_STATUS_LOOKUPS_SQL = f"""
+WITH {_FLAT_BOARDS_SQL}
+SELECT airline_code, flight_number, board_date AS flight_date FROM flat
+EXCEPT
+SELECT airline_code, flight_number, flight_date FROM status_cache
+"""
+
+MISSING_BOARD_WINDOWS_SQL = """
+WITH a AS (SELECT DISTINCT airport FROM board_snapshots),
+     d AS (SELECT CAST(unnest(generate_series(min(board_date), max(board_date), INTERVAL 1 DAY)) AS DATE) AS board_date
+           FROM board_snapshots),
+     h AS (SELECT unnest([0, 6, 12, 18]) AS hour),
+     r AS (SELECT unnest(['dep', 'arr']) AS direction),
+     expected AS (SELECT airport, board_date, hour, direction FROM a, d, h, r)
+SELECT * FROM expected
+EXCEPT
+SELECT airport, board_date, hour, direction FROM board_snapshots
+"""
+
+_CHECKED_SQL = f"""
+  {_FLAT_BOARDS_SQL},
+  s AS (SELECT DISTINCT airline_code, flight_number, board_date AS flight_date, direction, board_airport FROM flat),
+  {_payload_sql('status_cache', 'raw_json', _STATUS_COLS)},
+  k AS (SELECT *, row_number() OVER (PARTITION BY airline_code, flight_number, flight_date
+                                     ORDER BY fetched_at DESC, fetch_id DESC) AS rn FROM p),
+  checked AS (
+    SELECT s.flight_date, s.airline_code || s.flight_number AS flight_number, s.airline_code,
+           CASE WHEN s.direction = 'dep' THEN s.board_airport ELSE payload ->> '$.departureAirport.fs' END
+             AS departure_airport,
+           CASE WHEN s.direction = 'arr' THEN s.board_airport ELSE payload ->> '$.arrivalAirport.fs' END
+             AS arrival_airport,
+           {_FIELDS_SQL.split('AS arrival_airport,', 1)[1]},
+           {_computed_sql('Departure')} AS delay_departure_min,
+           {_computed_sql('Arrival')} AS delay_arrival_min,
+           {_FLAGS_SQL},
+           s.board_airport, s.direction
+    FROM s JOIN k ON k.rn = 1 AND k.usable AND k.airline_code = s.airline_code
+                 AND k.flight_number = s.flight_number AND k.flight_date = s.flight_date)"""
+
+IRREGULAR_FLIGHTS_FROM_FEED_SQL = f"""
+WITH {_CHECKED_SQL}
+SELECT * FROM checked WHERE is_canceled OR is_diverted OR is_delayed
+"""
+
+IRREGULAR_RATE_BY_AIRPORT_DAY_SQL = f"""
+WITH {_CHECKED_SQL}
+SELECT board_airport, flight_date, count(*) AS checked,
+       count(*) FILTER (WHERE is_canceled OR is_diverted OR is_delayed) AS irregular,
+       count(*) FILTER (WHERE is_canceled OR is_diverted OR is_delayed) / count(*) AS rate
+FROM checked GROUP BY board_airport, flight_date
+"""

@@ -9,7 +9,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read table ``name`` of ``data_dir``; Catalyst prunes columns and pushes
-    filters into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    filters into the scan.
+
+    With ``spread``, a table that arrives in fewer scan partitions than the
+    cluster has task slots (a small file is one partition) is spread
+    round-robin over the slots, so per-row work runs in parallel. Large
+    tables already have enough partitions and are left as they are.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_small(df) if spread else df
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin repartition only when ``df`` has fewer partitions than the
+    default parallelism."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
