@@ -39,15 +39,22 @@ def leg_export_frame(legs: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headered CSV folder, NULL written empty, quoting as needed, no BOM."""
+    """Headered CSV folder, NULL written empty, no BOM.
+
+    Fields are quoted only when needed, quotes inside a field are doubled
+    (standard CSV, not backslash escapes) and values keep their leading and
+    trailing spaces.
+    """
     (df.write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", "")
-       .option("quoteAll", False).csv(path))
+       .option("quoteAll", False).option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a headered CSV folder back with every column as text."""
     return (spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
-            .option("escape", '"').csv(path))
+            .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def export_legs_csv(legs: DataFrame, path: str) -> None:

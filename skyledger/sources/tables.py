@@ -9,16 +9,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+# Small reference tables: joined by broadcast, never spread.
+DIMENSIONS = frozenset({"airports", "airlines", "claim_limits"})
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool | None = None) -> DataFrame:
     """Read table ``name`` of ``data_dir``; Catalyst prunes columns and pushes
     filters into the scan.
 
     With ``spread``, a table that arrives in fewer scan partitions than the
     cluster has task slots (a small file is one partition) is spread
     round-robin over the slots, so per-row work runs in parallel. Large
-    tables already have enough partitions and are left as they are.
+    tables already have enough partitions and are left as they are. By
+    default fact tables are spread and dimensions are not.
     """
     df = spark.read.parquet(table_path(data_dir, name))
+    if spread is None:
+        spread = name not in DIMENSIONS
     return spread_small(df) if spread else df
 
 
