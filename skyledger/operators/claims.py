@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import LEG_TIME_FORMATS, parse_first, whole_days_between
 from skyledger.functions.flights import FALLBACK_LIMIT_YEARS
 from skyledger.functions.text import norm_code
-from skyledger.operators.dimensions import airport_limits, lookup
+from skyledger.operators.dimensions import SmallDimension, airport_limits, lookup
 from skyledger.operators.journeys import journey_key, with_journey_facts
 
 # Reference day on which claims are assessed.
@@ -37,7 +37,7 @@ def claim_time_limits(legs: DataFrame, airports: DataFrame, claim_limits: DataFr
     A flag is true when the limit in years is at least the whole elapsed days
     from that departure to ``as_of``, divided by 365.25.
     """
-    limits = airport_limits(airports, claim_limits)
+    limits = SmallDimension(airport_limits(airports, claim_limits))
     fill = {"limit_l1": 0.0, "limit_l2": 0.0}
     tagged = lookup(legs, limits, norm_code("from_airport"), "o_", fill)
     tagged = lookup(tagged, limits, norm_code("to_airport"), "d_", fill)

@@ -83,14 +83,28 @@ def airport_limits(airports: DataFrame, claim_limits: DataFrame) -> DataFrame:
             .groupBy("code").agg(F.max("l1").alias("limit_l1"), F.max("l2").alias("limit_l2")))
 
 
-def lookup(df: DataFrame, dim: DataFrame, code: Column, prefix: str, fill: dict | None = None) -> DataFrame:
+class SmallDimension:
+    """A one-row-per-code dimension whose size was checked once; joins with
+    it are broadcast when the check proved it small."""
+
+    def __init__(self, df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS):
+        self.small = df.limit(max_rows + 1).count() <= max_rows
+        self.df = df
+
+    def side(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self.small else df
+
+
+def lookup(df: DataFrame, dim, code: Column, prefix: str, fill: dict | None = None) -> DataFrame:
     """Left-join a one-row-per-code dimension on ``code``; dimension columns
-    get ``prefix``; ``fill`` gives values for unmatched codes."""
+    get ``prefix``; ``fill`` gives values for unmatched codes. ``dim`` is a
+    DataFrame or a :class:`SmallDimension` (size already checked)."""
+    checked = dim if isinstance(dim, SmallDimension) else SmallDimension(dim)
     key = f"_{prefix}code"
-    cols = [c for c in dim.columns if c != "code"]
-    right = dim.select(F.col("code").alias(key), *[F.col(c).alias(f"{prefix}{c}") for c in cols])
+    cols = [c for c in checked.df.columns if c != "code"]
+    right = checked.df.select(F.col("code").alias(key), *[F.col(c).alias(f"{prefix}{c}") for c in cols])
     out = df.withColumn(f"_{prefix}lk", code).join(
-        bounded_broadcast(right), F.col(f"_{prefix}lk") == F.col(key), "left").drop(key, f"_{prefix}lk")
+        checked.side(right), F.col(f"_{prefix}lk") == F.col(key), "left").drop(key, f"_{prefix}lk")
     for c, v in (fill or {}).items():
         out = out.withColumn(f"{prefix}{c}", F.coalesce(F.col(f"{prefix}{c}"), F.lit(v)))
     return out

@@ -154,7 +154,7 @@ def split_on_date_gap(df: DataFrame, max_gap_days: int = 1, step: str = "date")
     whole = F.array(F.struct(F.lit(0).alias("part_no"), "flights", "dates", "airports"))
     pieces = F.when(F.size("_cuts") > 0, _cut_pieces(F.col("_starts"), F.col("_ends"))).otherwise(whole)
     keep = [c for c in df.columns if c not in LISTS + ("part_no",)]
-    out = staged.select(*keep, (F.size("_cuts") > 0).alias("_split"), F.posexplode(pieces).alias("_pos", "_p"))
+    out = staged.select(*keep, (F.size("_cuts") > 0).alias("_split"), F.posexplode_outer(pieces).alias("_pos", "_p"))
     split = F.col("_split")
     part_no = (F.col("_pos") + 1).cast("int")
     return out.select(
@@ -270,7 +270,7 @@ def apply_split_rule(df: DataFrame, rule: SplitRule) -> DataFrame:
     whole = F.array(F.struct(F.lit(1).alias("part_no"), "flights", "dates", "airports"))
     match = alive() & rule.predicate()
     keep = [c for c in df.columns if c not in LISTS]
-    out = df.select(*keep, match.alias("_split"), F.explode(F.when(match, split_pieces(rule)).otherwise(whole)).alias("_p"))
+    out = df.select(*keep, match.alias("_split"), F.explode_outer(F.when(match, split_pieces(rule)).otherwise(whole)).alias("_p"))
     return out.select(
         *[c for c in keep if c not in ("id", "parent_id")],
         F.when(F.col("_split"), child_id("id", f"route-{rule.name}", "_p.part_no")).otherwise(F.col("id")).alias("id"),
@@ -335,7 +335,7 @@ def split_open_jaw(df: DataFrame, flights="flights", dates="dates", airports="ai
              .when(F.size(inbound) > 0, F.array(part("whole", inbound)))
              .otherwise(F.array(part("whole", real))))
     keep = [c for c in df.columns if c not in (flights, dates, airports)]
-    out = df.select(*keep, F.size(real).alias("_real"), F.explode(parts).alias("_p"))
+    out = df.select(*keep, F.size(real).alias("_real"), F.explode_outer(parts).alias("_p"))
     return out.select(
         *keep,
         F.col("_p.part").alias("part"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.flights import SPECIAL_CARRIERS, TR_DEPARTURE_CARRIERS, operating_carrier
 from skyledger.functions.text import is_blank, norm_code
-from skyledger.operators.dimensions import SERBIAN_AIRPORTS, airline_flags, airport_flags, lookup
+from skyledger.operators.dimensions import SERBIAN_AIRPORTS, SmallDimension, airline_flags, airport_flags, lookup
 
 UK_CARRIERS = ("BA", "VS")
 TR_CARRIERS = ("TK", "PC", "FH", "XQ", "VF")
@@ -79,7 +79,7 @@ def journey_bookends(legs: DataFrame) -> DataFrame:
 def tag_jurisdictions(legs: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
     """Per-leg EU, TR and GB membership of both airports and EU carrier flag;
     unknown or NULL codes give false."""
-    flags = airport_flags(airports)
+    flags = SmallDimension(airport_flags(airports))
     fill = {"is_eu": False, "is_tr": False, "is_gb": False}
     out = lookup(legs, flags, norm_code("from_airport"), "from_", fill)
     out = lookup(out, flags, norm_code("to_airport"), "to_", fill)
@@ -103,7 +103,7 @@ def journey_eligibility(legs: DataFrame, airports: DataFrame, carrier: Column |
         F.bool_or(F.coalesce(F.col("_carrier").isin(*SPECIAL_CARRIERS), F.lit(False))).alias("_special"),
     ])
     dest = F.col("_l.to_airport") if last_destination == "computed" else F.col("_f.last_leg_airport")
-    flags = airport_flags(airports).drop("is_gb")
+    flags = SmallDimension(airport_flags(airports).drop("is_gb"))
     fill = {"is_eu": False, "is_tr": False}
     out = lookup(out, flags, norm_code(F.col("_f.from_airport")), "fo_", fill)
     out = lookup(out, flags, norm_code(dest), "ld_", fill)
@@ -158,7 +158,7 @@ def eligibility_by_representative(legs: DataFrame, airports: DataFrame, airlines
         _first("from_airport").alias("_f"),
         _last("to_airport").alias("_l"),
     ])
-    flags = airport_flags(airports).drop("is_gb")
+    flags = SmallDimension(airport_flags(airports).drop("is_gb"))
     fill = {"is_eu": False, "is_tr": False}
     out = lookup(out, flags, norm_code(F.col("_f.from_airport")), "fo_", fill)
     out = lookup(out, flags, norm_code(F.col("_l.to_airport")), "ld_", fill)
@@ -185,7 +185,7 @@ def eligibility_by_regime(legs: DataFrame, airports: DataFrame, airlines: DataFr
         F.bool_or(_b(c.isin(*SERBIAN_CARRIERS) & touches_rs)).alias("rs"),
         F.bool_or(_b(into_eu)).alias("_into_eu"),
     ])
-    flags = airport_flags(airports).drop("is_gb")
+    flags = SmallDimension(airport_flags(airports).drop("is_gb"))
     fill = {"is_eu": False, "is_tr": False}
     out = lookup(out, flags, norm_code(F.col("_f.from_airport")), "fo_", fill)
     out = lookup(out, flags, norm_code(F.col("_l.to_airport")), "ld_", fill)

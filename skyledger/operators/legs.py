@@ -15,7 +15,7 @@ from skyledger.functions.arrays import at
 from skyledger.functions.dates import BOOKING_DATE_FORMATS, parse_first
 from skyledger.functions.flights import EMPTY_FLIGHT_TOKENS, SPECIAL_CARRIERS, airline_from_flight
 from skyledger.functions.text import is_blank, norm_code, strip_ws
-from skyledger.operators.dimensions import airport_flags, airport_zones, lookup, utc_offset_hours
+from skyledger.operators.dimensions import SmallDimension, airport_flags, airport_zones, lookup, utc_offset_hours
 from skyledger.operators.journeys import cascade
 
 LEG = ("struct<leg_no:int,flight_number:string,departure:timestamp_ntz,from_airport:string,"
@@ -61,12 +61,14 @@ def blank_to_empty(c: str) -> Column:
 
 def explode_legs(df: DataFrame, legs: Column, keep: list[str]) -> DataFrame:
     """One row per element of ``legs`` with the ``keep`` columns."""
-    return df.select(*keep, F.explode(legs).alias("_leg")).select(*keep, "_leg.*")
+    return (df.select(*keep, F.explode_outer(legs).alias("_leg")).filter(F.col("_leg").isNotNull())
+              .select(*keep, "_leg.*"))
 
 
 def standard_legs(itins: DataFrame, airports: DataFrame, airline_col: str = "airline_code",
                   max_legs: int = 5, formats=BOOKING_DATE_FORMATS) -> DataFrame:
-    """The standard leg table of clean itineraries.
+    """The standard leg table of clean itineraries (rows without a flyable
+    leg produce none).
 
     Per leg: identity (``connection_id`` shared by the itinerary's legs,
     ``leg_id``), flight, departure, airports, airline, UTC offsets of both
@@ -75,7 +77,6 @@ def standard_legs(itins: DataFrame, airports: DataFrame, airline_col: str = "air
     Placeholder columns take their neutral values.
     """
     rows = itins.withColumn("_legs", legs_list(airline=F.col(airline_col), max_legs=max_legs, formats=formats))
-    rows = rows.filter(F.size("_legs") > 0)
     first, last = F.get("_legs", 0), F.element_at("_legs", -1)
     rows = rows.select(
         "*",
@@ -85,7 +86,7 @@ def standard_legs(itins: DataFrame, airports: DataFrame, airline_col: str = "air
         first["airline_code"].alias("_first_airline"),
         F.exists("_legs", lambda x: F.coalesce(x["airline_code"].isin(*SPECIAL_CARRIERS), F.lit(False))).alias("_special"),
     )
-    flags = airport_flags(airports).drop("is_gb")
+    flags = SmallDimension(airport_flags(airports).drop("is_gb"))
     fill = {"is_eu": False, "is_tr": False}
     rows = lookup(rows, flags, F.col("first_origin"), "fo_", fill)
     rows = lookup(rows, flags, F.col("last_leg_airport"), "ld_", fill)
@@ -95,7 +96,7 @@ def standard_legs(itins: DataFrame, airports: DataFrame, airline_col: str = "air
             "last_leg_airport", "is_single_flight", "eu_eligible"]
     keep = [c for c in keep if c in rows.columns]
     legs = explode_legs(rows, F.col("_legs"), keep)
-    zones = airport_zones(airports)
+    zones = SmallDimension(airport_zones(airports))
     legs = lookup(legs, zones, F.col("from_airport"), "dep_")
     legs = lookup(legs, zones, F.col("to_airport"), "arr_")
     return legs.select(

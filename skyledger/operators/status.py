@@ -138,7 +138,7 @@ def flatten_boards(boards: DataFrame, carriers: DataFrame | None = None) -> Data
                            "direction", F.from_json(payload, BOARD_SCHEMA)["flights"].alias("_flights"))
     e = F.col("_e")
     out = (parsed.select("board_id", "board_airport", "board_date", "hour", "direction",
-                         F.posexplode("_flights").alias("entry_pos", "_e"))
+                         F.posexplode_outer("_flights").alias("entry_pos", "_e"))
            .filter(~F.coalesce(e["isCodeshare"], F.lit(False))
                    & F.coalesce(e["carrier"]["fs"] != "", F.lit(False))
                    & F.coalesce(e["carrier"]["flightNumber"] != "", F.lit(False)))

@@ -29,7 +29,8 @@ def _flight_tokens(spark, data_dir, raw: bool = False) -> DataFrame:
     """Flight tokens with their 1-based position; ``raw`` keeps inner spaces."""
     df = _exports(spark, data_dir)
     tokens = list_split("flight_number") if raw else F.transform(list_split("flight_number"), remove_ws)
-    return df.select("record_id", F.posexplode(tokens).alias("_p", "token")).select(
+    return df.select("record_id", F.posexplode_outer(tokens).alias("_p", "token")).filter(
+        F.col("token").isNotNull()).select(
         "record_id", (F.col("_p") + 1).cast("int").alias("pos"), "token")
 
 

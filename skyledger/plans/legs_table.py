@@ -10,7 +10,7 @@ from skyledger.functions.flights import operating_carrier
 from skyledger.functions.text import norm_code
 from skyledger.operators import journeys as J
 from skyledger.operators.claims import missed_connections
-from skyledger.operators.dimensions import airport_zones, lookup, utc_offset_hours
+from skyledger.operators.dimensions import SmallDimension, airport_zones, lookup, utc_offset_hours
 from skyledger.operators.status import STATUS_KEY, irregular_flags, latest_per_key, parse_status, status_fields
 from skyledger.sources.stages import StageStore
 from skyledger.sources.tables import read_table
@@ -31,7 +31,7 @@ def tag_jurisdictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leg_utc_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     legs = _t(spark, data_dir, "flight_legs")
-    zones = airport_zones(_t(spark, data_dir, "airports"))
+    zones = SmallDimension(airport_zones(_t(spark, data_dir, "airports")))
     out = lookup(legs, zones, norm_code("from_airport"), "dep_")
     out = lookup(out, zones, norm_code("to_airport"), "arr_")
     return out.select("leg_id", utc_offset_hours("dep_zone", "departure_date").alias("gmt_departure"),

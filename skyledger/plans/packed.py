@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import BOOKING_DATE_FORMATS
 from skyledger.functions.flights import SPECIAL_CARRIERS
 from skyledger.operators.claims import DEFAULT_AS_OF, claim_time_limits
-from skyledger.operators.dimensions import airport_flags, lookup
+from skyledger.operators.dimensions import SmallDimension, airport_flags, lookup
 from skyledger.operators.itinerary import unpack_packed_exports
 from skyledger.operators.journeys import cascade
 from skyledger.operators.legs import legs_list, standard_legs
@@ -239,20 +239,23 @@ def eligible_journeys_by_first_airline(spark: SparkSession, data_dir: str) -> Da
     chain = start_chain(run.itineraries(), "record_id")
     kept = split_stage(chain, PACKED).filter(F.col("reason_code").isNull())
     rows = kept.withColumn("_legs", legs_list(airline=F.col("airline_code"), formats=BOOKING_DATE_FORMATS))
-    rows = rows.filter(F.size("_legs") > 0)
     first, last = F.get("_legs", 0), F.element_at("_legs", -1)
-    rows = rows.select(first["airline_code"].alias("first_airline"),
+    rows = rows.select((F.size("_legs") > 0).alias("_has_legs"), first["airline_code"].alias("first_airline"),
                        first["from_airport"].alias("_fo"), last["to_airport"].alias("_ld"),
                        F.exists("_legs", lambda x: F.coalesce(x["airline_code"].isin(*SPECIAL_CARRIERS),
                                                               F.lit(False))).alias("_special"))
-    flags = airport_flags(run.table("airports")).drop("is_gb")
+    flags = SmallDimension(airport_flags(run.table("airports")).drop("is_gb"))
     fill = {"is_eu": False, "is_tr": False}
     rows = lookup(rows, flags, F.col("_fo"), "fo_", fill)
     rows = lookup(rows, flags, F.col("_ld"), "ld_", fill)
     verdict = cascade(F.col("fo_is_tr"), F.col("ld_is_tr"), F.col("fo_is_eu"), F.col("ld_is_eu"),
                       F.col("first_airline"), F.col("_special"))
-    return rows.groupBy("first_airline").agg(F.count(F.lit(1)).alias("journeys"),
-                                             F.count_if(verdict).alias("eligible"))
+    # Journeys without a flyable leg are not counted; a group made only of
+    # them is dropped after the aggregation (filtering before it would make
+    # Catalyst evaluate the legs list twice).
+    counts = rows.groupBy("first_airline").agg(F.count_if("_has_legs").alias("journeys"),
+                                               F.count_if(F.col("_has_legs") & verdict).alias("eligible"))
+    return counts.filter(F.col("journeys") > 0)
 
 
 def claims_by_carrier_month(spark: SparkSession, data_dir: str) -> DataFrame:

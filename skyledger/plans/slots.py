@@ -64,7 +64,7 @@ def _bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _faults_rows(df: DataFrame, faults: Column, value_name: str | None = None) -> DataFrame:
-    out = df.select("booking_id", F.explode(faults).alias("_f"))
+    out = df.select("booking_id", F.explode_outer(faults).alias("_f")).filter(F.col("_f").isNotNull())
     cols = ["booking_id", F.col("_f.slot").alias("slot")]
     if value_name == "code":
         cols.append(F.col("_f.code").alias("code"))
@@ -153,7 +153,7 @@ def slots_to_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prefix_carrier_styles(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = slot_lists(_bookings(spark, data_dir))
-    slots = lists.select("booking_id", "supplier_code", F.posexplode("flights").alias("_pos", "_f")) \
+    slots = lists.select("booking_id", "supplier_code", F.posexplode_outer("flights").alias("_pos", "_f")) \
                  .filter(~is_blank("_f"))
     return slots.select("booking_id", (F.col("_pos") + 1).cast("int").alias("slot"),
                         prefix_carrier("supplier_code", "_f", "always").alias("always"),
@@ -164,7 +164,7 @@ def prefix_carrier_styles(spark: SparkSession, data_dir: str) -> DataFrame:
 def unparsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled date slots that no accepted slot format reads."""
     lists = slot_lists(_bookings(spark, data_dir))
-    cells = lists.select("booking_id", F.posexplode("dates").alias("_pos", "raw"))
+    cells = lists.select("booking_id", F.posexplode_outer("dates").alias("_pos", "raw"))
     bad = ~is_blank("raw") & parse_first(F.col("raw"), SLOT_DATE_FORMATS, trim=False).isNull()
     return cells.filter(bad).select("booking_id", (F.col("_pos") + 1).cast("int").alias("slot"), "raw")
 
@@ -186,7 +186,7 @@ def route_rule_split(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, rule in SPLIT_RULES.items():
         whole = F.array(F.struct(F.lit(1).alias("part_no"), "flights", "dates", "airports"))
         pieces = F.when(rule.predicate(), split_pieces(rule)).otherwise(whole)
-        one = lists.select(F.lit(name).alias("rule"), "booking_id", F.explode(pieces).alias("_p")).select(
+        one = lists.select(F.lit(name).alias("rule"), "booking_id", F.explode_outer(pieces).alias("_p")).select(
             "rule", "booking_id", F.col("_p.part_no").alias("piece"), "_p.flights", "_p.dates", "_p.airports")
         out = one if out is None else out.unionByName(one)
     return out
@@ -197,7 +197,7 @@ def reject_route_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = compact_slots(spark, data_dir)
     rules = F.array(*[F.struct(F.lit(name).alias("rule"), rule.predicate().alias("rejected"),
                                F.lit(rule.reason).alias("reason")) for name, rule in REJECT_RULES.items()])
-    out = lists.select("booking_id", F.explode(rules).alias("_r"))
+    out = lists.select("booking_id", F.explode_outer(rules).alias("_r"))
     return out.select(F.col("_r.rule").alias("rule"), "booking_id", F.col("_r.rejected").alias("rejected"),
                       F.when(F.col("_r.rejected"), F.col("_r.reason")).alias("reason"))
 

@@ -40,7 +40,8 @@ class StageStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
         self.written.append(name)
-        return self.spark.read.parquet(self.path(name))
+        reader = self.spark.read if partition_by else self.spark.read.schema(df.schema)
+        return reader.parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
