@@ -23,7 +23,7 @@ MISSED_CONNECTION_SECONDS = 45 * 60
 def fallback_limit(carrier: Column) -> Column:
     """Carrier fallback limit in years (0 for carriers without one)."""
     m = F.create_map(*[x for k, v in FALLBACK_LIMIT_YEARS.items() for x in (F.lit(k), F.lit(v))])
-    return F.coalesce(F.element_at(m, carrier), F.lit(0.0))
+    return F.coalesce(F.try_element_at(m, carrier), F.lit(0.0))
 
 
 def claim_time_limits(legs: DataFrame, airports: DataFrame, claim_limits: DataFrame,

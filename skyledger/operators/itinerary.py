@@ -60,7 +60,7 @@ def sector_pairs(c) -> Column:
     parts = F.transform(legs, lambda t: F.transform(F.split(t, "-"), strip_ws))
     return F.when(
         F.size(legs) > 0,
-        F.concat(F.array(F.get(F.get(parts, 0), 0)), F.transform(parts, lambda p: F.element_at(p, -1))),
+        F.concat(F.array(F.get(F.get(parts, 0), 0)), F.transform(parts, lambda p: F.try_element_at(p, F.lit(-1)))),
     ).otherwise(F.array().cast("array<string>"))
 
 
@@ -325,7 +325,7 @@ def split_open_jaw(df: DataFrame, flights="flights", dates="dates", airports="ai
             F.transform(legs_col, lambda l: l["f"]).alias("flights"),
             F.transform(legs_col, lambda l: l["d"]).alias("dates"),
             F.when(F.size(legs_col) > 0, F.concat(F.transform(legs_col, lambda l: l["a"]),
-                                                  F.array(F.element_at(legs_col, -1)["b"])))
+                                                  F.array(F.try_element_at(legs_col, F.lit(-1))["b"])))
              .otherwise(F.array().cast("array<string>")).alias("airports"),
         )
 

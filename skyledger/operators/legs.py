@@ -77,7 +77,7 @@ def standard_legs(itins: DataFrame, airports: DataFrame, airline_col: str = "air
     Placeholder columns take their neutral values.
     """
     rows = itins.withColumn("_legs", legs_list(airline=F.col(airline_col), max_legs=max_legs, formats=formats))
-    first, last = F.get("_legs", 0), F.element_at("_legs", -1)
+    first, last = F.get("_legs", 0), F.try_element_at("_legs", F.lit(-1))
     rows = rows.select(
         "*",
         first["from_airport"].alias("first_origin"),
