@@ -116,3 +116,144 @@ def enrich_legs_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
     out = out.select("leg_id", F.coalesce("matched", F.lit(False)).alias("matched"), "status_code",
                      "actual_departure", "actual_arrival", "is_canceled", "is_diverted", "is_delayed")
     return StageStore(spark).write(out, "legs-enriched")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over tables registered under their names); the tests
+# compare the jobs above with these statements.
+# ---------------------------------------------------------------------------
+
+def _norm(col: str) -> str:
+    return f"upper(regexp_replace({col}, '^\\s+|\\s+$', '', 'g'))"
+
+
+def _blank(col: str) -> str:
+    return f"({col} IS NULL OR regexp_matches({col}, '^\\s*$'))"
+
+
+_DIMS_SQL = f"""
+  ap AS (SELECT {_norm('iata')} AS code,
+                bool_or(coalesce(covered, false) AND upper(coalesce(country_code, '')) NOT IN ('TR', 'MA')) AS is_eu,
+                bool_or(upper(coalesce(country_code, '')) = 'TR') AS is_tr,
+                bool_or(upper(coalesce(country_code, '')) = 'GB') AS is_gb
+         FROM airports WHERE NOT {_blank('iata')} GROUP BY 1),
+  al AS (SELECT {_norm('iata_code')} AS code, bool_or(coalesce(in_union = 1, false)) AS is_eu_carrier
+         FROM airlines WHERE NOT {_blank('iata_code')} GROUP BY 1)"""
+
+_SPECIAL = "('BA', 'TK', 'PC', 'JU', 'FH', 'VF', 'VS', 'XQ')"
+
+
+def _journeys_sql(carrier: str) -> str:
+    """Legs with journey key ``j``, per-leg carrier ``c`` and first/last leg
+    values over the journey ordered by (leg_no, leg_id)."""
+    return f"""
+  l0 AS (SELECT *, coalesce(connection_id, 'leg:' || leg_id) AS j, {carrier} AS c0 FROM flight_legs),
+  l AS (SELECT *, CASE WHEN {_blank('c0')} THEN NULL ELSE {_norm('c0')} END AS c,
+               first_value(from_airport) OVER w AS fo,
+               first_value(CASE WHEN {_blank('c0')} THEN NULL ELSE {_norm('c0')} END) OVER w AS fc,
+               first_value(last_leg_airport) OVER w AS stored_last,
+               first_value(to_airport) OVER (PARTITION BY j ORDER BY leg_no DESC, leg_id DESC) AS ld,
+               count(*) OVER (PARTITION BY j) AS n
+        FROM l0 WINDOW w AS (PARTITION BY j ORDER BY leg_no, leg_id))"""
+
+
+def _cascade_sql(dest: str, rule2: str, rule3: str) -> str:
+    return f"""
+  e AS (SELECT l.*, coalesce(o.is_tr, false) AS fo_tr, coalesce(o.is_eu, false) AS fo_eu,
+               coalesce(d.is_tr, false) AS ld_tr, coalesce(d.is_eu, false) AS ld_eu,
+               bool_or(coalesce(c IN {_SPECIAL}, false)) OVER (PARTITION BY j) AS any_special
+        FROM l LEFT JOIN ap o ON o.code = {_norm('l.fo')} LEFT JOIN ap d ON d.code = {_norm(dest)}),
+  v AS (SELECT *, CASE WHEN fo_tr AND ld_tr THEN false
+                       WHEN fo_tr AND coalesce({rule2} IN ('LH', 'XQ', 'QR'), false) THEN true
+                       WHEN {rule3} THEN true
+                       WHEN NOT fo_eu AND NOT ld_eu THEN false
+                       WHEN fo_eu THEN true ELSE false END AS eu_eligible FROM e)"""
+
+
+JOURNEY_BOOKENDS_SQL = f"""
+WITH {_journeys_sql('airline_code')}
+SELECT leg_id, fo AS first_origin,
+       first_value(airline_code) OVER (PARTITION BY j ORDER BY leg_no, leg_id) AS first_airline,
+       ld AS last_leg_airport, n = 1 AS is_single_flight
+FROM l
+"""
+
+TAG_JURISDICTIONS_SQL = f"""
+WITH {_DIMS_SQL}
+SELECT leg_id, coalesce(f.is_eu, false) AS from_eu, coalesce(t.is_eu, false) AS to_eu,
+       coalesce(f.is_tr, false) AS from_tr, coalesce(t.is_tr, false) AS to_tr,
+       coalesce(f.is_gb, false) AS from_gb, coalesce(t.is_gb, false) AS to_gb,
+       coalesce(a.is_eu_carrier, false) AS carrier_eu
+FROM flight_legs
+LEFT JOIN ap f ON f.code = {_norm('from_airport')}
+LEFT JOIN ap t ON t.code = {_norm('to_airport')}
+LEFT JOIN al a ON a.code = {_norm('airline_code')}
+"""
+
+JOURNEY_ELIGIBILITY_SQL = f"""
+WITH {_DIMS_SQL}, {_journeys_sql('airline_code')}, {_cascade_sql('l.ld', 'fc', 'any_special')}
+SELECT leg_id, eu_eligible FROM v
+"""
+
+REEVALUATE_BY_OPERATING_CARRIER_SQL = f"""
+WITH {_DIMS_SQL},
+  {_journeys_sql("CASE WHEN " + _blank('operating_flight_no') + " THEN NULL ELSE upper(substr(regexp_replace(operating_flight_no, '^\\s+|\\s+$', '', 'g'), 1, 2)) END")},
+  {_cascade_sql('l.stored_last', 'fc', 'any_special')}
+SELECT leg_id, connection_id, eu_eligible,
+       CAST(CASE WHEN eu_eligible THEN is_time_limit_l1 ELSE 0 END AS INTEGER) AS is_time_limit_l1,
+       CAST(CASE WHEN eu_eligible THEN is_time_limit_l2 ELSE 0 END AS INTEGER) AS is_time_limit_l2
+FROM v
+"""
+
+_REP_CARRIER = ("CASE WHEN NOT " + _blank("operating_flight_no") + " AND NOT " +
+                _blank("substr(regexp_replace(operating_flight_no, '^\\s+|\\s+$', '', 'g'), 1, 2)") +
+                " THEN upper(substr(regexp_replace(operating_flight_no, '^\\s+|\\s+$', '', 'g'), 1, 2)) ELSE "
+                "CASE WHEN " + _blank("airline_code") + " THEN NULL ELSE " + _norm("airline_code") + " END END")
+
+_SELECTED_SQL = f"""
+  s AS (SELECT l.*, CASE WHEN c IN {_SPECIAL} THEN 0 WHEN coalesce(a.is_eu_carrier, false) THEN 1 ELSE 2 END AS pr
+        FROM l LEFT JOIN al a ON a.code = l.c),
+  sel AS (SELECT j, first(c ORDER BY pr, leg_no, leg_id) AS selected_airline_code FROM s GROUP BY j)"""
+
+REPRESENTATIVE_AIRLINE_SQL = f"""
+WITH {_DIMS_SQL}, {_journeys_sql(_REP_CARRIER)}, {_SELECTED_SQL}
+SELECT DISTINCT coalesce(l.connection_id, l.leg_id) AS journey, sel.selected_airline_code
+FROM l JOIN sel USING (j)
+"""
+
+REEVALUATE_BY_REPRESENTATIVE_CARRIER_SQL = f"""
+WITH {_DIMS_SQL}, {_journeys_sql(_REP_CARRIER)}, {_SELECTED_SQL},
+  l2 AS (SELECT l.* EXCLUDE (fc), sel.selected_airline_code AS fc FROM l JOIN sel USING (j)),
+  {_cascade_sql('l.ld', 'fc', 'coalesce(fc IN ' + _SPECIAL + ', false)').replace('FROM l LEFT JOIN', 'FROM l2 l LEFT JOIN')}
+SELECT leg_id, connection_id, fc AS selected_airline_code, eu_eligible,
+       CAST(CASE WHEN eu_eligible THEN is_time_limit_l1 ELSE 0 END AS INTEGER) AS is_time_limit_l1,
+       CAST(CASE WHEN eu_eligible THEN is_time_limit_l2 ELSE 0 END AS INTEGER) AS is_time_limit_l2
+FROM v
+"""
+
+_TIME_FORMATS_SQL = "['%Y-%m-%d %H:%M:%S', '%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M', '%Y-%m-%d %H:%M']"
+
+
+def _parse_time_sql(col: str) -> str:
+    return f"try_strptime(regexp_replace({col}, '^\\s+|\\s+$', '', 'g'), {_TIME_FORMATS_SQL})"
+
+
+PARSE_DATES_SQL = "SELECT leg_id, " + ", ".join(
+    f"{_parse_time_sql(c)} AS {c}" for c in ("scheduled_departure", "scheduled_arrival", "actual_departure",
+                                              "actual_arrival")) + " FROM flight_legs"
+
+FLAG_MISSED_CONNECTIONS_SQL = f"""
+WITH t AS (SELECT *, {_parse_time_sql('actual_arrival')} AS arr, {_parse_time_sql('scheduled_departure')} AS dep,
+                  lower(status) AS st FROM flight_legs),
+  j AS (SELECT *,
+          bool_or(coalesce(starts_with(st, 'cancel') OR starts_with(st, 'diver'), false))
+            OVER (PARTITION BY connection_id) AS disrupted,
+          first_value(coalesce(is_single_flight = 0 AND contains(st, 'delay'), false))
+            OVER (PARTITION BY connection_id ORDER BY leg_no DESC, leg_id DESC) AS delayed_tail,
+          lead(dep) OVER (PARTITION BY connection_id ORDER BY leg_no, leg_id) AS next_dep
+        FROM t),
+  d AS (SELECT leg_id, CASE WHEN connection_id IS NOT NULL AND NOT disrupted AND NOT delayed_tail
+                            THEN CAST(date_diff('second', arr, next_dep) AS BIGINT) END AS delay_miss_connection
+        FROM j)
+SELECT leg_id, delay_miss_connection, delay_miss_connection <= 2700 AS is_miss_connection FROM d
+"""
