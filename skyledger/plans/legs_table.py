@@ -257,3 +257,65 @@ WITH t AS (SELECT *, {_parse_time_sql('actual_arrival')} AS arr, {_parse_time_sq
         FROM j)
 SELECT leg_id, delay_miss_connection, delay_miss_connection <= 2700 AS is_miss_connection FROM d
 """
+
+ELIGIBILITY_BY_REGIME_SQL = f"""
+WITH {_DIMS_SQL}, {_journeys_sql('airline_code')},
+  t AS (SELECT l.*, coalesce(f.is_eu, false) AS f_eu, coalesce(f.is_tr, false) AS f_tr, coalesce(f.is_gb, false) AS f_gb,
+               coalesce(d.is_eu, false) AS t_eu, coalesce(d.is_tr, false) AS t_tr, coalesce(d.is_gb, false) AS t_gb,
+               coalesce(a.is_eu_carrier, false) AS c_eu
+        FROM l LEFT JOIN ap f ON f.code = {_norm('l.from_airport')} LEFT JOIN ap d ON d.code = {_norm('l.to_airport')}
+               LEFT JOIN al a ON a.code = {_norm('l.airline_code')}),
+  r AS (SELECT *,
+          bool_or(coalesce(c IN ('BA', 'VS') AND (f_gb OR t_gb), false)) OVER (PARTITION BY j) AS uk,
+          bool_or(coalesce(c IN ('TK', 'PC', 'FH', 'XQ', 'VF') AND (f_tr OR t_tr), false)) OVER (PARTITION BY j) AS tr,
+          bool_or(coalesce(c = 'JU' AND ({_norm('from_airport')} IN ('BEG', 'INI', 'KVO')
+                                         OR {_norm('to_airport')} IN ('BEG', 'INI', 'KVO')), false))
+            OVER (PARTITION BY j) AS rs,
+          bool_or(coalesce(NOT f_eu AND t_eu AND (c_eu OR c IN {_SPECIAL}), false)) OVER (PARTITION BY j) AS into_eu
+        FROM t),
+  e AS (SELECT r.*, coalesce(o.is_eu, false) AS fo_eu, coalesce(o.is_tr, false) AS fo_tr,
+               coalesce(d.is_eu, false) AS ld_eu, coalesce(d.is_tr, false) AS ld_tr
+        FROM r LEFT JOIN ap o ON o.code = {_norm('r.fo')} LEFT JOIN ap d ON d.code = {_norm('r.ld')})
+SELECT leg_id, uk, tr, rs, fo_eu OR (ld_eu AND into_eu) AS eu,
+       CASE WHEN fo_tr AND ld_tr THEN false ELSE uk OR tr OR rs OR fo_eu OR (ld_eu AND into_eu) END AS eligible
+FROM e
+"""
+
+ENRICH_LEGS_WITH_STATUS_SQL = r"""
+WITH k AS (SELECT leg_id, substr(upper(regexp_replace(flight_number, '^\s+|\s+$', '', 'g')), 1, 2) AS airline_code,
+                  regexp_replace(substr(upper(regexp_replace(flight_number, '^\s+|\s+$', '', 'g')), 3), '^0+', '')
+                    AS flight_number,
+                  CAST(departure_date AS DATE) AS flight_date FROM flight_legs),
+  s0 AS (SELECT *, row_number() OVER (PARTITION BY airline_code, flight_number, flight_date
+                                      ORDER BY fetched_at DESC, fetch_id DESC) AS rn FROM status_cache),
+  s1 AS (SELECT airline_code, flight_number, flight_date, raw_json AS raw,
+                CASE WHEN json_valid(raw_json) THEN json_type(raw_json) = 'OBJECT' AND json_keys(raw_json) = ['data']
+                     AND json_type(raw_json, '$.data') = 'OBJECT' ELSE false END AS env
+         FROM s0 WHERE rn = 1),
+  s2 AS (SELECT *, CASE WHEN env THEN CAST(raw -> '$.data' AS VARCHAR) ELSE raw END AS payload FROM s1),
+  s AS (SELECT * FROM s2 WHERE coalesce(CASE WHEN json_valid(payload) THEN
+                                 json_type(payload) = 'OBJECT' AND len(json_keys(payload)) > 0 END, false))
+SELECT leg_id, s.payload IS NOT NULL AS matched,
+  payload ->> '$.status.statusCode' AS status_code,
+  CASE WHEN payload ->> '$.schedule.estimatedActualDepartureTitle' = 'Actual'
+       THEN TRY_CAST(payload ->> '$.schedule.estimatedActualDeparture' AS TIMESTAMP) END AS actual_departure,
+  CASE WHEN payload ->> '$.schedule.estimatedActualArrivalTitle' = 'Actual'
+       THEN TRY_CAST(payload ->> '$.schedule.estimatedActualArrival' AS TIMESTAMP) END AS actual_arrival,
+  CASE WHEN s.payload IS NOT NULL THEN
+    coalesce(CASE WHEN json_type(payload, '$.flightNote.canceled') = 'BOOLEAN'
+                  THEN payload ->> '$.flightNote.canceled' = 'true' END, false)
+    OR coalesce(payload ->> '$.status.statusCode' = 'C', false) END AS is_canceled,
+  CASE WHEN s.payload IS NOT NULL THEN
+    coalesce(CASE WHEN json_type(payload, '$.status.diverted') = 'BOOLEAN'
+                  THEN payload ->> '$.status.diverted' = 'true' END, false)
+    OR coalesce(payload ->> '$.status.statusCode' = 'D', false) END AS is_diverted,
+  CASE WHEN s.payload IS NOT NULL THEN
+    coalesce(CASE WHEN payload ->> '$.schedule.estimatedActualDepartureTitle' IN ('Actual', 'Estimated')
+       THEN (epoch_us(TRY_CAST(payload ->> '$.schedule.estimatedActualDeparture' AS TIMESTAMP))
+             - epoch_us(TRY_CAST(payload ->> '$.schedule.scheduledDeparture' AS TIMESTAMP))) / 60000000.0 END, 0) > 10
+    OR coalesce(CASE WHEN payload ->> '$.schedule.estimatedActualArrivalTitle' IN ('Actual', 'Estimated')
+       THEN (epoch_us(TRY_CAST(payload ->> '$.schedule.estimatedActualArrival' AS TIMESTAMP))
+             - epoch_us(TRY_CAST(payload ->> '$.schedule.scheduledArrival' AS TIMESTAMP))) / 60000000.0 END, 0) > 10
+  END AS is_delayed
+FROM k LEFT JOIN s USING (airline_code, flight_number, flight_date)
+"""

@@ -271,3 +271,38 @@ def claims_by_carrier_month(spark: SparkSession, data_dir: str) -> DataFrame:
                              F.date_format("_first.departure", "yyyy-MM").alias("month"))
             .agg(F.count(F.lit(1)).alias("journeys"), F.count_if("l1").alias("claimable_l1"),
                  F.count_if("l2").alias("claimable_l2")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over tables registered under their names); the tests
+# compare the jobs above with these statements.
+# ---------------------------------------------------------------------------
+
+def _list_split_sql(col: str) -> str:
+    return (f"list_filter(list_transform(string_split(coalesce({col}, ''), '/'), "
+            f"lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), lambda x: x <> '')")
+
+
+_SHORT_TIME_SQL = r"'^(\d{4}-\d{2}-\d{2})\s*-\s*(\d{1,4})$'"
+
+
+def _dates_sql(col: str) -> str:
+    digits = f"lpad(regexp_extract(x, {_SHORT_TIME_SQL}, 2), 4, '0')"
+    return (f"list_transform({_list_split_sql(col)}, lambda x: CASE WHEN regexp_matches(x, {_SHORT_TIME_SQL}) "
+            f"THEN regexp_extract(x, {_SHORT_TIME_SQL}, 1) || ' - ' || substr({digits}, 1, 2) || ':' "
+            f"|| substr({digits}, 3, 2) ELSE x END)")
+
+
+LOAD_PACKED_EXPORTS_SQL = f"""
+WITH t AS (SELECT *, list_filter({_list_split_sql('sector')}, lambda x: contains(x, '-')) AS legs
+           FROM booking_exports)
+SELECT record_id, source_file, ticket_no, invoice_refund_id, airline_code, pax_name,
+  list_transform({_list_split_sql('flight_number')}, lambda x: regexp_replace(x, '\\s', '', 'g')) AS flights,
+  {_dates_sql('departure_date')} AS dates,
+  {_dates_sql('arrival_date')} AS arrival_dates,
+  CASE WHEN len(legs) > 0 THEN
+    [regexp_replace(string_split(legs[1], '-')[1], '^\\s+|\\s+$', '', 'g')]
+    || list_transform(legs, lambda x: regexp_replace(string_split(x, '-')[-1], '^\\s+|\\s+$', '', 'g'))
+  ELSE [] END AS airports
+FROM t
+"""

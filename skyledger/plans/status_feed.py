@@ -436,3 +436,17 @@ SELECT board_airport, flight_date, count(*) AS checked,
        count(*) FILTER (WHERE is_canceled OR is_diverted OR is_delayed) / count(*) AS rate
 FROM checked GROUP BY board_airport, flight_date
 """
+
+DEDUP_SIGHTINGS_SQL = f"""
+WITH {_FLAT_BOARDS_SQL},
+  f AS (SELECT *, board_date AS flight_date,
+          row_number() OVER (PARTITION BY airline_code, flight_number, board_date
+                             ORDER BY board_airport, CASE WHEN direction = 'dep' THEN 0 ELSE 1 END, hour, board_id)
+            AS rf,
+          row_number() OVER (PARTITION BY airline_code, flight_number, board_date, direction, board_airport
+                             ORDER BY hour, board_id) AS rs
+        FROM flat)
+SELECT 'flight' AS grain, airline_code, flight_number, flight_date, board_airport, direction, hour FROM f WHERE rf = 1
+UNION ALL
+SELECT 'sighting' AS grain, airline_code, flight_number, flight_date, board_airport, direction, hour FROM f WHERE rs = 1
+"""
