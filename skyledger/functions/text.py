@@ -12,9 +12,18 @@ from pyspark.sql import functions as F
 from skyledger.functions.arrays import as_col
 
 
+# The white-space characters stripped from text ends: space, tab, line feed,
+# vertical tab, form feed, carriage return (the set Java's \s matches).
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(c) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(as_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (spaces, tabs, line breaks).
+
+    A character trim (``btrim``), not a regex, so it stays cheap when an
+    expression uses it many times.
+    """
+    return F.btrim(as_col(c), F.lit(WHITE_SPACE))
 
 
 def remove_ws(c) -> Column:

@@ -84,10 +84,25 @@ def date_code(d: Column, formats=BOOKING_DATE_FORMATS, years=VALID_YEARS) -> Col
             .when((F.year(ts) < years[0]) | (F.year(ts) > years[1]), F.lit("FD_OUT_OF_RANGE")))
 
 
-def date_faults(dates="dates", formats=BOOKING_DATE_FORMATS, years=VALID_YEARS) -> Column:
+def date_years(dates="dates", formats=BOOKING_DATE_FORMATS) -> Column:
+    """Year of every date slot (NULL when blank or unreadable), parsed once."""
+    return F.transform(as_col(dates), lambda d: F.year(parse_first(d, formats)))
+
+
+def date_faults(dates="dates", formats=BOOKING_DATE_FORMATS, years=VALID_YEARS, parsed_years=None) -> Column:
+    """FD_BAD_FORMAT / FD_OUT_OF_RANGE per filled date slot.
+
+    ``parsed_years`` is a Column holding :func:`date_years` of the same slots;
+    passing it (as its own column) lets each slot be parsed once.
+    """
+    parsed = parsed_years if parsed_years is not None else date_years(dates, formats)
+
     def one(i):
         d = at(dates, i)
-        return _fault(i, F.when(not_blank(d), date_code(d, formats, years)), d)
+        y = F.get(parsed, i - 1)
+        code = (F.when(y.isNull(), F.lit("FD_BAD_FORMAT"))
+                .when((y < years[0]) | (y > years[1]), F.lit("FD_OUT_OF_RANGE")))
+        return _fault(i, F.when(not_blank(d), code), d)
     return _faults(longest(dates), one)
 
 
@@ -116,14 +131,16 @@ def verdict(faults: Column) -> Column:
     return F.when(F.size(faults) > 0, F.struct(F.get(faults, 0)["code"].alias("code"), detail.alias("detail")))
 
 
-def default_checks(airline_col: str, repeated_airports_first: bool = False) -> list[Column]:
-    """The ordered fault lists of the validation stage."""
+def default_checks(airline_col: str, repeated_airports_first: bool = False,
+                   parsed_years: str | None = None) -> list[Column]:
+    """The ordered fault lists of the validation stage (``parsed_years``:
+    name of a column holding :func:`date_years` of ``dates``)."""
     checks = [
         required_slot_faults(),
         flight_number_faults(),
         repeated_faults("flights", "FN_CONSECUTIVE_DUPLICATE"),
         slot_count_faults(),
-        date_faults(),
+        date_faults(parsed_years=F.col(parsed_years) if parsed_years else None),
         airline_code_faults(airline_col),
         airport_faults(),
     ]
@@ -183,8 +200,11 @@ def validate_itineraries(df: DataFrame, airline_col: str, identity: list[str], o
     live = F.col("reason_code").isNull()
     df = df.withColumn("flights", F.when(live, F.transform("flights", lambda f: repair_scientific(f, "loose")))
                        .otherwise(F.col("flights")))
-    checks = checks if checks is not None else default_checks(airline_col, repeated_airports_first)
+    if checks is None:
+        df = df.withColumn("_years", F.when(live, date_years("dates")))
+        checks = default_checks(airline_col, repeated_airports_first, parsed_years="_years")
     df = first_verdict(df, checks, live)
+    df = df.drop("_years") if "_years" in df.columns else df
     if materialize is not None:
         df = materialize(df)
     df = mark_duplicates(df, identity, order)

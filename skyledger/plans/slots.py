@@ -15,7 +15,7 @@ from skyledger.operators.itinerary import (REJECT_RULES, SPLIT_RULES, child_id,
                                            split_pieces)
 from skyledger.operators.legs import explode_legs as explode_leg_list
 from skyledger.operators.legs import legs_list
-from skyledger.operators.validate import (airline_code_faults, airport_faults, count_filled, date_faults,
+from skyledger.operators.validate import (airline_code_faults, airport_faults, count_filled, date_faults, date_years,
                                           flight_number_faults, repeated_faults, required_slot_faults,
                                           slot_count_faults)
 from skyledger.plans.chain import SLOTS, clean_chain
@@ -232,7 +232,8 @@ def audit_slot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _faults_rows(audit_lists(_bookings(spark, data_dir)), date_faults(), "code")
+    lists = audit_lists(_bookings(spark, data_dir)).withColumn("_years", date_years("dates"))
+    return _faults_rows(lists, date_faults(parsed_years=F.col("_years")), "code")
 
 
 def audit_airline_codes(spark: SparkSession, data_dir: str) -> DataFrame:
