@@ -175,3 +175,16 @@ def dedup_sightings(sightings: DataFrame, grain: str = "sighting") -> DataFrame:
     best = F.min(F.struct(*ranked, *[F.col(c) for c in rest])).alias("_b")
     picked = s.groupBy(*key).agg(best)
     return picked.select(*key, *[F.col(f"_b.{c}").alias(c) for c in rest])
+
+
+def attach_status(sightings: DataFrame, statuses: DataFrame, keys=STATUS_KEY) -> tuple[DataFrame, DataFrame]:
+    """Join sightings to the latest cached status of their key.
+
+    Returns (matched, pending): matched sightings with a usable status
+    (``st``), and sightings whose key has no cached lookup at all. A key whose
+    latest payload is unusable is in neither: it is known to have no status.
+    """
+    latest = parse_status(latest_per_key(statuses))
+    matched = sightings.join(latest.filter("usable").select(*keys, "st"), list(keys), "inner")
+    pending = sightings.join(statuses.select(*keys), list(keys), "left_anti")
+    return matched, pending

@@ -14,6 +14,7 @@ from skyledger.operators.dimensions import SmallDimension, airport_flags, lookup
 from skyledger.operators.itinerary import unpack_packed_exports
 from skyledger.operators.journeys import cascade
 from skyledger.operators.legs import legs_list, standard_legs
+from skyledger.operators.tables import find_orphans as find_lineage_orphans
 from skyledger.plans.chain import PACKED, route_stage, split_stage, start_chain, validate_stage
 from skyledger.sources.sinks import export_legs_csv, read_csv_text
 from skyledger.sources.stages import StageStore
@@ -224,9 +225,7 @@ def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
         produced = produced.unionByName(f)
     known = produced.select("id").unionByName(
         run.table("booking_exports").select(F.col("record_id").cast("string").alias("id")))
-    orphans = produced.filter(F.col("parent_id").isNotNull()).join(
-        known.withColumnRenamed("id", "parent_id").distinct(), "parent_id", "left_anti")
-    return orphans.select("id", "parent_id").distinct()
+    return find_lineage_orphans(produced, known).select("id", "parent_id").distinct()
 
 
 def eligible_journeys_by_first_airline(spark: SparkSession, data_dir: str) -> DataFrame:

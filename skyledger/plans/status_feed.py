@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.claims import missed_connections
-from skyledger.operators.status import (STATUS_KEY, any_flag, dedup_sightings, delay_fields, first_per_key,
+from skyledger.operators.status import (STATUS_KEY, any_flag, attach_status, dedup_sightings, delay_fields,
+                                        first_per_key,
                                         flatten_boards, irregular_flags, latest_per_key, parse_status,
                                         status_fields)
 from skyledger.sources.stages import StageStore
@@ -39,8 +40,7 @@ def checked_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Board sightings (one per flight, day, airport and direction) joined to
     the latest usable cached status of their flight and day."""
     sightings = dedup_sightings(flatten_boards(_t(spark, data_dir, "board_snapshots")), "sighting")
-    latest = parse_status(latest_per_key(_t(spark, data_dir, "status_cache"))).filter("usable")
-    joined = sightings.join(latest.select(*STATUS_KEY, "st"), list(STATUS_KEY), "inner")
+    joined, _ = attach_status(sightings, _t(spark, data_dir, "status_cache"))
     out = classified(joined)
     dep = F.col("direction") == "dep"
     arr = F.col("direction") == "arr"

@@ -46,6 +46,12 @@ class StageStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def register(self, name: str, view: str | None = None) -> DataFrame:
+        """Expose a written stage to ad-hoc ``spark.sql`` as a temporary view."""
+        df = self.read(name)
+        df.createOrReplaceTempView(view or name.replace("-", "_"))
+        return df
+
 
 class NoStore:
     """Stand-in that keeps stages as lazy plans (for composing in memory)."""
