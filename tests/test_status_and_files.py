@@ -22,6 +22,7 @@ def payload(dep_title="Actual", dep_late=0, arr_late=0, code="L", canceled=False
 
 
 def test_payload_usability(spark):
+    # Made-up payloads, some deliberately broken or cut off.
     rows = [(1, None), (2, "   "), (3, "{bad"), (4, "null"), (5, "{}"), (6, payload(envelope=True)),
             (7, payload()), (8, '{"data": {}}'), (9, "[1, 2]"), (10, payload()[:40])]
     df = parse_status(spark.createDataFrame(rows, "fetch_id int, raw_json string"))
