@@ -13,7 +13,7 @@ from skyledger.functions.text import norm_code
 from skyledger.operators.dimensions import SmallDimension, airport_limits, lookup
 from skyledger.operators.journeys import journey_key, with_journey_facts
 
-# Reference day on which claims are assessed.
+# Day on which claims are assessed.
 DEFAULT_AS_OF = dt.datetime(2026, 8, 20)
 
 # Layover (seconds) at or below which a connection counts as missed.

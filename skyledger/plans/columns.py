@@ -69,7 +69,7 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over tables registered under their names); the tests
+# SQL checks (DuckDB, over tables registered under their names); the tests
 # compare the jobs above with these statements.
 # ---------------------------------------------------------------------------
 

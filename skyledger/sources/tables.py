@@ -9,7 +9,7 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Small reference tables: joined by broadcast, never spread.
+# Small lookup tables: joined by broadcast, never spread.
 DIMENSIONS = frozenset({"airports", "airlines", "claim_limits"})
 
 

@@ -74,14 +74,14 @@ def test_open_jaw(spark):
 
 
 def test_route_split_k_and_reject(spark):
-    df = itins(spark, [(1, "t", "i", "BA", ["F1", "F2", "F3", "F4", "F5", "F6"], list("abcdef"),
+    df = itins(spark, [(1, "t", "i", "BA", ["AB1", "AB2", "AB3", "AB4", "AB5", "AB6"], list("abcdef"),
                         ["MAA", "BLR", "AMS", "MSP", "AMS", "BOM", "MAA"])])
     rows = sorted(apply_split_rule(df, SPLIT_RULES["k"]).collect(), key=lambda r: r["flights"][0])
     assert rows[0]["airports"] == ["MAA", "BLR", "AMS", "MSP"] and rows[1]["airports"] == ["MSP", "AMS", "BOM", "MAA"]
-    assert rows[0]["flights"] + rows[1]["flights"] == ["F1", "F2", "F3", "F4", "F5", "F6"]
+    assert rows[0]["flights"] + rows[1]["flights"] == ["AB1", "AB2", "AB3", "AB4", "AB5", "AB6"]
     rej = apply_reject_rule(df, REJECT_RULES["x11"]).first()
     assert rej["reason_code"] == "Airport6 IS NOT NULL" and rej["stage"] == "route"
-    kept = apply_reject_rule(itins(spark, [(2, "t", "i", "BA", ["F1"], ["a"], [None, None])]), REJECT_RULES["x9"])
+    kept = apply_reject_rule(itins(spark, [(2, "t", "i", "BA", ["AB1"], ["a"], [None, None])]), REJECT_RULES["x9"])
     assert kept.first()["reason_code"] is None
 
 
@@ -179,8 +179,8 @@ def test_missed_connections(spark):
         f = "%Y-%m-%d %H:%M:%S"
         return [leg(f"{conn}1", conn, 1, "FRA", "CDG", "LH", act_arr=arr.strftime(f), status=status, single=0),
                 leg(f"{conn}2", conn, 2, "CDG", "JFK", "LH", sched_dep=nxt.strftime(f), single=0)]
-    rows = journey("A", 45) + journey("B", 46) + journey("C", -10) + journey("D", 45, status="Cancelled")
+    rows = journey("ja", 45) + journey("jb", 46) + journey("jc", -10) + journey("jd", 45, status="Cancelled")
     out = {r["leg_id"]: (r["delay_miss_connection"], r["is_miss_connection"])
            for r in missed_connections(legs(spark, rows)).collect()}
-    assert out["A1"] == (2700, True) and out["B1"] == (2760, False) and out["C1"] == (-600, True)
-    assert out["D1"] == (None, None) and out["A2"] == (None, None)
+    assert out["ja1"] == (2700, True) and out["jb1"] == (2760, False) and out["jc1"] == (-600, True)
+    assert out["jd1"] == (None, None) and out["ja2"] == (None, None)

@@ -27,9 +27,9 @@ def test_apply_updates(spark):
 def test_merge_and_lineage(spark):
     a = spark.createDataFrame([(1, "x")], "a int, b string")
     b = spark.createDataFrame([("y", 2.0)], "b string, c double")
-    merged = merge_sources([(a, "f1.xlsx", "S1"), (b, "f2.xlsx", "S2")]).collect()
-    assert {(r["b"], r["_SourceFile"], r["_SourceSheet"]) for r in merged} == {("x", "f1.xlsx", "S1"),
-                                                                               ("y", "f2.xlsx", "S2")}
+    merged = merge_sources([(a, "f1.xlsx", "Sheet1"), (b, "f2.xlsx", "Sheet2")]).collect()
+    assert {(r["b"], r["_SourceFile"], r["_SourceSheet"]) for r in merged} == {("x", "f1.xlsx", "Sheet1"),
+                                                                               ("y", "f2.xlsx", "Sheet2")}
     rows = spark.createDataFrame([("1", None), ("2", None)], "id string, parent_id string")
     kids = spark.createDataFrame([("1a", "1"), ("1b", "1")], "id string, parent_id string")
     out = sorted(r["id"] for r in replace_parents(rows, kids).collect())
