@@ -24,14 +24,9 @@ SERBIAN_AIRPORTS = ("BEG", "INI", "KVO")
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large; a large table is joined by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    """Broadcast ``df`` when its size is proven small (see
+    :class:`SmallDimension`); a large table is joined by shuffle."""
+    return SmallDimension(df, max_rows).side(df)
 
 
 def airport_flags(airports: DataFrame) -> DataFrame:
@@ -83,12 +78,34 @@ def airport_limits(airports: DataFrame, claim_limits: DataFrame) -> DataFrame:
             .groupBy("code").agg(F.max("l1").alias("limit_l1"), F.max("l2").alias("limit_l2")))
 
 
+# Largest optimizer size estimate (bytes) of a dimension that is broadcast.
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (from file sizes and the plan),
+    obtained without running a job; None when unavailable."""
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except Exception:
+        return None
+    return int(size.toString()) if hasattr(size, "toString") else int(size)
+
+
 class SmallDimension:
     """A one-row-per-code dimension whose size was checked once; joins with
-    it are broadcast when the check proved it small."""
+    it are broadcast when the check proved it small.
+
+    The check uses the optimizer's estimate when it is available (no job);
+    otherwise it counts at most ``max_rows + 1`` rows.
+    """
 
-    def __init__(self, df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS):
-        self.small = df.limit(max_rows + 1).count() <= max_rows
+    def __init__(self, df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES):
+        size = estimated_bytes(df)
+        if size is not None:
+            self.small = size <= max_bytes
+        else:
+            self.small = df.limit(max_rows + 1).count() <= max_rows
         self.df = df
 
     def side(self, df: DataFrame) -> DataFrame:
@@ -103,11 +120,11 @@ def lookup(df: DataFrame, dim, code: Column, prefix: str, fill: dict | None = No
     key = f"_{prefix}code"
     cols = [c for c in checked.df.columns if c != "code"]
     right = checked.df.select(F.col("code").alias(key), *[F.col(c).alias(f"{prefix}{c}") for c in cols])
-    out = df.withColumn(f"_{prefix}lk", code).join(
-        checked.side(right), F.col(f"_{prefix}lk") == F.col(key), "left").drop(key, f"_{prefix}lk")
-    for c, v in (fill or {}).items():
-        out = out.withColumn(f"{prefix}{c}", F.coalesce(F.col(f"{prefix}{c}"), F.lit(v)))
-    return out
+    joined = df.join(checked.side(right), code == F.col(key), "left")
+    fill = fill or {}
+    added = [F.coalesce(F.col(f"{prefix}{c}"), F.lit(fill[c])).alias(f"{prefix}{c}") if c in fill
+             else F.col(f"{prefix}{c}") for c in cols]
+    return joined.select(*[df[c] for c in df.columns], *added)
 
 
 def utc_offset_hours(zone, day) -> Column:

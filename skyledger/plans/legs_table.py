@@ -319,3 +319,33 @@ SELECT leg_id, s.payload IS NOT NULL AS matched,
   END AS is_delayed
 FROM k LEFT JOIN s USING (airline_code, flight_number, flight_date)
 """
+
+
+def eligibility_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journeys whose verdict depends on the carrier rule applied.
+
+    For every journey of the enriched leg table: the cascade by marketing
+    airline, by operating carrier (stored last destination), by representative
+    carrier, and the four-regime rule. One row per journey where they do not
+    all agree, so a reviewer can see which rule grants or denies the claim.
+    Each verdict is one grouped pass over the legs; the four are joined per
+    journey (one row each), never per leg pair.
+    """
+    legs = _t(spark, data_dir, "flight_legs")
+    airports, airlines = _t(spark, data_dir, "airports"), _t(spark, data_dir, "airlines")
+    journey = F.coalesce(F.col("connection_id"), F.col("leg_id")).alias("journey")
+
+    def per_journey(df, col, name):
+        return df.groupBy(journey).agg(F.bool_or(F.col(col)).alias(name))
+
+    marketing = per_journey(J.journey_eligibility(legs, airports), "eu_eligible", "by_marketing")
+    operating = per_journey(J.journey_eligibility(legs, airports, carrier=operating_carrier("operating_flight_no"),
+                                                  last_destination="stored"), "eu_eligible", "by_operating")
+    rep = J.eligibility_by_representative(legs, airports, airlines)
+    representative = rep.groupBy(journey).agg(F.bool_or("eu_eligible").alias("by_representative"),
+                                              F.min("selected_airline_code").alias("selected_airline_code"))
+    regime = per_journey(J.eligibility_by_regime(legs, airports, airlines), "eligible", "by_regime")
+    out = marketing.join(operating, "journey").join(representative, "journey").join(regime, "journey")
+    verdicts = ["by_marketing", "by_operating", "by_representative", "by_regime"]
+    agree = F.greatest(*verdicts) == F.least(*verdicts)
+    return out.filter(~agree).select("journey", *verdicts, "selected_airline_code")
