@@ -98,3 +98,25 @@ def test_status_jobs_agree(spark, sf_small):
     assert feed == rate == totals["irregular"]
     quant = status_feed.delay_quantiles_by_carrier(spark, sf_small).collect()
     assert all(r["p50"] <= r["p90"] <= r["p99"] for r in quant)
+
+
+def test_eligibility_disagreements_follow_the_single_verdicts(spark, sf_small):
+    from skyledger.plans import legs_table
+    legs = read_table(spark, sf_small, "flight_legs").select(
+        "leg_id", F.coalesce("connection_id", "leg_id").alias("journey"))
+
+    def verdicts(df, col, name):
+        return df.join(legs, "leg_id").groupBy("journey").agg(F.bool_or(col).alias(name))
+
+    parts = [verdicts(legs_table.journey_eligibility(spark, sf_small), "eu_eligible", "m"),
+             verdicts(legs_table.reevaluate_by_operating_carrier(spark, sf_small), "eu_eligible", "o"),
+             verdicts(legs_table.reevaluate_by_representative_carrier(spark, sf_small), "eu_eligible", "r"),
+             verdicts(legs_table.eligibility_by_regime(spark, sf_small), "eligible", "g")]
+    joined = parts[0]
+    for p in parts[1:]:
+        joined = joined.join(p, "journey")
+    expected = {r["journey"]: (r["m"], r["o"], r["r"], r["g"]) for r in joined.collect()
+                if len({r["m"], r["o"], r["r"], r["g"]}) > 1}
+    got = {r["journey"]: (r["by_marketing"], r["by_operating"], r["by_representative"], r["by_regime"])
+           for r in legs_table.eligibility_disagreements(spark, sf_small).collect()}
+    assert got == expected and len(got) > 0
