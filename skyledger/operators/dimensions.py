@@ -96,14 +96,15 @@ class SmallDimension:
     """A one-row-per-code dimension whose size was checked once; joins with
     it are broadcast when the check proved it small.
 
-    The check uses the optimizer's estimate when it is available (no job);
-    otherwise it counts at most ``max_rows + 1`` rows.
+    The optimizer's estimate decides when it is small (no job). An aggregate's
+    estimate is the size of its whole input, so a large estimate is confirmed
+    by counting at most ``max_rows + 1`` rows before giving up on broadcast.
     """
 
     def __init__(self, df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES):
         size = estimated_bytes(df)
-        if size is not None:
-            self.small = size <= max_bytes
+        if size is not None and size <= max_bytes:
+            self.small = True
         else:
             self.small = df.limit(max_rows + 1).count() <= max_rows
         self.df = df
