@@ -2,8 +2,10 @@
 written straight from their rules, on the whole sf0.01 tables."""
 
 import datetime as dt
+import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from skyledger.plans.packed import PackedRun
@@ -43,7 +45,9 @@ def split_row(flights, dates, airports):
     return None, [(flights[s:e], dates[s:e], airports[s:e + 1]) for s, e in bounds]
 
 
-def test_date_split_matches_plain_python(spark, sf_small):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_date_split_matches_plain_python(spark, data_root, scale):
+    sf_small = os.path.join(data_root, scale)
     run = PackedRun(spark, sf_small)
     src = run.itineraries().select("record_id", "flights", "dates", "airports").collect()
     expected = {}
@@ -75,7 +79,9 @@ REJECTS = {"x10": (lambda a: len(a) > 4 and a[2] == a[4] and present(a, 6), "Air
            "x11": (lambda a: present(a, 5), "Airport6 IS NOT NULL")}
 
 
-def test_route_rules_match_plain_python(spark, sf_small):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_route_rules_match_plain_python(spark, data_root, scale):
+    sf_small = os.path.join(data_root, scale)
     run = PackedRun(spark, sf_small)
     start = run.validated().filter(F.col("reason_code").isNull()).select("flights", "dates", "airports").collect()
     rows = [(list(r["flights"]), list(r["dates"]), list(r["airports"]), None) for r in start]
@@ -100,3 +106,102 @@ def test_route_rules_match_plain_python(spark, sf_small):
     got = sorted((tuple(r["flights"]), tuple(r["dates"]), tuple(r["airports"]), r["reason_code"] or "") for r in stage)
     want = sorted((tuple(f), tuple(d), tuple(a), reason or "") for f, d, a, reason in rows)
     assert got == want and len(got) > 0
+
+
+PY_FORMATS = ["%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M", "%d/%m/%Y %H:%M:%S", "%d/%m/%Y %H:%M", "%m/%d/%Y %H:%M:%S",
+              "%m/%d/%Y %H:%M", "%Y-%m-%d", "%d/%m/%Y", "%m/%d/%Y", "%d-%m-%Y", "%m-%d-%Y", "%Y%m%d", "%d%m%Y",
+              "%d.%m.%Y", "%Y.%m.%d", "%b %d %Y", "%d %b %Y", "%B %d %Y", "%d %B %Y", "%Y-%m-%d - %H:%M"]
+SHAPES = [r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$", r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}$",
+          r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}:\d{1,2}$", r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}$",
+          r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}:\d{1,2}$", r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}$",
+          r"^\d{4}-\d{1,2}-\d{1,2}$", r"^\d{1,2}/\d{1,2}/\d{4}$", r"^\d{1,2}/\d{1,2}/\d{4}$", r"^\d{1,2}-\d{1,2}-\d{4}$",
+          r"^\d{1,2}-\d{1,2}-\d{4}$", r"^\d{8}$", r"^\d{8}$", r"^\d{1,2}\.\d{1,2}\.\d{4}$", r"^\d{4}\.\d{1,2}\.\d{1,2}$",
+          r"^[A-Za-z]{3} \d{1,2} \d{4}$", r"^\d{1,2} [A-Za-z]{3} \d{4}$", r"^[A-Za-z]{3,9} \d{1,2} \d{4}$",
+          r"^\d{1,2} [A-Za-z]{3,9} \d{4}$", r"^\d{4}-\d{2}-\d{2} - \d{2}:\d{2}$"]
+
+
+def year_of(text):
+    t = text.strip(WS)
+    for fmt, shape in zip(PY_FORMATS, SHAPES):
+        if re.match(shape, t):
+            try:
+                return dt.datetime.strptime(t, fmt).year
+            except ValueError:
+                continue
+    return None
+
+
+def blank(v):
+    return v is None or v.strip(WS) == ""
+
+
+def first_fault(flights, dates, airports, airline):
+    if blank(flights[0] if flights else None) and blank(dates[0] if dates else None):
+        return "MISSING_REQUIRED_SLOT"
+    for i in range(max(len(flights), len(dates), 1)):
+        f = flights[i] if i < len(flights) else None
+        d = dates[i] if i < len(dates) else None
+        if blank(f) or blank(d):
+            continue
+        f = f.strip(WS)
+        if re.fullmatch(r"[0-9]+", f):
+            return "FN_PURELY_NUMERIC"
+        if len(f) > 8:
+            return "FN_TOO_LONG"
+        if re.fullmatch(r"[^\W\d_]+", re.sub(r"0+$", "", f)):
+            return "FN_ALL_ALPHA_AFTER_STRIP"
+        if not re.fullmatch(r"[A-Z0-9]{2,3}[0-9]+", f.upper()):
+            return "FN_BAD_FORMAT"
+    for a, b in zip(flights, flights[1:]):
+        if not blank(a) and not blank(b) and a.strip(WS).lower() == b.strip(WS).lower():
+            return "FN_CONSECUTIVE_DUPLICATE"
+    if sum(not blank(f) for f in flights) != sum(not blank(d) for d in dates):
+        return "ROUTE_OVERFLOW"
+    for d in dates:
+        if blank(d):
+            continue
+        y = year_of(d)
+        if y is None:
+            return "FD_BAD_FORMAT"
+        if y < 2015 or y > 2030:
+            return "FD_OUT_OF_RANGE"
+    if not blank(airline) and not re.fullmatch(r"[A-Za-z0-9]{2,3}", airline):
+        return "AC_BAD_FORMAT"
+    for a in airports:
+        if not blank(a) and not re.fullmatch(r"[A-Za-z]{3}", a.strip(WS)):
+            return "AP_BAD_FORMAT"
+    return None
+
+
+def norm_alnum(f):
+    f = re.sub(r"\s", "", f).upper()
+    return re.sub(r"^([A-Z0-9]{2,3}?)0*(\d+)$", r"\1\2", f)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_validation_matches_plain_python(spark, data_root, scale):
+    sf_small = os.path.join(data_root, scale)
+    run = PackedRun(spark, sf_small)
+    split = run.split().filter(F.col("reason_code").isNull()).select(
+        "id", "record_id", "part_no", "ticket_no", "invoice_refund_id", "airline_code", "flights", "dates",
+        "airports").collect()
+    expected, seen = {}, {}
+    rows = []
+    for r in split:
+        flights = [re.sub(r"^(\d+)(?:\.0+)?[eE]\+?(\d+)$", r"\1E\2", f) for f in r["flights"]]
+        reason = first_fault(flights, list(r["dates"]), list(r["airports"]), r["airline_code"])
+        rows.append((r, flights, reason))
+    for r, flights, reason in sorted(rows, key=lambda x: (x[0]["record_id"], x[0]["part_no"], x[0]["id"])):
+        if reason is None:
+            ident = (None if r["ticket_no"] is None else r["ticket_no"].strip(WS),
+                     None if r["invoice_refund_id"] is None else r["invoice_refund_id"].strip(WS),
+                     tuple(f.strip(WS) for f in flights), tuple(d.strip(WS) for d in r["dates"]),
+                     tuple(a.strip(WS) for a in r["airports"]))
+            if ident in seen:
+                reason = "DUPLICATE_SEGMENT"
+            seen.setdefault(ident, r["id"])
+        final = [norm_alnum(f) for f in flights] if reason is None else flights
+        expected[r["id"]] = (reason, final)
+    got = {r["id"]: (r["reason_code"], list(r["flights"]))
+           for r in run.validated().select("id", "reason_code", "flights").collect()}
+    assert got == expected
