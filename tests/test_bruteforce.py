@@ -205,3 +205,109 @@ def test_validation_matches_plain_python(spark, data_root, scale):
     got = {r["id"]: (r["reason_code"], list(r["flights"]))
            for r in run.validated().select("id", "reason_code", "flights").collect()}
     assert got == expected
+
+
+def _dims(spark, folder):
+    from decimal import Decimal
+    from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
+
+    from skyledger.sources.tables import read_table
+    flags, zones, limits_by_code = {}, {}, {}
+    limits = {}
+    for r in read_table(spark, folder, "claim_limits").collect():
+        o1, o2 = limits.get(r["country"], (0.0, 0.0))
+        limits[r["country"]] = (max(o1, r["limit_l1"] or 0.0), max(o2, r["limit_l2"] or 0.0))
+    for r in read_table(spark, folder, "airports").collect():
+        if blank(r["iata"]):
+            continue
+        code = r["iata"].strip(WS).upper()
+        cc = (r["country_code"] or "").upper()
+        eu, tr = flags.get(code, (False, False))
+        flags[code] = (eu or (bool(r["covered"]) and cc not in ("TR", "MA")), tr or cc == "TR")
+        if r["timezone"] is not None:
+            try:
+                ZoneInfo(r["timezone"])
+                zones[code] = min(zones.get(code, r["timezone"]), r["timezone"])
+            except (ZoneInfoNotFoundError, ValueError):
+                pass
+        if r["country_name"] in limits:
+            l1, l2 = limits[r["country_name"]]
+            o1, o2 = limits_by_code.get(code, (0.0, 0.0))
+            limits_by_code[code] = (max(o1, l1), max(o2, l2))
+
+    def offset(code, day):
+        if code not in zones:
+            return None
+        delta = ZoneInfo(zones[code]).utcoffset(dt.datetime(day.year, day.month, day.day, 12))
+        return (Decimal(int(delta.total_seconds() // 60)) / Decimal(60)).quantize(Decimal("0.1"), "ROUND_HALF_UP")
+    return flags, offset, limits_by_code
+
+
+SPECIAL = {"BA", "TK", "PC", "JU", "FH", "VF", "VS", "XQ"}
+FALLBACK = {"BA": 6.0, "VS": 6.0, "TK": 2.0, "PC": 2.0, "JU": 2.0, "FH": 2.0, "VF": 2.0, "XQ": 2.0}
+
+
+def parse_py(text):
+    t = text.strip(WS)
+    for fmt, shape in zip(PY_FORMATS, SHAPES):
+        if re.match(shape, t):
+            try:
+                return dt.datetime.strptime(t, fmt)
+            except ValueError:
+                continue
+    return None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_legs_and_time_limits_match_plain_python(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    run = PackedRun(spark, folder)
+    flags, offset, limits = _dims(spark, folder)
+    expected = []
+    for r in run.clean_itineraries().collect():
+        f, d, a = list(r["flights"]), list(r["dates"]), list(r["airports"])
+        legs = []
+        for i in range(min(max(len(f), len(d), 1), 5)):
+            flight = f[i].strip(WS).upper() if i < len(f) and f[i] is not None else None
+            dep = parse_py(d[i]) if i < len(d) and d[i] is not None else None
+            frm = a[i].strip(WS).upper() if i < len(a) and a[i] is not None else None
+            to = a[i + 1].strip(WS).upper() if i + 1 < len(a) and a[i + 1] is not None else None
+            if blank(frm) or blank(to) or dep is None or flight is None or flight in ("", "NAN", "NONE", "N/A"):
+                continue
+            m = re.match(r"^[A-Z]{2,3}", flight)
+            airline = r["airline_code"].strip(WS).upper() if not blank(r["airline_code"]) else (m.group(0) if m else "")
+            legs.append((i + 1, flight, dep, frm, to, airline))
+        if not legs:
+            continue
+        fo, ld = legs[0][3], legs[-1][4]
+        fo_eu, fo_tr = flags.get(fo, (False, False))
+        ld_eu, ld_tr = flags.get(ld, (False, False))
+        if fo_tr and ld_tr:
+            ok = False
+        elif fo_tr and legs[0][5] in ("LH", "XQ", "QR"):
+            ok = True
+        elif any(leg[5] in SPECIAL for leg in legs):
+            ok = True
+        elif not fo_eu and not ld_eu:
+            ok = False
+        else:
+            ok = fo_eu
+        l1 = l2 = None
+        if ok:
+            l1 = max(max(limits.get(leg[3], (0.0, 0.0))[0], limits.get(leg[4], (0.0, 0.0))[0]) for leg in legs)
+            l2 = max(max(limits.get(leg[3], (0.0, 0.0))[1], limits.get(leg[4], (0.0, 0.0))[1]) for leg in legs)
+            first = min(legs, key=lambda leg: (leg[2], leg[0]))
+            if l1 == 0 and l2 == 0:
+                l1 = l2 = FALLBACK.get(first[5], 0.0)
+            age = ((dt.datetime(2026, 8, 20) - first[2]).total_seconds() // 86400) / 365.25
+        for leg in legs:
+            expected.append((r["record_id"], leg[0], leg[2],
+                             leg[1], leg[5], leg[3], leg[4], fo, ld, offset(leg[3], leg[2]), offset(leg[4], leg[2]),
+                             ok, len(legs) == 1, (l1 >= age) if ok else False, (l2 >= age) if ok else False))
+    got = [(r["record_id"], r["leg_no"], r["departure"],
+            r["flight_number"], r["airline_code"], r["from_airport"], r["to_airport"], r["first_origin"],
+            r["last_leg_airport"], r["gmt_departure"], r["gmt_arrival"], r["eu_eligible"], r["is_single_flight"],
+            r["is_time_limit_l1"], r["is_time_limit_l2"]) for r in run.timed_legs().collect()]
+    key = str
+    assert len(got) == len(expected) > 0
+    assert sorted(got, key=key) == sorted(expected, key=key)
