@@ -311,3 +311,60 @@ def test_legs_and_time_limits_match_plain_python(spark, data_root, scale):
     key = str
     assert len(got) == len(expected) > 0
     assert sorted(got, key=key) == sorted(expected, key=key)
+
+
+def _python_records(spark, folder):
+    """Per file: header and (first line, fields) of every record, parsed by
+    Python's csv module from the rebuilt file bytes."""
+    import csv
+    import io
+
+    from skyledger.sources.tables import read_table
+    lines = {}
+    for r in read_table(spark, folder, "export_lines").collect():
+        lines.setdefault(r["file_name"], []).append((r["line_no"], bytes(r["raw"])))
+    out = {}
+    for name, parts in lines.items():
+        data = b"\n".join(raw for _, raw in sorted(parts))
+        if data.startswith(b"\xef\xbb\xbf"):
+            data = data[3:]
+        try:
+            text = data.decode("utf-8")
+        except UnicodeDecodeError:
+            text = data.decode("cp1252", errors="replace")
+        head = text.split("\n", 1)[0]
+        delim = max(",\t|;", key=lambda ch: (head.count(ch), -",\t|;".index(ch)))
+        reader = csv.reader(io.StringIO(text, newline=""), delimiter=delim, quotechar='"')
+        header = next(reader)
+        records, start = [], reader.line_num + 1
+        for fields in reader:
+            records.append((start, fields))
+            start = reader.line_num + 1
+        out[name] = (header, records)
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_export_reader_matches_python_csv(spark, data_root, scale):
+    from skyledger.plans import files
+    folder = os.path.join(data_root, scale)
+    parsed = _python_records(spark, folder)
+    tolerant = {r["file_name"]: (r["good"], r["bad"]) for r in files.read_csv_tolerant(spark, folder).collect()}
+    expected_counts = {}
+    for name, (header, records) in parsed.items():
+        good = sum(len(f) == len(header) for _, f in records)
+        expected_counts[name] = (good, len(records) - good)
+    assert tolerant == expected_counts
+    got = {(r["file_name"], r["line_no"]): r for r in files.read_csv_mixed(spark, folder).collect()}
+    for name, (header, records) in parsed.items():
+        keys = [re.sub(r"[\s_]", "", h).upper() for h in header]
+        for line_no, fields in records:
+            if len(fields) != len(header):
+                continue
+            row = got[(name, line_no)]
+            pos = keys.index("TICKETNO")
+            value = fields[pos]
+            assert row["ticket_no"] == (None if value in ("", "NULL", "null", "N/A") else value)
+            pos = keys.index("GROUPNAME")
+            value = fields[pos]
+            assert row["group_name"] == (None if value in ("", "NULL", "null", "N/A") else value)
