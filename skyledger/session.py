@@ -31,12 +31,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and stage tables.
 
     Read from ``spark.checkpoint.dir`` or from the context's checkpoint
-    directory. Jobs that must materialise stages fail loudly without one,
-    rather than writing to a machine-local folder.
+    directory. A local session (``local[...]`` master) without one gets a
+    fresh scratch folder; on a cluster, jobs that must materialise stages
+    fail loudly rather than write to a machine-local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        import tempfile
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir or call "
