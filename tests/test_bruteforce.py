@@ -368,3 +368,91 @@ def test_export_reader_matches_python_csv(spark, data_root, scale):
             pos = keys.index("GROUPNAME")
             value = fields[pos]
             assert row["group_name"] == (None if value in ("", "NULL", "null", "N/A") else value)
+
+
+def _slot_date(text):
+    if text is None:
+        return None
+    for fmt, shape in (("%m/%d/%Y %H:%M", r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"), ("%m/%d/%Y", r"^\d{1,2}/\d{1,2}/\d{4}$")):
+        if re.match(shape, text):
+            try:
+                return dt.datetime.strptime(text, fmt).strftime("%Y-%m-%d %H:%M")
+            except ValueError:
+                continue
+    return None
+
+
+def _eq(a, i, j):
+    return len(a) > max(i, j) and a[i] is not None and a[i] == a[j]
+
+
+SLOT_ROUTE = [
+    ("x6", None, lambda a: present(a, 5) or present(a, 6) or present(a, 7), "AP6 OR AP7 OR AP8"),
+    ("d", (4, lambda a: a[1] == a[3], 2), None, None),
+    ("b", (3, lambda a: a[0] == a[2], 1), None, None),
+    ("c", (3, lambda a: a[1] == a[3], 2), None, None),
+    ("x7", None, lambda a: _eq(a, 0, 3), "AP1=AP4"),
+    ("a", (2, lambda a: a[0] == a[2], 1), None, None),
+    ("x8", None, lambda a: _eq(a, 0, 4) or _eq(a, 2, 4), "AP1=AP5 OR AP3=AP5"),
+    ("x9", None, lambda a: _eq(a, 0, 2), "AP1=AP3"),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_slot_chain_matches_plain_python(spark, data_root, scale):
+    from skyledger.plans import slots
+    from skyledger.sources.tables import read_table
+    folder = os.path.join(data_root, scale)
+    rows = []
+    for r in read_table(spark, folder, "slot_bookings").collect():
+        sup = r["supplier_code"]
+        flights = [None if blank(r[f"flight_number{i}"]) else (sup or "") + r[f"flight_number{i}"].lstrip("0")
+                   for i in range(1, 9)]
+        dates = [_slot_date(r[f"departure_date{i}"]) for i in range(1, 9)]
+        airports = [r[f"airport{i}"] for i in range(1, 10)]
+        reason, pieces = split_row([f for f in flights if f is not None], [d for d in dates if d is not None],
+                                   [a for a in airports if a is not None])
+        for part_no, (f, d, a) in enumerate(pieces, start=1):
+            rows.append([r["booking_id"], part_no, r, f, d, a, "split" if reason else None, reason])
+    # validation of the live rows, then de-duplication in (booking_id, part_no) order
+    seen = set()
+    for row in sorted(rows, key=lambda x: (x[0], x[1])):
+        if row[7] is not None:
+            continue
+        src = row[2]
+        flights = [re.sub(r"^(\d+)(?:\.0+)?[eE]\+?(\d+)$", r"\1E\2", f) for f in row[3]]
+        row[3] = flights
+        reason = first_fault(flights, row[4], row[5], src["supplier_code"])
+        if reason is None:
+            ident = (None if src["pnr_no"] is None else src["pnr_no"].strip(WS),
+                     None if src["pax_name"] is None else src["pax_name"].strip(WS),
+                     tuple(f.strip(WS) for f in flights), tuple(x.strip(WS) for x in row[4]),
+                     tuple(x.strip(WS) for x in row[5]))
+            if ident in seen:
+                reason = "DUPLICATE_SEGMENT"
+            seen.add(ident)
+        if reason is None:
+            row[3] = [norm_alnum(f) for f in flights]
+        else:
+            row[6], row[7] = "validate", reason
+    live = [(row[0], row[3], row[4], row[5], row[6], row[7]) for row in rows]
+    for name, split, pred, text in SLOT_ROUTE:
+        out = []
+        for bid, f, d, a, stage, reason in live:
+            if reason is not None:
+                out.append((bid, f, d, a, stage, reason))
+            elif split is not None:
+                n, test, k = split
+                if len(f) == n and len(a) == n + 1 and test(a):
+                    out += [(bid, f[:k], d[:k], a[:k + 1], None, None), (bid, f[k:], d[k:], a[k:], None, None)]
+                else:
+                    out.append((bid, f, d, a, None, None))
+            else:
+                hit = pred(a)
+                out.append((bid, f, d, a, "route" if hit else None, text if hit else None))
+        live = out
+    want = sorted((bid, tuple(f), tuple(d), tuple(a), stage or "", reason or "")
+                  for bid, f, d, a, stage, reason in live)
+    got = sorted((r["booking_id"], tuple(r["flights"]), tuple(r["dates"]), tuple(r["airports"]), r["stage"] or "",
+                  r["reason_code"] or "") for r in slots.clean_slot_bookings(spark, folder).collect())
+    assert got == want
