@@ -128,3 +128,16 @@ SELECT record_id, CAST(pos AS INTEGER) AS pos, token,
   regexp_replace(token, '\s', '', 'g') AS spaces
 FROM u
 """
+
+DERIVE_AIRLINE_CODE_SQL = f"""
+WITH t AS (SELECT record_id, {_CHAIN_SQL.format(col='flight_number')} AS toks FROM booking_exports),
+     u AS (SELECT record_id, unnest(range(1, len(toks) + 1)) AS pos, unnest(toks) AS token FROM t)
+SELECT record_id, CAST(pos AS INTEGER) AS pos, token,
+  CASE WHEN contains(token, ' ') THEN split_part(token, ' ', 1) ELSE token END AS space,
+  CASE WHEN contains(token, ' ') THEN split_part(token, ' ', 1)
+       WHEN regexp_extract(token, '^([A-Za-z]+)', 1) <> '' THEN regexp_extract(token, '^([A-Za-z]+)', 1)
+       ELSE token END AS space_or_alpha,
+  substr(token, 1, 2) AS left2,
+  regexp_extract(token, '^([A-Z]{{2,3}})', 1) AS alpha
+FROM u
+"""

@@ -368,3 +368,62 @@ SELECT booking_id, CAST(slot AS INTEGER) AS slot,
        coalesce(supplier_code, '') || regexp_replace(f, '^0+', '') AS always
 FROM u WHERE f IS NOT NULL AND NOT regexp_matches(f, '^\\s*$')
 """
+
+_COMPACT_SQL = f"""
+WITH s AS ({_SLOT_LISTS_SQL}),
+     c AS (SELECT booking_id,
+             list_filter(flights, lambda x: x IS NOT NULL AND NOT regexp_matches(x, '^\\s*$')) AS flights,
+             list_filter(dates, lambda x: x IS NOT NULL AND NOT regexp_matches(x, '^\\s*$')) AS dates,
+             list_filter(airports, lambda x: x IS NOT NULL AND NOT regexp_matches(x, '^\\s*$')) AS airports
+           FROM s)"""
+
+
+def _a(i: int) -> str:
+    return f"airports[{i}]"
+
+
+def _present_sql(i: int) -> str:
+    return f"(len(airports) >= {i})"
+
+
+def _eq_sql(i: int, j: int) -> str:
+    return f"coalesce({_a(i)} = {_a(j)}, false)"
+
+
+_REJECT_PREDICATES_SQL = [
+    ("x1", f"{_eq_sql(1, 5)} AND {_present_sql(5)}", "AP1=AP5 AND AP5 IS NOT NULL"),
+    ("x2", f"{_eq_sql(1, 4)} AND NOT {_present_sql(5)}", "AP1=AP4 AND AP5 IS NULL"),
+    ("x3", _present_sql(5), "AP5 IS NOT NULL"),
+    ("x4", _eq_sql(1, 4), "AP1=AP4 AND AP4 IS NOT NULL"),
+    ("x5", f"{_present_sql(6)} AND NOT {_present_sql(7)}", "AP6 NOT NULL AND AP7 NULL"),
+    ("x6", f"{_present_sql(6)} OR {_present_sql(7)} OR {_present_sql(8)}", "AP6 OR AP7 OR AP8"),
+    ("x7", _eq_sql(1, 4), "AP1=AP4"),
+    ("x8", f"{_eq_sql(1, 5)} OR {_eq_sql(3, 5)}", "AP1=AP5 OR AP3=AP5"),
+    ("x9", _eq_sql(1, 3), "AP1=AP3"),
+    ("x10", f"{_eq_sql(3, 5)} AND {_present_sql(7)}", "Airport3=Airport5 AND Airport7 NOT NULL"),
+    ("x11", _present_sql(6), "Airport6 IS NOT NULL"),
+    ("x12", f"{_eq_sql(1, 4)} AND NOT {_present_sql(5)}", "Airport1=Airport4"),
+]
+
+REJECT_ROUTE_PATTERN_SQL = _COMPACT_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS rule, booking_id, coalesce({pred}, false) AS rejected, "
+    f"CASE WHEN coalesce({pred}, false) THEN '{reason}' END AS reason FROM c"
+    for name, pred, reason in _REJECT_PREDICATES_SQL)
+
+_SPLIT_RULES_SQL = [("a", 2, _eq_sql(1, 3), 1), ("b", 3, _eq_sql(1, 3), 1), ("c", 3, _eq_sql(2, 4), 2),
+                    ("d", 4, _eq_sql(2, 4), 2), ("e", 4, f"coalesce({_a(2)} <> {_a(4)}, false)", 2),
+                    ("f", 4, _eq_sql(3, 5), 3), ("g", 4, "true", 2), ("h", 5, _eq_sql(2, 4), 2),
+                    ("i", 5, _eq_sql(3, 5), 3), ("j", 5, _eq_sql(2, 5), 3), ("k", 6, _eq_sql(3, 5), 3),
+                    ("l", 6, "true", 3)]
+
+ROUTE_RULE_SPLIT_SQL = _COMPACT_SQL + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS rule, booking_id, 1 AS piece,
+         CASE WHEN m THEN flights[1:{k}] ELSE flights END AS flights,
+         CASE WHEN m THEN dates[1:{k}] ELSE dates END AS dates,
+         CASE WHEN m THEN airports[1:{k + 1}] ELSE airports END AS airports
+       FROM (SELECT *, len(flights) = {n} AND len(airports) = {n + 1} AND {test} AS m FROM c)
+       UNION ALL
+       SELECT '{name}' AS rule, booking_id, 2 AS piece, flights[{k + 1}:{n}], dates[{k + 1}:{n}],
+         airports[{k + 1}:{n + 1}]
+       FROM (SELECT *, len(flights) = {n} AND len(airports) = {n + 1} AND {test} AS m FROM c) WHERE m"""
+    for name, n, test, k in _SPLIT_RULES_SQL)

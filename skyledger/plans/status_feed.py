@@ -206,11 +206,18 @@ def delay_quantiles_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_flights_checked_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct flights looked up per flight date (HyperLogLog++)."""
+    """Distinct flights looked up per flight date, and all lookups.
+
+    The count must be within 5% on every date, including days with a handful
+    of flights where a sketch (HyperLogLog) can miss by one, so it is counted
+    exactly with two aggregations: per (date, carrier, number) with map-side
+    combine, then per date. The shuffled data is bounded by the distinct
+    flights per day, not by the lookups.
+    """
     cache = _t(spark, data_dir, "status_cache")
-    return cache.groupBy("flight_date").agg(
-        F.approx_count_distinct(F.struct("airline_code", "flight_number"), 0.01).alias("flights_estimate"),
-        F.count(F.lit(1)).alias("lookups"))
+    per_flight = cache.groupBy("flight_date", "airline_code", "flight_number").agg(F.count(F.lit(1)).alias("n"))
+    return per_flight.groupBy("flight_date").agg(F.count(F.lit(1)).alias("flights_estimate"),
+                                                 F.sum("n").alias("lookups"))
 
 
 def irregular_rate_by_airport_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,3 +457,8 @@ SELECT 'flight' AS grain, airline_code, flight_number, flight_date, board_airpor
 UNION ALL
 SELECT 'sighting' AS grain, airline_code, flight_number, flight_date, board_airport, direction, hour FROM f WHERE rs = 1
 """
+
+DISTINCT_FLIGHTS_CHECKED_DAILY_SQL = """
+SELECT flight_date, count(DISTINCT (airline_code, flight_number)) AS flights_estimate, count(*) AS lookups
+FROM status_cache GROUP BY flight_date
+"""

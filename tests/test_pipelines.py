@@ -120,3 +120,41 @@ def test_eligibility_disagreements_follow_the_single_verdicts(spark, sf_small):
     got = {r["journey"]: (r["by_marketing"], r["by_operating"], r["by_representative"], r["by_regime"])
            for r in legs_table.eligibility_disagreements(spark, sf_small).collect()}
     assert got == expected and len(got) > 0
+
+
+def test_distinct_flights_estimate_within_five_percent(spark, sf_small):
+    exact = {r["flight_date"]: r["n"] for r in read_table(spark, sf_small, "status_cache").groupBy("flight_date").agg(
+        F.countDistinct("airline_code", "flight_number").alias("n")).collect()}
+    got = status_feed.distinct_flights_checked_daily(spark, sf_small).collect()
+    assert {r["flight_date"] for r in got} == set(exact)
+    for r in got:
+        assert abs(r["flights_estimate"] - exact[r["flight_date"]]) <= 0.05 * exact[r["flight_date"]]
+
+
+def test_delay_quantiles_are_values_near_their_rank(spark, sf_small):
+    import math
+    from skyledger.operators.status import delay_fields, latest_per_key, parse_status
+    latest = parse_status(latest_per_key(read_table(spark, sf_small, "status_cache"))).filter("usable")
+    values = {}
+    for r in latest.select("airline_code", delay_fields()["computed_arrival"].alias("d")).collect():
+        if r["d"] is not None:
+            values.setdefault(r["airline_code"], []).append(r["d"])
+    for r in status_feed.delay_quantiles_by_carrier(spark, sf_small).collect():
+        vals = sorted(values[r["airline_code"]])
+        n = len(vals)
+        assert r["flights"] == n
+        for q, got in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and min(abs(rank - target) for rank in ranks) <= max(0.01 * n, 1)
+
+
+def test_exported_table_reads_back(spark, sf_tiny):
+    from skyledger.plans import files
+    back = {r["record_id"]: r for r in files.export_table_csv_query(spark, sf_tiny).collect()}
+    src = read_table(spark, sf_tiny, "booking_exports").collect()
+    assert len(back) == len(src)
+    for r in src:
+        row = back[str(r["record_id"])]
+        assert row["exported_at"] == r["exported_at"].strftime("%Y-%m-%d")
+        assert row["flight_number"] == (r["flight_number"] if r["flight_number"] not in (None, "") else None)
