@@ -462,3 +462,36 @@ DISTINCT_FLIGHTS_CHECKED_DAILY_SQL = """
 SELECT flight_date, count(DISTINCT (airline_code, flight_number)) AS flights_estimate, count(*) AS lookups
 FROM status_cache GROUP BY flight_date
 """
+
+IRREGULAR_FLIGHTS_FROM_BOARDS_SQL = f"""
+WITH {_payload_sql('board_snapshots', 'payload', 'board_id, airport AS board_airport, board_date, hour, direction',
+                   name='bp')},
+  e0 AS (SELECT board_id, board_airport, board_date, hour, direction,
+                unnest(CASE WHEN usable AND json_type(payload, '$.flights') = 'ARRAY'
+                            THEN json_extract(payload, '$.flights[*]') ELSE [] END) AS e,
+                unnest(CASE WHEN usable AND json_type(payload, '$.flights') = 'ARRAY'
+                            THEN range(CAST(json_array_length(payload, '$.flights') AS BIGINT)) ELSE [] END) AS pos
+         FROM bp),
+  e1 AS (SELECT *, e ->> '$.carrier.fs' AS airline_code, e ->> '$.carrier.flightNumber' AS fn,
+                e ->> '$.airport.fs' AS other_airport
+         FROM e0
+         WHERE coalesce(e ->> '$.isCodeshare', 'false') <> 'true'
+           AND coalesce(e ->> '$.carrier.fs', '') <> '' AND coalesce(e ->> '$.carrier.flightNumber', '') <> ''),
+  s AS (SELECT *, row_number() OVER (PARTITION BY airline_code, fn, board_date, direction, board_airport
+                                     ORDER BY hour, board_id, pos) AS rn FROM e1),
+  chosen AS (SELECT *, CAST(e AS VARCHAR) AS payload FROM s
+             WHERE rn = 1 AND (coalesce(json_type(e, '$.schedule') = 'OBJECT', false)
+                               OR coalesce(json_type(e, '$.status') = 'OBJECT', false)
+                               OR coalesce(json_type(e, '$.flightNote') = 'OBJECT', false))),
+  checked AS (
+    SELECT board_date AS flight_date, airline_code || fn AS flight_number, airline_code,
+           CASE WHEN direction = 'dep' THEN board_airport ELSE other_airport END AS departure_airport,
+           CASE WHEN direction = 'arr' THEN board_airport ELSE other_airport END AS arrival_airport,
+           {_FIELDS_SQL.split('AS arrival_airport,', 1)[1]},
+           {_computed_sql('Departure')} AS delay_departure_min,
+           {_computed_sql('Arrival')} AS delay_arrival_min,
+           {_FLAGS_SQL},
+           board_airport, direction
+    FROM chosen)
+SELECT * FROM checked WHERE is_canceled OR is_diverted OR is_delayed
+"""
