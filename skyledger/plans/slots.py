@@ -427,3 +427,34 @@ ROUTE_RULE_SPLIT_SQL = _COMPACT_SQL + "\n" + "\nUNION ALL\n".join(
          airports[{k + 1}:{n + 1}]
        FROM (SELECT *, len(flights) = {n} AND len(airports) = {n + 1} AND {test} AS m FROM c) WHERE m"""
     for name, n, test, k in _SPLIT_RULES_SQL)
+
+_SLOT_TS_SQL = ("CASE WHEN regexp_matches({v}, '^\\d{{1,2}}/\\d{{1,2}}/\\d{{4}} \\d{{1,2}}:\\d{{2}}$') "
+                "THEN try_strptime({v}, '%m/%d/%Y %H:%M') "
+                "WHEN regexp_matches({v}, '^\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}$') THEN try_strptime({v}, '%m/%d/%Y') END")
+
+UNPARSED_DATES_SQL = f"""
+WITH s AS ({_SLOT_LISTS_SQL}),
+     u AS (SELECT booking_id, unnest(range(1, 9)) AS slot, unnest(dates) AS raw FROM s)
+SELECT booking_id, CAST(slot AS INTEGER) AS slot, raw FROM u
+WHERE raw IS NOT NULL AND NOT regexp_matches(raw, '^\\s*$') AND ({_SLOT_TS_SQL.format(v='raw')}) IS NULL
+"""
+
+EXPLODE_LEGS_SQL = f"""
+WITH b AS ({_BUILT_SLOTS_SQL}),
+     s AS (SELECT b.*, sb.supplier_code FROM b JOIN slot_bookings sb USING (booking_id)),
+     u AS (SELECT booking_id, supplier_code, unnest(range(1, 6)) AS i, flights, dates, airports FROM s),
+     l AS (SELECT booking_id, CAST(i AS INTEGER) AS leg_no,
+                  upper(regexp_replace(flights[i], '^\\s+|\\s+$', '', 'g')) AS flight_number,
+                  {_SLOT_TS_SQL.format(v='dates[i]')} AS departure,
+                  upper(regexp_replace(airports[i], '^\\s+|\\s+$', '', 'g')) AS from_airport,
+                  upper(regexp_replace(airports[i + 1], '^\\s+|\\s+$', '', 'g')) AS to_airport,
+                  supplier_code
+           FROM u)
+SELECT booking_id, leg_no, flight_number, departure, from_airport, to_airport,
+       CASE WHEN supplier_code IS NOT NULL AND NOT regexp_matches(supplier_code, '^\\s*$')
+            THEN upper(regexp_replace(supplier_code, '^\\s+|\\s+$', '', 'g'))
+            ELSE regexp_extract(flight_number, '^([A-Z]{{2,3}})', 1) END AS airline_code
+FROM l
+WHERE from_airport IS NOT NULL AND from_airport <> '' AND to_airport IS NOT NULL AND to_airport <> ''
+  AND departure IS NOT NULL AND flight_number IS NOT NULL AND flight_number NOT IN ('', 'NAN', 'NONE', 'N/A')
+"""
