@@ -458,3 +458,44 @@ FROM l
 WHERE from_airport IS NOT NULL AND from_airport <> '' AND to_airport IS NOT NULL AND to_airport <> ''
   AND departure IS NOT NULL AND flight_number IS NOT NULL AND flight_number NOT IN ('', 'NAN', 'NONE', 'N/A')
 """
+
+# Booking date formats in trial order as (strptime pattern, whole-text shape).
+_BOOKING_FORMATS_SQL = [
+    ("%Y-%m-%d %H:%M:%S", r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$"),
+    ("%Y-%m-%d %H:%M", r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}$"),
+    ("%d/%m/%Y %H:%M:%S", r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}:\d{1,2}$"),
+    ("%d/%m/%Y %H:%M", r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}$"),
+    ("%m/%d/%Y %H:%M:%S", r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}:\d{1,2}$"),
+    ("%m/%d/%Y %H:%M", r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}$"),
+    ("%Y-%m-%d", r"^\d{4}-\d{1,2}-\d{1,2}$"),
+    ("%d/%m/%Y", r"^\d{1,2}/\d{1,2}/\d{4}$"),
+    ("%m/%d/%Y", r"^\d{1,2}/\d{1,2}/\d{4}$"),
+    ("%d-%m-%Y", r"^\d{1,2}-\d{1,2}-\d{4}$"),
+    ("%m-%d-%Y", r"^\d{1,2}-\d{1,2}-\d{4}$"),
+    ("%Y%m%d", r"^\d{8}$"),
+    ("%d%m%Y", r"^\d{8}$"),
+    ("%d.%m.%Y", r"^\d{1,2}\.\d{1,2}\.\d{4}$"),
+    ("%Y.%m.%d", r"^\d{4}\.\d{1,2}\.\d{1,2}$"),
+    ("%b %d %Y", r"^[A-Za-z]{3} \d{1,2} \d{4}$"),
+    ("%d %b %Y", r"^\d{1,2} [A-Za-z]{3} \d{4}$"),
+    ("%B %d %Y", r"^[A-Za-z]{3,9} \d{1,2} \d{4}$"),
+    ("%d %B %Y", r"^\d{1,2} [A-Za-z]{3,9} \d{4}$"),
+    ("%Y-%m-%d - %H:%M", r"^\d{4}-\d{2}-\d{2} - \d{2}:\d{2}$"),
+]
+
+
+def _booking_ts_sql(v: str) -> str:
+    return "coalesce(" + ", ".join(
+        f"CASE WHEN regexp_matches({v}, '{shape}') THEN try_strptime({v}, '{fmt}') END"
+        for fmt, shape in _BOOKING_FORMATS_SQL) + ")"
+
+
+AUDIT_DATES_SQL = f"""
+WITH s AS ({_SLOT_LISTS_SQL}),
+     u AS (SELECT booking_id, unnest(range(1, 9)) AS slot, unnest(dates) AS raw FROM s),
+     t AS (SELECT booking_id, slot, year({_booking_ts_sql("regexp_replace(raw, '^\\s+|\\s+$', '', 'g')")}) AS y
+           FROM u WHERE raw IS NOT NULL AND NOT regexp_matches(raw, '^\\s*$'))
+SELECT booking_id, CAST(slot AS INTEGER) AS slot,
+       CASE WHEN y IS NULL THEN 'FD_BAD_FORMAT' ELSE 'FD_OUT_OF_RANGE' END AS code
+FROM t WHERE y IS NULL OR y < 2015 OR y > 2030
+"""
