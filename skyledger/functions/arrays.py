@@ -26,13 +26,5 @@ def array_to_slots(arr, prefix: str, count: int) -> list[Column]:
     return [at(arr, i).alias(f"{prefix}{i}") for i in range(1, count + 1)]
 
 
-def positions(arr, minimum: int = 1) -> Column:
-    """1-based positions ``1..max(size, minimum)``.
-
-    ``sequence(1, 0)`` counts down in Spark, so the upper bound is clamped.
-    """
-    return F.sequence(F.lit(1), F.greatest(F.size(as_col(arr)), F.lit(minimum)))
-
-
 def longest(*arrs) -> Column:
     return F.greatest(*[F.size(as_col(a)) for a in arrs], F.lit(1))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.claims import missed_connections
 from skyledger.operators.status import (STATUS_KEY, any_flag, attach_status, dedup_sightings, delay_fields,
-                                        first_per_key,
                                         flatten_boards, irregular_flags, latest_per_key, parse_status,
                                         status_fields)
 from skyledger.sources.stages import StageStore
@@ -243,12 +242,6 @@ def disruption_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def first_status_per_key(df: DataFrame) -> DataFrame:
-    """The first-arriving lookup (smallest fetch id) per key, classified."""
-    first = first_per_key(df)
-    return classified(parse_status(first))
-
-
 def stream_irregular_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the status stream over the saved lookups until caught up and
     return the sink table (see :mod:`skyledger.streaming.irregular`)."""

@@ -51,12 +51,3 @@ class StageStore:
         df = self.read(name)
         df.createOrReplaceTempView(view or name.replace("-", "_"))
         return df
-
-
-class NoStore:
-    """Stand-in that keeps stages as lazy plans (for composing in memory)."""
-
-    written: list[str] = []
-
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        return df
