@@ -34,10 +34,14 @@ class StageStore:
         return f"{self.base}/{name}"
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as stage ``name`` (overwrite) and return it read back."""
+        """Write ``df`` as stage ``name`` (overwrite) and return it read back.
+
+        A partitioned stage is overwritten partition by partition: a rerun
+        replaces only the partitions (e.g. flight dates) it writes again.
+        """
         writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
         writer.parquet(self.path(name))
         self.written.append(name)
         reader = self.spark.read if partition_by else self.spark.read.schema(df.schema)

@@ -36,3 +36,13 @@ def test_merge_and_lineage(spark):
     assert out == ["1a", "1b", "2"]
     strays = spark.createDataFrame([("z", "9")], "id string, parent_id string")
     assert find_orphans(kids.unionByName(strays), rows).collect()[0]["id"] == "z"
+
+
+def test_partitioned_stage_rerun_replaces_only_its_partitions(spark):
+    from skyledger.sources.stages import StageStore
+    store = StageStore(spark)
+    first = spark.createDataFrame([(1, "2025-06-01"), (2, "2025-06-02")], "v int, day string")
+    store.write(first, "by-day", partition_by=["day"])
+    again = spark.createDataFrame([(3, "2025-06-02")], "v int, day string")
+    out = sorted((r["v"], r["day"]) for r in store.write(again, "by-day", partition_by=["day"]).collect())
+    assert out == [(1, "2025-06-01"), (3, "2025-06-02")]
