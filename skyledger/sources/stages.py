@@ -44,8 +44,8 @@ class StageStore:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
         writer.parquet(self.path(name))
         self.written.append(name)
-        reader = self.spark.read if partition_by else self.spark.read.schema(df.schema)
-        return reader.parquet(self.path(name))
+        back = self.spark.read.schema(df.schema).parquet(self.path(name))
+        return back.select(*df.columns)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
