@@ -499,3 +499,37 @@ SELECT booking_id, CAST(slot AS INTEGER) AS slot,
        CASE WHEN y IS NULL THEN 'FD_BAD_FORMAT' ELSE 'FD_OUT_OF_RANGE' END AS code
 FROM t WHERE y IS NULL OR y < 2015 OR y > 2030
 """
+
+SPLIT_OPEN_JAW_SQL = f"""
+WITH s AS (SELECT booking_id, journey_type,
+             [flight_number1, flight_number2, flight_number3, flight_number4,
+              flight_number5, flight_number6, flight_number7, flight_number8] AS flights,
+             [departure_date1, departure_date2, departure_date3, departure_date4,
+              departure_date5, departure_date6, departure_date7, departure_date8] AS dates,
+             [airport1, airport2, airport3, airport4, airport5, airport6, airport7, airport8, airport9] AS airports
+           FROM slot_bookings),
+  u AS (SELECT booking_id, unnest(range(1, 9)) AS i, unnest(flights) AS f, unnest(dates) AS d FROM s),
+  l AS (SELECT u.booking_id, u.i, u.f, u.d, s.airports[u.i] AS a, s.airports[u.i + 1] AS b,
+               regexp_matches(regexp_replace(u.f, '^\\s+|\\s+$', '', 'g'), '^([A-Za-z0-9]{{2}})?000$') AS ph
+        FROM u JOIN s USING (booking_id)
+        WHERE u.f IS NOT NULL AND NOT regexp_matches(u.f, '^\\s*$')),
+  fp AS (SELECT booking_id, min(i) FILTER (WHERE ph) AS first_ph FROM l GROUP BY booking_id),
+  r AS (SELECT l.*, CASE WHEN fp.first_ph IS NULL OR l.i < fp.first_ph THEN 'outbound' ELSE 'inbound' END AS side
+        FROM l JOIN fp USING (booking_id) WHERE NOT l.ph),
+  agg AS (SELECT booking_id, side, list(f ORDER BY i) AS flights, list(d ORDER BY i) AS dates,
+                 list(a ORDER BY i) || [last(b ORDER BY i)] AS airports FROM r GROUP BY booking_id, side),
+  n AS (SELECT booking_id, count(*) AS sides FROM agg GROUP BY booking_id),
+  parts AS (SELECT agg.booking_id, CASE WHEN n.sides = 2 THEN agg.side ELSE 'whole' END AS part,
+                   agg.flights, agg.dates, agg.airports, NULL AS reason_code
+            FROM agg JOIN n USING (booking_id)
+            UNION ALL
+            SELECT s.booking_id, 'whole', [], [], [], 'NO_VALID_FLIGHT_NUMBERS'
+            FROM s WHERE booking_id NOT IN (SELECT booking_id FROM agg))
+SELECT p.booking_id, p.part,
+       md5(concat_ws('|', CAST(p.booking_id AS VARCHAR), 'open-jaw', p.part)) AS id,
+       CAST(p.booking_id AS VARCHAR) AS parent_id,
+       CASE p.part WHEN 'outbound' THEN 'MultiCity-Outbound' WHEN 'inbound' THEN 'MultiCity-Inbound'
+            ELSE s.journey_type END AS journey_type,
+       p.flights, p.dates, p.airports, p.reason_code
+FROM parts p JOIN s USING (booking_id)
+"""
