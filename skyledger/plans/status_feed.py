@@ -488,3 +488,16 @@ WITH {_payload_sql('board_snapshots', 'payload', 'board_id, airport AS board_air
     FROM chosen)
 SELECT * FROM checked WHERE is_canceled OR is_diverted OR is_delayed
 """
+
+
+def _disruption_totals_sql() -> str:
+    from skyledger.plans.legs_table import FLAG_MISSED_CONNECTIONS_SQL
+    return f"""
+WITH {_CHECKED_SQL}
+SELECT (SELECT count(*) FROM checked) AS flights_checked,
+       (SELECT count(*) FROM checked WHERE is_canceled OR is_diverted OR is_delayed) AS irregular,
+       (SELECT count(*) FROM ({FLAG_MISSED_CONNECTIONS_SQL}) WHERE is_miss_connection) AS missed_connections
+"""
+
+
+DISRUPTION_TOTALS_SQL = _disruption_totals_sql()
