@@ -349,3 +349,18 @@ def eligibility_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = ["by_marketing", "by_operating", "by_representative", "by_regime"]
     agree = F.greatest(*verdicts) == F.least(*verdicts)
     return out.filter(~agree).select("journey", *verdicts, "selected_airline_code")
+
+LEG_UTC_OFFSETS_SQL = f"""
+WITH z AS (SELECT {_norm('iata')} AS code, min(timezone) AS zone FROM airports
+           WHERE NOT {_blank('iata')} AND timezone IN (SELECT name FROM pg_timezone_names())
+           GROUP BY 1),
+  l AS (SELECT leg_id, CAST(CAST(departure_date AS DATE) AS TIMESTAMP) + INTERVAL 12 HOUR AS noon,
+               {_norm('from_airport')} AS f, {_norm('to_airport')} AS t
+        FROM flight_legs)
+SELECT leg_id,
+  CAST(round(CAST((epoch(noon) - epoch(noon AT TIME ZONE zf.zone)) / 60 AS DECIMAL(10, 2)) / 60, 1)
+       AS DECIMAL(4, 1)) AS gmt_departure,
+  CAST(round(CAST((epoch(noon) - epoch(noon AT TIME ZONE zt.zone)) / 60 AS DECIMAL(10, 2)) / 60, 1)
+       AS DECIMAL(4, 1)) AS gmt_arrival
+FROM l LEFT JOIN z zf ON zf.code = l.f LEFT JOIN z zt ON zt.code = l.t
+"""
