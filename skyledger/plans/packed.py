@@ -307,3 +307,47 @@ SELECT record_id, source_file, ticket_no, invoice_refund_id, airline_code, pax_n
   ELSE [] END AS airports
 FROM t
 """
+
+SPLIT_ITINERARIES_BY_DATE_SQL = rf"""
+WITH base AS ({LOAD_PACKED_EXPORTS_SQL}),
+  a AS (SELECT record_id,
+          list_filter(list_transform(flights, lambda f: regexp_replace(upper(regexp_replace(
+              regexp_replace(f, '^(\d+)(?:\.0+)?[eE]\+?(\d+)$', '\1E\2'), '\s', '', 'g')), '^([A-Z]{{1,3}})0+(\d)', '\1\2')),
+            lambda x: NOT regexp_matches(x, '^\s*$')) AS fl,
+          list_filter(dates, lambda x: NOT regexp_matches(x, '^\s*$')) AS dl,
+          list_filter(airports, lambda x: NOT regexp_matches(x, '^\s*$')) AS al
+        FROM base),
+  b AS (SELECT *, len(fl) AS n,
+          CASE WHEN len(fl) > len(dl) THEN 'ROUTE_OVERFLOW' WHEN len(fl) = 0 THEN 'NO_VALID_FLIGHT_NUMBERS' END AS reason
+        FROM a),
+  c AS (SELECT *, CASE WHEN reason IS NULL THEN dl[1:n] ELSE dl END AS d2,
+               CASE WHEN reason IS NULL THEN al[1:n + 1] ELSE al END AS a2 FROM b),
+  e AS (SELECT *, list_transform(d2, lambda x: CAST(try_strptime(regexp_extract(x, '^(\d{{4}}-\d{{2}}-\d{{2}})', 1),
+                                                               '%Y-%m-%d') AS DATE)) AS days FROM c),
+  f AS (SELECT *, CASE WHEN reason IS NULL AND n >= 2
+                       THEN list_filter(range(1, n), lambda i: abs(date_diff('day', days[i], days[i + 1])) > 1)
+                       ELSE [] END AS cuts FROM e),
+  g AS (SELECT *, [1] || list_transform(cuts, lambda x: x + 1) AS starts, cuts || [greatest(n, 1)] AS ends FROM f),
+  h AS (SELECT *, unnest(range(1, len(starts) + 1)) AS p FROM g)
+SELECT record_id, CAST(p AS INTEGER) AS part_no,
+  CASE WHEN len(cuts) > 0 THEN md5(concat_ws('|', CAST(record_id AS VARCHAR), 'date', CAST(p AS VARCHAR)))
+       ELSE CAST(record_id AS VARCHAR) END AS id,
+  CASE WHEN len(cuts) > 0 THEN CAST(record_id AS VARCHAR) END AS parent_id,
+  CASE WHEN len(cuts) > 0 THEN fl[starts[p]:ends[p]] ELSE fl END AS flights,
+  CASE WHEN len(cuts) > 0 THEN d2[starts[p]:ends[p]] ELSE d2 END AS dates,
+  CASE WHEN len(cuts) > 0 THEN a2[starts[p]:ends[p] + 1] ELSE a2 END AS airports,
+  reason AS reason_code
+FROM h
+"""
+
+RECONCILE_STAGE_SQL = f"""
+WITH s AS ({SPLIT_ITINERARIES_BY_DATE_SQL}),
+  k AS (SELECT record_id, count(*) AS pieces FROM s WHERE reason_code IS NULL GROUP BY record_id),
+  c AS (SELECT (SELECT count(*) FROM booking_exports) AS source,
+               (SELECT count(*) FROM k WHERE pieces = 1) AS unsplit,
+               (SELECT count(*) FROM k WHERE pieces > 1) AS split_parents,
+               (SELECT CAST(coalesce(sum(pieces), 0) AS BIGINT) FROM k WHERE pieces > 1) AS children,
+               (SELECT count(*) FROM s WHERE reason_code IS NOT NULL) AS rejected,
+               (SELECT count(*) FROM s WHERE reason_code IS NULL) AS output)
+SELECT *, source + children - split_parents - rejected = output AS balanced FROM c
+"""
