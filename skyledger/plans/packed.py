@@ -351,3 +351,39 @@ WITH s AS ({SPLIT_ITINERARIES_BY_DATE_SQL}),
                (SELECT count(*) FROM s WHERE reason_code IS NULL) AS output)
 SELECT *, source + children - split_parents - rejected = output AS balanced FROM c
 """
+
+
+def _eligible_journeys_sql() -> str:
+    from skyledger.plans.legs_table import _DIMS_SQL, _SPECIAL, _blank, _norm
+    from skyledger.plans.slots import _booking_ts_sql
+    trim = "regexp_replace({v}, '^\\s+|\\s+$', '', 'g')"
+    return f"""
+WITH {_DIMS_SQL},
+  s AS ({SPLIT_ITINERARIES_BY_DATE_SQL}),
+  k AS (SELECT s.*, b.airline_code AS ac FROM s JOIN booking_exports b USING (record_id) WHERE s.reason_code IS NULL),
+  u AS (SELECT record_id, part_no, ac, flights, dates, airports,
+               unnest(range(1, least(greatest(len(flights), len(dates), 1), 5) + 1)) AS i FROM k),
+  l AS (SELECT record_id, part_no, i, ac, upper({trim.format(v='flights[i]')}) AS fn,
+               {_booking_ts_sql(trim.format(v='dates[i]'))} AS dep,
+               upper({trim.format(v='airports[i]')}) AS fr, upper({trim.format(v='airports[i + 1]')}) AS t
+        FROM u),
+  legs AS (SELECT *, CASE WHEN NOT {_blank('ac')} THEN {_norm('ac')}
+                          ELSE regexp_extract(fn, '^([A-Z]{{2,3}})', 1) END AS airline
+           FROM l
+           WHERE NOT {_blank('fr')} AND NOT {_blank('t')} AND dep IS NOT NULL AND fn IS NOT NULL
+             AND fn NOT IN ('', 'NAN', 'NONE', 'N/A')),
+  j AS (SELECT record_id, part_no, first(airline ORDER BY i) AS first_airline, first(fr ORDER BY i) AS fo,
+               last(t ORDER BY i) AS ld, bool_or(coalesce(airline IN {_SPECIAL}, false)) AS special
+        FROM legs GROUP BY record_id, part_no),
+  v AS (SELECT j.*, CASE WHEN coalesce(o.is_tr, false) AND coalesce(d.is_tr, false) THEN false
+                         WHEN coalesce(o.is_tr, false) AND coalesce(first_airline IN ('LH', 'XQ', 'QR'), false) THEN true
+                         WHEN special THEN true
+                         WHEN NOT coalesce(o.is_eu, false) AND NOT coalesce(d.is_eu, false) THEN false
+                         WHEN coalesce(o.is_eu, false) THEN true ELSE false END AS eligible
+        FROM j LEFT JOIN ap o ON o.code = j.fo LEFT JOIN ap d ON d.code = j.ld)
+SELECT first_airline, count(*) AS journeys, count(*) FILTER (WHERE eligible) AS eligible
+FROM v GROUP BY first_airline
+"""
+
+
+ELIGIBLE_JOURNEYS_BY_FIRST_AIRLINE_SQL = _eligible_journeys_sql()
