@@ -361,13 +361,6 @@ WITH b AS ({_BUILT_SLOTS_SQL}),
 SELECT booking_id, CAST(slot AS INTEGER) AS slot, code FROM c WHERE code IS NOT NULL
 """
 
-PREFIX_CARRIER_ALWAYS_SQL = f"""
-WITH s AS ({_SLOT_LISTS_SQL}),
-     u AS (SELECT booking_id, supplier_code, unnest(range(1, 9)) AS slot, unnest(flights) AS f FROM s)
-SELECT booking_id, CAST(slot AS INTEGER) AS slot,
-       coalesce(supplier_code, '') || regexp_replace(f, '^0+', '') AS always
-FROM u WHERE f IS NOT NULL AND NOT regexp_matches(f, '^\\s*$')
-"""
 
 _COMPACT_SQL = f"""
 WITH s AS ({_SLOT_LISTS_SQL}),
@@ -533,3 +526,24 @@ SELECT p.booking_id, p.part,
        p.flights, p.dates, p.airports, p.reason_code
 FROM parts p JOIN s USING (booking_id)
 """
+
+_TRIM = "regexp_replace({v}, '^\\s+|\\s+$', '', 'g')"
+
+PREFIX_CARRIER_SQL = f"""
+WITH s AS ({_SLOT_LISTS_SQL}),
+  u AS (SELECT booking_id, supplier_code, unnest(range(1, 9)) AS slot, unnest(flights) AS f FROM s),
+  v AS (SELECT *, {_TRIM.format(v='f')} AS t, upper({_TRIM.format(v='f')}) AS ut FROM u
+        WHERE f IS NOT NULL AND NOT regexp_matches(f, '^\\s*$')),
+  w AS (SELECT *, CASE WHEN regexp_matches(t, '^\\d+\\.\\d*$') THEN regexp_extract(t, '^(\\d+)', 1) ELSE t END AS num,
+               regexp_replace(CASE WHEN regexp_matches(ut, '^\\d+$') AND supplier_code IS NOT NULL
+                                        AND NOT regexp_matches(supplier_code, '^\\s*$')
+                                   THEN upper({_TRIM.format(v='supplier_code')}) || ut ELSE ut END,
+                              '[ \\-]', '', 'g') AS bare
+        FROM v)
+SELECT booking_id, CAST(slot AS INTEGER) AS slot,
+  coalesce(supplier_code, '') || regexp_replace(f, '^0+', '') AS always,
+  substr(coalesce({_TRIM.format(v='supplier_code')}, ''), 1, 2)
+    || CASE WHEN regexp_matches(num, '^0+$') THEN '0' ELSE regexp_replace(num, '^0+', '') END AS numeric,
+  regexp_replace(bare, '^([A-Z]*)0+(\\d)', '\\1\\2') AS if_bare
+FROM w
+"""
