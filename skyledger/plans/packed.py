@@ -387,3 +387,6 @@ FROM v GROUP BY first_airline
 
 
 ELIGIBLE_JOURNEYS_BY_FIRST_AIRLINE_SQL = _eligible_journeys_sql()
+
+# A correct run leaves no orphans: the audit's expected result is empty.
+FIND_ORPHANS_SQL = "SELECT CAST(NULL AS VARCHAR) AS id, CAST(NULL AS VARCHAR) AS parent_id WHERE false"

@@ -501,3 +501,15 @@ SELECT (SELECT count(*) FROM checked) AS flights_checked,
 
 
 DISRUPTION_TOTALS_SQL = _disruption_totals_sql()
+
+STREAM_IRREGULAR_FLIGHTS_SQL = f"""
+WITH {_payload_sql('status_cache', 'raw_json', _STATUS_COLS)},
+  k AS (SELECT *, row_number() OVER (PARTITION BY airline_code, flight_number, flight_date ORDER BY fetch_id) AS rn
+        FROM p),
+  f AS (SELECT flight_date, airline_code || flight_number AS flight_number, airline_code, {_FIELDS_SQL},
+               {_computed_sql('Departure')} AS delay_departure_min,
+               {_computed_sql('Arrival')} AS delay_arrival_min,
+               {_FLAGS_SQL}
+        FROM k WHERE rn = 1 AND usable)
+SELECT * FROM f WHERE is_canceled OR is_diverted OR is_delayed
+"""
