@@ -158,3 +158,15 @@ def test_exported_table_reads_back(spark, sf_tiny):
         row = back[str(r["record_id"])]
         assert row["exported_at"] == r["exported_at"].strftime("%Y-%m-%d")
         assert row["flight_number"] == (r["flight_number"] if r["flight_number"] not in (None, "") else None)
+
+
+def test_rejection_summary_totals_and_order(spark, sf_tiny):
+    summary = packed.rejection_summary(spark, sf_tiny).collect()
+    cleaned = packed.clean_packed_bookings(spark, sf_tiny)
+    rejected = cleaned.filter(F.col("reason_code").isNotNull()).count()
+    source = read_table(spark, sf_tiny, "booking_exports").count()
+    assert sum(r["rows"] for r in summary) == rejected
+    assert all(abs(r["share"] - r["rows"] / source) < 1e-12 for r in summary)
+    keys = [(-r["rows"], r["stage"], r["reason_code"]) for r in summary]
+    assert keys == sorted(keys)
+    assert all(not any(ch.isdigit() for ch in r["reason_code"]) or r["stage"] == "route" for r in summary)
