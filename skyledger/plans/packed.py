@@ -390,3 +390,77 @@ ELIGIBLE_JOURNEYS_BY_FIRST_AIRLINE_SQL = _eligible_journeys_sql()
 
 # A correct run leaves no orphans: the audit's expected result is empty.
 FIND_ORPHANS_SQL = "SELECT CAST(NULL AS VARCHAR) AS id, CAST(NULL AS VARCHAR) AS parent_id WHERE false"
+
+
+def _validate_itineraries_sql() -> str:
+    from skyledger.plans.slots import _booking_ts_sql
+    trim = "regexp_replace({v}, '^\\s+|\\s+$', '', 'g')"
+
+    def blank(v):
+        return f"({v} IS NULL OR regexp_matches({v}, '^\\s*$'))"
+
+    def detail(code, value):
+        return (f"'slot ' || CAST(i AS VARCHAR) || ' ' || {code} || "
+                f"CASE WHEN {value} IS NOT NULL THEN ' [' || {value} || ']' ELSE '' END")
+
+    fn_code = (f"CASE WHEN regexp_matches({trim.format(v='fl[i]')}, '^[0-9]+$') THEN 'FN_PURELY_NUMERIC' "
+               f"WHEN length({trim.format(v='fl[i]')}) > 8 THEN 'FN_TOO_LONG' "
+               f"WHEN regexp_matches(regexp_replace({trim.format(v='fl[i]')}, '0+$', ''), '^\\pL+$') "
+               f"THEN 'FN_ALL_ALPHA_AFTER_STRIP' "
+               f"WHEN NOT regexp_matches(upper({trim.format(v='fl[i]')}), '^[A-Z0-9]{{2,3}}[0-9]+$') THEN 'FN_BAD_FORMAT' END")
+    year = f"year({_booking_ts_sql(trim.format(v='d[i]'))})"
+    fd_code = (f"CASE WHEN {year} IS NULL THEN 'FD_BAD_FORMAT' "
+               f"WHEN {year} < 2015 OR {year} > 2030 THEN 'FD_OUT_OF_RANGE' END")
+    return f"""
+WITH s AS ({SPLIT_ITINERARIES_BY_DATE_SQL}),
+  k AS (SELECT s.record_id, s.part_no, s.id, s.dates AS d, s.airports AS ap,
+               list_transform(s.flights, lambda f: regexp_replace(f, '^(\\d+)(?:\\.0+)?[eE]\\+?(\\d+)$', '\\1E\\2')) AS fl,
+               b.ticket_no, b.invoice_refund_id, b.airline_code AS ac
+        FROM s JOIN booking_exports b USING (record_id) WHERE s.reason_code IS NULL),
+  f AS (SELECT *,
+          CASE WHEN {blank('fl[1]')} AND {blank('d[1]')} THEN ['slot 1 MISSING_REQUIRED_SLOT'] ELSE [] END AS f1,
+          list_filter(list_transform(range(1, greatest(len(fl), len(d), 1) + 1), lambda i:
+              CASE WHEN NOT {blank('fl[i]')} AND NOT {blank('d[i]')} AND ({fn_code}) IS NOT NULL
+                   THEN {detail(fn_code, 'fl[i]')} END), lambda x: x IS NOT NULL) AS f2,
+          list_filter(list_transform(range(1, greatest(len(fl), 1) + 1), lambda i:
+              CASE WHEN NOT {blank('fl[i]')} AND NOT {blank('fl[i + 1]')}
+                        AND lower({trim.format(v='fl[i]')}) = lower({trim.format(v='fl[i + 1]')})
+                   THEN {detail("'FN_CONSECUTIVE_DUPLICATE'", 'fl[i]')} END), lambda x: x IS NOT NULL) AS f3,
+          CASE WHEN len(list_filter(fl, lambda x: NOT {blank('x')})) <> len(list_filter(d, lambda x: NOT {blank('x')}))
+               THEN ['slot 0 ROUTE_OVERFLOW [flights=' || CAST(len(list_filter(fl, lambda x: NOT {blank('x')})) AS VARCHAR)
+                     || ' dates=' || CAST(len(list_filter(d, lambda x: NOT {blank('x')})) AS VARCHAR) || ']']
+               ELSE [] END AS f4,
+          list_filter(list_transform(range(1, greatest(len(d), 1) + 1), lambda i:
+              CASE WHEN NOT {blank('d[i]')} AND ({fd_code}) IS NOT NULL THEN {detail(fd_code, 'd[i]')} END),
+            lambda x: x IS NOT NULL) AS f5,
+          CASE WHEN NOT {blank('ac')} AND NOT regexp_matches(ac, '^[A-Za-z0-9]{{2,3}}$')
+               THEN ['slot 0 AC_BAD_FORMAT [' || ac || ']'] ELSE [] END AS f6,
+          list_filter(list_transform(range(1, greatest(len(ap), 1) + 1), lambda i:
+              CASE WHEN NOT {blank('ap[i]')} AND NOT regexp_matches({trim.format(v='ap[i]')}, '^[A-Za-z]{{3}}$')
+                   THEN 'slot ' || CAST(i AS VARCHAR) || ' AP_BAD_FORMAT [' || ap[i] || ']' END),
+            lambda x: x IS NOT NULL) AS f7
+        FROM k),
+  v AS (SELECT *, CASE WHEN len(f1) > 0 THEN f1 WHEN len(f2) > 0 THEN f2 WHEN len(f3) > 0 THEN f3
+                       WHEN len(f4) > 0 THEN f4 WHEN len(f5) > 0 THEN f5 WHEN len(f6) > 0 THEN f6
+                       WHEN len(f7) > 0 THEN f7 END AS faults FROM f),
+  w AS (SELECT *, CASE WHEN faults IS NULL THEN row_number() OVER (
+                     PARTITION BY faults IS NULL, {trim.format(v='ticket_no')}, {trim.format(v='invoice_refund_id')},
+                                  list_transform(fl, lambda x: {trim.format(v='x')}),
+                                  list_transform(d, lambda x: {trim.format(v='x')}),
+                                  list_transform(ap, lambda x: {trim.format(v='x')})
+                     ORDER BY record_id, part_no, id) END AS rn
+        FROM v)
+SELECT record_id, part_no, id,
+  CASE WHEN faults IS NULL AND rn = 1
+       THEN list_transform(fl, lambda x: regexp_replace(upper(regexp_replace(x, '\\s', '', 'g')),
+                                                         '^([A-Z0-9]{{2,3}}?)0*(\\d+)$', '\\1\\2'))
+       ELSE fl END AS flights,
+  CASE WHEN faults IS NOT NULL THEN split_part(regexp_extract(faults[1], '^slot [0-9]+ ([A-Z_]+)', 1), ' ', 1)
+       WHEN rn > 1 THEN 'DUPLICATE_SEGMENT' END AS reason_code,
+  CASE WHEN faults IS NOT NULL THEN array_to_string(faults, '; ')
+       WHEN rn > 1 THEN 'duplicate segment' END AS reason_detail
+FROM w
+"""
+
+
+VALIDATE_ITINERARIES_SQL = _validate_itineraries_sql()
