@@ -456,3 +456,56 @@ def test_slot_chain_matches_plain_python(spark, data_root, scale):
     got = sorted((r["booking_id"], tuple(r["flights"]), tuple(r["dates"]), tuple(r["airports"]), r["stage"] or "",
                   r["reason_code"] or "") for r in slots.clean_slot_bookings(spark, folder).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_open_jaw_chain_matches_plain_python(spark, data_root, scale):
+    from skyledger.plans import slots
+    from skyledger.sources.tables import read_table
+    folder = os.path.join(data_root, scale)
+    rows = []
+    for r in read_table(spark, folder, "slot_bookings").collect():
+        legs = [(i, r[f"flight_number{i}"], r[f"departure_date{i}"], r[f"airport{i}"], r[f"airport{i + 1}"])
+                for i in range(1, 9) if not blank(r[f"flight_number{i}"])]
+        is_ph = [bool(re.fullmatch(r"([A-Za-z0-9]{2})?000", leg[1].strip(WS))) for leg in legs]
+        first_ph = next((leg[0] for leg, ph in zip(legs, is_ph) if ph), None)
+        real = [leg for leg, ph in zip(legs, is_ph) if not ph]
+        out = [leg for leg in real if first_ph is None or leg[0] < first_ph]
+        inb = [leg for leg in real if first_ph is not None and leg[0] > first_ph]
+        parts = [out, inb] if out and inb else [out or inb]
+        if not real:
+            rows.append([r["booking_id"], r, [], [], [], "open_jaw", "NO_VALID_FLIGHT_NUMBERS"])
+            continue
+        sup = r["supplier_code"]
+        for part in parts:
+            flights = [(sup or "") + leg[1].lstrip("0") for leg in part]
+            dates = [_slot_date(leg[2]) for leg in part]
+            airports = [leg[3] for leg in part] + [part[-1][4]]
+            reason, pieces = split_row(flights, [x for x in dates if x is not None],
+                                       [a for a in airports if a is not None])
+            for f, d, a in pieces:
+                rows.append([r["booking_id"], r, f, d, a, "split" if reason else None, reason])
+    seen = set()
+    for row in rows:
+        if row[6] is not None:
+            continue
+        src = row[1]
+        flights = [re.sub(r"^(\d+)(?:\.0+)?[eE]\+?(\d+)$", r"\1E\2", f) for f in row[2]]
+        row[2] = flights
+        reason = first_fault(flights, row[3], row[4], src["supplier_code"])
+        if reason is None:
+            ident = (None if src["pnr_no"] is None else src["pnr_no"].strip(WS),
+                     None if src["pax_name"] is None else src["pax_name"].strip(WS),
+                     tuple(f.strip(WS) for f in flights), tuple(x.strip(WS) for x in row[3]),
+                     tuple(x.strip(WS) for x in row[4]))
+            reason = "DUPLICATE_SEGMENT" if ident in seen else None
+            seen.add(ident)
+        if reason is None:
+            row[2] = [norm_alnum(f) for f in flights]
+        else:
+            row[5], row[6] = "validate", reason
+    want = sorted((bid, tuple(f), tuple(d), tuple(a), stage or "", reason or "")
+                  for bid, _, f, d, a, stage, reason in rows)
+    got = sorted((r["booking_id"], tuple(r["flights"]), tuple(r["dates"]), tuple(r["airports"]), r["stage"] or "",
+                  r["reason_code"] or "") for r in slots.clean_open_jaw_bookings(spark, folder).collect())
+    assert got == want
