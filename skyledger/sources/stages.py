@@ -55,3 +55,11 @@ class StageStore:
         df = self.read(name)
         df.createOrReplaceTempView(view or name.replace("-", "_"))
         return df
+
+    def drop(self, *names: str) -> None:
+        """Remove stages that this store wrote and nothing reads any more."""
+        for name in names:
+            if name in self.written:
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+                self.written.remove(name)
