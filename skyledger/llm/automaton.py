@@ -89,7 +89,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = 35) -> DataFrame:
     the input. ``kept`` has the other words, joined by single spaces. Null texts
     have no words; rows without doc_id are compared with themselves alone.
     """
-    windows = Windows(size, min(8, size), words=True, keep_first=False)
+    windows = Windows(size, min(8, size), words=True, keep_first=False, most_in_task=400)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sorted_groups(batches, "gram"):

@@ -10,15 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-BROADCAST_BYTES = 64 << 20
-
-
-def broadcast_if_small(rows: DataFrame, row_bytes: int, most: int = BROADCAST_BYTES) -> DataFrame:
-    """``rows`` marked for a broadcast join if a count proves them small; else they
-    are joined by a shuffle."""
-    return F.broadcast(rows) if rows.count() * row_bytes <= most else rows
-
-
 def pair_cells(rows: DataFrame, key: str, columns: list[str], most: int = 400) -> DataFrame:
     """Bring together each pair of rows with equal ``key`` in some ``cell``.
 

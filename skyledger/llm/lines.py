@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.blocks import RangeHashes, mixed, text_blocks, text_lines, word_hashes, word_spans
 from skyledger.llm.groups import pair_cells, sorted_groups
-from skyledger.llm.repeats import crowded_bitmap, slots_of, with_places
+from skyledger.llm.repeats import SLOT_BITS, crowded_bitmap, in_bitmap, slots_of, with_places
 from skyledger.sources.stages import StageStore
 from skyledger.sources.tables import table_path
 
@@ -128,25 +128,34 @@ def repeated_lines(documents: DataFrame, similarity: float, words: int) -> DataF
             for lo, _, data, offsets in text_blocks(batch.column("text")):
                 found = line_tokens(data, offsets, rarity.value, words)
                 place, line = prefix_places(found, similarity)
-                slot = slots_of(found["tokens"][place])
-                crowded = (bitmap.value[slot >> 3] >> (slot & 7) & 1).astype(bool)
-                kept = np.unique(line[crowded])
-                tokens, first, size = found["tokens"], found["first"][kept].tolist(), found["size"][kept].tolist()
+                crowded = in_bitmap(bitmap.value, found["tokens"][place])
+                place, line = place[crowded], line[crowded]
+                kept, first = np.unique(line, return_index=True)
+                keys = pa.StructArray.from_arrays([pa.array(found["tokens"][place].view(np.int64)), pa.array(place - found["first"][line], pa.int32())], ["token", "place"])
                 yield pa.RecordBatch.from_pydict({
                     "line": pa.array(found["line"][kept].view(np.int64)), "doc_id": pa.array(ids[lo + found["row"][kept]], pa.int64()), "no": pa.array(found["no"][kept], pa.int32()),
-                    "tokens": pa.array([tokens[a : a + n].tobytes() for a, n in zip(first, size)], pa.binary()),
+                    "keys": pa.ListArray.from_arrays(pa.array(np.append(first, len(line)), pa.int32()), keys),
                 })
 
-    found = stages.write(documents.select("doc_id", "text").mapInArrow(candidates, "line long, doc_id long, no int, tokens binary"), "lines")
+    kind = "line long, doc_id long, no int, keys array<struct<token: long, place: int>>"
+    found = stages.write(documents.select("doc_id", "text").mapInArrow(candidates, kind), "lines")
     order = F.struct("doc_id", "no")
-    distinct = stages.write(found.groupBy("line").agg(F.min(order).alias("at"), F.first("tokens").alias("tokens")), "distinct")
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    distinct = stages.write(found.groupBy("line").agg(F.min(order).alias("at"), F.first("keys").alias("keys")), "distinct")
+    prefix = distinct.select("line", "at", F.inline("keys"))
+    shared = stages.write(prefix.join(prefix.groupBy("token").count().where("count > 1"), "token").drop("count"), "shared")
+    wanted = shared.select(F.shiftrightunsigned("line", 64 - SLOT_BITS).alias("slot"), F.lit(2).alias("n"))
+    wanted = context.broadcast(crowded_bitmap(wanted))
+
+    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        told: set[int] = set()
         for batch in batches:
-            tokens = [np.frombuffer(t, np.int64) for t in batch.column("tokens").to_pylist()]
-            length = [len(t) - ceil(similarity * len(t) - 1e-9) + 1 for t in tokens]
-            lines = np.repeat(batch.column("line").to_numpy(), length)
-            yield pa.RecordBatch.from_pydict({"token": pa.array(np.concatenate([t[:n] for t, n in zip(tokens, length)] or [np.zeros(0, np.int64)])), "line": pa.array(lines), "place": pa.array(np.concatenate([np.arange(n) for n in length] or [[]]), pa.int32())})
+            for _, _, data, offsets in text_blocks(batch.column("text")):
+                found = line_tokens(data, offsets, rarity.value, words)
+                new = [i for i in np.flatnonzero(in_bitmap(wanted.value, found["line"])).tolist() if found["line"][i] not in told]
+                told.update(found["line"][new].tolist())
+                yield pa.RecordBatch.from_pydict({"line": pa.array(found["line"][new].view(np.int64)), "tokens": pa.array([found["tokens"][a : a + n].tobytes() for a, n in zip(found["first"][new].tolist(), found["size"][new].tolist())], pa.binary())})
+
+    tokens = stages.write(documents.select("text").mapInArrow(whole_sets, "line long, tokens binary").groupBy("line").agg(F.first("tokens").alias("tokens")), "tokens")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sorted_groups(batches, "cell"):
@@ -163,13 +172,22 @@ def repeated_lines(documents: DataFrame, similarity: float, words: int) -> DataF
                     seen.append(own)
             yield pa.RecordBatch.from_pydict({"line": pa.array(later, pa.int64())})
 
-    cells = pair_cells(distinct.select("line", "tokens").mapInArrow(prefixes, "token long, line long, place int"), "token", ["line", "place"])
-    pairs = cells.join(distinct.select("line", "at.doc_id", "at.no", "tokens"), "line")
-    resembled = pairs.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "line long").distinct().withColumn("resembles", F.lit(True))
-    judged = distinct.select("line", "at").join(resembled, "line", "left")
+    def resembling(keys: DataFrame) -> DataFrame:
+        """Lines that an earlier one with an equal ``token`` resembles."""
+        pairs = pair_cells(keys, "token", ["line", "place", "at"]).join(tokens, "line").select("cell", "line", "place", "at.*", "tokens")
+        return pairs.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "line long").distinct()
+
+    # Most copies meet an earlier one at their rarest shared token. The others look
+    # among the earlier lines at all tokens of their prefix.
+    rarest = shared.groupBy("line", "at").agg(F.min(F.struct("place", "token")).alias("x")).select("line", "at", "x.*")
+    early = stages.write(resembling(rarest).withColumn("resembles", F.lit(True)), "early")
+    placed = shared.join(early, "line", "left")
+    spans = placed.groupBy("token").agg(F.min("at").alias("low"), F.max(F.when(F.col("resembles").isNull(), F.col("at"))).alias("high")).where("low < high")
+    late = resembling(placed.join(spans, "token").where("at <= high").select("token", "line", "place", "at"))
+    judged = distinct.select("line", "at").join(early.union(late.withColumn("resembles", F.lit(True))).distinct(), "line", "left")
     gone = found.select("line", "doc_id", "no").join(judged, "line").where(F.col("resembles") | (order != F.col("at")))
     gone = stages.write(gone.select("doc_id", "no"), "gone")
-    stages.drop("lines", "distinct")
+    stages.drop("lines", "distinct", "shared", "tokens", "early")
     return gone
 
 

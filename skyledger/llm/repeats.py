@@ -31,11 +31,9 @@ from skyledger.llm.blocks import (
     word_hashes,
     word_spans,
 )
-from skyledger.llm.groups import BROADCAST_BYTES
 from skyledger.sources.stages import StageStore
 
 SLOT_BITS = 28
-MOST_IN_TASK = 400
 
 
 @dataclass(frozen=True)
@@ -43,13 +41,15 @@ class Windows:
     """What is compared: runs of ``size`` words or bytes with anchors of ``gram``.
 
     With ``keep_first``, the occurrence that comes first by document and place
-    is not a repeat; else all occurrences are.
+    is not a repeat; else all occurrences are. Up to ``most_in_task`` edge
+    segments with one anchor are compared in one task.
     """
 
     size: int
     gram: int
     words: bool
     keep_first: bool
+    most_in_task: int
 
     def elements(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Start and end byte of each element, the texts' offsets into the
@@ -104,6 +104,12 @@ def crowded_bitmap(slots: DataFrame) -> np.ndarray:
     return bitmap
 
 
+def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes have their bit set."""
+    slots = slots_of(hashes)
+    return (bitmap[slots >> 3] >> (slots & 7) & 1).astype(bool)
+
+
 def candidate_segments(documents: DataFrame, windows: Windows) -> DataFrame:
     """Segments with crowded anchors, once per document: gram, segment, doc_id, at, n."""
     bitmap = documents.sparkSession.sparkContext.broadcast(crowded_slots(documents, windows))
@@ -114,8 +120,7 @@ def candidate_segments(documents: DataFrame, windows: Windows) -> DataFrame:
             for lo, _, data, offsets in text_blocks(batch.column("text")):
                 _, _, at, codes = windows.elements(data, offsets)
                 found = windows.segments(codes, at)
-                slots = slots_of(found["gram"])
-                kept = ~found["again"] & (bitmap.value[slots >> 3] >> (slots & 7) & 1).astype(bool)
+                kept = ~found["again"] & in_bitmap(bitmap.value, found["gram"])
                 yield pa.RecordBatch.from_pydict({
                     "gram": pa.array(found["gram"][kept].view(np.int64)), "segment": pa.array(found["segment"][kept].view(np.int64)),
                     "doc_id": pa.array(ids[lo + found["row"][kept]], pa.int64()), "at": pa.array(found["at"][kept], pa.int32()), "n": pa.array(found["n"][kept], pa.int32()),
@@ -126,10 +131,9 @@ def candidate_segments(documents: DataFrame, windows: Windows) -> DataFrame:
 
 def with_places(documents: DataFrame, places: DataFrame, columns: list[str]) -> DataFrame:
     """``documents`` with ``places``: each document's rows of ``places`` as one
-    array, null without any. The arrays are broadcast if they are small."""
+    array, null without any."""
     lists = places.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("places"))
-    small = places.count() * (8 * len(columns) + 24) <= BROADCAST_BYTES
-    return documents.join(F.broadcast(lists) if small else lists, "doc_id", "left")
+    return documents.join(lists, "doc_id", "left")
 
 
 def edge_texts(documents: DataFrame, edges: DataFrame, windows: Windows) -> DataFrame:
@@ -177,7 +181,7 @@ def repeated_places(documents: DataFrame, windows: Windows, compare: Callable[[I
         whole = whole.where("not (doc_id = first.doc_id and at = first.at)")
     whole = stages.write(whole.select("doc_id", "at", "n"), "whole")
     shared = distinct.groupBy("gram").agg(F.count(F.lit(1)).alias("segments")).where("segments > 1")
-    edges = distinct.join(shared, "gram").select("gram", "first.doc_id", "first.at", "n", (F.col("segments") > MOST_IN_TASK).alias("hot"))
+    edges = distinct.join(shared, "gram").select("gram", "first.doc_id", "first.at", "n", (F.col("segments") > windows.most_in_task).alias("hot"))
     texts = stages.write(edge_texts(documents, stages.write(edges, "edges"), windows), "texts")
     cold = texts.where("text is not null").repartition("gram").sortWithinPartitions("gram", "doc_id", "at").mapInArrow(compare, "doc_id long, at int, n int")
     hot = texts.where("text is null").select("gram", "doc_id", "at")
