@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.fingerprints import near_duplicates
-from skyledger.llm.groups import broadcast_if_small
 from skyledger.llm.lines import remove_repeated_lines
 from skyledger.llm.pieces import load_vocabulary
 from skyledger.llm.rules import judge_quality
@@ -32,7 +31,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of smallest id of each near-duplicate component."""
     copies = near_duplicates(docs, shingle=3, distance=3).where("doc_id <> component_id").select("doc_id")
-    return docs.join(broadcast_if_small(copies, row_bytes=24), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
