@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import is_blank, norm_code
 
-# Largest dimension (rows) that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
 # Airports outside the EU regime even when listed as covered.
 NON_EU_COUNTRIES = ("TR", "MA")
 
@@ -23,10 +20,10 @@ NON_EU_COUNTRIES = ("TR", "MA")
 SERBIAN_AIRPORTS = ("BEG", "INI", "KVO")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast ``df`` when its size is proven small (see
     :class:`SmallDimension`); a large table is joined by shuffle."""
-    return SmallDimension(df, max_rows).side(df)
+    return SmallDimension(df).side(df)
 
 
 def airport_flags(airports: DataFrame) -> DataFrame:
@@ -79,7 +76,7 @@ def airport_limits(airports: DataFrame, claim_limits: DataFrame) -> DataFrame:
 
 
 # Largest optimizer size estimate (bytes) of a dimension that is broadcast.
-BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
@@ -96,17 +93,13 @@ class SmallDimension:
     """A one-row-per-code dimension whose size was checked once; joins with
     it are broadcast when the check proved it small.
 
-    The optimizer's estimate decides when it is small (no job). An aggregate's
-    estimate is the size of its whole input, so a large estimate is confirmed
-    by counting at most ``max_rows + 1`` rows before giving up on broadcast.
+    The optimizer's estimate in bytes decides, without a job. Where it is large
+    or unknown, joins shuffle.
     """
 
-    def __init__(self, df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES):
+    def __init__(self, df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES):
         size = estimated_bytes(df)
-        if size is not None and size <= max_bytes:
-            self.small = True
-        else:
-            self.small = df.limit(max_rows + 1).count() <= max_rows
+        self.small = size is not None and size <= max_bytes
         self.df = df
 
     def side(self, df: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def test_slot_chain_conserves_rows(spark, sf_tiny):
 
 
 def test_stream_equals_batch_across_restart(spark, sf_small):
-    cache = read_table(spark, sf_small, "status_cache", spread=False)
+    cache = read_table(spark, sf_small, "status_cache")
     landing = tempfile.mkdtemp(prefix="landing-")
     work = tempfile.mkdtemp(prefix="stream-")
     sink, checkpoint = os.path.join(work, "sink"), os.path.join(work, "checkpoint")
