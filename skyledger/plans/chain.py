@@ -8,7 +8,7 @@ between stage writes and rows are conserved by construction.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +50,13 @@ SLOTS = Profile(
     route=("x6", "d", "b", "c", "x7", "a", "x8", "x9"),
 )
 
+RETURNS = replace(SLOTS, name="returns", route=("x1", "a", "b", "x2"))
+
+SHORT = replace(SLOTS, name="short", route=("d", "x3", "b", "c", "x4", "a"))
+
+LONG = replace(SLOTS, name="long", identity=("pax_name", "pnr_no", "supplier_code", "document_ref"),
+               route=("l", "x5", "d", "c", "b", "a"))
+
 
 def start_chain(df: DataFrame, key: str, id_col: str | None = None, parent_col: str | None = None) -> DataFrame:
     """Add lineage and verdict columns to source itinerary rows."""

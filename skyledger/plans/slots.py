@@ -18,7 +18,7 @@ from skyledger.operators.legs import legs_list
 from skyledger.operators.validate import (airline_code_faults, airport_faults, count_filled, date_faults, date_years,
                                           flight_number_faults, repeated_faults, required_slot_faults,
                                           slot_count_faults)
-from skyledger.plans.chain import SLOTS, clean_chain
+from skyledger.plans.chain import LONG, RETURNS, SHORT, SLOTS, Profile, clean_chain
 from skyledger.sources.stages import StageStore
 from skyledger.sources.tables import read_table
 
@@ -38,20 +38,20 @@ def slot_lists(df: DataFrame) -> DataFrame:
                      slots_to_array("airport", AIRPORT_SLOTS).alias("airports"))
 
 
-def built_flight(slot: Column, carrier="supplier_code") -> Column:
-    """Carrier plus the slot number without leading zeros; blank slot NULL."""
-    return F.when(is_blank(slot), F.lit(None).cast("string")).otherwise(prefix_carrier(carrier, slot, "always"))
+def built_flight(slot: Column, carrier="supplier_code", style: str = "always") -> Column:
+    """Flight number of carrier and slot in a prefix style; blank slot NULL."""
+    return F.when(is_blank(slot), F.lit(None).cast("string")).otherwise(prefix_carrier(carrier, slot, style))
 
 
-def formatted_slot_date(slot: Column) -> Column:
-    """``M/d/yyyy H:mm`` or ``M/d/yyyy`` (whole text) as ``yyyy-MM-dd HH:mm``."""
-    return F.date_format(parse_first(slot, SLOT_DATE_FORMATS, trim=False), "yyyy-MM-dd HH:mm")
+def formatted_slot_date(slot: Column, formats=SLOT_DATE_FORMATS) -> Column:
+    """A date that one of ``formats`` reads as a whole, as ``yyyy-MM-dd HH:mm``."""
+    return F.date_format(parse_first(slot, formats, trim=False), "yyyy-MM-dd HH:mm")
 
 
-def built_itineraries(lists: DataFrame) -> DataFrame:
+def built_itineraries(lists: DataFrame, formats=SLOT_DATE_FORMATS, style: str = "always") -> DataFrame:
     """Flights prefixed with the carrier and dates parsed, slot order kept."""
-    return lists.withColumn("flights", F.transform("flights", lambda f: built_flight(f))) \
-                .withColumn("dates", F.transform("dates", formatted_slot_date))
+    return lists.withColumn("flights", F.transform("flights", lambda f: built_flight(f, style=style))) \
+                .withColumn("dates", F.transform("dates", lambda d: formatted_slot_date(d, formats)))
 
 
 def audit_lists(df: DataFrame) -> DataFrame:
@@ -77,16 +77,40 @@ def _faults_rows(df: DataFrame, faults: Column, value_name: str | None = None) -
 # Cleaning chains
 # ---------------------------------------------------------------------------
 
-def clean_slot_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slot profile: build flights, parse dates, split, validate, route."""
-    store = StageStore(spark)
-    source = built_itineraries(slot_lists(_bookings(spark, data_dir)))
-    stages = clean_chain(source, SLOTS, store)
-    result = store.write(stages["result"], "cleaned")
+def clean_slots(source: DataFrame, profile: Profile) -> DataFrame:
+    """Run ``profile`` over itinerary lists: clean itineraries and rejected rows."""
+    store = StageStore(source.sparkSession)
+    result = store.write(clean_chain(source, profile, store)["result"], "cleaned")
     store.write(result.filter(F.col("reason_code").isNotNull()), "rejects")
+    store.drop(*[name for name in store.written if name not in ("cleaned", "rejects")])
     return result.select("booking_id", "id", "parent_id", "flights", "dates", "airports", "stage", "reason_code")
 
 
+def clean_slot_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slot profile: build flights, parse dates, split, validate, route."""
+    return clean_slots(built_itineraries(slot_lists(_bookings(spark, data_dir))), SLOTS)
+
+
+def clean_return_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile that rejects three- and four-leg loops and cuts shorter returns in
+    two; only dates with a time count."""
+    source = built_itineraries(slot_lists(_bookings(spark, data_dir)), ("M/d/yyyy H:mm",))
+    return clean_slots(source, RETURNS)
+
+
+def clean_short_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile that keeps journeys of at most three legs."""
+    return clean_slots(built_itineraries(slot_lists(_bookings(spark, data_dir))), SHORT)
+
+
+def clean_long_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile that halves six-leg journeys and rejects five-leg ones; bare
+    flight numbers get the carrier, others stay."""
+    formats = ("M/d/yyyy H:mm", "M/d/yyyy", "yyyy-MM-dd")
+    source = built_itineraries(slot_lists(_bookings(spark, data_dir)), formats, "if_bare")
+    return clean_slots(source, LONG)
+
+
 def open_jaw_parts(df: DataFrame) -> DataFrame:
     """split_open_jaw over raw slot lists with ids and journey types."""
     parts = split_open_jaw(slot_lists(df))
@@ -172,7 +196,8 @@ def unparsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per flyable leg of each slot booking (slots 1-5)."""
     lists = slot_lists(_bookings(spark, data_dir)).withColumn("flights", F.transform("flights", lambda f: built_flight(f)))
-    legs = legs_list(airline=F.col("supplier_code"), max_legs=5, formats=SLOT_DATE_FORMATS)
+    legs = legs_list(airline=F.col("supplier_code"), max_legs=5, formats=SLOT_DATE_FORMATS,
+                     trim_dates=False)
     lists = lists.withColumn("_legs", legs)
     out = explode_leg_list(lists, F.col("_legs"), ["booking_id"])
     return out.select("booking_id", "leg_no", "flight_number", "departure", "from_airport", "to_airport",
@@ -544,6 +569,7 @@ SELECT booking_id, CAST(slot AS INTEGER) AS slot,
   coalesce(supplier_code, '') || regexp_replace(f, '^0+', '') AS always,
   substr(coalesce({_TRIM.format(v='supplier_code')}, ''), 1, 2)
     || CASE WHEN regexp_matches(num, '^0+$') THEN '0' ELSE regexp_replace(num, '^0+', '') END AS numeric,
-  regexp_replace(bare, '^([A-Z]*)0+(\\d)', '\\1\\2') AS if_bare
+  CASE WHEN regexp_matches(bare, '^\\d+$') AND regexp_matches(ut, '^\\d+$') THEN ut
+       ELSE regexp_replace(bare, '^([A-Z]+)0+(\\d)', '\\1\\2') END AS if_bare
 FROM w
 """
