@@ -64,11 +64,14 @@ def parse_first(c, formats=BOOKING_DATE_FORMATS, trim: bool = True) -> Column:
     No match, an impossible calendar date or NULL input gives NULL.
     """
     v = strip_ws(as_col(c)) if trim else as_col(c)
+    # Read as UTC and counted from the epoch, the wall clock is the same in every
+    # session time zone, hours that a zone skips included.
     attempts = [
-        F.when(v.rlike(shape_regex(fmt)), F.try_to_timestamp(v, F.lit(fmt)))
+        F.when(v.rlike(shape_regex(fmt)), F.try_to_timestamp(F.concat(v, F.lit(" +00:00")), F.lit(f"{fmt} XXX")))
         for fmt in formats
     ]
-    return F.coalesce(*attempts).cast("timestamp_ntz")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=F.unix_seconds(F.coalesce(*attempts)))
 
 
 def leading_date(c) -> Column:

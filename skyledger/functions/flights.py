@@ -78,8 +78,9 @@ def prefix_carrier(carrier, number, style: str) -> Column:
     numeric: first two characters of the trimmed carrier + the trimmed number,
              decimals cut to their integer part, leading zeros dropped but an
              all-zero number kept as ``0``.
-    if_bare: only an all-digit number gets the trimmed upper-case carrier; then
-             spaces and hyphens go and zeros after the letter prefix go.
+    if_bare: only an all-digit number gets the trimmed upper-case carrier, or
+             stays as it is without one; then spaces and hyphens go and zeros
+             after the letter prefix go.
     """
     carrier, number = as_col(carrier), as_col(number)
     if style == "always":
@@ -92,9 +93,9 @@ def prefix_carrier(carrier, number, style: str) -> Column:
     if style == "if_bare":
         t = F.upper(strip_ws(number))
         code = F.upper(strip_ws(carrier))
-        t = F.when(t.rlike(r"^\d+$") & ~is_blank(carrier), F.concat(code, t)).otherwise(t)
-        t = F.regexp_replace(t, r"[ \-]", "")
-        return F.regexp_replace(t, r"^([A-Z]*)0+(\d)", "$1$2")
+        bare = t.rlike(r"^\d+$")
+        full = F.regexp_replace(F.when(bare, F.concat(code, t)).otherwise(t), r"[ \-]", "")
+        return F.when(bare & is_blank(carrier), t).otherwise(F.regexp_replace(full, r"^([A-Z]+)0+(\d)", "$1$2"))
     raise ValueError(f"unknown prefix style {style!r}")
 
 

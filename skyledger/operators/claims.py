@@ -53,7 +53,7 @@ def claim_time_limits(legs: DataFrame, airports: DataFrame, claim_limits: DataFr
     fb = fallback_limit(F.col("_first.c"))
     l1 = F.when(both_zero, fb).otherwise(F.col("_j1"))
     l2 = F.when(both_zero, fb).otherwise(F.col("_j2"))
-    age = whole_days_between(F.col("_first.departure"), F.lit(as_of).cast("timestamp_ntz")) / F.lit(365.25)
+    age = whole_days_between(F.col("_first.departure"), F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")) / F.lit(365.25)
     return out.select(
         *[c for c in legs.columns if c not in ("is_time_limit_l1", "is_time_limit_l2")],
         F.when(eligible, l1 >= age).otherwise(F.col("is_time_limit_l1")).alias("is_time_limit_l1"),

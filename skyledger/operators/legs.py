@@ -23,16 +23,17 @@ LEG = ("struct<leg_no:int,flight_number:string,departure:timestamp_ntz,from_airp
 
 
 def legs_list(flights="flights", dates="dates", airports="airports", airline: Column | None = None,
-              max_legs: int = 5, formats=BOOKING_DATE_FORMATS) -> Column:
+              max_legs: int | None = None, formats=BOOKING_DATE_FORMATS, trim_dates: bool = True) -> Column:
     """The flyable legs of an itinerary row as a list of structs.
 
-    Slot i (1..max_legs) flies airport i to i + 1 and is kept when both
+    Slot i (up to max_legs, if given) flies airport i to i + 1 and is kept when both
     airports are filled, its date parses and its flight (trimmed, upper case)
     is not empty, NAN, NONE or N/A. ``leg_no`` is the slot number. The airline
     is the trimmed upper ``airline`` when filled, else the flight's leading
     2-3 letters.
     """
-    n = F.least(F.greatest(F.size(flights), F.size(dates), F.lit(1)), F.lit(max_legs))
+    n = F.greatest(F.size(flights), F.size(dates), F.lit(1))
+    n = n if max_legs is None else F.least(n, F.lit(max_legs))
 
     def leg(i):
         flight = norm_code(at(flights, i))
@@ -41,7 +42,7 @@ def legs_list(flights="flights", dates="dates", airports="airports", airline: Co
         return F.struct(
             i.cast("int").alias("leg_no"),
             flight.alias("flight_number"),
-            parse_first(at(dates, i), formats).alias("departure"),
+            parse_first(at(dates, i), formats, trim_dates).alias("departure"),
             norm_code(at(airports, i)).alias("from_airport"),
             norm_code(at(airports, i + 1)).alias("to_airport"),
             code.alias("airline_code"),
@@ -66,7 +67,7 @@ def explode_legs(df: DataFrame, legs: Column, keep: list[str]) -> DataFrame:
 
 
 def standard_legs(itins: DataFrame, airports: DataFrame, airline_col: str = "airline_code",
-                  max_legs: int = 5, formats=BOOKING_DATE_FORMATS) -> DataFrame:
+                  max_legs: int | None = None, formats=BOOKING_DATE_FORMATS) -> DataFrame:
     """The standard leg table of clean itineraries (rows without a flyable
     leg produce none).
 

@@ -45,7 +45,8 @@ def unwrap_payload(raw) -> tuple[Column, Column, Column]:
     enveloped = F.coalesce((F.size(keys) == 1) & (F.get(keys, 0) == "data")
                            & F.json_object_keys(inner).isNotNull(), F.lit(False))
     payload = F.when(enveloped, inner).otherwise(raw)
-    usable = F.coalesce(F.size(F.json_object_keys(payload)) > 0, F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1  # no text after the object
+    usable = F.coalesce((F.size(F.json_object_keys(payload)) > 0) & alone, F.lit(False))
     return usable, F.when(usable, enveloped), F.when(usable, payload)
 
 

@@ -109,7 +109,7 @@ def date_faults(dates="dates", formats=BOOKING_DATE_FORMATS, years=VALID_YEARS,
 def airline_code_faults(code) -> Column:
     """AC_BAD_FORMAT unless blank or 2-3 ASCII letters/digits as stored."""
     c = as_col(code)
-    bad = not_blank(c) & ~F.coalesce(c.rlike(r"^[A-Za-z0-9]{2,3}$"), F.lit(False))
+    bad = not_blank(c) & ~F.coalesce(c.rlike(r"^[A-Za-z0-9]{2,3}\z"), F.lit(False))
     return F.when(bad, F.array(_fault(F.lit(0), F.lit("AC_BAD_FORMAT"), c))) \
         .otherwise(F.array().cast(f"array<{FAULT}>"))
 

@@ -88,7 +88,7 @@ class PackedRun:
 
     def legs(self) -> DataFrame:
         if "legs" not in self._cache:
-            legs = standard_legs(self.clean_itineraries(), self.table("airports"))
+            legs = standard_legs(self.clean_itineraries(), self.table("airports"), max_legs=5)
             self._cache["legs"] = self.store.write(legs, "legs")
         return self._cache["legs"]
 
