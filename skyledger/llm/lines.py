@@ -143,7 +143,7 @@ def repeated_lines(documents: DataFrame, similarity: float, words: int) -> DataF
     distinct = stages.write(found.groupBy("line").agg(F.min(order).alias("at"), F.first("keys").alias("keys")), "distinct")
     prefix = distinct.select("line", "at", F.inline("keys"))
     shared = stages.write(prefix.join(prefix.groupBy("token").count().where("count > 1"), "token").drop("count"), "shared")
-    wanted = shared.select(F.shiftrightunsigned("line", 64 - SLOT_BITS).alias("slot"), F.lit(2).alias("n"))
+    wanted = shared.select(F.col("line").bitwiseAND((1 << SLOT_BITS) - 1).alias("slot"), F.lit(2).alias("n"))
     wanted = context.broadcast(crowded_bitmap(wanted))
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -75,8 +75,9 @@ class Windows:
 
 
 def slots_of(grams: np.ndarray) -> np.ndarray:
-    """The bit of a bitmap that stands for each hash."""
-    return (grams >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    """The bit of a bitmap that stands for each hash: its low bits, as anchors and
+    prefixes are chosen by their high ones."""
+    return (grams & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
 
 
 def crowded_slots(documents: DataFrame, windows: Windows) -> np.ndarray:

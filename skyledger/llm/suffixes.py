@@ -40,7 +40,7 @@ def remove_repeated_bytes(documents: DataFrame, size: int = 100) -> DataFrame:
     characters. Null texts are empty; rows without doc_id are compared with
     themselves alone.
     """
-    gram = max(1, 2 * size // 5)
+    gram = max(1, size // 3)
     windows = Windows(size, gram, words=False, keep_first=True, most_in_task=8192)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
