@@ -25,6 +25,7 @@ from skyledger.sources.tables import table_path
 
 RARITY_BITS = 20
 PART = 4096
+PAIRS_AT_ONCE = 1 << 18
 
 
 def word_rarity(documents: DataFrame) -> np.ndarray:
@@ -96,16 +97,31 @@ def prefix_places(found: dict[str, np.ndarray], similarity: float) -> tuple[np.n
     return found["first"][line] + np.arange(len(line)) - np.repeat(np.cumsum(length) - length, length), line
 
 
-def similar(a: tuple, b: tuple, similarity: float) -> bool:
-    """Whether two (size, place of the shared token, tokens) reach the Jaccard
-    similarity; size and place rule most pairs out."""
-    (size_a, place_a, tokens_a), (size_b, place_b, tokens_b) = a, b
-    if min(size_a, size_b) < similarity * max(size_a, size_b) - 1e-9:
+def similar(a: frozenset, b: frozenset, similarity: float) -> bool:
+    """Whether two token sets reach the Jaccard similarity."""
+    if min(len(a), len(b)) < similarity * max(len(a), len(b)) - 1e-9:
         return False
-    needed = ceil(similarity / (1 + similarity) * (size_a + size_b) - 1e-9)
-    if min(place_a, place_b) + min(size_a - place_a, size_b - place_b) < needed:
-        return False
-    return len(tokens_a & tokens_b) >= needed
+    return len(a & b) >= ceil(similarity / (1 + similarity) * (len(a) + len(b)) - 1e-9)
+
+
+def with_possible_partner(starts: np.ndarray, size: np.ndarray, place: np.ndarray, similarity: float) -> np.ndarray:
+    """Which members of groups, which begin at ``starts`` and share a token, can
+    reach the similarity with another one, by size and place of the token."""
+    ends = np.repeat(np.append(starts[1:], len(size)), np.diff(np.append(starts, len(size))))
+    partners = ends - np.arange(len(size)) - 1
+    upto = np.cumsum(partners)
+    possible = np.zeros(len(size), dtype=bool)
+    lo = 0
+    while lo < len(size):
+        hi = max(lo + 1, int(np.searchsorted(upto, upto[lo] - partners[lo] + PAIRS_AT_ONCE, "right")))
+        a = np.repeat(np.arange(lo, hi), partners[lo:hi])
+        b = a + 1 + np.arange(len(a)) - np.repeat(upto[lo:hi] - partners[lo:hi] - upto[lo] + partners[lo], partners[lo:hi])
+        needed = np.ceil(similarity / (1 + similarity) * (size[a] + size[b]) - 1e-9)
+        most = np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b])
+        fits = (most >= needed) & (np.minimum(size[a], size[b]) >= similarity * np.maximum(size[a], size[b]) - 1e-9)
+        possible[a[fits]] = possible[b[fits]] = True
+        lo = hi
+    return possible
 
 
 def repeated_lines(documents: DataFrame, similarity: float, words: int) -> DataFrame:
@@ -133,15 +149,15 @@ def repeated_lines(documents: DataFrame, similarity: float, words: int) -> DataF
                 kept, first = np.unique(line, return_index=True)
                 keys = pa.StructArray.from_arrays([pa.array(found["tokens"][place].view(np.int64)), pa.array(place - found["first"][line], pa.int32())], ["token", "place"])
                 yield pa.RecordBatch.from_pydict({
-                    "line": pa.array(found["line"][kept].view(np.int64)), "doc_id": pa.array(ids[lo + found["row"][kept]], pa.int64()), "no": pa.array(found["no"][kept], pa.int32()),
+                    "line": pa.array(found["line"][kept].view(np.int64)), "doc_id": pa.array(ids[lo + found["row"][kept]], pa.int64()), "no": pa.array(found["no"][kept], pa.int32()), "size": pa.array(found["size"][kept], pa.int32()),
                     "keys": pa.ListArray.from_arrays(pa.array(np.append(first, len(line)), pa.int32()), keys),
                 })
 
-    kind = "line long, doc_id long, no int, keys array<struct<token: long, place: int>>"
+    kind = "line long, doc_id long, no int, size int, keys array<struct<token: long, place: int>>"
     found = stages.write(documents.select("doc_id", "text").mapInArrow(candidates, kind), "lines")
     order = F.struct("doc_id", "no")
-    distinct = stages.write(found.groupBy("line").agg(F.min(order).alias("at"), F.first("keys").alias("keys")), "distinct")
-    prefix = distinct.select("line", "at", F.inline("keys"))
+    distinct = stages.write(found.groupBy("line").agg(F.min(order).alias("at"), F.first("size").alias("size"), F.first("keys").alias("keys")), "distinct")
+    prefix = distinct.select("line", "at", "size", F.inline("keys"))
     shared = stages.write(prefix.join(prefix.groupBy("token").count().where("count > 1"), "token").drop("count"), "shared")
     wanted = shared.select(F.col("line").bitwiseAND((1 << SLOT_BITS) - 1).alias("slot"), F.lit(2).alias("n"))
     wanted = context.broadcast(crowded_bitmap(wanted))
@@ -157,16 +173,22 @@ def repeated_lines(documents: DataFrame, similarity: float, words: int) -> DataF
 
     tokens = stages.write(documents.select("text").mapInArrow(whole_sets, "line long, tokens binary").groupBy("line").agg(F.first("tokens").alias("tokens")), "tokens")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sorted_groups(batches, "cell"):
+            some = with_possible_partner(rows["starts"], rows["size"], rows["place"], similarity)
+            members = np.add.reduceat(np.where(some, mixed(rows["line"].view(np.uint64)), np.uint64(0)), rows["starts"])
+            members = np.repeat(members, np.diff(np.append(rows["starts"], len(some)))).view(np.int64)
+            yield pa.RecordBatch.from_pydict({"members": pa.array(members[some])} | {name: pa.array(rows[name][some]) for name in ("line", "doc_id", "no")})
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in sorted_groups(batches, "members"):
             later = []
             starts = rows["starts"].tolist()
             for lo, hi in zip(starts, [*starts[1:], len(rows["line"])]):
                 members = sorted(range(lo, hi), key=lambda i: (rows["doc_id"][i], rows["no"][i]))
-                seen: list[tuple] = []
+                seen: list[frozenset] = []
                 for i in members:
-                    tokens = np.frombuffer(rows["tokens"][i], np.int64).tolist()
-                    own = (len(tokens), int(rows["place"][i]), frozenset(tokens))
+                    own = frozenset(np.frombuffer(rows["tokens"][i], np.int64).tolist())
                     if any(similar(other, own, similarity) for other in seen):
                         later.append(rows["line"][i])
                     seen.append(own)
@@ -174,16 +196,18 @@ def repeated_lines(documents: DataFrame, similarity: float, words: int) -> DataF
 
     def resembling(keys: DataFrame) -> DataFrame:
         """Lines that an earlier one with an equal ``token`` resembles."""
-        pairs = pair_cells(keys, "token", ["line", "place", "at"]).join(tokens, "line").select("cell", "line", "place", "at.*", "tokens")
-        return pairs.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "line long").distinct()
+        cells = pair_cells(keys, "token", ["line", "size", "place", "at"]).select("cell", "line", "size", "place", "at.*")
+        # Tokens that the same lines share give equal groups, which are compared once.
+        groups = cells.mapInArrow(possible, "members long, line long, doc_id long, no int").distinct().join(tokens, "line")
+        return groups.repartition("members").sortWithinPartitions("members").mapInArrow(compare, "line long").distinct()
 
     # Most copies meet an earlier one at their rarest shared token. The others look
     # among the earlier lines at all tokens of their prefix.
-    rarest = shared.groupBy("line", "at").agg(F.min(F.struct("place", "token")).alias("x")).select("line", "at", "x.*")
+    rarest = shared.groupBy("line", "at", "size").agg(F.min(F.struct("place", "token")).alias("x")).select("line", "at", "size", "x.*")
     early = stages.write(resembling(rarest).withColumn("resembles", F.lit(True)), "early")
     placed = shared.join(early, "line", "left")
     spans = placed.groupBy("token").agg(F.min("at").alias("low"), F.max(F.when(F.col("resembles").isNull(), F.col("at"))).alias("high")).where("low < high")
-    late = resembling(placed.join(spans, "token").where("at <= high").select("token", "line", "place", "at"))
+    late = resembling(placed.join(spans, "token").where("at <= high").select("token", "line", "size", "place", "at"))
     judged = distinct.select("line", "at").join(early.union(late.withColumn("resembles", F.lit(True))).distinct(), "line", "left")
     gone = found.select("line", "doc_id", "no").join(judged, "line").where(F.col("resembles") | (order != F.col("at")))
     gone = stages.write(gone.select("doc_id", "no"), "gone")
