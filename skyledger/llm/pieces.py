@@ -12,7 +12,7 @@ import pandas as pd
 from skyledger.llm.blocks import BYTE_CODES, RangeHashes, range_hashes
 
 MODEL_FILE = "piece_bpe_32k.model"
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 @dataclass
