@@ -27,13 +27,14 @@ def fallback_limit(carrier: Column) -> Column:
 
 
 def claim_time_limits(legs: DataFrame, airports: DataFrame, claim_limits: DataFrame,
-                      as_of: dt.datetime = DEFAULT_AS_OF, journey: str = "connection_id") -> DataFrame:
+                      as_of: dt.datetime = DEFAULT_AS_OF, journey: str = "connection_id",
+                      ties: tuple[str, ...] = ()) -> DataFrame:
     """Set ``is_time_limit_l1`` / ``is_time_limit_l2`` on legs of eligible
     journeys; other legs keep their values.
 
     Each limit is the largest country limit over all origins and destinations
     of the journey (unknown counts 0). When both are 0 they fall back to the
-    limit of the carrier of the earliest-departing leg (ties: lowest leg_no).
+    limit of the carrier of the earliest-departing leg (ties: lowest leg_no, then the columns ``ties``).
     A flag is true when the limit in years is at least the whole elapsed days
     from that departure to ``as_of``, divided by 365.25.
     """
@@ -47,7 +48,7 @@ def claim_time_limits(legs: DataFrame, airports: DataFrame, claim_limits: DataFr
     out = with_journey_facts(tagged, [
         F.max(F.when(eligible, F.col("_l1"))).alias("_j1"),
         F.max(F.when(eligible, F.col("_l2"))).alias("_j2"),
-        F.min(F.when(eligible, F.struct("departure", "leg_no", norm_code("airline_code").alias("c")))).alias("_first"),
+        F.min(F.when(eligible, F.struct("departure", "leg_no", *ties, norm_code("airline_code").alias("c")))).alias("_first"),
     ], key=F.col(journey))
     both_zero = (F.col("_j1") == 0) & (F.col("_j2") == 0)
     fb = fallback_limit(F.col("_first.c"))

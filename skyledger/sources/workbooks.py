@@ -139,3 +139,32 @@ def sheet_tables(rows: DataFrame) -> DataFrame:
         "source_file", "source_sheet", F.col("_h.row_no").alias("_header_row"), F.col("_h.cells").alias("header"))
     data = good.join(first, ["source_file", "source_sheet"])
     return data.filter(F.col("row_no") > F.col("_header_row")).drop("_header_row", "error")
+
+
+def _parse_stored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for book, path, content in zip(batch["workbook_id"], batch["path"], batch["content"]):
+            if content is None or posixpath.basename(path).startswith("~$"):
+                continue
+            headers, out = {}, []
+            try:
+                for sheet, row_no, cells in workbook_rows(path, bytes(content)):
+                    if sheet in headers:
+                        out.append((book, path, sheet, row_no, headers[sheet], cells))
+                    else:
+                        headers[sheet] = cells
+            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, AttributeError, ValueError):
+                continue
+            yield pd.DataFrame(out, columns=["workbook_id", "path", "sheet", "row_no", "header", "cells"])
+
+
+def read_stored_workbooks(workbooks: DataFrame) -> DataFrame:
+    """Every data row of every sheet of workbooks held in a table
+    (``workbook_id``, ``path``, ``content``).
+
+    Each row has its sheet's first row as ``header`` and its row number in the
+    sheet. Lock files, sheets without rows and unreadable files give no rows.
+    """
+    _ship_by_value()
+    return workbooks.select("workbook_id", "path", "content").mapInPandas(
+        _parse_stored, "workbook_id BIGINT, path STRING, sheet STRING, row_no INT, header ARRAY<STRING>, cells ARRAY<STRING>")
