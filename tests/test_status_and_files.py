@@ -1,11 +1,13 @@
 """Status payload parsing, flags and the raw export-file reader."""
 
+import csv
+import io
 import json
 
 from pyspark.sql import functions as F
 
 from skyledger.operators.status import delay_fields, flatten_boards, irregular_flags, parse_status
-from skyledger.sources.export_files import export_records, export_rows, file_layouts
+from skyledger.sources.export_files import assemble_records, export_records, export_rows, file_layouts
 
 
 def payload(dep_title="Actual", dep_late=0, arr_late=0, code="L", canceled=False, diverted=False, envelope=False):
@@ -84,11 +86,11 @@ def test_export_reader(spark):
     rows2 = ['T3;"Caf\xe9; ""Ltd""";LH2;FRA-CDG', 'T4;"two\nlines";LH3;CDG-FRA', "T5;N/A;LH4;X-Y"]
     mixed = ("\n".join([header2] + rows2)).encode("cp1252")
     lines = _lines(spark, {"a.csv": b"\xef\xbb\xbf" + plain, "b.csv": mixed})
-    layouts = {r["file_name"]: r for r in file_layouts(lines).collect()}
+    layouts = {r["file_name"]: r for r in file_layouts(assemble_records(lines)).collect()}
     assert layouts["a.csv"]["delimiter"] == "," and layouts["a.csv"]["utf8"] and layouts["a.csv"]["missing"] == []
     assert layouts["b.csv"]["delimiter"] == ";" and not layouts["b.csv"]["utf8"]
     assert layouts["b.csv"]["columns"] == ["TICKET_NO", "COMPANY", "FLIGHTNUMBER", "SECTOR"]
-    records = export_records(lines)
+    records = export_records(assemble_records(lines))
     counts = {r["file_name"]: (r["good"], r["bad"]) for r in records.groupBy("file_name").agg(
         F.count_if("well_formed").alias("good"), F.count_if(~F.col("well_formed")).alias("bad")).collect()}
     assert counts == {"a.csv": (1, 1), "b.csv": (3, 0)}
@@ -97,3 +99,37 @@ def test_export_reader(spark):
     assert rows["T4"]["company"] == "two\nlines" and rows["T4"]["line_no"] == 3
     assert rows["T5"]["company"] is None and rows["T5"]["pax_name"] is None
     assert rows["T1"]["company"] == "A" and rows["T1"]["group_name"] is None
+
+
+def test_quotes_follow_the_csv_module(spark):
+    # Made-up files, deliberately untidy: quotes inside plain fields, text after a
+    # closing quote, a header over two lines, records over several chunks.
+    files = {
+        "plain.csv": 'a,b\n5" pipe,x\nc,d\ne,f',
+        "after.csv": 'a,b\n"x,1"y"z,2\n"p"" ,""",q\n,""\n"",',
+        "head.csv": '"a\n1","b"\n1,2\n"3\n\n\n,\n""\n",4\n5,6"\n7,8',
+        "runs.csv": "a,b\n" + "\n".join(f'{i},"{i}\n""{i}"",\n"' if i % 3 else f'{i}"",{i}' for i in range(40)),
+    }
+    lines = _lines(spark, {name: text.encode() for name, text in files.items()})
+    for chunk in (1, 3, 4096):
+        records = assemble_records(lines, chunk_lines=chunk)
+        got = {(r["file_name"], r["line_no"]): r["fields"] for r in export_records(records).collect()}
+        heads = {r["file_name"]: r["header"] for r in file_layouts(records).collect()}
+        expected = {}
+        for name, text in files.items():
+            reader = csv.reader(io.StringIO(text, newline=""))
+            assert heads[name] == next(reader)
+            line = reader.line_num + 1
+            for fields in reader:
+                expected[(name, line)] = fields
+                line = reader.line_num + 1
+        assert got == expected
+
+
+def test_open_quote_ends_with_its_line(spark):
+    # Made-up file whose third line opens a quoted field that nothing closes.
+    text = 'a,b\n1,"2\n"\n3,"4\n5,6\n7,8\n9'
+    for chunk in (1, 2, 4096):
+        records = export_records(assemble_records(_lines(spark, {"open.csv": text.encode()}), chunk_lines=chunk))
+        got = {r["line_no"]: r["well_formed"] for r in records.collect()}
+        assert got == {2: True, 4: False, 5: True, 6: True, 7: False}
