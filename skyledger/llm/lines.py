@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.blocks import RangeHashes, mixed, text_blocks, text_lines, word_hashes, word_spans
 from skyledger.llm.groups import pair_cells, sorted_groups
-from skyledger.llm.repeats import SLOT_BITS, crowded_bitmap, in_bitmap, slots_of, with_places
+from skyledger.llm.repeats import hash_bitmap, in_bitmap, with_places
 from skyledger.sources.stages import StageStore
 from skyledger.sources.tables import table_path
 
@@ -129,14 +129,12 @@ def repeated_lines(documents: DataFrame, similarity: float, words: int) -> DataF
     context, stages = documents.sparkSession.sparkContext, StageStore(documents.sparkSession)
     rarity = context.broadcast(word_rarity(documents))
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, data, offsets in text_blocks(batch.column("text")):
-                found = line_tokens(data, offsets, rarity.value, words)
-                slot, times = np.unique(slots_of(found["tokens"][prefix_places(found, similarity)[0]]), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"slot": pa.array(slot, pa.int64()), "n": pa.array(np.minimum(times, 2), pa.int32())})
+    def prefixes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, _, data, offsets in text_blocks(batch.column("text")):
+            found = line_tokens(data, offsets, rarity.value, words)
+            yield found["tokens"][prefix_places(found, similarity)[0]]
 
-    bitmap = context.broadcast(crowded_bitmap(documents.select("text").mapInArrow(slots, "slot long, n int")))
+    bitmap = context.broadcast(hash_bitmap(documents.select("text"), prefixes))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,8 +157,7 @@ def repeated_lines(documents: DataFrame, similarity: float, words: int) -> DataF
     distinct = stages.write(found.groupBy("line").agg(F.min(order).alias("at"), F.first("size").alias("size"), F.first("keys").alias("keys")), "distinct")
     prefix = distinct.select("line", "at", "size", F.inline("keys"))
     shared = stages.write(prefix.join(prefix.groupBy("token").count().where("count > 1"), "token").drop("count"), "shared")
-    wanted = shared.select(F.col("line").bitwiseAND((1 << SLOT_BITS) - 1).alias("slot"), F.lit(2).alias("n"))
-    wanted = context.broadcast(crowded_bitmap(wanted))
+    wanted = context.broadcast(hash_bitmap(shared.select("line"), lambda batch: iter([batch.column("line").to_numpy().view(np.uint64)]), repeated=False))
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         told: set[int] = set()

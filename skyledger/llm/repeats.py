@@ -34,6 +34,7 @@ from skyledger.llm.blocks import (
 from skyledger.sources.stages import StageStore
 
 SLOT_BITS = 28
+SLOTS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -84,24 +85,62 @@ def crowded_slots(documents: DataFrame, windows: Windows) -> np.ndarray:
     """A bitmap of fixed size with every anchor that occurs more than once, and,
     by chance, some that do not."""
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, data, offsets in text_blocks(batch.column("text")):
-                _, _, at, codes = windows.elements(data, offsets)
-                found, times = np.unique(slots_of(windows.segments(codes, at)["gram"]), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"slot": pa.array(found, pa.int64()), "n": pa.array(np.minimum(times, 2), pa.int32())})
+    def anchors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, _, data, offsets in text_blocks(batch.column("text")):
+            _, _, at, codes = windows.elements(data, offsets)
+            yield windows.segments(codes, at)["gram"]
+
+    return hash_bitmap(documents.select("text"), anchors)
+
 
-    return crowded_bitmap(documents.select("text").mapInArrow(slots, "slot long, n int"))
+def _by_part(slots: np.ndarray) -> pa.RecordBatch:
+    """Slots as one row per part of 65,536, in order, each at most twice."""
+    slots = np.sort(slots)
+    slots = slots[np.append([True, True], slots[2:] != slots[:-2])[: len(slots)]]
+    parts, first = np.unique(slots >> 16, return_index=True)
+    offsets = np.append(first, len(slots)).astype(np.int32) * np.int32(2)
+    places = pa.Array.from_buffers(pa.binary(), len(parts), [None, pa.py_buffer(offsets), pa.py_buffer(slots.astype(np.uint16))])
+    return pa.RecordBatch.from_pydict({"part": pa.array(parts, pa.int32()), "places": places})
 
 
-def crowded_bitmap(slots: DataFrame) -> np.ndarray:
-    """A bit for each ``slot`` whose ``n`` sum up to more than one."""
-    crowded = slots.groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1")
-    place = F.col("slot") + 1
-    parts = crowded.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+def hash_bitmap(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], repeated: bool = True) -> np.ndarray:
+    """A bitmap of fixed size with the slots of all hashes that occur, or of those
+    that occur more than once. Tasks pack their slots, so few rows are shuffled."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
+        for batch in batches:
+            for found in hashes(batch):
+                waiting.append(slots_of(found).astype(np.uint32))
+                if sum(map(len, waiting)) >= SLOTS_AT_ONCE:
+                    yield _by_part(np.concatenate(waiting))
+                    waiting = []
+        if any(map(len, waiting)):
+            yield _by_part(np.concatenate(waiting))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def bits() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"part": pa.array([last], pa.int32()), "places": pa.array([np.packbits(twice if repeated else once, bitorder="little").tobytes()], pa.binary())})
+
+        last = None
+        for batch in batches:
+            for part, places in zip(*(column.to_pylist() for column in batch.columns)):
+                if part != last:
+                    if last is not None:
+                        yield bits()
+                    last, once, twice = part, np.zeros(1 << 16, dtype=bool), np.zeros(1 << 16, dtype=bool)
+                found = np.frombuffer(places, np.uint16)
+                twice[found[once[found]]] = True
+                twice[found[1:][found[1:] == found[:-1]]] = True
+                once[found] = True
+        if last is not None:
+            yield bits()
+
+    kind = "part int, places binary"
+    parts = rows.mapInArrow(pack, kind).repartition("part").sortWithinPartitions("part").mapInArrow(merge, kind)
     bitmap = np.zeros((1 << SLOT_BITS) // 8, dtype=np.uint8)
-    for part, bits in parts.toLocalIterator():
-        bitmap[(part - 1) * 4096 : part * 4096] = np.frombuffer(bits, np.uint8)
+    for part, places in parts.toLocalIterator():
+        bitmap[part * 8192 : (part + 1) * 8192] = np.frombuffer(places, np.uint8)
     return bitmap
 
 
