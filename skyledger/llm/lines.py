@@ -153,6 +153,7 @@ def repeated_lines(documents: DataFrame, similarity: float, words: int) -> DataF
 
     kind = "line long, doc_id long, no int, size int, keys array<struct<token: long, place: int>>"
     found = stages.write(documents.select("doc_id", "text").mapInArrow(candidates, kind), "lines")
+    bitmap.destroy()
     order = F.struct("doc_id", "no")
     distinct = stages.write(found.groupBy("line").agg(F.min(order).alias("at"), F.first("size").alias("size"), F.first("keys").alias("keys")), "distinct")
     prefix = distinct.select("line", "at", "size", F.inline("keys"))
@@ -169,6 +170,8 @@ def repeated_lines(documents: DataFrame, similarity: float, words: int) -> DataF
                 yield pa.RecordBatch.from_pydict({"line": pa.array(found["line"][new].view(np.int64)), "tokens": pa.array([found["tokens"][a : a + n].tobytes() for a, n in zip(found["first"][new].tolist(), found["size"][new].tolist())], pa.binary())})
 
     tokens = stages.write(documents.select("text").mapInArrow(whole_sets, "line long, tokens binary").groupBy("line").agg(F.first("tokens").alias("tokens")), "tokens")
+    wanted.destroy()
+    rarity.destroy()
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sorted_groups(batches, "cell"):
