@@ -156,7 +156,7 @@ def source_divergence(documents: DataFrame, least_docs: int = 10, most_terms: in
     counts = found.where("term is not null").select("lang", "source", "term", "docs", "times")
     kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("times").alias("lang_times")).where(F.col("docs") >= least_docs).drop("docs")
     kept = stages.write(kept, "kept")
-    langs = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_times").alias("lang_total"))
+    langs = stages.write(kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_times").alias("lang_total")), "langs")
     block = F.pmod(F.xxhash64("term"), F.ceil(F.col("terms") / TERMS_IN_BLOCK)).cast("int")
     place = F.row_number().over(Window.partitionBy("lang", "block").orderBy(F.desc("lang_times"), "term")) - 1
     vocabulary = stages.write(kept.join(langs, "lang").withColumn("block", block).select("lang", "term", "lang_times", "block", place.alias("place")), "vocabulary")
