@@ -239,7 +239,8 @@ def eligible_journeys_by_first_airline(spark: SparkSession, data_dir: str) -> Da
     run = PackedRun(spark, data_dir)
     chain = start_chain(run.itineraries(), "record_id")
     kept = split_stage(chain, PACKED).filter(F.col("reason_code").isNull())
-    rows = kept.withColumn("_legs", legs_list(airline=F.col("airline_code"), formats=BOOKING_DATE_FORMATS))
+    rows = kept.withColumn("_legs", legs_list(airline=F.col("airline_code"), max_legs=5,
+                                                      formats=BOOKING_DATE_FORMATS))
     first, last = F.get("_legs", 0), F.try_element_at("_legs", F.lit(-1))
     rows = rows.select((F.size("_legs") > 0).alias("_has_legs"), first["airline_code"].alias("first_airline"),
                        first["from_airport"].alias("_fo"), last["to_airport"].alias("_ld"),
