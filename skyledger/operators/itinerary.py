@@ -264,11 +264,11 @@ def split_pieces(rule: SplitRule) -> Column:
     )
 
 
-def apply_split_rule(df: DataFrame, rule: SplitRule) -> DataFrame:
+def apply_split_rule(df: DataFrame, rule: SplitRule, only: Column | None = None) -> DataFrame:
     """Replace each live matching row by its two pieces (new ids, parent_id =
-    the row's id); other rows pass unchanged."""
+    the row's id); other rows pass unchanged, as do those outside ``only``."""
     whole = F.array(F.struct(F.lit(1).alias("part_no"), "flights", "dates", "airports"))
-    match = alive() & rule.predicate()
+    match = alive() & rule.predicate() & (F.lit(True) if only is None else only)
     keep = [c for c in df.columns if c not in LISTS]
     out = df.select(*keep, match.alias("_split"), F.explode_outer(F.when(match, split_pieces(rule)).otherwise(whole)).alias("_p"))
     return out.select(
@@ -279,9 +279,9 @@ def apply_split_rule(df: DataFrame, rule: SplitRule) -> DataFrame:
     )
 
 
-def apply_reject_rule(df: DataFrame, rule: RejectRule, stage: str = "route") -> DataFrame:
-    """Mark live rows matching the rule with its reason text."""
-    hit = alive() & rule.predicate()
+def apply_reject_rule(df: DataFrame, rule: RejectRule, stage: str = "route", only: Column | None = None) -> DataFrame:
+    """Mark live rows matching the rule, of ``only`` if given, with its reason text."""
+    hit = alive() & rule.predicate() & (F.lit(True) if only is None else only)
     return (df.withColumn("stage", F.when(hit, F.lit(stage)).otherwise(F.col("stage")))
               .withColumn("reason_detail", F.when(hit, F.lit(f"route rule {rule.name}")).otherwise(F.col("reason_detail")))
               .withColumn("reason_code", F.when(hit, F.lit(rule.reason)).otherwise(F.col("reason_code"))))

@@ -67,9 +67,9 @@ def explode_legs(df: DataFrame, legs: Column, keep: list[str]) -> DataFrame:
 
 
 def standard_legs(itins: DataFrame, airports: DataFrame, airline_col: str = "airline_code",
-                  max_legs: int | None = None, formats=BOOKING_DATE_FORMATS) -> DataFrame:
+                  max_legs: int | None = None, formats=BOOKING_DATE_FORMATS, carry: tuple[str, ...] = ()) -> DataFrame:
     """The standard leg table of clean itineraries (rows without a flyable
-    leg produce none).
+    leg produce none), with the columns ``carry`` of each itinerary.
 
     Per leg: identity (``connection_id`` shared by the itinerary's legs,
     ``leg_id``), flight, departure, airports, airline, UTC offsets of both
@@ -93,7 +93,7 @@ def standard_legs(itins: DataFrame, airports: DataFrame, airline_col: str = "air
     rows = lookup(rows, flags, F.col("last_leg_airport"), "ld_", fill)
     rows = rows.withColumn("eu_eligible", cascade(F.col("fo_is_tr"), F.col("ld_is_tr"), F.col("fo_is_eu"),
                                                   F.col("ld_is_eu"), F.col("_first_airline"), F.col("_special")))
-    keep = ["record_id", "id", "ticket_no", "gds_pnr", "pax_name", "source_file", "first_origin",
+    keep = [*carry, "record_id", "id", "ticket_no", "gds_pnr", "pax_name", "source_file", "first_origin",
             "last_leg_airport", "is_single_flight", "eu_eligible"]
     keep = [c for c in keep if c in rows.columns]
     legs = explode_legs(rows, F.col("_legs"), keep)
@@ -101,7 +101,7 @@ def standard_legs(itins: DataFrame, airports: DataFrame, airline_col: str = "air
     legs = lookup(legs, zones, F.col("from_airport"), "dep_")
     legs = lookup(legs, zones, F.col("to_airport"), "arr_")
     return legs.select(
-        *[c for c in ("record_id",) if c in legs.columns],
+        *carry, *[c for c in ("record_id",) if c in legs.columns],
         "leg_no", "departure",
         F.md5(F.concat_ws("|", F.col("id"), F.col("leg_no").cast("string"))).alias("leg_id"),
         F.md5(F.concat_ws("|", F.lit("journey"), F.col("id"))).alias("connection_id"),

@@ -1,8 +1,5 @@
-"""Booking tables from branch workbooks and ticket sales exports.
-
-``run`` names the place of a job's output, which a later call with the same
-name replaces; without it, each call writes to a place of its own.
-"""
+"""Booking tables from branch workbooks and ticket sales exports. A rerun over
+the same data folder replaces a job's table."""
 
 from __future__ import annotations
 
@@ -11,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import remove_ws, strip_ws
 from skyledger.operators.tables import assign_ids
+from skyledger.sources.lasting import output_table
 from skyledger.sources.sinks import export_table_csv
 from skyledger.sources.stages import StageStore
 from skyledger.sources.tables import read_table
@@ -35,15 +33,14 @@ def cells_by_name(rows: DataFrame, names: dict[str, str]) -> DataFrame:
     return rows.withColumns({c: F.nullif(cell(name), F.lit("")) for c, name in names.items()}).drop("_headers")
 
 
-def merge_workbook_bookings(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+def merge_workbook_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One booking table of all sheets of all workbooks, with its source and an
     id that depends on a row's workbook, sheet and number alone; also written as CSV."""
     rows = cells_by_name(read_stored_workbooks(read_table(spark, data_dir, "workbooks")), WORKBOOK_COLUMNS)
     rows = assign_ids(rows, ["workbook_id", "sheet", "row_no"], "row_id")
     source = F.substring_index("path", "/", -1).alias("source_file")
-    stages = StageStore(spark, run=run)
-    merged = stages.write(rows.select("workbook_id", "sheet", "row_no", "row_id", source, *WORKBOOK_COLUMNS), "workbook-bookings")
-    export_table_csv(merged, stages.path("workbook-bookings-csv"))
+    merged = output_table(spark, data_dir, "workbook-bookings").replace(rows.select("workbook_id", "sheet", "row_no", "row_id", source, *WORKBOOK_COLUMNS))
+    export_table_csv(merged, StageStore(spark).path("workbook-bookings-csv"))
     return merged
 
 
@@ -58,7 +55,7 @@ def plain_amount(c: Column) -> Column:
     return F.when(c.rlike(r"^-?\d+(\.\d+)?\z"), c).try_cast("double")
 
 
-def load_ticket_sales(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+def load_ticket_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket sales export as a typed table: clean text, dates, fares, and
     slots as lists without gaps."""
     sales = read_table(spark, data_dir, "ticket_sales")
@@ -70,7 +67,7 @@ def load_ticket_sales(spark: SparkSession, data_dir: str, run: str | None = None
         slots("flight_number", 4, remove_ws).alias("flights"), slots("flight_date", 4, slash_date).alias("dates"),
         slots("airport", 5, lambda c: c).alias("airports"), slash_date(F.col("bill_date")).alias("bill_date"),
         *[plain_amount(F.col(c)).alias(c) for c in AMOUNTS])
-    return StageStore(spark, run=run).write(typed, "ticket-sales")
+    return output_table(spark, data_dir, "ticket-sales").replace(typed)
 
 
 # DuckDB statement over the registered tables, compared with the job in the tests.

@@ -9,13 +9,15 @@ between stage writes and rows are conserved by construction.
 from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.itinerary import (REJECT_RULES, SPLIT_RULES, align_itineraries, apply_reject_rule,
                                            apply_split_rule, split_on_date_gap)
 from skyledger.operators.validate import validate_itineraries
+from skyledger.sources.lasting import output_table
 
 
 @dataclass(frozen=True)
@@ -27,14 +29,15 @@ class Profile:
     identity:   columns that, with every slot, identify a duplicate segment.
     route:      ordered route steps: split rules ``a``-``l``, rejection rules
                 ``x1``-``x12`` and ``revalidate`` (validation again with the
-                repeated-airport check first).
+                repeated-airport check first). A step of several sources is a
+                dict from rule to the values of ``source`` it applies to.
     """
 
     name: str
     key: str
     airline: str
     identity: tuple[str, ...]
-    route: tuple[str, ...] = field(default_factory=tuple)
+    route: tuple[str | dict[str, list[str]], ...] = field(default_factory=tuple)
     flight_style: str = "alpha"
 
 
@@ -84,23 +87,52 @@ def validate_stage(chain: DataFrame, profile: Profile, stage: str = "validate",
                                 materialize=materialize)
 
 
-def route_step(chain: DataFrame, step: str, profile: Profile, store=None, name: str = "route") -> DataFrame:
+def merged_route(routes: dict[str, tuple[str, ...]]) -> tuple[dict[str, list[str]], ...]:
+    """One list of steps for rows of several sources, each with its own route:
+    the sources' first steps together, then their second ones, and so on."""
+    steps = []
+    for i in range(max(map(len, routes.values()))):
+        rules: dict[str, list[str]] = {}
+        for source, route in routes.items():
+            if i < len(route):
+                rules.setdefault(route[i], []).append(source)
+        steps.append(rules)
+    return tuple(steps)
+
+
+def route_step(chain: DataFrame, step: str | dict[str, list[str]], profile: Profile, store=None,
+               name: str = "route", only: Column | None = None) -> DataFrame:
+    """Apply one step, to the rows of ``only`` if given."""
+    if isinstance(step, dict):
+        for rule, sources in step.items():
+            chain = route_step(chain, rule, profile, store, f"{name}-{rule}", F.col("source").isin(*sources))
+        return chain
     if step == "revalidate":
-        return validate_stage(chain, profile, stage="route", repeated_airports_first=True, store=store, name=name)
+        again = chain if only is None else chain.filter(only)
+        again = validate_stage(again, profile, stage="route", repeated_airports_first=True, store=store, name=name)
+        return again if only is None else chain.filter(~only).unionByName(again)
     if step in SPLIT_RULES:
-        return apply_split_rule(chain, SPLIT_RULES[step])
+        return apply_split_rule(chain, SPLIT_RULES[step], only)
     if step in REJECT_RULES:
-        return apply_reject_rule(chain, REJECT_RULES[step], stage="route")
+        return apply_reject_rule(chain, REJECT_RULES[step], stage="route", only=only)
     raise ValueError(f"unknown route step {step!r}")
 
 
 def route_stage(chain: DataFrame, profile: Profile, store, prefix: str = "route") -> DataFrame:
-    """Run the profile's route steps in order, writing each step's result as
-    its own stage (each step reads the previous step's written output)."""
+    """Run the profile's route steps in order, each written as its own stage.
+
+    Only live rows go on to the next step. Rejected ones stay in the stage that
+    rejected them and join the result at the end.
+    """
+    rejected = []
     for i, step in enumerate(profile.route, start=1):
-        name = f"{prefix}-{i:02d}-{step}"
+        rules = [step] if isinstance(step, str) else list(step)
+        name = f"{prefix}-{i:02d}-{'-'.join(rules)}"
         chain = store.write(route_step(chain, step, profile, store, name), name)
-    return chain
+        if not all(rule in SPLIT_RULES for rule in rules):
+            rejected.append(chain.filter(F.col("reason_code").isNotNull()))
+            chain = chain.filter(F.col("reason_code").isNull())
+    return reduce(DataFrame.unionByName, rejected, chain)
 
 
 def clean_chain(source: DataFrame, profile: Profile, store, max_gap_days: int = 1,
@@ -121,3 +153,11 @@ def clean_chain(source: DataFrame, profile: Profile, store, max_gap_days: int =
               .unionByName(validated.filter(F.col("reason_code").isNotNull()))
               .unionByName(routed))
     return {"split": split, "validate": validated, "route": routed, "result": result}
+
+
+def keep_cleaned(spark: SparkSession, data_dir: str, name: str, result: DataFrame) -> DataFrame:
+    """Replace the job's lasting tables of clean itineraries and of rejected rows
+    by those of ``result``, and return both together."""
+    clean = output_table(spark, data_dir, f"{name}-itineraries").replace(result.filter(F.col("reason_code").isNull()))
+    rejects = output_table(spark, data_dir, f"{name}-rejects").replace(result.filter(F.col("reason_code").isNotNull()))
+    return clean.unionByName(rejects)

@@ -1,9 +1,6 @@
 """Jobs over the stored leg table that keep its claim flags current and list
-the journeys worth a claim.
-
-``run`` names the place of a job's output, which a later call with the same
-name replaces; without it, each call writes to a place of its own.
-"""
+the journeys worth a claim. A rerun over the same data folder replaces a job's
+table."""
 
 from __future__ import annotations
 
@@ -12,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.claims import claim_time_limits, missed_connections
 from skyledger.operators.journeys import journey_eligibility
-from skyledger.sources.stages import StageStore
+from skyledger.sources.lasting import output_table
 from skyledger.sources.tables import read_table
 
 FLAGS = ("is_time_limit_l1", "is_time_limit_l2")
@@ -37,14 +34,14 @@ def _stored_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_time_limits(*[read_table(spark, data_dir, t) for t in ("flight_legs", "airports", "claim_limits")])
 
 
-def update_stored_time_limits(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+def update_stored_time_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole leg table with current claim flags; a second update of
     the result changes nothing."""
-    legs = StageStore(spark, run=run).write(_stored_legs(spark, data_dir), "legs-time-limits")
+    legs = output_table(spark, data_dir, "legs-time-limits").replace(_stored_legs(spark, data_dir))
     return legs.select("leg_id", *FLAGS, "updated")
 
 
-def claim_candidates(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+def claim_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible journeys within a time limit that were cancelled, diverted,
     delayed or missed a connection, one row each."""
     legs = missed_connections(_stored_legs(spark, data_dir)).where("updated")
@@ -58,7 +55,7 @@ def claim_candidates(spark: SparkSession, data_dir: str, run: str | None = None)
         some(F.col("delay_in_second") > CLAIM_DELAY_SECONDS).alias("is_delayed"),
         *[some(F.col(c) == 1).alias(f"open_{c[-2:]}") for c in FLAGS])
     worth = journeys.where("(open_l1 or open_l2) and (is_canceled or is_diverted or is_missed or is_delayed)")
-    return StageStore(spark, run=run).write(worth, "claim-candidates")
+    return output_table(spark, data_dir, "claim-candidates").replace(worth)
 
 
 # DuckDB statement over the registered tables, given the results of the jobs it

@@ -15,7 +15,7 @@ from skyledger.operators.itinerary import unpack_packed_exports
 from skyledger.operators.journeys import cascade
 from skyledger.operators.legs import legs_list, standard_legs
 from skyledger.operators.tables import find_orphans as find_lineage_orphans
-from skyledger.plans.chain import PACKED, route_stage, split_stage, start_chain, validate_stage
+from skyledger.plans.chain import PACKED, keep_cleaned, route_stage, split_stage, start_chain, validate_stage
 from skyledger.sources.sinks import export_legs_csv, read_csv_text
 from skyledger.sources.stages import StageStore
 from skyledger.sources.tables import read_table
@@ -30,14 +30,18 @@ def packed_itineraries(exports: DataFrame) -> DataFrame:
 
 
 class PackedRun:
-    """One run of the packed cleaning chain with its stage tables."""
+    """One run of the packed cleaning chain with its stage tables.
+
+    The tables of single steps go once the chain is done, unless ``keep_steps``.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, store: StageStore | None = None,
-                 as_of: dt.datetime = DEFAULT_AS_OF):
+                 as_of: dt.datetime = DEFAULT_AS_OF, keep_steps: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.store = store or StageStore(spark)
         self.as_of = as_of
+        self.keep_steps = keep_steps
         self._cache: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -77,14 +81,20 @@ class PackedRun:
 
     def cleaned(self) -> DataFrame:
         """Final clean itineraries and every rejected row (written)."""
-        if "cleaned" not in self._cache:
+        if "rejects" not in self._cache:
             result = self.stages()["result"]
-            self.store.write(result.filter(F.col("reason_code").isNotNull()), "rejects")
-            self._cache["cleaned"] = self.store.write(result, "cleaned")
-        return self._cache["cleaned"]
+            self._cache["rejects"] = self.store.write(result.filter(F.col("reason_code").isNotNull()), "rejects")
+            self._cache["clean"] = self.store.write(result.filter(F.col("reason_code").isNull()), "clean")
+            if not self.keep_steps:
+                self.drop_steps()
+        return self._cache["clean"].unionByName(self._cache["rejects"])
+
+    def drop_steps(self) -> None:
+        self.store.drop(*[name for name in self.store.written if name not in ("rejects", "clean")])
 
     def clean_itineraries(self) -> DataFrame:
-        return self.cleaned().filter(F.col("reason_code").isNull())
+        self.cleaned()
+        return self._cache["clean"]
 
     def legs(self) -> DataFrame:
         if "legs" not in self._cache:
@@ -134,9 +144,12 @@ def apply_route_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_packed_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole cleaning chain: final clean itineraries and every reject."""
+    """The whole cleaning chain: final clean itineraries and every reject, each in
+    a table that a rerun replaces."""
     run = PackedRun(spark, data_dir)
-    return run.cleaned().select("record_id", "id", "parent_id", "flights", "dates", "airports", "stage",
+    kept = keep_cleaned(spark, data_dir, "packed", run.stages()["result"])
+    run.drop_steps()
+    return kept.select("record_id", "id", "parent_id", "flights", "dates", "airports", "stage",
                                 "reason_code")
 
 
@@ -216,7 +229,7 @@ def reconcile_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of any stage whose parent id names no row that ever existed."""
-    run = PackedRun(spark, data_dir)
+    run = PackedRun(spark, data_dir, keep_steps=True)
     run.cleaned()
     # Step outputs only: verdict, reject and combined tables repeat their rows.
     steps = [name for name in run.store.written

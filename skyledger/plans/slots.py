@@ -18,7 +18,7 @@ from skyledger.operators.legs import legs_list
 from skyledger.operators.validate import (airline_code_faults, airport_faults, count_filled, date_faults, date_years,
                                           flight_number_faults, repeated_faults, required_slot_faults,
                                           slot_count_faults)
-from skyledger.plans.chain import LONG, RETURNS, SHORT, SLOTS, Profile, clean_chain
+from skyledger.plans.chain import LONG, RETURNS, SHORT, SLOTS, Profile, clean_chain, keep_cleaned
 from skyledger.sources.stages import StageStore
 from skyledger.sources.tables import read_table
 
@@ -77,30 +77,30 @@ def _faults_rows(df: DataFrame, faults: Column, value_name: str | None = None) -
 # Cleaning chains
 # ---------------------------------------------------------------------------
 
-def clean_slots(source: DataFrame, profile: Profile) -> DataFrame:
-    """Run ``profile`` over itinerary lists: clean itineraries and rejected rows."""
+def clean_slots(source: DataFrame, profile: Profile, data_dir: str) -> DataFrame:
+    """Run ``profile`` over itinerary lists: clean itineraries and rejected rows,
+    each in a table that a rerun replaces."""
     store = StageStore(source.sparkSession)
-    result = store.write(clean_chain(source, profile, store)["result"], "cleaned")
-    store.write(result.filter(F.col("reason_code").isNotNull()), "rejects")
-    store.drop(*[name for name in store.written if name not in ("cleaned", "rejects")])
+    result = keep_cleaned(source.sparkSession, data_dir, profile.name, clean_chain(source, profile, store)["result"])
+    store.drop(*list(store.written))
     return result.select("booking_id", "id", "parent_id", "flights", "dates", "airports", "stage", "reason_code")
 
 
 def clean_slot_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slot profile: build flights, parse dates, split, validate, route."""
-    return clean_slots(built_itineraries(slot_lists(_bookings(spark, data_dir))), SLOTS)
+    return clean_slots(built_itineraries(slot_lists(_bookings(spark, data_dir))), SLOTS, data_dir)
 
 
 def clean_return_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile that rejects three- and four-leg loops and cuts shorter returns in
     two; only dates with a time count."""
     source = built_itineraries(slot_lists(_bookings(spark, data_dir)), ("M/d/yyyy H:mm",))
-    return clean_slots(source, RETURNS)
+    return clean_slots(source, RETURNS, data_dir)
 
 
 def clean_short_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile that keeps journeys of at most three legs."""
-    return clean_slots(built_itineraries(slot_lists(_bookings(spark, data_dir))), SHORT)
+    return clean_slots(built_itineraries(slot_lists(_bookings(spark, data_dir))), SHORT, data_dir)
 
 
 def clean_long_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def clean_long_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     flight numbers get the carrier, others stay."""
     formats = ("M/d/yyyy H:mm", "M/d/yyyy", "yyyy-MM-dd")
     source = built_itineraries(slot_lists(_bookings(spark, data_dir)), formats, "if_bare")
-    return clean_slots(source, LONG)
+    return clean_slots(source, LONG, data_dir)
 
 
 def open_jaw_parts(df: DataFrame) -> DataFrame:
@@ -143,9 +143,8 @@ def clean_open_jaw_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     ok = built_itineraries(parts.filter(F.col("reason_code").isNull()).drop("reason_code"))
     profile = replace(SLOTS, route=())
     stages = clean_chain(ok, profile, store, id_col="id", parent_col="parent_id")
-    result = stages["result"].unionByName(rejected, allowMissingColumns=True)
-    result = store.write(result, "cleaned")
-    store.write(result.filter(F.col("reason_code").isNotNull()), "rejects")
+    result = keep_cleaned(spark, data_dir, "open-jaw", stages["result"].unionByName(rejected, allowMissingColumns=True))
+    store.drop(*list(store.written))
     return result.select("booking_id", "id", "parent_id", "journey_type", "flights", "dates", "airports", "stage",
                          "reason_code")
 

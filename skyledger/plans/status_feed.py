@@ -9,6 +9,7 @@ from skyledger.operators.claims import missed_connections
 from skyledger.operators.status import (STATUS_KEY, any_flag, attach_status, dedup_sightings, delay_fields,
                                         flatten_boards, irregular_flags, latest_per_key, parse_status,
                                         status_fields)
+from skyledger.sources.lasting import LastingTable, output_table
 from skyledger.sources.stages import StageStore
 from skyledger.sources.tables import read_table
 
@@ -17,6 +18,8 @@ IRREGULAR_COLUMNS = ["flight_date", "flight_number", "airline_code", "departure_
                      "status_code", "status", "final_status", "delay_departure_min", "delay_arrival_min",
                      "is_canceled", "is_diverted", "is_delayed"]
 
+CACHE_BUCKETS = 64
+
 
 def _t(spark, data_dir, name):
     return read_table(spark, data_dir, name)
@@ -51,12 +54,14 @@ def checked_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def irregular_flights_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sighted flights that were cancelled, diverted or delayed; written as a
-    table partitioned by flight date (a rerun replaces each date)."""
+    """Sighted flights that were cancelled, diverted or delayed, kept in a table by
+    flight date: a run replaces the dates that its boards cover, no others."""
     out = checked_sightings(spark, data_dir).filter(any_flag()).select(*IRREGULAR_COLUMNS, "board_airport",
                                                                         "direction")
-    return StageStore(spark).write(out, "irregular-flights", partition_by=["flight_date"]).select(
-        *IRREGULAR_COLUMNS, "board_airport", "direction")
+    days = [str(r.board_date) for r in _t(spark, data_dir, "board_snapshots").select("board_date").distinct().collect()]
+    table = output_table(spark, data_dir, "irregular-flights")
+    table.replace_parts(out, F.col("flight_date"), days)
+    return table.read_parts(days)
 
 
 def irregular_flights_from_boards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,12 +166,21 @@ def merge_status_cache(cache: DataFrame | None, lookups: DataFrame) -> DataFrame
     return merged.select(*STATUS_KEY, "fetch_id", "fetched_at", "raw_json")
 
 
+def upsert_lookups(cache: LastingTable, lookups: DataFrame, buckets: int = CACHE_BUCKETS) -> DataFrame:
+    """Merge lookups into a lasting cache and return it.
+
+    The cache is kept by bucket of the key, and only buckets with new lookups are
+    read and written again. A cache keeps its number of buckets for good.
+    """
+    bucket = F.pmod(F.xxhash64(*STATUS_KEY), F.lit(buckets))
+    touched = [str(r[0]) for r in lookups.select(bucket).distinct().collect()]
+    return cache.replace_parts(merge_status_cache(cache.read_parts(touched), lookups), bucket, touched)
+
+
 def refresh_status_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the saved lookups into a (new) cache table and return it."""
-    store = StageStore(spark)
-    cache = store.write(merge_status_cache(None, _t(spark, data_dir, "status_cache")), "status-cache")
-    usable = parse_status(cache).select(*STATUS_KEY, "fetch_id", "fetched_at", "usable")
-    return usable
+    """Merge the saved lookups into the lasting cache of this data folder."""
+    cache = upsert_lookups(output_table(spark, data_dir, "status-cache"), _t(spark, data_dir, "status_cache"))
+    return parse_status(cache).select(*STATUS_KEY, "fetch_id", "fetched_at", "usable")
 
 
 def status_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

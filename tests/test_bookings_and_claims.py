@@ -82,7 +82,7 @@ def test_cells_go_by_header_name(spark):
 @SCALES
 def test_merged_workbooks_have_lasting_ids(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
-    first, again = (bookings.merge_workbook_bookings(spark, folder, run="merge").collect() for _ in range(2))
+    first, again = (bookings.merge_workbook_bookings(spark, folder).collect() for _ in range(2))
     assert sorted(map(str, first)) == sorted(map(str, again))
     assert len({r.row_id for r in first}) == len(first) > 0
     assert any(r.pnr for r in first) and any(r.sector for r in first)
