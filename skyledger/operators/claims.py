@@ -26,6 +26,31 @@ def fallback_limit(carrier: Column) -> Column:
     return F.coalesce(F.try_element_at(m, carrier), F.lit(0.0))
 
 
+def limit_flags(l1: Column, l2: Column, carrier: Column, departure: Column, as_of: dt.datetime) -> tuple[Column, Column]:
+    """Whether each limit (years) still allows a claim at ``as_of``. If both are 0,
+    the fallback of the carrier takes their place."""
+    none = (l1 == 0) & (l2 == 0)
+    days = whole_days_between(departure, F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
+    return tuple(F.when(none, fallback_limit(carrier)).otherwise(limit) >= days / F.lit(365.25) for limit in (l1, l2))
+
+
+def itinerary_time_limits(rows: DataFrame, legs: str, max_legs: int, airports: DataFrame, claim_limits: DataFrame,
+                          as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Add the journey's two claim flags to itinerary rows with their own list of
+    ``legs``, by the rules of :func:`claim_time_limits` and without a shuffle."""
+    limits = SmallDimension(airport_limits(airports, claim_limits))
+    out, found = rows, []
+    for i in range(max_legs + 1):
+        # Leg n flies airport n to n + 1; only airports of flyable legs count.
+        flown = F.exists(legs, lambda leg: leg["leg_no"].isin(i, i + 1))
+        out = lookup(out, limits, F.when(flown, norm_code(F.get("airports", F.lit(i)))), f"_a{i}_", {"limit_l1": 0.0, "limit_l2": 0.0})
+        found.append(f"_a{i}_")
+    first = F.array_min(F.transform(legs, lambda leg: F.struct(leg["departure"], leg["leg_no"], norm_code(leg["airline_code"]).alias("c"))))
+    l1, l2 = (F.greatest(*(F.col(f"{a}{limit}") for a in found)) for limit in ("limit_l1", "limit_l2"))
+    l1, l2 = limit_flags(l1, l2, first["c"], first["departure"], as_of)
+    return out.select(*rows.columns, l1.alias("is_time_limit_l1"), l2.alias("is_time_limit_l2"))
+
+
 def claim_time_limits(legs: DataFrame, airports: DataFrame, claim_limits: DataFrame,
                       as_of: dt.datetime = DEFAULT_AS_OF, journey: str = "connection_id",
                       ties: tuple[str, ...] = ()) -> DataFrame:
@@ -50,15 +75,11 @@ def claim_time_limits(legs: DataFrame, airports: DataFrame, claim_limits: DataFr
         F.max(F.when(eligible, F.col("_l2"))).alias("_j2"),
         F.min(F.when(eligible, F.struct("departure", "leg_no", *ties, norm_code("airline_code").alias("c")))).alias("_first"),
     ], key=F.col(journey))
-    both_zero = (F.col("_j1") == 0) & (F.col("_j2") == 0)
-    fb = fallback_limit(F.col("_first.c"))
-    l1 = F.when(both_zero, fb).otherwise(F.col("_j1"))
-    l2 = F.when(both_zero, fb).otherwise(F.col("_j2"))
-    age = whole_days_between(F.col("_first.departure"), F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")) / F.lit(365.25)
+    l1, l2 = limit_flags(F.col("_j1"), F.col("_j2"), F.col("_first.c"), F.col("_first.departure"), as_of)
     return out.select(
         *[c for c in legs.columns if c not in ("is_time_limit_l1", "is_time_limit_l2")],
-        F.when(eligible, l1 >= age).otherwise(F.col("is_time_limit_l1")).alias("is_time_limit_l1"),
-        F.when(eligible, l2 >= age).otherwise(F.col("is_time_limit_l2")).alias("is_time_limit_l2"),
+        F.when(eligible, l1).otherwise(F.col("is_time_limit_l1")).alias("is_time_limit_l1"),
+        F.when(eligible, l2).otherwise(F.col("is_time_limit_l2")).alias("is_time_limit_l2"),
     )
 
 

@@ -153,8 +153,8 @@ def eligibility_by_representative(legs: DataFrame, airports: DataFrame, airlines
     """Cascade where rule 2 tests the representative carrier and rule 3 is
     'the representative carrier is special'; ends from the lowest and highest
     leg numbers."""
-    rep = representative_airline(legs, airlines)
-    out = with_journey_facts(rep.drop("_journey"), [
+    out = with_journey_facts(_carrier_priorities(legs, airlines, None), [
+        _selected().alias("_sel"),
         _first("from_airport").alias("_f"),
         _last("to_airport").alias("_l"),
     ])
@@ -162,10 +162,10 @@ def eligibility_by_representative(legs: DataFrame, airports: DataFrame, airlines
     fill = {"is_eu": False, "is_tr": False}
     out = lookup(out, flags, norm_code(F.col("_f.from_airport")), "fo_", fill)
     out = lookup(out, flags, norm_code(F.col("_l.to_airport")), "ld_", fill)
-    sel = F.col("selected_airline_code")
+    sel = F.col("_sel._carrier")
     verdict = cascade(F.col("fo_is_tr"), F.col("ld_is_tr"), F.col("fo_is_eu"), F.col("ld_is_eu"),
                       sel, sel.isin(*SPECIAL_CARRIERS))
-    return out.select(*legs.columns, "selected_airline_code", verdict.alias("eu_eligible"))
+    return out.select(*legs.columns, sel.alias("selected_airline_code"), verdict.alias("eu_eligible"))
 
 
 def eligibility_by_regime(legs: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ joins on the streamed side.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from skyledger.functions.arrays import at
 from skyledger.functions.dates import BOOKING_DATE_FORMATS, parse_first
 from skyledger.functions.flights import EMPTY_FLIGHT_TOKENS, SPECIAL_CARRIERS, airline_from_flight
 from skyledger.functions.text import is_blank, norm_code, strip_ws
+from skyledger.operators.claims import DEFAULT_AS_OF, itinerary_time_limits
 from skyledger.operators.dimensions import SmallDimension, airport_flags, airport_zones, lookup, utc_offset_hours
 from skyledger.operators.journeys import cascade
 
@@ -67,7 +70,8 @@ def explode_legs(df: DataFrame, legs: Column, keep: list[str]) -> DataFrame:
 
 
 def standard_legs(itins: DataFrame, airports: DataFrame, airline_col: str = "airline_code",
-                  max_legs: int | None = None, formats=BOOKING_DATE_FORMATS, carry: tuple[str, ...] = ()) -> DataFrame:
+                  max_legs: int | None = None, formats=BOOKING_DATE_FORMATS, carry: tuple[str, ...] = (),
+                  claim_limits: DataFrame | None = None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The standard leg table of clean itineraries (rows without a flyable
     leg produce none), with the columns ``carry`` of each itinerary.
 
@@ -75,7 +79,9 @@ def standard_legs(itins: DataFrame, airports: DataFrame, airline_col: str = "air
     ``leg_id``), flight, departure, airports, airline, UTC offsets of both
     ends at local noon of the departure day, the journey's first origin, last
     destination and single-flight flag, and the journey's eligibility verdict.
-    Placeholder columns take their neutral values.
+    With ``claim_limits`` (which needs ``max_legs``), the legs of eligible journeys
+    have their claim flags as of ``as_of``. Placeholder columns take their neutral
+    values.
     """
     rows = itins.withColumn("_legs", legs_list(airline=F.col(airline_col), max_legs=max_legs, formats=formats))
     first, last = F.get("_legs", 0), F.try_element_at("_legs", F.lit(-1))
@@ -93,7 +99,13 @@ def standard_legs(itins: DataFrame, airports: DataFrame, airline_col: str = "air
     rows = lookup(rows, flags, F.col("last_leg_airport"), "ld_", fill)
     rows = rows.withColumn("eu_eligible", cascade(F.col("fo_is_tr"), F.col("ld_is_tr"), F.col("fo_is_eu"),
                                                   F.col("ld_is_eu"), F.col("_first_airline"), F.col("_special")))
-    keep = [*carry, "record_id", "id", "ticket_no", "gds_pnr", "pax_name", "source_file", "first_origin",
+    flags = ("is_time_limit_l1", "is_time_limit_l2")
+    if claim_limits is None:
+        rows = rows.withColumns({c: F.lit(False) for c in flags})
+    else:
+        rows = itinerary_time_limits(rows, "_legs", max_legs, airports, claim_limits, as_of)
+        rows = rows.withColumns({c: F.coalesce(F.col("eu_eligible") & F.col(c), F.lit(False)) for c in flags})
+    keep = [*flags, *carry, "record_id", "id", "ticket_no", "gds_pnr", "pax_name", "source_file", "first_origin",
             "last_leg_airport", "is_single_flight", "eu_eligible"]
     keep = [c for c in keep if c in rows.columns]
     legs = explode_legs(rows, F.col("_legs"), keep)
@@ -114,7 +126,6 @@ def standard_legs(itins: DataFrame, airports: DataFrame, airline_col: str = "air
         blank_to_empty("gds_pnr").alias("booking_ref") if "gds_pnr" in legs.columns else F.lit("").alias("booking_ref"),
         F.lit(0).alias("eligible_duration"),
         F.lit(False).alias("flight_found"),
-        F.lit(False).alias("is_time_limit_l1"),
-        F.lit(False).alias("is_time_limit_l2"),
+        "is_time_limit_l1", "is_time_limit_l2",
         *[F.col(c) for c in ("pax_name", "source_file") if c in legs.columns],
     )

@@ -120,6 +120,12 @@ def latest_per_key(df: DataFrame, keys=STATUS_KEY, carry=("raw_json",)) -> DataF
     return df.groupBy(*keys).agg(best).select(*keys, "_b.*")
 
 
+def latest_status(statuses: DataFrame, keys=STATUS_KEY) -> DataFrame:
+    """The latest lookup per key where its payload is usable, parsed as ``st``.
+    Payloads are parsed first, so that only their typed fields are shuffled."""
+    return latest_per_key(parse_status(statuses), keys, carry=("usable", "st")).filter("usable")
+
+
 def first_per_key(df: DataFrame, keys=STATUS_KEY, carry=("raw_json", "fetched_at")) -> DataFrame:
     """The row per key with the smallest ``fetch_id``."""
     best = F.min(F.struct("fetch_id", *carry)).alias("_b")
@@ -185,7 +191,6 @@ def attach_status(sightings: DataFrame, statuses: DataFrame, keys=STATUS_KEY) ->
     (``st``), and sightings whose key has no cached lookup at all. A key whose
     latest payload is unusable is in neither: it is known to have no status.
     """
-    latest = parse_status(latest_per_key(statuses))
-    matched = sightings.join(latest.filter("usable").select(*keys, "st"), list(keys), "inner")
+    matched = sightings.join(latest_status(statuses, keys).select(*keys, "st"), list(keys), "inner")
     pending = sightings.join(statuses.select(*keys), list(keys), "left_anti")
     return matched, pending

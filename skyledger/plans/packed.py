@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import BOOKING_DATE_FORMATS
 from skyledger.functions.flights import SPECIAL_CARRIERS
-from skyledger.operators.claims import DEFAULT_AS_OF, claim_time_limits
+from skyledger.operators.claims import DEFAULT_AS_OF
 from skyledger.operators.dimensions import SmallDimension, airport_flags, lookup
 from skyledger.operators.itinerary import unpack_packed_exports
 from skyledger.operators.journeys import cascade
@@ -104,7 +104,8 @@ class PackedRun:
 
     def timed_legs(self) -> DataFrame:
         if "timed_legs" not in self._cache:
-            legs = claim_time_limits(self.legs(), self.table("airports"), self.table("claim_limits"), self.as_of)
+            legs = standard_legs(self.clean_itineraries(), self.table("airports"), max_legs=5,
+                                 claim_limits=self.table("claim_limits"), as_of=self.as_of)
             self._cache["timed_legs"] = self.store.write(legs, "legs-time-limits")
         return self._cache["timed_legs"]
 

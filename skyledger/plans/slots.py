@@ -205,15 +205,12 @@ def explode_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_rule_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of the twelve split rules alone over compacted slot lists."""
-    lists = compact_slots(spark, data_dir)
-    out = None
-    for name, rule in SPLIT_RULES.items():
-        whole = F.array(F.struct(F.lit(1).alias("part_no"), "flights", "dates", "airports"))
-        pieces = F.when(rule.predicate(), split_pieces(rule)).otherwise(whole)
-        one = lists.select(F.lit(name).alias("rule"), "booking_id", F.explode_outer(pieces).alias("_p")).select(
-            "rule", "booking_id", F.col("_p.part_no").alias("piece"), "_p.flights", "_p.dates", "_p.airports")
-        out = one if out is None else out.unionByName(one)
-    return out
+    whole = F.array(F.struct(F.lit(1).alias("part_no"), "flights", "dates", "airports"))
+    rules = F.array(*[F.struct(F.lit(name).alias("rule"), F.when(rule.predicate(), split_pieces(rule)).otherwise(whole).alias("pieces"))
+                      for name, rule in SPLIT_RULES.items()])
+    out = compact_slots(spark, data_dir).select("booking_id", F.explode_outer(rules).alias("_r"))
+    out = out.select("booking_id", F.col("_r.rule").alias("rule"), F.explode_outer("_r.pieces").alias("_p"))
+    return out.select("rule", "booking_id", F.col("_p.part_no").alias("piece"), "_p.flights", "_p.dates", "_p.airports")
 
 
 def reject_route_pattern(spark: SparkSession, data_dir: str) -> DataFrame:

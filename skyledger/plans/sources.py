@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import parse_first
 from skyledger.functions.text import not_blank, remove_ws, strip_ws
-from skyledger.operators.claims import claim_time_limits
 from skyledger.operators.itinerary import sector_chain
 from skyledger.operators.legs import standard_legs
 from skyledger.plans.bookings import load_ticket_sales, merge_workbook_bookings
@@ -143,8 +142,8 @@ def claimable_legs_of(spark: SparkSession, data_dir: str, sources: tuple[str, ..
     kept = keep_cleaned(spark, data_dir, f"merged-{name}", clean_chain(rows, profile(*sources), store, id_col="id")["result"])
     store.drop(*list(store.written))
     airports = read_table(spark, data_dir, "airports")
-    legs = standard_legs(kept.filter(F.col("reason_code").isNull()), airports, "airline", max_legs=5, carry=("source", "source_row"))
-    legs = output_table(spark, data_dir, f"merged-{name}-legs").replace(claim_time_limits(legs, airports, read_table(spark, data_dir, "claim_limits")))
+    legs = standard_legs(kept.filter(F.col("reason_code").isNull()), airports, "airline", max_legs=5, carry=("source", "source_row"), claim_limits=read_table(spark, data_dir, "claim_limits"))
+    legs = output_table(spark, data_dir, f"merged-{name}-legs").replace(legs)
     return legs.filter("eu_eligible").select(
         "source", "source_row", "leg_no", "departure", "flight_number", "from_airport", "to_airport", "airline_code", "is_time_limit_l1", "is_time_limit_l2")
 

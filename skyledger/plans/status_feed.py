@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.claims import missed_connections
 from skyledger.operators.status import (STATUS_KEY, any_flag, attach_status, dedup_sightings, delay_fields,
-                                        flatten_boards, irregular_flags, latest_per_key, parse_status,
+                                        flatten_boards, irregular_flags, latest_per_key, latest_status, parse_status,
                                         status_fields)
 from skyledger.sources.lasting import LastingTable, output_table
 from skyledger.sources.stages import StageStore
@@ -210,7 +210,7 @@ def status_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_quantiles_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50, p90, p99 arrival delay per carrier over the latest
     status of each flight (sketch-based, partially aggregated)."""
-    latest = parse_status(latest_per_key(_t(spark, data_dir, "status_cache"))).filter("usable")
+    latest = latest_status(_t(spark, data_dir, "status_cache"))
     delays = latest.select("airline_code", delay_fields()["computed_arrival"].alias("d")).filter(F.col("d").isNotNull())
     q = F.percentile_approx("d", [0.5, 0.9, 0.99], 10000)
     return delays.groupBy("airline_code").agg(F.count(F.lit(1)).alias("flights"), q.alias("_q")).select(
@@ -243,34 +243,27 @@ def irregular_rate_by_airport_day(spark: SparkSession, data_dir: str) -> DataFra
 def disruption_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights checked, irregular flights and missed connections, one row.
 
-    Each total is a scalar subquery, so the three plans run side by side
-    without a cross join.
+    Sightings are joined to their statuses once for both of their totals; the
+    third is a scalar subquery, so that no cross join is needed.
     """
-    checked = checked_sightings(spark, data_dir)
     legs = missed_connections(_t(spark, data_dir, "flight_legs"))
-    return spark.range(1).select(
-        checked.select(F.count(F.lit(1))).scalar().alias("flights_checked"),
-        checked.select(F.count_if(any_flag())).scalar().alias("irregular"),
+    checked = checked_sightings(spark, data_dir).agg(F.count(F.lit(1)).alias("flights_checked"), F.count_if(any_flag()).alias("irregular"))
+    return checked.select(
+        "flights_checked", "irregular",
         legs.select(F.count_if(F.coalesce(F.col("is_miss_connection"), F.lit(False)))).scalar()
             .alias("missed_connections"),
     )
 
 
 def stream_irregular_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the status stream over the saved lookups until caught up and
-    return the sink table (see :mod:`skyledger.streaming.irregular`)."""
-    from skyledger.streaming.irregular import stream_irregular_flights as start
+    """Run the status stream over the saved lookups until caught up and return
+    what it found (see :mod:`skyledger.streaming.irregular`)."""
+    from skyledger.streaming import irregular
 
     store = StageStore(spark)
     sink, checkpoint = store.path("stream-irregular"), store.path("stream-irregular-checkpoint")
-    query = start(spark, data_dir, sink, checkpoint, pattern="{status_cache.parquet}")
-    query.awaitTermination()
-    return spark.read.schema(_stream_schema()).parquet(sink)
-
-
-def _stream_schema() -> str:
-    from skyledger.streaming.irregular import OUTPUT_SCHEMA
-    return OUTPUT_SCHEMA
+    irregular.stream_irregular_flights(spark, data_dir, sink, checkpoint, pattern="{status_cache.parquet}").awaitTermination()
+    return irregular.irregular_flights(LastingTable(spark, sink))
 
 
 # ---------------------------------------------------------------------------

@@ -1,38 +1,26 @@
-"""Classify cached status lookups as they arrive and append irregular flights.
+"""Classify cached status lookups as they arrive and keep irregular flights.
 
 Per flight key (carrier, number, date) only the first arriving lookup counts
-(smallest ``fetch_id``); later lookups of the key are ignored. Parsing and
-classification run on the JVM before the stateful step; the stateful step
-(``applyInPandasWithState``) only remembers which keys were seen. There is no
-watermark, so no row is dropped for arriving late; the state holds one small
-row per key seen. The Parquet sink and the checkpoint make the output
-exactly-once across restarts.
+(smallest ``fetch_id``); later lookups of the key are ignored. Each small batch is
+reduced to its first lookup per key, compared with the keys seen before on the
+batch's flight dates, and merged into a lasting table by flight date. That table
+is both the sink and the memory of the stream: a batch that runs again finds its
+keys there and changes nothing, and no row is dropped for arriving late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from skyledger.operators.status import STATUS_KEY, any_flag, parse_status
+from skyledger.operators.status import STATUS_KEY, any_flag, first_per_key, parse_status
 from skyledger.plans.status_feed import IRREGULAR_COLUMNS, classified
+from skyledger.sources.lasting import LastingTable
 
 STATUS_CACHE_SCHEMA = ("fetch_id BIGINT, airline_code STRING, flight_number STRING, flight_date DATE, "
                        "raw_json STRING, fetched_at TIMESTAMP_NTZ")
 
-OUTPUT_SCHEMA = ("flight_date DATE, flight_number STRING, airline_code STRING, departure_airport STRING, "
-                 "arrival_airport STRING, scheduled_departure TIMESTAMP_NTZ, actual_departure TIMESTAMP_NTZ, "
-                 "scheduled_arrival TIMESTAMP_NTZ, actual_arrival TIMESTAMP_NTZ, status_code STRING, "
-                 "status STRING, final_status STRING, delay_departure_min DOUBLE, delay_arrival_min DOUBLE, "
-                 "is_canceled BOOLEAN, is_diverted BOOLEAN, is_delayed BOOLEAN")
-
-STATE_SCHEMA = "first_fetch_id BIGINT"
-
 
 def read_status_stream(spark: SparkSession, source_dir: str, pattern: str = "*",
                        max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,66 +31,44 @@ def read_status_stream(spark: SparkSession, source_dir: str, pattern: str = "*",
     return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")
 
 
-def _classify(stream: DataFrame) -> DataFrame:
-    parsed = classified(parse_status(stream))
-    out = parsed.withColumn("_emit", F.col("usable") & any_flag()).withColumn(
-        "flight_number_full", F.concat(F.col("airline_code"), F.col("flight_number")))
-    cols = [c for c in IRREGULAR_COLUMNS if c != "flight_number"]
-    return out.select(*STATUS_KEY, "fetch_id", "_emit", "flight_number_full", *[c for c in cols if c not in STATUS_KEY])
-
-
-def first_arrival_function(columns: list[str]):
-    """The state function: emit a key's first lookup (if irregular) the first
-    time the key is seen, then remember the key.
-
-    Built as a closure so that it is shipped to Python workers by value.
-    """
-    def first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for pdf in batches:
-            if len(pdf):
-                row = pdf.loc[[pdf["fetch_id"].idxmin()]]
-                if best is None or int(row["fetch_id"].iloc[0]) < int(best["fetch_id"].iloc[0]):
-                    best = row
-        if best is None:
-            return
-        state.update((int(best["fetch_id"].iloc[0]),))
-        if bool(best["_emit"].iloc[0]):
-            out = best.drop(columns=["fetch_id", "_emit", "flight_number"]).rename(
-                columns={"flight_number_full": "flight_number"})
-            yield out[columns]
-
-    return first_arrival
-
-
-def irregular_first_statuses(stream: DataFrame) -> DataFrame:
-    """The stateful stream of irregular first-arriving statuses."""
-    return _classify(stream).groupBy(*STATUS_KEY).applyInPandasWithState(
-        first_arrival_function(list(IRREGULAR_COLUMNS)), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def first_statuses(lookups: DataFrame) -> DataFrame:
+    """The first lookup of each key, classified: ``status`` is NULL unless the
+    flight was irregular."""
+    first = classified(first_per_key(parse_status(lookups), carry=("usable", "st")))
+    full = F.concat(F.col("airline_code"), F.col("flight_number")).alias("flight_number")
+    columns = F.struct(*(full if c == "flight_number" else F.col(c) for c in IRREGULAR_COLUMNS))
+    return first.select(*STATUS_KEY, F.when(F.col("usable") & any_flag(), columns).alias("status"))
+
+
+def keep_first_statuses(table: LastingTable, lookups: DataFrame) -> None:
+    """Add the keys of a batch that the table doesn't have yet."""
+    days = [str(r.flight_date) for r in lookups.select("flight_date").distinct().collect()]
+    new, seen = first_statuses(lookups), table.read_parts(days)
+    if seen is not None:
+        new = seen.unionByName(new.join(seen.select(*STATUS_KEY), list(STATUS_KEY), "left_anti"))
+    table.replace_parts(new, F.col("flight_date"), days)
+
+
+def irregular_flights(table: LastingTable) -> DataFrame:
+    """The irregular flights that a stream has found so far."""
+    found = table.read()
+    if found is None:
+        found = first_statuses(table.spark.createDataFrame([], STATUS_CACHE_SCHEMA))
+    return found.filter("status is not null").select("status.*")
 
 
 def stream_irregular_flights(spark: SparkSession, source_dir: str, sink_path: str, checkpoint_path: str,
                              pattern: str = "*", available_now: bool = True,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the stream: new lookups in ``source_dir`` are classified and
-    irregular first statuses are appended to the Parquet table at
-    ``sink_path``; progress lives in ``checkpoint_path``."""
-    stream = read_status_stream(spark, source_dir, pattern, max_files_per_trigger)
-    writer = (irregular_first_statuses(stream).writeStream.format("parquet").outputMode("append")
-              .option("path", sink_path).option("checkpointLocation", checkpoint_path))
+    """Start the stream: first statuses of new lookups in ``source_dir`` go to the
+    lasting table at ``sink_path``; progress lives in ``checkpoint_path``."""
+    writer = read_status_stream(spark, source_dir, pattern, max_files_per_trigger).writeStream
+    writer = writer.foreachBatch(lambda batch, _: keep_first_statuses(LastingTable(batch.sparkSession, sink_path), batch)).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def first_statuses_batch(cache: DataFrame) -> DataFrame:
-    """The batch definition the stream converges to: per key the smallest
-    ``fetch_id``, kept when usable and irregular."""
-    first = cache.groupBy(*STATUS_KEY).agg(F.min(F.struct("fetch_id", "raw_json", "fetched_at")).alias("_b")) \
-                 .select(*STATUS_KEY, "_b.*")
-    out = classified(parse_status(first)).filter(F.col("usable") & any_flag())
-    return out.withColumn("flight_number", F.concat(F.col("airline_code"), F.col("flight_number"))) \
-              .select(*IRREGULAR_COLUMNS)
+    """What the stream converges to: per key the smallest ``fetch_id``, kept when
+    usable and irregular."""
+    return first_statuses(cache).filter("status is not null").select("status.*")

@@ -102,7 +102,9 @@ def test_route_rules_match_plain_python(spark, data_root, scale):
                 out.append((f, d, a, text if pred(a) else None))
         rows = out
     run.routed()
-    stage = run.store.read("route-08-e").select("flights", "dates", "airports", "reason_code").collect()
+    # Rejected rows stay in the stage of the step that rejected them.
+    rejects = [run.store.read(name).filter(F.col("reason_code").isNotNull()) for name in ("route-02-x10", "route-06-x11")]
+    stage = [r for part in (run.store.read("route-08-e"), *rejects) for r in part.select("flights", "dates", "airports", "reason_code").collect()]
     got = sorted((tuple(r["flights"]), tuple(r["dates"]), tuple(r["airports"]), r["reason_code"] or "") for r in stage)
     want = sorted((tuple(f), tuple(d), tuple(a), reason or "") for f, d, a, reason in rows)
     assert got == want and len(got) > 0

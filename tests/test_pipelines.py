@@ -6,8 +6,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from skyledger.plans import packed, slots, status_feed
+from skyledger.sources.lasting import LastingTable
 from skyledger.sources.tables import read_table
-from skyledger.streaming.irregular import first_statuses_batch, stream_irregular_flights
+from skyledger.streaming.irregular import first_statuses_batch, irregular_flights, keep_first_statuses, stream_irregular_flights
 
 
 def test_every_source_row_is_accounted_for(spark, sf_tiny):
@@ -81,7 +82,8 @@ def test_stream_equals_batch_across_restart(spark, sf_small):
     q = stream_irregular_flights(spark, landing, sink, checkpoint, pattern="part-*/*.parquet",
                                  max_files_per_trigger=1)
     q.awaitTermination()
-    streamed = spark.read.parquet(sink)
+    table = LastingTable(spark, sink)
+    streamed = irregular_flights(table)
     keys = ["flight_date", "airline_code", "flight_number"]
     assert streamed.groupBy(*keys).count().filter("count > 1").count() == 0
     expected = first_statuses_batch(cache)
@@ -89,6 +91,8 @@ def test_stream_equals_batch_across_restart(spark, sf_small):
     got = sorted(tuple(r) for r in streamed.select(*cols).collect())
     want = sorted(tuple(r) for r in expected.collect())
     assert got == want and len(want) > 0
+    keep_first_statuses(table, batches[1])  # a batch that runs again changes nothing
+    assert sorted(tuple(r) for r in irregular_flights(table).select(*cols).collect()) == want
 
 
 def test_status_jobs_agree(spark, sf_small):
