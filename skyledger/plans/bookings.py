@@ -33,6 +33,12 @@ def cells_by_name(rows: DataFrame, names: dict[str, str]) -> DataFrame:
     return rows.withColumns({c: F.nullif(cell(name), F.lit("")) for c, name in names.items()}).drop("_headers")
 
 
+def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data row of every sheet of the branches' workbooks, as text beside the
+    sheet's header."""
+    return read_stored_workbooks(read_table(spark, data_dir, "workbooks"))
+
+
 def merge_workbook_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One booking table of all sheets of all workbooks, with its source and an
     id that depends on a row's workbook, sheet and number alone; also written as CSV."""

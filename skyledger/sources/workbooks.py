@@ -1,10 +1,9 @@
 """Spreadsheet workbooks (.xlsx) read as text rows, in parallel over files.
 
 Spark lists and loads the workbook files (``binaryFile`` source); each task
-opens its files (an .xlsx is a zip of XML parts) and emits one row per sheet
-row with every cell as text. Lock files (``~$`` prefix), empty sheets and
-files that cannot be opened are skipped; unreadable files are reported in a
-separate frame rather than failing the job.
+opens its files (an .xlsx is a zip of XML parts) and emits one row per data row
+with every cell as text beside its sheet's header. Lock files (``~$`` prefix) and
+empty sheets are skipped; unreadable files are reported rather than failing the job.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ROW_SCHEMA = "source_file STRING, source_sheet STRING, row_no INT, cells ARRAY<STRING>, error STRING"
+ROW_SCHEMA = "workbook_id BIGINT, path STRING, sheet STRING, row_no INT, header ARRAY<STRING>, cells ARRAY<STRING>, error STRING"
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -90,72 +90,41 @@ def workbook_rows(name: str, content: bytes) -> Iterator[tuple]:
                 yield sheet_name, int(row.get("r") or 0), [cells.get(i) for i in range(width)]
 
 
-def _parse_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _parse_books(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Data rows of each workbook with their sheet's header, in one pass; an
+    unreadable one gives a row with its ``error`` only."""
     for batch in batches:
-        out = []
-        for path, content in zip(batch["path"], batch["content"]):
-            if posixpath.basename(path).startswith("~$"):
+        for book, path, content in zip(batch["workbook_id"], batch["path"], batch["content"]):
+            if content is None or posixpath.basename(path).startswith("~$"):
                 continue
+            headers, out = {}, []
             try:
-                rows = list(workbook_rows(path, bytes(content)))
-            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, AttributeError, ValueError) as exc:
-                out.append((path, None, None, None, f"{type(exc).__name__}: {exc}"))
-                continue
-            out.extend((path, sheet, row_no, cells, None) for sheet, row_no, cells in rows)
-        yield pd.DataFrame(out, columns=["source_file", "source_sheet", "row_no", "cells", "error"])
+                for sheet, row_no, cells in workbook_rows(path, bytes(content)):
+                    if sheet in headers:
+                        out.append((book, path, sheet, row_no, headers[sheet], cells, None))
+                    else:
+                        headers[sheet] = cells
+            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, AttributeError, ValueError) as problem:
+                out = [(book, path, None, None, None, None, f"{type(problem).__name__}: {problem}")]
+            yield pd.DataFrame(out, columns=["workbook_id", "path", "sheet", "row_no", "header", "cells", "error"])
 
 
-def _ship_by_value() -> None:
-    """Send this module's task functions to Python workers by value, so the
-    workers need not have the package installed."""
-    import sys
+def _parsed(books: DataFrame) -> DataFrame:
+    # Sent by value, so that workers need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return books.mapInPandas(_parse_books, ROW_SCHEMA)
 
 
 def read_workbook_files(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """Every sheet row of every workbook under ``folder`` (recursively).
+    """Every data row of every workbook file under ``folder`` (recursively).
 
-    Columns: source_file, source_sheet, row_no, cells (text, NULL for empty
-    cells) and error (set, with the other columns NULL, for a file that could
-    not be read).
+    Columns: path, sheet, row_no, header, cells (text, NULL for empty cells) and
+    error (set, with the columns after path NULL, for a file that could not be
+    read). Files are parsed by the task that loads them; none is shuffled.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
-    files = files.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
-    _ship_by_value()
-    return files.mapInPandas(_parse_partition, ROW_SCHEMA)
-
-
-def sheet_tables(rows: DataFrame) -> DataFrame:
-    """Sheet rows with their sheet's header: the first row of each sheet is
-    the header; data rows get ``header`` (names) beside their ``cells``.
-
-    The header of each sheet is found with a grouped ``min`` on row number and
-    joined back by (file, sheet), so no sheet is collected into one task.
-    """
-    good = rows.filter(F.col("error").isNull())
-    first = good.groupBy("source_file", "source_sheet").agg(
-        F.min(F.struct("row_no", "cells")).alias("_h")).select(
-        "source_file", "source_sheet", F.col("_h.row_no").alias("_header_row"), F.col("_h.cells").alias("header"))
-    data = good.join(first, ["source_file", "source_sheet"])
-    return data.filter(F.col("row_no") > F.col("_header_row")).drop("_header_row", "error")
-
-
-def _parse_stored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for book, path, content in zip(batch["workbook_id"], batch["path"], batch["content"]):
-            if content is None or posixpath.basename(path).startswith("~$"):
-                continue
-            headers, out = {}, []
-            try:
-                for sheet, row_no, cells in workbook_rows(path, bytes(content)):
-                    if sheet in headers:
-                        out.append((book, path, sheet, row_no, headers[sheet], cells))
-                    else:
-                        headers[sheet] = cells
-            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, AttributeError, ValueError):
-                continue
-            yield pd.DataFrame(out, columns=["workbook_id", "path", "sheet", "row_no", "header", "cells"])
+             .option("recursiveFileLookup", "true").load(folder))
+    return _parsed(files.select(F.lit(None).cast("long").alias("workbook_id"), "path", "content")).drop("workbook_id")
 
 
 def read_stored_workbooks(workbooks: DataFrame) -> DataFrame:
@@ -165,6 +134,4 @@ def read_stored_workbooks(workbooks: DataFrame) -> DataFrame:
     Each row has its sheet's first row as ``header`` and its row number in the
     sheet. Lock files, sheets without rows and unreadable files give no rows.
     """
-    _ship_by_value()
-    return workbooks.select("workbook_id", "path", "content").mapInPandas(
-        _parse_stored, "workbook_id BIGINT, path STRING, sheet STRING, row_no INT, header ARRAY<STRING>, cells ARRAY<STRING>")
+    return _parsed(workbooks.select("workbook_id", "path", "content")).filter("error is null").drop("error")

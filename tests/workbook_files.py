@@ -1,5 +1,4 @@
-"""Builds .xlsx workbooks from slot_bookings so that the workbook reader has
-files to read: one workbook per source_file, one sheet per source_sheet,
+"""Builds .xlsx workbooks, made up for the tests from slot_bookings: one workbook per source_file, one sheet per source_sheet,
 header row then data rows. A lock file, an empty sheet and a broken file are
 added to exercise the reader's skipping."""
 
@@ -13,9 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.session import checkpoint_root
 from skyledger.sources.tables import read_table
-from skyledger.sources.workbooks import read_workbook_files, sheet_tables
 
 _CT = ('<?xml version="1.0" encoding="UTF-8"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/'
        'content-types"><Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships'
@@ -94,14 +91,3 @@ def land_workbooks(spark: SparkSession, sf_dir: str, folder: str) -> None:
     write_workbook(os.path.join(extra, "sales_empty_sheet.xlsx"), {"Empty": [], "Data": [["a"], ["1"]]})
     with open(os.path.join(extra, "sales_broken.xlsx"), "wb") as f:
         f.write(b"this is not a zip archive")
-
-
-def read_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Land workbooks built from slot_bookings, then read every sheet row."""
-    import uuid
-    folder = f"{checkpoint_root(spark)}/workbooks-{uuid.uuid4().hex}".replace("file:", "")
-    land_workbooks(spark, sf_dir, folder)
-    rows = read_workbook_files(spark, folder)
-    return sheet_tables(rows).select(
-        F.regexp_replace("source_file", "^.*?/(?=workbooks/)", "").alias("source_file"), "source_sheet", "row_no",
-        "header", "cells")
