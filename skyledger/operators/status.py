@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.arrays import as_col
 from skyledger.functions.dates import iso_ntz, minutes_between
+from skyledger.functions.text import norm_code
 
 SCHEDULE = ("struct<scheduledDeparture:string,estimatedActualDeparture:string,"
             "estimatedActualDepartureTitle:string,scheduledArrival:string,"
@@ -126,6 +127,14 @@ def latest_status(statuses: DataFrame, keys=STATUS_KEY) -> DataFrame:
     return latest_per_key(parse_status(statuses), keys, carry=("usable", "st")).filter("usable")
 
 
+def flight_key(flight_number="flight_number", day="departure_date") -> dict[str, Column]:
+    """Status key of a leg: the first two characters of its trimmed upper-case
+    flight number, the rest without leading zeros, and the departure day."""
+    code = norm_code(flight_number)
+    number = F.regexp_replace(F.substring(code, 3, 1 << 20), "^0+", "")
+    return dict(zip(STATUS_KEY, (F.substring(code, 1, 2), number, F.to_date(day))))
+
+
 def first_per_key(df: DataFrame, keys=STATUS_KEY, carry=("raw_json", "fetched_at")) -> DataFrame:
     """The row per key with the smallest ``fetch_id``."""
     best = F.min(F.struct("fetch_id", *carry)).alias("_b")

@@ -11,7 +11,7 @@ from skyledger.functions.text import norm_code
 from skyledger.operators import journeys as J
 from skyledger.operators.claims import missed_connections
 from skyledger.operators.dimensions import SmallDimension, airport_zones, lookup, utc_offset_hours
-from skyledger.operators.status import STATUS_KEY, irregular_flags, latest_status, status_fields
+from skyledger.operators.status import STATUS_KEY, flight_key, irregular_flags, latest_status, status_fields
 from skyledger.sources.stages import StageStore
 from skyledger.sources.tables import read_table
 
@@ -101,10 +101,7 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_legs_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest usable cached status of each leg's flight on its departure day."""
     legs = _t(spark, data_dir, "flight_legs")
-    code = F.upper(F.regexp_replace(F.col("flight_number"), r"^\s+|\s+$", ""))
-    keyed = legs.select("leg_id", F.substring(code, 1, 2).alias("airline_code"),
-                        F.regexp_replace(F.substring(code, 3, 1 << 20), "^0+", "").alias("flight_number"),
-                        F.to_date("departure_date").alias("flight_date"))
+    keyed = legs.select("leg_id", *[c.alias(name) for name, c in flight_key().items()])
     latest = latest_status(_t(spark, data_dir, "status_cache"))
     fields = status_fields()
     flags = irregular_flags()

@@ -1,8 +1,8 @@
 """Cleaning of further booking sources, and one run over all of them.
 
 Every source is brought into one shape: where a row comes from (``source``,
-``source_row`` and ``place``, its order within the source), the carrier
-(``airline``), what besides the slots tells two segments apart (``identity``),
+``source_row`` and ``place``, its order within the source), the ``passenger``, the
+carrier (``airline``), what besides the slots tells two segments apart (``identity``),
 and the lists of flights, dates and airports. One chain of steps then serves any
 mix of sources; route rules follow each source's own list.
 """
@@ -36,13 +36,13 @@ def profile(*sources: str) -> Profile:
     return Profile(name="-".join(sources), key="place", airline="airline", identity=("identity",), route=merged_route({s: ROUTES[s] for s in sources}))
 
 
-def itineraries(rows: DataFrame, source: str, row: Column, number: str, airline: str, identity: tuple[str, ...],
+def itineraries(rows: DataFrame, source: str, row: Column, number: str, airline: str, passenger: str, identity: tuple[str, ...],
                 row_id: Column | None = None, sheet: Column | None = None, row_no: Column | None = None) -> DataFrame:
     """``rows`` with flights, dates and airports in the common shape."""
     place = F.struct(F.col(number).alias("number"), (F.lit("") if sheet is None else sheet).alias("sheet"), (F.lit(0) if row_no is None else row_no).cast("int").alias("row_no"))
     return rows.select(
         F.lit(source).alias("source"), row.cast("string").alias("source_row"), place.alias("place"), (row if row_id is None else row_id).cast("string").alias("id"),
-        F.col(airline).alias("airline"), F.to_json(F.struct(F.lit(source).alias("source"), *(strip_ws(c).alias(c) for c in identity))).alias("identity"),
+        F.col(airline).alias("airline"), F.nullif(strip_ws(F.regexp_replace(passenger, r"\s+", " ")), F.lit("")).alias("passenger"), F.to_json(F.struct(F.lit(source).alias("source"), *(strip_ws(c).alias(c) for c in identity))).alias("identity"),
         "flights", "dates", "airports",
     )
 
@@ -54,12 +54,12 @@ def day_first(date: Column, written: str) -> Column:
 
 def packed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = packed_itineraries(read_table(spark, data_dir, "booking_exports"))
-    return itineraries(rows, "packed", F.col("record_id"), "record_id", "airline_code", PACKED.identity)
+    return itineraries(rows, "packed", F.col("record_id"), "record_id", "airline_code", "pax_name", PACKED.identity)
 
 
 def slot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = built_itineraries(slot_lists(read_table(spark, data_dir, "slot_bookings")))
-    return itineraries(rows, "slot", F.col("booking_id"), "booking_id", "supplier_code", SLOTS.identity)
+    return itineraries(rows, "slot", F.col("booking_id"), "booking_id", "supplier_code", "pax_name", SLOTS.identity)
 
 
 def workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +72,12 @@ def workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "dates": F.array(*(day_first(F.col(f"flight_date{i}"), "yyyy-MM-dd") for i in slots)), "airports": sector_chain("sector"),
     })
     row = F.concat_ws("/", F.col("workbook_id").cast("string"), "sheet", F.col("row_no").cast("string"))
-    return itineraries(rows, "workbook", row, "workbook_id", "carrier", ("passenger", "pnr", "ticket_number"), F.col("row_id"), F.col("sheet"), F.col("row_no"))
+    return itineraries(rows, "workbook", row, "workbook_id", "carrier", "passenger", ("passenger", "pnr", "ticket_number"), F.col("row_id"), F.col("sheet"), F.col("row_no"))
 
 
 def ticket_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = load_ticket_sales(spark, data_dir).withColumn("dates", F.col("dates").cast("array<string>"))
-    return itineraries(rows, "ticket", F.col("sale_id"), "sale_id", "airline_code", ("tk_number", "pax_name"))
+    return itineraries(rows, "ticket", F.col("sale_id"), "sale_id", "airline_code", "pax_name", ("tk_number", "pax_name"))
 
 
 def direct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def direct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "dates": F.array(*(day_first(F.col(f"departure_date{i}"), "yyyy-MM-dd HH:mm") for i in (1, 2))),
         "airports": F.array("airport1", "airport2", "airport3"),
     })
-    return itineraries(rows, "direct", F.col("direct_id"), "direct_id", "airline", ("pax_name", "eticket_no"))
+    return itineraries(rows, "direct", F.col("direct_id"), "direct_id", "airline", "pax_name", ("pax_name", "eticket_no"))
 
 
 ROWS = {"packed": packed_rows, "slot": slot_rows, "workbook": workbook_rows, "ticket": ticket_rows, "direct": direct_rows}
@@ -129,8 +129,9 @@ def clean_direct_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_source(spark, data_dir, "direct").select(F.col("place.number").alias("direct_id"), *LISTS)
 
 
-def claimable_legs_of(spark: SparkSession, data_dir: str, sources: tuple[str, ...]) -> DataFrame:
-    """Legs of eligible itineraries of the given sources with their claim flags.
+def merged_run(spark: SparkSession, data_dir: str, sources: tuple[str, ...] = tuple(ROWS)) -> tuple[DataFrame, DataFrame]:
+    """Itineraries and rejected rows of the given sources, and all their legs with
+    verdict and claim flags.
 
     One run of the chain cleans all sources. The merged itineraries, rejected rows
     and legs are tables that a rerun over the same sources replaces. No source
@@ -142,9 +143,13 @@ def claimable_legs_of(spark: SparkSession, data_dir: str, sources: tuple[str, ..
     kept = keep_cleaned(spark, data_dir, f"merged-{name}", clean_chain(rows, profile(*sources), store, id_col="id")["result"])
     store.drop(*list(store.written))
     airports = read_table(spark, data_dir, "airports")
-    legs = standard_legs(kept.filter(F.col("reason_code").isNull()), airports, "airline", max_legs=5, carry=("source", "source_row"), claim_limits=read_table(spark, data_dir, "claim_limits"))
-    legs = output_table(spark, data_dir, f"merged-{name}-legs").replace(legs)
-    return legs.filter("eu_eligible").select(
+    legs = standard_legs(kept.filter(F.col("reason_code").isNull()), airports, "airline", max_legs=5, carry=("source", "source_row", "passenger"), claim_limits=read_table(spark, data_dir, "claim_limits"))
+    return kept, output_table(spark, data_dir, f"merged-{name}-legs").replace(legs)
+
+
+def claimable_legs_of(spark: SparkSession, data_dir: str, sources: tuple[str, ...]) -> DataFrame:
+    """Legs of eligible itineraries of the given sources with their claim flags."""
+    return merged_run(spark, data_dir, sources)[1].filter("eu_eligible").select(
         "source", "source_row", "leg_no", "departure", "flight_number", "from_airport", "to_airport", "airline_code", "is_time_limit_l1", "is_time_limit_l2")
 
 
