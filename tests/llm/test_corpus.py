@@ -70,22 +70,53 @@ def test_repeated_bytes(documents, nothing):
     assert suffixes.remove_repeated_bytes(nothing).count() == 0
 
 
-def test_repeated_lines(documents, nothing):
-    found, earlier = by_id(lines.remove_repeated_lines(documents)), []
-    for i, text in enumerate(TEXTS):
+def without_repeated_lines(rows):
+    """Texts of (doc_id, text) rows, in order, without lines like an earlier one."""
+    left, earlier = [], []
+    for _, text in rows:
         kept = []
         for line in [] if text is None else text.split("\n"):
-            words = WORD.findall(line)
-            tokens = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))}
-            if not words or not any(len(tokens & t) >= 0.8 * len(tokens | t) for t in earlier):
+            words = set(WORD.findall(line))
+            if not words or not any(len(words & other) >= 0.8 * len(words | other) for other in earlier):
                 kept.append(line)
             if words:
-                earlier.append(tokens)
-        assert found[i].text == (None if text is None else "\n".join(kept))
+                earlier.append(words)
+        left.append(None if text is None else "\n".join(kept))
+    return left
+
+
+@pytest.mark.parametrize("hot", [20_000, 3])
+def test_repeated_lines(documents, nothing, hot):
+    found = by_id(lines.remove_repeated_lines(documents, hot=hot))
+    for i, text in enumerate(without_repeated_lines(enumerate(TEXTS))):
+        assert found[i].text == text
         assert found[i].gram == f"extra {i}"
     assert lines.remove_repeated_lines(nothing).count() == 0
 
 
+def test_lines_with_changed_words(spark):
+    words = [f"v{i}" for i in range(300)]
+    made = [" ".join(RANDOM.choice(words, int(n), replace=False)) for n in RANDOM.integers(1, 40, 60)]
+    for line in made[:40]:
+        changed = line.split()
+        for k in RANDOM.integers(0, len(changed), int(RANDOM.integers(1, 5))):
+            changed[k] = RANDOM.choice(words)
+        made.append(" ".join(changed))
+    rows = list(enumerate(made))
+    for hot in (20_000, 2):
+        found = by_id(lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), hot=hot))
+        assert [found[i].text for i, _ in rows] == without_repeated_lines(rows)
+    twenty = " ".join(words[:20])
+    found = by_id(lines.remove_repeated_lines(spark.createDataFrame([(1, twenty), (2, twenty.replace("v7 ", "other "))], "doc_id long, text string")))
+    assert (found[1].text, found[2].text, found[2].lines_removed) == (twenty, "", 1)
+
+
+def test_lines_of_repeated_rows_and_clashing_columns(spark):
+    rows = [(1, "one line\nof its own", "a", 5), (1, "one line\nof its own", "b", 5), (1, "quite another text\nhere", "c", 5), (2, "here\none line\nlast", "d", 5), (None, "here", "e", 5)]
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, lines string, places int")).collect()
+    assert {(r.lines, r.places, r.text) for r in found} == {("a", 5, rows[0][1]), ("b", 5, rows[1][1]), ("c", 5, rows[2][1]), ("d", 5, "last"), ("e", 5, "here")}
+
+
 def fingerprint(text):
     words = WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
     hashes = [xxh64_intdigest(" ".join(words[i : i + 3]).encode(), 42) for i in range(max(1, len(words) - 2))] if words else []
