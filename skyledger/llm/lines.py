@@ -29,7 +29,9 @@ TOKEN_BITS = 40
 LINES_AT_ONCE = 1 << 16
 PAIRS_AT_ONCE = 1 << 18
 WORDS_PER_BUCKET = 1 << 21
-POSTING = np.dtype([("key", "u8"), ("line", "u8"), ("signature", "u8"), ("size", "u4"), ("place", "u4")])
+#: Sizes and places from LONG on are kept as LONG, and then rule nothing out.
+LONG = 65535
+POSTING = np.dtype([("key", "u4"), ("line", "u8"), ("low", "u8"), ("high", "u8"), ("size", "u2"), ("place", "u2")])
 
 
 def to_steps(counts: np.ndarray) -> np.ndarray:
@@ -98,8 +100,17 @@ def steps_within(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def postings(found: dict[str, np.ndarray], similarity: float, hot: int) -> np.ndarray:
-    """The keys under which each different line meets all lines that resemble it.
+def signatures(found: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """128 bits for each line: whether an odd number of its tokens falls on each.
+    Two sets differ in at least as many tokens as their bits do."""
+    bit = np.uint64(1) << (found["tokens"] & np.uint64(63))
+    upper = (found["tokens"] & np.uint64(64)).astype(bool)
+    return np.bitwise_xor.reduceat(np.where(upper, np.uint64(0), bit), found["first"]), np.bitwise_xor.reduceat(np.where(upper, bit, np.uint64(0)), found["first"])
+
+
+def postings(found: dict[str, np.ndarray], similarity: float, hot: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys under which each different line meets all lines that resemble it,
+    and what is known of the line there.
 
     These are the tokens of its prefix. A token that occurs over ``hot`` times
     is joined with each later one of a prefix that is one token longer: lines
@@ -119,14 +130,15 @@ def postings(found: dict[str, np.ndarray], similarity: float, hot: int) -> np.nd
     rows = np.zeros(len(line), dtype=POSTING)
     key = mixed(found["tokens"][at])
     key[common] = mixed(key[common] + found["tokens"][second[common]])
-    signature = np.bitwise_xor.reduceat(np.uint64(1) << (found["tokens"] & np.uint64(63)), found["first"])
-    rows["key"], rows["line"], rows["signature"], rows["size"], rows["place"] = key, found["line"][line], signature[line], found["size"][line], place
-    return rows
+    low, high = signatures(found)
+    rows["key"], rows["line"], rows["low"], rows["high"] = key >> np.uint64(32), found["line"][line], low[line], high[line]
+    rows["size"], rows["place"] = np.minimum(found["size"][line], LONG), np.minimum(place, LONG)
+    return key, rows
 
 
-def packed(rows: np.ndarray, buckets: int) -> pa.RecordBatch:
+def packed(keys: np.ndarray, rows: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Postings as one row per bucket of keys."""
-    bucket = (rows["key"] % np.uint64(buckets)).astype(np.int64)
+    bucket = (keys % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     which, first = np.unique(bucket[order], return_index=True)
     ends = np.append(first, len(rows)).astype(np.int32) * np.int32(POSTING.itemsize)
@@ -143,7 +155,7 @@ def possible_partners(rows: np.ndarray, similarity: float) -> tuple[np.ndarray,
     if not len(rows):
         return rows["line"], rows["line"]
     group = np.cumsum(np.append(False, rows["key"][1:] != rows["key"][:-1]))
-    size, place, signature = rows["size"].astype(np.int64), rows["place"].astype(np.int64), rows["signature"]
+    size, place, low, high = rows["size"].astype(np.int64), rows["place"].astype(np.int64), rows["low"], rows["high"]
     upto = np.searchsorted(group << 32 | size, group << 32 | np.floor(size / similarity + 1e-9).astype(np.int64), "right")
     partners = upto - np.arange(len(rows)) - 1
     total = np.cumsum(partners)
@@ -154,8 +166,9 @@ def possible_partners(rows: np.ndarray, similarity: float) -> tuple[np.ndarray,
         b = a + 1 + steps_within(partners[lo:hi])
         both = size[a] + size[b]
         around = np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b])
-        most = np.minimum(around, (both - np.bitwise_count(signature[a] ^ signature[b])) // 2)
-        fits = most >= np.ceil(similarity / (1 + similarity) * both - 1e-9)
+        differ = np.bitwise_count(low[a] ^ low[b]).astype(np.int64) + np.bitwise_count(high[a] ^ high[b])
+        fits = np.minimum(around, (both - differ) // 2) >= np.ceil(similarity / (1 + similarity) * both - 1e-9)
+        fits |= size[b] == LONG
         possible[a[fits]] = possible[b[fits]] = True
         lo = hi
     group, line = group[possible], rows["line"][possible]
@@ -183,7 +196,7 @@ def repeated_lines(documents: DataFrame, similarity: float, hot: int) -> DataFra
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch.column("text")):
                 for found in line_tokens(data, offsets, rarity.value):
-                    yield packed(postings(found, similarity, hot), buckets)
+                    yield packed(*postings(found, similarity, hot), buckets)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in sorted_groups(batches, "bucket"):
