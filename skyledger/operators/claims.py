@@ -26,12 +26,23 @@ def fallback_limit(carrier: Column) -> Column:
     return F.coalesce(F.try_element_at(m, carrier), F.lit(0.0))
 
 
-def limit_flags(l1: Column, l2: Column, carrier: Column, departure: Column, as_of: dt.datetime) -> tuple[Column, Column]:
-    """Whether each limit (years) still allows a claim at ``as_of``. If both are 0,
-    the fallback of the carrier takes their place."""
+def limits_in_force(l1: Column, l2: Column, carrier: Column) -> tuple[Column, Column]:
+    """Both limits in years. If both are 0, the fallback of the carrier takes their place."""
     none = (l1 == 0) & (l2 == 0)
+    return tuple(F.when(none, fallback_limit(carrier)).otherwise(limit) for limit in (l1, l2))
+
+
+def limit_flags(l1: Column, l2: Column, carrier: Column, departure: Column, as_of: dt.datetime) -> tuple[Column, Column]:
+    """Whether each limit in force still allows a claim at ``as_of``."""
     days = whole_days_between(departure, F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
-    return tuple(F.when(none, fallback_limit(carrier)).otherwise(limit) >= days / F.lit(365.25) for limit in (l1, l2))
+    return tuple(limit >= days / F.lit(365.25) for limit in limits_in_force(l1, l2, carrier))
+
+
+def last_claim_day(limit: Column, departure: Column) -> Column:
+    """The last day whose midnight is no more than ``limit`` years of whole days
+    after ``departure``. A departure during the day leaves one day more."""
+    days = F.floor(limit * 365.25).cast("int") + (departure > F.date_trunc("day", departure)).cast("int")
+    return F.date_add(departure.cast("date"), days)
 
 
 def itinerary_time_limits(rows: DataFrame, legs: str, max_legs: int, airports: DataFrame, claim_limits: DataFrame,
@@ -51,6 +62,38 @@ def itinerary_time_limits(rows: DataFrame, legs: str, max_legs: int, airports: D
     return out.select(*rows.columns, l1.alias("is_time_limit_l1"), l2.alias("is_time_limit_l2"))
 
 
+def _journey_limits(legs: DataFrame, airports: DataFrame, claim_limits: DataFrame, ties: tuple[str, ...]) -> tuple[DataFrame, list[Column]]:
+    """``legs`` with the limits of their airports, and what a journey's limits
+    follow from: the largest of each (``_j1``, ``_j2``) and its ``_first`` leg."""
+    limits = SmallDimension(airport_limits(airports, claim_limits))
+    fill = {"limit_l1": 0.0, "limit_l2": 0.0}
+    tagged = lookup(legs, limits, norm_code("from_airport"), "o_", fill)
+    tagged = lookup(tagged, limits, norm_code("to_airport"), "d_", fill)
+    tagged = tagged.withColumn("_l1", F.greatest("o_limit_l1", "d_limit_l1")) \
+                   .withColumn("_l2", F.greatest("o_limit_l2", "d_limit_l2"))
+    eligible = F.coalesce(F.col("eu_eligible"), F.lit(False))
+    return tagged, [
+        F.max(F.when(eligible, F.col("_l1"))).alias("_j1"),
+        F.max(F.when(eligible, F.col("_l2"))).alias("_j2"),
+        F.min(F.when(eligible, F.struct("departure", "leg_no", *ties, norm_code("airline_code").alias("c")))).alias("_first"),
+    ]
+
+
+def claim_deadlines(legs: DataFrame, airports: DataFrame, claim_limits: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                    ties: tuple[str, ...] = ()) -> DataFrame:
+    """One row per eligible journey that can still be claimed at ``as_of``: the
+    last day for each limit, by the rules of :func:`claim_time_limits`, and the
+    days left to the earlier one that has not passed. Without a time of
+    departure a journey has no deadline and is left out."""
+    tagged, facts = _journey_limits(legs.where("eu_eligible and connection_id is not null"), airports, claim_limits, ties)
+    journeys = tagged.groupBy("connection_id").agg(F.min("departure").alias("first_departure"), *facts)
+    l1, l2 = (last_claim_day(limit, F.col("_first.departure")) for limit in limits_in_force(F.col("_j1"), F.col("_j2"), F.col("_first.c")))
+    today = F.lit(as_of.date())
+    found = journeys.select("connection_id", "first_departure", l1.alias("deadline_l1"), l2.alias("deadline_l2"))
+    next_one = F.least(*(F.when(F.col(c) >= today, F.col(c)) for c in ("deadline_l1", "deadline_l2")))
+    return found.withColumn("days_left", F.date_diff(next_one, today)).where("days_left is not null")
+
+
 def claim_time_limits(legs: DataFrame, airports: DataFrame, claim_limits: DataFrame,
                       as_of: dt.datetime = DEFAULT_AS_OF, journey: str = "connection_id",
                       ties: tuple[str, ...] = ()) -> DataFrame:
@@ -63,18 +106,9 @@ def claim_time_limits(legs: DataFrame, airports: DataFrame, claim_limits: DataFr
     A flag is true when the limit in years is at least the whole elapsed days
     from that departure to ``as_of``, divided by 365.25.
     """
-    limits = SmallDimension(airport_limits(airports, claim_limits))
-    fill = {"limit_l1": 0.0, "limit_l2": 0.0}
-    tagged = lookup(legs, limits, norm_code("from_airport"), "o_", fill)
-    tagged = lookup(tagged, limits, norm_code("to_airport"), "d_", fill)
-    tagged = tagged.withColumn("_l1", F.greatest("o_limit_l1", "d_limit_l1")) \
-                   .withColumn("_l2", F.greatest("o_limit_l2", "d_limit_l2"))
+    tagged, facts = _journey_limits(legs, airports, claim_limits, ties)
+    out = with_journey_facts(tagged, facts, key=F.col(journey))
     eligible = F.coalesce(F.col("eu_eligible"), F.lit(False))
-    out = with_journey_facts(tagged, [
-        F.max(F.when(eligible, F.col("_l1"))).alias("_j1"),
-        F.max(F.when(eligible, F.col("_l2"))).alias("_j2"),
-        F.min(F.when(eligible, F.struct("departure", "leg_no", *ties, norm_code("airline_code").alias("c")))).alias("_first"),
-    ], key=F.col(journey))
     l1, l2 = limit_flags(F.col("_j1"), F.col("_j2"), F.col("_first.c"), F.col("_first.departure"), as_of)
     return out.select(
         *[c for c in legs.columns if c not in ("is_time_limit_l1", "is_time_limit_l2")],

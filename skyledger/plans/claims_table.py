@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators import claims
 from skyledger.operators.claims import claim_time_limits, missed_connections
 from skyledger.operators.journeys import journey_eligibility
 from skyledger.sources.lasting import output_table
@@ -41,6 +42,13 @@ def update_stored_time_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return legs.select("leg_id", *FLAGS, "updated")
 
 
+def claim_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work list of journeys that can still be claimed, the most urgent first."""
+    legs, airports, limits = (read_table(spark, data_dir, t) for t in ("flight_legs", "airports", "claim_limits"))
+    judged = journey_eligibility(legs, airports).withColumn("departure", F.col("departure_date"))
+    return claims.claim_deadlines(judged, airports, limits, ties=("leg_id",)).orderBy("days_left", "connection_id")
+
+
 def claim_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible journeys within a time limit that were cancelled, diverted,
     delayed or missed a connection, one row each."""
