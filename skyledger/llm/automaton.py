@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm.blocks import text_blocks
 from skyledger.llm.groups import sorted_groups
-from skyledger.llm.repeats import Windows, removed_elements, repeated_places, with_places
+from skyledger.llm.repeats import Windows, keyed, removed_elements, repeated_places, with_places
 from skyledger.sources.tables import table_path
 
 SHARD_ROWS = 1000
@@ -87,7 +87,9 @@ def remove_repeated_passages(documents: DataFrame, size: int = 35) -> DataFrame:
     Words are runs without ASCII white space. Every word in a run of ``size``
     words that also starts anywhere else in the corpus goes; runs are judged on
     the input. ``kept`` has the other words, joined by single spaces. Null texts
-    have no words; rows without doc_id are compared with themselves alone.
+    have no words. Rows of equal doc_id and text are one document, which does not
+    repeat itself; each of them gets its result. Other rows, also without doc_id,
+    are documents of their own. Other columns are left out.
     """
     windows = Windows(size, min(8, size), words=True, keep_first=False, most_in_task=400)
 
@@ -100,7 +102,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = 35) -> DataFrame:
                 hits = [(i, start) for i, passage in enumerate(passages, lo) for start in automaton.repeated(passage, size)]
                 if hits:
                     row, start = np.array(hits).T
-                    yield pa.RecordBatch.from_pydict({"doc_id": pa.array(rows["doc_id"][row]), "at": pa.array(rows["at"][row] + start, pa.int32()), "n": pa.array(np.ones(len(row)), pa.int32())})
+                    yield pa.RecordBatch.from_pydict({"doc": pa.array(rows["doc"][row]), "version": pa.array(rows["version"][row]), "at": pa.array(rows["at"][row] + start, pa.int32()), "n": pa.array(np.ones(len(row)), pa.int32())})
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,8 +119,8 @@ def remove_repeated_passages(documents: DataFrame, size: int = 35) -> DataFrame:
                     "kept_sha256": pa.array([sha256(x).hexdigest() for x in kept]), "kept": pa.array(kept, pa.binary()).cast(pa.string()),
                 })
 
-    documents = documents.select("doc_id", "text")
-    places = repeated_places(documents.where("doc_id is not null"), windows, compare)
+    documents = keyed(documents)
+    places = repeated_places(documents, windows, compare)
     return with_places(documents, places, ["at", "n"]).mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string")
 
 

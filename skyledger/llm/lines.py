@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.bitmap import hash_bitmap, in_bitmap
 from skyledger.llm.blocks import mixed, text_blocks, text_lines, word_hashes, word_spans
 from skyledger.llm.groups import sorted_groups
-from skyledger.llm.repeats import hash_bitmap, in_bitmap
 from skyledger.sources.stages import StageStore
 from skyledger.sources.tables import table_path
 
@@ -207,7 +207,7 @@ def repeated_lines(documents: DataFrame, similarity: float, hot: int) -> DataFra
     met = documents.select("text").mapInArrow(post, "bucket long, rows binary").repartition("bucket").sortWithinPartitions("bucket")
     # Tokens that the same lines share give equal groups, which are compared once.
     groups = stages.write(met.mapInArrow(meet, "members long, line long").distinct(), "groups")
-    wanted = context.broadcast(hash_bitmap(groups.select("line"), lambda batch: iter([batch.column("line").to_numpy().view(np.uint64)]), repeated=False))
+    wanted = context.broadcast(hash_bitmap(groups.select("line"), lambda batch: iter([batch.column("line").to_numpy().view(np.uint64)])))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,9 +2,10 @@
 
 Every window of ``size`` elements has an anchor, the ``gram`` of least hash in
 it, so equal windows share an anchor and neighbouring windows form segments.
-Anchors that occur once settle their windows at once. Segments that occur as a
-whole more than once settle theirs by a count. What is left are the edges of
-repeated passages: segments that share an anchor but not all of their windows.
+A count of all anchors settles the windows of those that occur once. Segments
+that occur as a whole more than once settle theirs by a count. What is left are
+the edges of repeated passages: segments that share an anchor but not all of
+their windows.
 Those are compared window by window, by the caller's method, and by counts
 where too many of them share one anchor.
 """
@@ -33,9 +34,6 @@ from skyledger.llm.blocks import (
 )
 from skyledger.sources.stages import StageStore
 
-SLOT_BITS = 28
-SLOTS_AT_ONCE = 1 << 20
-
 
 @dataclass(frozen=True)
 class Windows:
@@ -75,115 +73,60 @@ class Windows:
         return {"row": row, "gram": grams[anchors], "segment": hashes, "at": starts - at[row], "n": sizes, "again": again, "twice": times[which] > 1}
 
 
-def slots_of(grams: np.ndarray) -> np.ndarray:
-    """The bit of a bitmap that stands for each hash: its low bits, as anchors and
-    prefixes are chosen by their high ones."""
-    return (grams & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
-
-
-def crowded_slots(documents: DataFrame, windows: Windows) -> np.ndarray:
-    """A bitmap of fixed size with every anchor that occurs more than once, and,
-    by chance, some that do not."""
+def keyed(documents: DataFrame) -> DataFrame:
+    """Documents with a key for their rows: ``doc``, which puts rows without doc_id
+    last, and ``version``, a hash of the text. Rows equal in both are one document."""
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    return documents.select(doc.alias("doc"), F.xxhash64("text").alias("version"), "doc_id", "text")
 
-    def anchors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for _, _, data, offsets in text_blocks(batch.column("text")):
-            _, _, at, codes = windows.elements(data, offsets)
-            yield windows.segments(codes, at)["gram"]
 
-    return hash_bitmap(documents.select("text"), anchors)
+def anchors(documents: DataFrame, windows: Windows) -> DataFrame:
+    """The anchor (gram) of every segment, once for each segment of a text."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_blocks(batch.column("text")):
+                _, _, at, codes = windows.elements(data, offsets)
+                found = windows.segments(codes, at)
+                yield pa.RecordBatch.from_pydict({"gram": pa.array(found["gram"][~found["again"]].view(np.int64))})
 
-def _by_part(slots: np.ndarray) -> pa.RecordBatch:
-    """Slots as one row per part of 65,536, in order, each at most twice."""
-    slots = np.sort(slots)
-    slots = slots[np.append([True, True], slots[2:] != slots[:-2])[: len(slots)]]
-    parts, first = np.unique(slots >> 16, return_index=True)
-    offsets = np.append(first, len(slots)).astype(np.int32) * np.int32(2)
-    places = pa.Array.from_buffers(pa.binary(), len(parts), [None, pa.py_buffer(offsets), pa.py_buffer(slots.astype(np.uint16))])
-    return pa.RecordBatch.from_pydict({"part": pa.array(parts, pa.int32()), "places": places})
-
+    return documents.select("text").mapInArrow(run, "gram long")
 
-def hash_bitmap(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], repeated: bool = True) -> np.ndarray:
-    """A bitmap of fixed size with the slots of all hashes that occur, or of those
-    that occur more than once. Tasks pack their slots, so few rows are shuffled."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[np.ndarray] = []
-        for batch in batches:
-            for found in hashes(batch):
-                waiting.append(slots_of(found).astype(np.uint32))
-                if sum(map(len, waiting)) >= SLOTS_AT_ONCE:
-                    yield _by_part(np.concatenate(waiting))
-                    waiting = []
-        if any(map(len, waiting)):
-            yield _by_part(np.concatenate(waiting))
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def bits() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"part": pa.array([last], pa.int32()), "places": pa.array([np.packbits(twice if repeated else once, bitorder="little").tobytes()], pa.binary())})
-
-        last = None
-        for batch in batches:
-            for part, places in zip(*(column.to_pylist() for column in batch.columns)):
-                if part != last:
-                    if last is not None:
-                        yield bits()
-                    last, once, twice = part, np.zeros(1 << 16, dtype=bool), np.zeros(1 << 16, dtype=bool)
-                found = np.frombuffer(places, np.uint16)
-                twice[found[once[found]]] = True
-                twice[found[1:][found[1:] == found[:-1]]] = True
-                once[found] = True
-        if last is not None:
-            yield bits()
-
-    kind = "part int, places binary"
-    parts = rows.mapInArrow(pack, kind).repartition("part").sortWithinPartitions("part").mapInArrow(merge, kind)
-    bitmap = np.zeros((1 << SLOT_BITS) // 8, dtype=np.uint8)
-    for part, places in parts.toLocalIterator():
-        bitmap[part * 8192 : (part + 1) * 8192] = np.frombuffer(places, np.uint8)
-    return bitmap
-
-
-def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes have their bit set."""
-    slots = slots_of(hashes)
-    return (bitmap[slots >> 3] >> (slots & 7) & 1).astype(bool)
-
-
-def candidate_segments(documents: DataFrame, windows: Windows) -> DataFrame:
-    """Segments with crowded anchors, once per document: gram, segment, doc_id, at, n."""
-    bitmap = documents.sparkSession.sparkContext.broadcast(crowded_slots(documents, windows))
+def segments(documents: DataFrame, windows: Windows) -> DataFrame:
+    """Every segment, once for each text: gram, segment, doc, version, at, n."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
+            doc, version = batch.column("doc").to_numpy(), batch.column("version").to_numpy()
             for lo, _, data, offsets in text_blocks(batch.column("text")):
                 _, _, at, codes = windows.elements(data, offsets)
                 found = windows.segments(codes, at)
-                kept = ~found["again"] & in_bitmap(bitmap.value, found["gram"])
+                found = {name: values[~found["again"]] for name, values in found.items()}
+                row = lo + found["row"]
                 yield pa.RecordBatch.from_pydict({
-                    "gram": pa.array(found["gram"][kept].view(np.int64)), "segment": pa.array(found["segment"][kept].view(np.int64)),
-                    "doc_id": pa.array(ids[lo + found["row"][kept]], pa.int64()), "at": pa.array(found["at"][kept], pa.int32()), "n": pa.array(found["n"][kept], pa.int32()),
+                    "gram": pa.array(found["gram"].view(np.int64)), "segment": pa.array(found["segment"].view(np.int64)), "doc": pa.array(doc[row]), "version": pa.array(version[row]),
+                    "at": pa.array(found["at"], pa.int32()), "n": pa.array(found["n"], pa.int32()),
                 })
 
-    return documents.select("doc_id", "text").mapInArrow(run, "gram long, segment long, doc_id long, at int, n int")
+    return documents.select("doc", "version", "text").mapInArrow(run, "gram long, segment long, doc long, version long, at int, n int")
 
 
 def with_places(documents: DataFrame, places: DataFrame, columns: list[str]) -> DataFrame:
     """``documents`` with ``places``: each document's rows of ``places`` as one
     array, null without any."""
-    lists = places.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("places"))
-    return documents.join(lists, "doc_id", "left")
+    lists = places.groupBy("doc", "version").agg(F.collect_set(F.struct(*columns)).alias("places"))
+    return documents.join(lists, ["doc", "version"], "left")
 
 
 def edge_texts(documents: DataFrame, edges: DataFrame, windows: Windows) -> DataFrame:
-    """The text of each edge segment (gram, doc_id, at, text), or, where too many
-    share an anchor (``hot``), the hash of each of its windows (gram, doc_id, at)."""
+    """The text of each edge segment (gram, doc, version, at, text), or, where too
+    many share an anchor (``hot``), the hash of each of its windows, without text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("places")
-            ids = batch.column("doc_id").to_numpy()
+            doc, version = batch.column("doc").to_numpy(), batch.column("version").to_numpy()
             for lo, hi, data, offsets in text_blocks(batch.column("text")):
                 places = lists.slice(lo, hi - lo)
                 flat = places.flatten()
@@ -194,42 +137,42 @@ def edge_texts(documents: DataFrame, edges: DataFrame, windows: Windows) -> Data
                 cold, hot = np.flatnonzero(~hot), np.flatnonzero(hot)
                 whole = data.tobytes()
                 texts = [whole[a:b] for a, b in zip(starts[begin[cold]].tolist(), ends[begin[cold] + n[cold] + windows.size - 2].tolist())]
-                yield pa.RecordBatch.from_pydict({"gram": pa.array(gram[cold]), "doc_id": pa.array(ids[lo + row[cold]], pa.int64()), "at": pa.array(at[cold], pa.int32()), "text": pa.array(texts, pa.binary())})
+                own = lo + row[cold]
+                yield pa.RecordBatch.from_pydict({"gram": pa.array(gram[cold]), "doc": pa.array(doc[own]), "version": pa.array(version[own]), "at": pa.array(at[cold], pa.int32()), "text": pa.array(texts, pa.binary())})
                 if len(hot):
                     step = np.arange(n[hot].sum()) - np.repeat(np.cumsum(n[hot]) - n[hot], n[hot])
                     hashes = window_hashes(codes, windows.size)[np.repeat(begin[hot], n[hot]) + step]
-                    yield pa.RecordBatch.from_pydict({"gram": pa.array(hashes.view(np.int64)), "doc_id": pa.array(np.repeat(ids[lo + row[hot]], n[hot]), pa.int64()), "at": pa.array(np.repeat(at[hot], n[hot]) + step, pa.int32()), "text": pa.nulls(len(step), pa.binary())})
+                    own = np.repeat(lo + row[hot], n[hot])
+                    yield pa.RecordBatch.from_pydict({"gram": pa.array(hashes.view(np.int64)), "doc": pa.array(doc[own]), "version": pa.array(version[own]), "at": pa.array(np.repeat(at[hot], n[hot]) + step, pa.int32()), "text": pa.nulls(len(step), pa.binary())})
 
-    placed = with_places(documents.select("doc_id", "text"), edges, ["at", "n", "gram", "hot"]).where("places is not null")
-    return placed.mapInArrow(run, "gram long, doc_id long, at int, text binary")
+    placed = with_places(documents.select("doc", "version", "text"), edges, ["at", "n", "gram", "hot"]).where("places is not null")
+    return placed.mapInArrow(run, "gram long, doc long, version long, at int, text binary")
 
 
 def repeated_places(documents: DataFrame, windows: Windows, compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
-    """doc_id, first window ``at`` and number ``n`` of repeated windows, apart
-    from segments that one document holds more than once.
+    """doc, version, first window ``at`` and number ``n`` of repeated windows of
+    ``keyed`` documents, apart from segments that one document holds more than once.
 
-    ``compare`` gets edge segments (gram, doc_id, at, text) sorted by anchor and
-    returns the windows among them that are repeats (doc_id, at, n).
+    ``compare`` gets edge segments (gram, doc, version, at, text) in this order and
+    returns the windows among them that are repeats (doc, version, at, n).
     """
     stages = StageStore(documents.sparkSession)
-    found = stages.write(candidate_segments(documents, windows), "segments")
-    first = F.min(F.struct("doc_id", "at")).alias("first")
-    distinct = stages.write(found.groupBy("gram", "segment").agg(F.count(F.lit(1)).alias("times"), first, F.first("n").alias("n")), "distinct")
-    several = distinct.where("times > 1").select("gram", "segment", "first")
-    whole = found.join(several, ["gram", "segment"])
-    if windows.keep_first:
-        whole = whole.where("not (doc_id = first.doc_id and at = first.at)")
-    whole = stages.write(whole.select("doc_id", "at", "n"), "whole")
+    place = ["doc", "version", "at"]
+    later = "not (doc = first.doc and version = first.version and at = first.at)" if windows.keep_first else "true"
+    crowded = anchors(documents, windows).groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    found = stages.write(segments(documents, windows).join(crowded, "gram", "left_semi"), "segments")
+    distinct = stages.write(found.groupBy("gram", "segment").agg(F.min(F.struct(*place)).alias("first"), F.max(F.struct(*place)).alias("last"), F.first("n").alias("n")), "distinct")
+    whole = found.join(distinct.where("first <> last").select("gram", "segment", "first"), ["gram", "segment"]).where(later)
+    whole = stages.write(whole.select(*place, "n"), "whole")
     shared = distinct.groupBy("gram").agg(F.count(F.lit(1)).alias("segments")).where("segments > 1")
-    edges = distinct.join(shared, "gram").select("gram", "first.doc_id", "first.at", "n", (F.col("segments") > windows.most_in_task).alias("hot"))
+    edges = distinct.join(shared, "gram").select("gram", "first.*", "n", (F.col("segments") > windows.most_in_task).alias("hot"))
     texts = stages.write(edge_texts(documents, stages.write(edges, "edges"), windows), "texts")
-    cold = texts.where("text is not null").repartition("gram").sortWithinPartitions("gram", "doc_id", "at").mapInArrow(compare, "doc_id long, at int, n int")
-    hot = texts.where("text is null").select("gram", "doc_id", "at")
-    times = hot.groupBy("gram").agg(F.count(F.lit(1)).alias("times"), first).where("times > 1")
-    hot = hot.join(times, "gram")
-    if windows.keep_first:
-        hot = hot.where("not (doc_id = first.doc_id and at = first.at)")
-    places = stages.write(whole.union(cold).union(hot.select("doc_id", "at", F.lit(1).alias("n"))), "places")
+    cold = texts.where("text is not null").repartition("gram").dropDuplicates(["gram", *place]).sortWithinPartitions("gram", *place)
+    cold = cold.select("gram", *place, "text").mapInArrow(compare, "doc long, version long, at int, n int")
+    hot = texts.where("text is null").select("gram", *place)
+    times = hot.groupBy("gram").agg(F.min(F.struct(*place)).alias("first"), F.max(F.struct(*place)).alias("last")).where("first <> last")
+    hot = hot.join(times, "gram").where(later)
+    places = stages.write(whole.union(cold).union(hot.select(*place, F.lit(1).alias("n"))), "places")
     stages.drop("segments", "distinct", "whole", "edges", "texts")
     return places
 

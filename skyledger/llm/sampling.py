@@ -99,7 +99,8 @@ def decoded(lists: pa.Array, spellings: list[bytes]) -> pa.Array:
 
 
 def _seeded(documents: DataFrame, key: str, seed: int) -> DataFrame:
-    return documents.withColumn("row seed", F.xxhash64(F.lit(seed), F.col(key)))
+    """``documents`` with the rows' seeds last, under a name longer than any other."""
+    return documents.withColumn(" ".join(["seed", *documents.columns]), F.xxhash64(F.lit(seed), F.col(key)))
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", seed: int = 0) -> DataFrame:

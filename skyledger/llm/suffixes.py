@@ -1,9 +1,9 @@
 """Substring dedup of bytes by refining buckets of suffixes.
 
-Suffixes are first put into buckets by their leading bytes; those alone in
-their bucket are settled. The others are told apart by the buckets of later
-offsets: two neighbouring bucket identifiers make the identifier of a bucket
-twice as long, which the next round uses again.
+Suffixes are first put into buckets by their leading eight bytes; those alone in
+their bucket are settled. Each round sorts the others, within their bucket, by
+the bucket of a later offset, and so parts them by twice as many bytes. Buckets
+are updated in place, so later rounds build on all earlier ones.
 """
 
 from __future__ import annotations
@@ -15,20 +15,40 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.llm.blocks import BASE, BYTE_CODES, mixed, text_blocks, window_hashes
+from skyledger.llm.blocks import text_blocks
 from skyledger.llm.groups import sorted_groups
-from skyledger.llm.repeats import Windows, removed_elements, repeated_places, with_places
+from skyledger.llm.repeats import Windows, keyed, removed_elements, repeated_places, with_places
 from skyledger.sources.tables import table_path
 
 
-def refined_buckets(data: np.ndarray, gram: int, size: int) -> np.ndarray:
-    """Bucket of the first ``size`` bytes of every suffix that has as many."""
-    buckets, length = window_hashes(BYTE_CODES[data], gram), gram
+def first_of_run(values: np.ndarray) -> np.ndarray:
+    """For each value, where the run of equal neighbours that it is in begins."""
+    new = np.append(True, values[1:] != values[:-1])[: len(values)]
+    return np.maximum.accumulate(np.where(new, np.arange(len(values)), 0))
+
+
+def refined_buckets(data: np.ndarray, size: int) -> np.ndarray:
+    """Bucket of every suffix by its first ``size`` bytes: where the bucket begins
+    in the order of all suffixes. Only suffixes that have as many bytes count."""
+    n, length = len(data), min(8, size)
+    padded = np.append(data, np.zeros(length, np.uint8)).astype(np.uint64)
+    leading = np.zeros(n, np.uint64)
+    for k in range(length):
+        leading = leading << np.uint64(8) | padded[k : n + k]
+    open_suffixes = np.argsort(leading)
+    buckets = np.arange(n + size)
+    buckets[open_suffixes] = first_of_run(leading[open_suffixes])
     while length < size:
+        members = np.bincount(buckets[:n], minlength=n)
+        open_suffixes = open_suffixes[members[buckets[open_suffixes]] > 1]
         step = min(length, size - length)
-        buckets = mixed(buckets[:-step] * BASE + buckets[step:])
+        keys = buckets[open_suffixes] * (n + size) + buckets[open_suffixes + step]
+        order = np.argsort(keys)
+        open_suffixes, keys = open_suffixes[order], keys[order]
+        own = buckets[open_suffixes]
+        buckets[open_suffixes] = own + first_of_run(keys) - first_of_run(own)
         length += step
-    return buckets
+    return buckets[:n]
 
 
 def remove_repeated_bytes(documents: DataFrame, size: int = 100) -> DataFrame:
@@ -37,26 +57,28 @@ def remove_repeated_bytes(documents: DataFrame, size: int = 100) -> DataFrame:
     Every byte in a run of ``size`` bytes that also starts earlier (in a smaller
     doc_id, or before in the same text) goes; runs are judged on the input and
     never cross documents. ``kept`` holds the other bytes, which may cut
-    characters. Null texts are empty; rows without doc_id are compared with
-    themselves alone.
+    characters. Null texts are empty. Rows of equal doc_id and text are one document,
+    and each of them gets its result. Texts with one doc_id are told apart by a hash,
+    which also orders them; rows without doc_id come last. Other columns are left out.
     """
-    gram = max(1, size // 3)
-    windows = Windows(size, gram, words=False, keep_first=True, most_in_task=8192)
+    windows = Windows(size, max(1, size // 3), words=False, keep_first=True, most_in_task=8192)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sorted_groups(batches, "gram"):
             texts = rows["text"]
             sizes = np.array([len(t) for t in texts])
-            buckets = refined_buckets(np.frombuffer(b"".join(texts), np.uint8), gram, size)
+            buckets = refined_buckets(np.frombuffer(b"".join(texts), np.uint8), size)
             counts = sizes - size + 1
-            step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            own = buckets[np.repeat(np.cumsum(sizes) - sizes, counts) + step]
-            doc, at = np.repeat(rows["doc_id"], counts), np.repeat(rows["at"], counts) + step
-            order = np.lexsort((at, doc, own))
-            later = order[1:][own[order[1:]] == own[order[:-1]]]
-            later.sort()
-            new = np.flatnonzero(np.append(True, (np.diff(later) != 1) | (np.diff(at[later]) != 1))) if len(later) else later
-            yield pa.RecordBatch.from_pydict({"doc_id": pa.array(doc[later[new]]), "at": pa.array(at[later[new]], pa.int32()), "n": pa.array(np.diff(np.append(new, len(later))), pa.int32())})
+            row = np.repeat(np.arange(len(texts)), counts)
+            step = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            own = buckets[(np.cumsum(sizes) - sizes)[row] + step]
+            later = np.ones(len(own), dtype=bool)
+            later[np.unique(own, return_index=True)[1]] = False
+            begins = later & ~np.append(False, later[:-1] & (row[1:] == row[:-1]))
+            new = np.flatnonzero(begins)
+            n = np.bincount(np.cumsum(begins)[later] - 1, minlength=len(new))
+            row = row[new]
+            yield pa.RecordBatch.from_pydict({"doc": pa.array(rows["doc"][row]), "version": pa.array(rows["version"][row]), "at": pa.array(rows["at"][row] + step[new], pa.int32()), "n": pa.array(n, pa.int32())})
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,8 +97,8 @@ def remove_repeated_bytes(documents: DataFrame, size: int = 100) -> DataFrame:
                     "n_spans": pa.array(np.diff(begins[offsets]), pa.int64()), "kept_sha256": pa.array([sha256(x).hexdigest() for x in kept]), "kept": pa.array(kept, pa.binary()),
                 })
 
-    documents = documents.select("doc_id", "text")
-    places = repeated_places(documents.where("doc_id is not null"), windows, compare)
+    documents = keyed(documents)
+    places = repeated_places(documents, windows, compare)
     return with_places(documents, places, ["at", "n"]).mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 

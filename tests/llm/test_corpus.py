@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from skyledger.llm import automaton, fingerprints, language, lines, rules, sampling, suffixes, tiling, token_counts, urls
@@ -70,6 +71,36 @@ def test_repeated_bytes(documents, nothing):
     assert suffixes.remove_repeated_bytes(nothing).count() == 0
 
 
+def test_bucket_order():
+    data = np.frombuffer(b"abracadabra" * 9 + b"x" * 40 + b"abracadabrac" * 3, np.uint8)
+    for size in (3, 8, 13, 30):
+        buckets = suffixes.refined_buckets(data, size)[: len(data) - size + 1]
+        runs = [data[i : i + size].tobytes() for i in range(len(buckets))]
+        assert len(set(zip(buckets.tolist(), runs))) == len(set(buckets.tolist())) == len(set(runs))
+
+
+def test_repeats_among_odd_rows(spark):
+    """Equal rows are one document; other rows of one doc_id, or of none, are not."""
+    words = [f"v{i}" for i in range(400)]
+    passage = " ".join(words[:60])
+    rows = [
+        (1, f"{passage} one"), (1, f"{passage} one"), (2, f"two {passage}"),
+        (3, " ".join(words[100:160])), (3, " ".join(words[100:150])),
+        (None, " ".join(words[200:260])), (None, " ".join(words[200:250])), (None, None), (4, " ".join(words[200:245])),
+        (5, " ".join(words[300:360])), (5, " ".join(words[300:360])),
+    ]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("places", F.lit(1)).withColumn("version", F.lit("b"))
+    found = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in automaton.remove_repeated_passages(documents).collect())
+    assert found == [(0, 0, 0), (0, 50, 50), (0, 60, 50), (1, 61, 60), (1, 61, 60), (2, 61, 60), (3, 50, 50), (3, 60, 50), (4, 45, 45), (5, 60, 0), (5, 60, 0)]
+    found = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in suffixes.remove_repeated_bytes(documents).collect())
+    size = {key: len(" ".join(words[a:b])) for key, a, b in [("first", 0, 60), ("long", 100, 160), ("short", 100, 150), ("part", 200, 245)]}
+    assert [r for r in found if r[0] in (1, 5)] == [(1, size["first"] + 4, 0)] * 2 + [(5, size["long"], 0)] * 2
+    assert [r for r in found if r[0] == 2] == [(2, size["first"] + 4, size["first"])]
+    assert sum(r[2] for r in found if r[0] == 3) == size["short"]
+    assert [r[2] for r in found if r[0] == 4] == [0]
+    assert all(r[2] >= size["part"] for r in found if r[0] == 0 and r[1])
+
+
 def without_repeated_lines(rows):
     """Texts of (doc_id, text) rows, in order, without lines like an earlier one."""
     left, earlier = [], []
