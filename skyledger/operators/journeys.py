@@ -32,9 +32,13 @@ def journey_key(connection="connection_id", leg="leg_id") -> Column:
 
 
 def with_journey_facts(legs: DataFrame, aggs: list[Column], key: Column | None = None) -> DataFrame:
-    """Add journey-level aggregates to every leg (groupBy + join back)."""
-    key = key if key is not None else journey_key()
-    legs = legs.withColumn("_journey", key)
+    """Add journey-level aggregates to every leg (groupBy + join back).
+
+    Without ``key``, legs that bring the column ``_journey``, such as a table bucketed
+    by it, are grouped and joined on that column as it is: neither step shuffles them.
+    """
+    if key is not None or "_journey" not in legs.columns:
+        legs = legs.withColumn("_journey", key if key is not None else journey_key())
     facts = legs.groupBy("_journey").agg(*aggs)
     return legs.join(facts, "_journey", "left")
 

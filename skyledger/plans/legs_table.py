@@ -318,6 +318,15 @@ FROM k LEFT JOIN s USING (airline_code, flight_number, flight_date)
 """
 
 
+def legs_by_journey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of enriched legs that verdicts use, stored in buckets of their
+    journey (``_journey``): any number of verdicts then needs no further shuffle."""
+    legs = _t(spark, data_dir, "flight_legs").select(
+        "leg_id", "connection_id", "leg_no", "from_airport", "to_airport", "last_leg_airport", "airline_code",
+        "operating_flight_no", J.journey_key().alias("_journey"))
+    return StageStore(spark).write_bucketed(legs, "legs-by-journey", "_journey")
+
+
 def eligibility_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journeys whose verdict depends on the carrier rule applied.
 
@@ -325,24 +334,24 @@ def eligibility_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     airline, by operating carrier (stored last destination), by representative
     carrier, and the four-regime rule. One row per journey where they do not
     all agree, so a reviewer can see which rule grants or denies the claim.
-    Each verdict is one grouped pass over the legs; the four are joined per
-    journey (one row each), never per leg pair.
+    The legs are shuffled once, into buckets of their journey; each verdict is
+    then a grouped pass over them, and the four are joined bucket by bucket.
     """
-    legs = _t(spark, data_dir, "flight_legs")
+    legs = legs_by_journey(spark, data_dir)
     airports, airlines = _t(spark, data_dir, "airports"), _t(spark, data_dir, "airlines")
-    journey = F.coalesce(F.col("connection_id"), F.col("leg_id")).alias("journey")
 
-    def per_journey(df, col, name):
-        return df.groupBy(journey).agg(F.bool_or(F.col(col)).alias(name))
+    def per_journey(df, *facts):
+        return df.groupBy("_journey").agg(*facts)
 
-    marketing = per_journey(J.journey_eligibility(legs, airports), "eu_eligible", "by_marketing")
+    marketing = per_journey(J.journey_eligibility(legs, airports), F.bool_or("eu_eligible").alias("by_marketing"),
+                            F.min(F.coalesce("connection_id", "leg_id")).alias("journey"))
     operating = per_journey(J.journey_eligibility(legs, airports, carrier=operating_carrier("operating_flight_no"),
-                                                  last_destination="stored"), "eu_eligible", "by_operating")
-    rep = J.eligibility_by_representative(legs, airports, airlines)
-    representative = rep.groupBy(journey).agg(F.bool_or("eu_eligible").alias("by_representative"),
-                                              F.min("selected_airline_code").alias("selected_airline_code"))
-    regime = per_journey(J.eligibility_by_regime(legs, airports, airlines), "eligible", "by_regime")
-    out = marketing.join(operating, "journey").join(representative, "journey").join(regime, "journey")
+                                                  last_destination="stored"), F.bool_or("eu_eligible").alias("by_operating"))
+    representative = per_journey(J.eligibility_by_representative(legs, airports, airlines),
+                                 F.bool_or("eu_eligible").alias("by_representative"),
+                                 F.min("selected_airline_code").alias("selected_airline_code"))
+    regime = per_journey(J.eligibility_by_regime(legs, airports, airlines), F.bool_or("eligible").alias("by_regime"))
+    out = marketing.join(operating, "_journey").join(representative, "_journey").join(regime, "_journey")
     verdicts = ["by_marketing", "by_operating", "by_representative", "by_regime"]
     agree = F.greatest(*verdicts) == F.least(*verdicts)
     return out.filter(~agree).select("journey", *verdicts, "selected_airline_code")

@@ -47,6 +47,21 @@ class StageStore:
         back = self.spark.read.schema(df.schema).parquet(self.path(name))
         return back.select(*df.columns)
 
+    def write_bucketed(self, df: DataFrame, name: str, key: str) -> DataFrame:
+        """Write ``df`` as stage ``name`` in buckets of column ``key`` and return it.
+
+        Groupings and joins on ``key`` of what comes back need no shuffle. There
+        are as many buckets as the session has shuffle partitions, with one file each.
+        """
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        table = f"stage_{name.replace('-', '_')}_{uuid.uuid4().hex}"
+        dealt = df.repartition(buckets, key).write.bucketBy(buckets, key).mode("overwrite")
+        dealt.saveAsTable(table, format="parquet", path=self.path(name))
+        self.written.append(name)
+        back = self.spark.table(table).select(*df.columns)
+        self.spark.sql(f"DROP TABLE {table}")  # the entry alone; the files lie under the run's folder
+        return back
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

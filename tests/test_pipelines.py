@@ -104,6 +104,13 @@ def test_status_jobs_agree(spark, sf_small):
     assert all(r["p50"] <= r["p90"] <= r["p99"] for r in quant)
 
 
+def test_verdicts_over_bucketed_legs_do_not_shuffle(spark, sf_small):
+    from skyledger.plans import legs_table
+    plan = legs_table.eligibility_disagreements(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
+    assert "hashpartitioning(_journey" not in plan
+
+
 def test_eligibility_disagreements_follow_the_single_verdicts(spark, sf_small):
     from skyledger.plans import legs_table
     legs = read_table(spark, sf_small, "flight_legs").select(
