@@ -208,7 +208,8 @@ def test_quality_rules_learn_a_threshold(spark):
 
 def test_tokens_spell_the_text_and_are_reproducible(documents, nothing):
     vocabulary = load_vocabulary()
-    tokens = sampling.tokenize(documents, vocabulary)
+    tokens = sampling.tokenize(documents.withColumn("row seed", F.lit("kept")), vocabulary)
+    assert tokens.select("row seed").first()[0] == "kept"
     first, again = by_id(tokens), by_id(sampling.tokenize(documents.repartition(2), vocabulary))
     assert all(r.lossless for r in first.values())
     assert {i: r.token_ids for i, r in first.items()} == {i: r.token_ids for i, r in again.items()}
