@@ -104,7 +104,9 @@ def price(levels: list[np.ndarray], a: int, b: int, p: np.ndarray, q: np.ndarray
 
 def compare_groups(rows: pd.DataFrame) -> pd.DataFrame:
     """Price the pairs of groups of part ``low`` with those of part ``high`` on one
-    block of ``width`` terms, of which ``places`` have the counts ``times``."""
+    block of ``width`` terms, of which ``places`` have the counts ``times``.
+    Sources are taken in order, so that all blocks name a pair the same way round."""
+    rows = rows.sort_values("source", ignore_index=True)
     lang, low, high, width = rows.loc[rows.index[0], ["lang", "low", "high", "width"]]
     leaves = np.full((len(rows), 1 << max(int(width) - 1, 0).bit_length()), -1)
     leaves[:, :width] = 0

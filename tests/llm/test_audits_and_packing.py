@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -156,3 +157,11 @@ def test_source_divergence(documents, least_docs, monkeypatch):
     found = divergence.source_divergence(documents, least_docs)
     assert sorted(map(tuple, found.collect())) == plain_divergence(documents.collect(), least_docs, 10)
     assert divergence.source_divergence(documents.where("false"), least_docs).count() == 0
+
+
+def test_blocks_name_pairs_the_same_way_round():
+    rows = pd.DataFrame([("en", s, 0, 0, 0, 2, 2, 5, 2, [0], [n]) for s, n in (("b", 5), ("a", 1), ("c", 3))],
+                        columns=["lang", "source", "part", "low", "high", "width", "terms", "total", "block", "places", "times"])
+    found = divergence.compare_groups(rows).values.tolist()
+    assert [row[1:3] for row in found] == [["a", "b"], ["a", "c"], ["b", "c"]]
+    assert divergence.compare_groups(rows[::-1]).values.tolist() == found
