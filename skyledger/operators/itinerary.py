@@ -264,27 +264,43 @@ def split_pieces(rule: SplitRule) -> Column:
     )
 
 
-def apply_split_rule(df: DataFrame, rule: SplitRule, only: Column | None = None) -> DataFrame:
+def apply_split_rule(df: DataFrame, rule: SplitRule, only: Column | None = None, step: int | None = None) -> DataFrame:
     """Replace each live matching row by its two pieces (new ids, parent_id =
-    the row's id); other rows pass unchanged, as do those outside ``only``."""
-    whole = F.array(F.struct(F.lit(1).alias("part_no"), "flights", "dates", "airports"))
+    the row's id); other rows pass unchanged, as do those outside ``only``.
+
+    With ``step``, the number of this step, the replaced row stays as well:
+    ``_until`` names the step before as the last that has it, and ``_since`` of
+    the pieces this one.
+    """
+    whole = F.struct(F.lit(0).alias("part_no"), "flights", "dates", "airports")
     match = alive() & rule.predicate() & (F.lit(True) if only is None else only)
+    pieces = split_pieces(rule) if step is None else F.concat(split_pieces(rule), F.array(whole))
     keep = [c for c in df.columns if c not in LISTS]
-    out = df.select(*keep, match.alias("_split"), F.explode_outer(F.when(match, split_pieces(rule)).otherwise(whole)).alias("_p"))
+    out = df.select(*keep, match.alias("_split"), F.explode_outer(F.when(match, pieces).otherwise(F.array(whole))).alias("_p"))
+    piece = F.col("_p.part_no") > 0
+    steps = {} if step is None else {
+        "_since": F.when(piece, F.lit(step)).otherwise(F.col("_since")),
+        "_until": F.when(F.col("_split") & ~piece, F.lit(step - 1)).when(~piece, F.col("_until")),
+    }
     return out.select(
-        *[c for c in keep if c not in ("id", "parent_id")],
-        F.when(F.col("_split"), child_id("id", f"route-{rule.name}", "_p.part_no")).otherwise(F.col("id")).alias("id"),
-        F.when(F.col("_split"), F.col("id")).otherwise(F.col("parent_id")).alias("parent_id"),
+        *[c for c in keep if c not in ("id", "parent_id", *steps)],
+        F.when(piece, child_id("id", f"route-{rule.name}", "_p.part_no")).otherwise(F.col("id")).alias("id"),
+        F.when(piece, F.col("id")).otherwise(F.col("parent_id")).alias("parent_id"),
         F.col("_p.flights").alias("flights"), F.col("_p.dates").alias("dates"), F.col("_p.airports").alias("airports"),
+        *(c.alias(name) for name, c in steps.items()),
     )
 
 
-def apply_reject_rule(df: DataFrame, rule: RejectRule, stage: str = "route", only: Column | None = None) -> DataFrame:
-    """Mark live rows matching the rule, of ``only`` if given, with its reason text."""
+def apply_reject_rule(df: DataFrame, rule: RejectRule, stage: str = "route", only: Column | None = None, step: int | None = None) -> DataFrame:
+    """Mark live rows matching the rule, of ``only`` if given, with its reason text.
+    With ``step``, the number of this step, it is the last that has them (``_until``)."""
     hit = alive() & rule.predicate() & (F.lit(True) if only is None else only)
-    return (df.withColumn("stage", F.when(hit, F.lit(stage)).otherwise(F.col("stage")))
-              .withColumn("reason_detail", F.when(hit, F.lit(f"route rule {rule.name}")).otherwise(F.col("reason_detail")))
-              .withColumn("reason_code", F.when(hit, F.lit(rule.reason)).otherwise(F.col("reason_code"))))
+    marks = {
+        "stage": F.when(hit, F.lit(stage)).otherwise(F.col("stage")),
+        "reason_detail": F.when(hit, F.lit(f"route rule {rule.name}")).otherwise(F.col("reason_detail")),
+        "reason_code": F.when(hit, F.lit(rule.reason)).otherwise(F.col("reason_code")),
+    }
+    return df.withColumns(marks if step is None else marks | {"_until": F.when(hit, F.lit(step)).otherwise(F.col("_until"))})
 
 
 # --------------------------------------------------------------------------

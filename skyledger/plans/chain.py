@@ -101,38 +101,58 @@ def merged_route(routes: dict[str, tuple[str, ...]]) -> tuple[dict[str, list[str
 
 
 def route_step(chain: DataFrame, step: str | dict[str, list[str]], profile: Profile, store=None,
-               name: str = "route", only: Column | None = None) -> DataFrame:
-    """Apply one step, to the rows of ``only`` if given."""
+               name: str = "route", only: Column | None = None, number: int | None = None) -> DataFrame:
+    """Apply one step, to the rows of ``only`` if given. ``number`` is the step's
+    place in the route, for rows that note the steps they belong to."""
     if isinstance(step, dict):
-        for rule, sources in step.items():
-            chain = route_step(chain, rule, profile, store, f"{name}-{rule}", F.col("source").isin(*sources))
+        for rule in sorted(step, key="revalidate".__ne__):
+            chain = route_step(chain, rule, profile, store, f"{name}-{rule}", F.col("source").isin(*step[rule]), number)
         return chain
     if step == "revalidate":
         again = chain if only is None else chain.filter(only)
         again = validate_stage(again, profile, stage="route", repeated_airports_first=True, store=store, name=name)
+        if number is not None:
+            again = again.withColumn("_until", F.when(F.col("reason_code").isNotNull(), F.lit(number)))
         return again if only is None else chain.filter(~only).unionByName(again)
+    if number is not None:
+        there = F.col("_until").isNull()
+        only = there if only is None else there & only
     if step in SPLIT_RULES:
-        return apply_split_rule(chain, SPLIT_RULES[step], only)
+        return apply_split_rule(chain, SPLIT_RULES[step], only, number)
     if step in REJECT_RULES:
-        return apply_reject_rule(chain, REJECT_RULES[step], stage="route", only=only)
+        return apply_reject_rule(chain, REJECT_RULES[step], stage="route", only=only, step=number)
     raise ValueError(f"unknown route step {step!r}")
 
 
+def step_result(rows: DataFrame, number: int) -> DataFrame:
+    """What step ``number`` left, from ``rows`` that note the steps they belong to."""
+    found = rows.filter((F.col("_since") <= number) & (F.coalesce("_until", F.lit(number)) >= number))
+    reason = {c: F.when(F.col("_until") == number, F.col(c)) for c in ("stage", "reason_code", "reason_detail")}
+    return found.withColumns(reason).drop("_since", "_until")
+
+
 def route_stage(chain: DataFrame, profile: Profile, store, prefix: str = "route") -> DataFrame:
-    """Run the profile's route steps in order, each written as its own stage.
+    """Run the profile's route steps in order, each readable as its own stage.
 
-    Only live rows go on to the next step. Rejected ones stay in the stage that
-    rejected them and join the result at the end.
+    Most rows pass most steps unchanged. So the steps up to the next validation are
+    one pass, which writes each row once with the first and the last step that has
+    it, rows replaced by their pieces included. Only live rows go on to the next
+    pass; rejected ones join the result at the end.
     """
-    rejected = []
-    for i, step in enumerate(profile.route, start=1):
-        rules = [step] if isinstance(step, str) else list(step)
-        name = f"{prefix}-{i:02d}-{'-'.join(rules)}"
-        chain = store.write(route_step(chain, step, profile, store, name), name)
-        if not all(rule in SPLIT_RULES for rule in rules):
-            rejected.append(chain.filter(F.col("reason_code").isNotNull()))
-            chain = chain.filter(F.col("reason_code").isNull())
-    return reduce(DataFrame.unionByName, rejected, chain)
+    validates = ["revalidate" in ([step] if isinstance(step, str) else step) for step in profile.route]
+    starts = [i for i, again in enumerate(validates) if again or i == 0]
+    done = []
+    for start, end in zip(starts, [*starts[1:], len(profile.route)]):
+        chain = chain.withColumns({"_since": F.lit(start + 1), "_until": F.lit(None).cast("int")})
+        names = {}
+        for i, step in enumerate(profile.route[start:end], start=start + 1):
+            names[i] = f"{prefix}-{i:02d}-{step if isinstance(step, str) else '-'.join(step)}"
+            chain = route_step(chain, step, profile, store, names[i], number=i)
+        rows = store.write(chain, f"{prefix}-{start + 1:02d}-to-{end:02d}")
+        store.views.update({name: step_result(rows, i) for i, name in names.items()})
+        done.append(rows.filter(F.col("reason_code").isNotNull()).drop("_since", "_until"))
+        chain = rows.filter(F.col("reason_code").isNull() & F.col("_until").isNull()).drop("_since", "_until")
+    return reduce(DataFrame.unionByName, done, chain)
 
 
 def clean_chain(source: DataFrame, profile: Profile, store, max_gap_days: int = 1,

@@ -232,7 +232,7 @@ def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of any stage whose parent id names no row that ever existed."""
     run = PackedRun(spark, data_dir, keep_steps=True)
     run.cleaned()
-    # Step outputs only: verdict, reject and combined tables repeat their rows.
+    # Step outputs only, which hold replaced rows as well: verdict, reject and combined tables repeat their rows.
     steps = [name for name in run.store.written
              if name in ("split", "validate") or (name.startswith("route-") and not name.endswith("-verdicts"))]
     frames = [run.store.read(name).select("id", "parent_id") for name in steps]
