@@ -162,26 +162,26 @@ def first_verdict(df: DataFrame, fault_lists: list[Column], live: Column) -> Dat
     return df.withColumn("_vf", first).withColumn("_v", verdict(F.col("_vf"))).drop(*names, "_vf")
 
 
-def mark_duplicates(df: DataFrame, identity: list[str], order: list[str], row_key: str = "id") -> Column | DataFrame:
-    """Add ``_first``: true on the first live row per identity.
-
-    Identity = the named columns plus every flight, date and airport, each
-    trimmed, NULL equal to NULL; the smallest ``order`` tuple wins. The winner
-    per identity is found with a grouped ``min`` (partially aggregated, so a
-    hot identity does not overload one task) and joined back on the unique
-    ``row_key``.
+def segment_identity(identity: list[str]) -> Column:
+    """Digest of what makes two segments the same: the named columns plus every
+    flight, date and airport, each trimmed, NULL equal to NULL."""
+    lists = {f"_{name[0]}": F.transform(name, strip_ws) for name in ("flights", "dates", "airports")}
+    parts = {f"_k{i}": strip_ws(c) for i, c in enumerate(identity)} | lists
+    return F.unhex(F.md5(F.to_json(F.struct(*(c.alias(name) for name, c in parts.items())))))
+
+
+def mark_duplicates(df: DataFrame, order: list[str], row_key: str = "id") -> DataFrame:
+    """Add ``_first``: true on the first valid row of each identity ``_ident``.
+
+    The smallest ``order`` tuple wins. Only digests and keys are grouped (partially
+    aggregated, so a hot identity does not overload one task), and only the
+    identities that occur again are joined to the rows.
     """
-    ident = F.struct(
-        *[strip_ws(c).alias(f"_k{i}") for i, c in enumerate(identity)],
-        F.transform("flights", strip_ws).alias("_f"),
-        F.transform("dates", strip_ws).alias("_d"),
-        F.transform("airports", strip_ws).alias("_a"),
-    )
-    winners = (df.filter(F.col("reason_code").isNull() & F.col("_v").isNull())
-                 .groupBy(ident.alias("_ident"))
-                 .agg(F.min(F.struct(*order, *([] if row_key in order else [row_key]))).alias("_w"))
-                 .select(F.col(f"_w.{row_key}").alias(row_key), F.lit(True).alias("_first")))
-    return df.join(winners, row_key, "left")
+    first = F.min(F.struct(*order, *([] if row_key in order else [row_key])))
+    again = (df.filter(F.col("reason_code").isNull() & F.col("_v").isNull()).groupBy("_ident").agg(first.alias("_w"), F.count(F.lit(1)).alias("_n"))
+               .filter("_n > 1").select("_ident", F.col(f"_w.{row_key}").alias("_winner")))
+    first = F.col("_winner").isNull() | (F.col("_winner") == F.col(row_key))
+    return df.join(again, "_ident", "left").withColumn("_first", first).drop("_ident", "_winner")
 
 
 def validate_itineraries(df: DataFrame, airline_col: str, identity: list[str], order: list[str],
@@ -205,12 +205,13 @@ def validate_itineraries(df: DataFrame, airline_col: str, identity: list[str], o
         checks = default_checks(airline_col, repeated_airports_first, parsed_years="_years")
     df = first_verdict(df, checks, live)
     df = df.drop("_years") if "_years" in df.columns else df
+    df = df.withColumn("_ident", segment_identity(identity))
     if materialize is not None:
         df = materialize(df)
-    df = mark_duplicates(df, identity, order)
+    df = mark_duplicates(df, order)
     failed = live & F.col("_v").isNotNull()
-    dup = live & F.col("_v").isNull() & F.col("_first").isNull()
-    clean = live & F.col("_v").isNull() & F.col("_first").isNotNull()
+    dup = live & F.col("_v").isNull() & ~F.col("_first")
+    clean = live & F.col("_v").isNull() & F.col("_first")
     return (df.withColumn("stage", F.when(failed | dup, F.lit(stage)).otherwise(F.col("stage")))
               .withColumn("reason_detail", F.when(failed, F.col("_v.detail"))
                           .when(dup, F.lit("duplicate segment")).otherwise(F.col("reason_detail")))

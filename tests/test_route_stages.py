@@ -1,5 +1,6 @@
 """Route steps and duplicate segments move each row as little as they can."""
 
+from skyledger.operators.validate import mark_duplicates, segment_identity
 from skyledger.plans.chain import PACKED, route_stage, start_chain
 from skyledger.sources.stages import StageStore
 
@@ -17,3 +18,11 @@ def test_route_steps_between_validations_are_written_once(spark):
     assert sorted(r.record_id for r in result.collect()) == [1, 1, 2]
     # The replaced row stays on record.
     assert store.read("route-01-to-08").filter("id = '1' and _until = 0").count() == 1
+
+
+def test_duplicate_segments_are_found_by_digest(spark):
+    rows = spark.createDataFrame([("a", " x"), ("b", "x"), ("c", None), ("d", ""), ("e", None)], "id string, ticket string").withColumns(
+        {c: F.array(F.lit("1")) for c in ("flights", "dates", "airports")} | {c: F.lit(None).cast("string") for c in ("reason_code", "_v")})
+    found = mark_duplicates(rows.withColumn("_ident", segment_identity(["ticket"])), ["id"])
+    assert {r.id: r["_first"] for r in found.collect()} == {"a": True, "b": False, "c": True, "d": True, "e": False}
+    assert "hashpartitioning(_ident" in found._jdf.queryExecution().executedPlan().toString()
