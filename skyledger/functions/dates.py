@@ -63,15 +63,22 @@ def parse_first(c, formats=BOOKING_DATE_FORMATS, trim: bool = True) -> Column:
 
     No match, an impossible calendar date or NULL input gives NULL.
     """
-    v = strip_ws(as_col(c)) if trim else as_col(c)
+    groups: dict[str, list[str]] = {}
+    for fmt in formats:
+        groups.setdefault(re.sub("[A-Za-z]", "", fmt)[:1], []).append(fmt)
+
     # Read as UTC and counted from the epoch, the wall clock is the same in every
     # session time zone, hours that a zone skips included.
-    attempts = [
-        F.when(v.rlike(shape_regex(fmt)), F.try_to_timestamp(F.concat(v, F.lit(" +00:00")), F.lit(f"{fmt} XXX")))
-        for fmt in formats
-    ]
+    def read(v: Column) -> Column:
+        attempt = lambda fmt: F.when(v.rlike(shape_regex(fmt)), F.try_to_timestamp(F.concat(v, F.lit(" +00:00")), F.lit(f"{fmt} XXX")))
+        # The first separator of a text is that of its format, so only formats with it are tried.
+        return F.coalesce(*(F.when(v.contains(mark), F.coalesce(*map(attempt, same))) for mark, same in groups.items()))
+
+    # As the only element of a list, the text is read and trimmed once for all formats.
+    v = strip_ws(as_col(c)) if trim else as_col(c)
+    found = F.get(F.transform(F.array(v), read), F.lit(0))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return epoch + F.make_dt_interval(secs=F.unix_seconds(F.coalesce(*attempts)))
+    return epoch + F.make_dt_interval(secs=F.unix_seconds(found))
 
 
 def leading_date(c) -> Column:

@@ -1,5 +1,10 @@
 """Route steps and duplicate segments move each row as little as they can."""
 
+from datetime import datetime
+
+from pyspark.sql import functions as F
+
+from skyledger.functions.dates import parse_first
 from skyledger.operators.validate import mark_duplicates, segment_identity
 from skyledger.plans.chain import PACKED, route_stage, start_chain
 from skyledger.sources.stages import StageStore
@@ -26,3 +31,11 @@ def test_duplicate_segments_are_found_by_digest(spark):
     found = mark_duplicates(rows.withColumn("_ident", segment_identity(["ticket"])), ["id"])
     assert {r.id: r["_first"] for r in found.collect()} == {"a": True, "b": False, "c": True, "d": True, "e": False}
     assert "hashpartitioning(_ident" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dates_try_only_formats_with_their_separator(spark):
+    texts = ["2024-03-05 - 06:07", " 5/3/2024 6:07", "3/25/2024", "20240305", "5.3.2024", "Mar 5 2024", "5 March 2024", "2024/03/05", "31-31-2024", "", None]
+    day, at = datetime(2024, 3, 5), datetime(2024, 3, 5, 6, 7)
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", parse_first("t").alias("d"))
+    assert [r.d for r in sorted(rows.collect())] == [at, at, datetime(2024, 3, 25), day, day, day, day, None, None, None, None]
+    assert 'contains' in rows._jdf.queryExecution().optimizedPlan().toString().lower()
