@@ -18,6 +18,7 @@ from skyledger.functions.arrays import as_col, at, longest
 from skyledger.functions.dates import BOOKING_DATE_FORMATS, VALID_YEARS, parse_first
 from skyledger.functions.flights import normalize_flight, repair_scientific
 from skyledger.functions.text import is_blank, not_blank, strip_ws
+from skyledger.operators.dimensions import bounded_broadcast
 
 FAULT = "struct<slot:int,code:string,value:string>"
 
@@ -131,21 +132,46 @@ def verdict(faults: Column) -> Column:
     return F.when(F.size(faults) > 0, F.struct(F.get(faults, 0)["code"].alias("code"), detail.alias("detail")))
 
 
+# Slots in the plain form most bookings have. Each pattern takes only texts that the checks
+# accept as they are; what it leaves out, such as 29 February, is checked in full.
+_YEAR, _TIME = "(?:" + "|".join(map(str, range(VALID_YEARS[0], VALID_YEARS[1] + 1))) + ")", r"(?:[01]\d|2[0-3]):[0-5]\d"
+_MONTH, _DAY = r"(?:0[1-9]|1[0-2])", r"(?:0[1-9]|1\d|2[0-8])"
+PLAIN_FLIGHT = r"\A(?=.{3,8}\z)(?:[A-Z][A-Z0-9]|[0-9][A-Z])[A-Z]?0*[1-9][0-9]*\z"
+PLAIN_DATE = (rf"\A(?:{_YEAR}-(?:{_MONTH}-{_DAY}|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)(?: (?:- )?{_TIME})?"
+              rf"|{_DAY}/{_MONTH}/{_YEAR}(?: {_TIME})?)\z")
+PLAIN_AIRPORT = r"\A[A-Z]{3}\z"
+
+
+def plain_slots() -> Column:
+    """True for rows with as many dates as flights, at least one, and every slot in
+    plain form: no check of single slots or of their count finds a fault there."""
+    every = lambda name, pattern: F.forall(name, lambda x: x.rlike(pattern))
+    plain = every("flights", PLAIN_FLIGHT) & every("dates", PLAIN_DATE) & every("airports", PLAIN_AIRPORT)
+    return F.coalesce((F.size("flights") > 0) & (F.size("flights") == F.size("dates")) & plain, F.lit(False))
+
+
 def default_checks(airline_col: str, repeated_airports_first: bool = False,
-                   parsed_years: str | None = None) -> list[Column]:
+                   parsed_years: str | None = None, plain: str | None = None) -> list[Column]:
     """The ordered fault lists of the validation stage (``parsed_years``:
-    name of a column holding :func:`date_years` of ``dates``)."""
+    name of a column holding :func:`date_years` of ``dates``).
+
+    With ``plain``, the name of a column holding :func:`plain_slots`, checks that
+    find nothing in such rows are left out there and give NULL.
+    """
+    other = F.lit(True) if plain is None else ~F.col(plain)
+    # Without a value that comes twice, plain slots have no equal neighbours.
+    twice = lambda name: other | (F.size(F.array_distinct(name)) < F.size(name))
     checks = [
-        required_slot_faults(),
-        flight_number_faults(),
-        repeated_faults("flights", "FN_CONSECUTIVE_DUPLICATE"),
-        slot_count_faults(),
-        date_faults(parsed_years=F.col(parsed_years) if parsed_years else None),
+        F.when(other, required_slot_faults()),
+        F.when(other, flight_number_faults()),
+        F.when(twice("flights"), repeated_faults("flights", "FN_CONSECUTIVE_DUPLICATE")),
+        F.when(other, slot_count_faults()),
+        F.when(other, date_faults(parsed_years=F.col(parsed_years) if parsed_years else None)),
         airline_code_faults(airline_col),
-        airport_faults(),
+        F.when(other, airport_faults()),
     ]
     if repeated_airports_first:
-        checks.insert(0, repeated_faults("airports", "AP_CONSECUTIVE_DUPLICATE"))
+        checks.insert(0, F.when(twice("airports"), repeated_faults("airports", "AP_CONSECUTIVE_DUPLICATE")))
     return checks
 
 
@@ -170,16 +196,20 @@ def segment_identity(identity: list[str]) -> Column:
     return F.unhex(F.md5(F.to_json(F.struct(*(c.alias(name) for name, c in parts.items())))))
 
 
-def mark_duplicates(df: DataFrame, order: list[str], row_key: str = "id") -> DataFrame:
+def mark_duplicates(df: DataFrame, order: list[str], row_key: str = "id", materialize=None) -> DataFrame:
     """Add ``_first``: true on the first valid row of each identity ``_ident``.
 
     The smallest ``order`` tuple wins. Only digests and keys are grouped (partially
     aggregated, so a hot identity does not overload one task), and only the
-    identities that occur again are joined to the rows.
+    identities that occur again are joined to the rows. If ``materialize`` (frame ->
+    frame) stores these first, their size is known: while they are few, the rows
+    are not shuffled.
     """
     first = F.min(F.struct(*order, *([] if row_key in order else [row_key])))
     again = (df.filter(F.col("reason_code").isNull() & F.col("_v").isNull()).groupBy("_ident").agg(first.alias("_w"), F.count(F.lit(1)).alias("_n"))
                .filter("_n > 1").select("_ident", F.col(f"_w.{row_key}").alias("_winner")))
+    if materialize is not None:
+        again = bounded_broadcast(materialize(again))
     first = F.col("_winner").isNull() | (F.col("_winner") == F.col(row_key))
     return df.join(again, "_ident", "left").withColumn("_first", first).drop("_ident", "_winner")
 
@@ -194,21 +224,23 @@ def validate_itineraries(df: DataFrame, airline_col: str, identity: list[str], o
     that finds a fault sets ``reason_code`` and ``reason_detail``; passing rows
     are de-duplicated (losers get DUPLICATE_SEGMENT); clean rows get flight
     style ``clean_style``. Rows rejected earlier pass through unchanged.
-    ``materialize`` (frame -> frame) may store the verdicts before the
-    de-duplication reads them twice (winners and the join back).
+    ``materialize`` (frame, name -> frame) may store the ``verdicts`` before the
+    de-duplication reads them twice (winners and the join back), and the
+    identities found ``repeated``.
     """
     live = F.col("reason_code").isNull()
     df = df.withColumn("flights", F.when(live, F.transform("flights", lambda f: repair_scientific(f, "loose")))
                        .otherwise(F.col("flights")))
     if checks is None:
-        df = df.withColumn("_years", F.when(live, date_years("dates")))
-        checks = default_checks(airline_col, repeated_airports_first, parsed_years="_years")
-    df = first_verdict(df, checks, live)
-    df = df.drop("_years") if "_years" in df.columns else df
+        df = df.withColumn("_plain", plain_slots())
+        df = df.withColumn("_years", F.when(live & ~F.col("_plain"), date_years("dates")))
+        checks = default_checks(airline_col, repeated_airports_first, parsed_years="_years", plain="_plain")
+    df = first_verdict(df, checks, live).drop("_years", "_plain")
     df = df.withColumn("_ident", segment_identity(identity))
-    if materialize is not None:
-        df = materialize(df)
-    df = mark_duplicates(df, order)
+    if materialize is None:
+        df = mark_duplicates(df, order)
+    else:
+        df = mark_duplicates(materialize(df, "verdicts"), order, materialize=lambda again: materialize(again, "verdicts-repeated"))
     failed = live & F.col("_v").isNotNull()
     dup = live & F.col("_v").isNull() & ~F.col("_first")
     clean = live & F.col("_v").isNull() & F.col("_first")

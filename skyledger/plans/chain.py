@@ -81,7 +81,7 @@ def split_stage(chain: DataFrame, profile: Profile, max_gap_days: int = 1) -> Da
 
 def validate_stage(chain: DataFrame, profile: Profile, stage: str = "validate",
                    repeated_airports_first: bool = False, store=None, name: str = "validate") -> DataFrame:
-    materialize = None if store is None else (lambda df: store.write(df, f"{name}-verdicts"))
+    materialize = None if store is None else (lambda df, part: store.write(df, f"{name}-{part}"))
     return validate_itineraries(chain, profile.airline, list(profile.identity), [profile.key, "part_no", "id"],
                                 stage=stage, repeated_airports_first=repeated_airports_first,
                                 materialize=materialize)

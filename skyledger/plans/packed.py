@@ -234,7 +234,7 @@ def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     run.cleaned()
     # Step outputs only, which hold replaced rows as well: verdict, reject and combined tables repeat their rows.
     steps = [name for name in run.store.written
-             if name in ("split", "validate") or (name.startswith("route-") and not name.endswith("-verdicts"))]
+             if name in ("split", "validate") or (name.startswith("route-") and "-verdicts" not in name)]
     frames = [run.store.read(name).select("id", "parent_id") for name in steps]
     produced = frames[0]
     for f in frames[1:]:
