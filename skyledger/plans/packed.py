@@ -47,8 +47,16 @@ class PackedRun:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def unpacked(self) -> DataFrame:
+        """Itinerary rows as a step of the chain: readable as ``itineraries``, but
+        written only where :meth:`itineraries` asks for the table."""
+        if "itineraries" not in self._cache:
+            self.store.views["itineraries"] = packed_itineraries(self.table("booking_exports"))
+        return self.store.read("itineraries")
+
     def itineraries(self) -> DataFrame:
         if "itineraries" not in self._cache:
+            self.store.views.pop("itineraries", None)
             self._cache["itineraries"] = self.store.write(packed_itineraries(self.table("booking_exports")),
                                                           "itineraries")
         return self._cache["itineraries"]
@@ -61,7 +69,7 @@ class PackedRun:
     def split(self) -> DataFrame:
         """All rows after alignment and the calendar-day split (written)."""
         return self._once("split", lambda: self.store.write(
-            split_stage(start_chain(self.itineraries(), "record_id"), PACKED), "split"))
+            split_stage(start_chain(self.unpacked(), "record_id"), PACKED), "split"))
 
     def validated(self) -> DataFrame:
         """Rows kept by the split, validated and de-duplicated (written)."""
