@@ -131,26 +131,32 @@ def step_result(rows: DataFrame, number: int) -> DataFrame:
     return found.withColumns(reason).drop("_since", "_until")
 
 
-def route_stage(chain: DataFrame, profile: Profile, store, prefix: str = "route") -> DataFrame:
+def route_stage(chain: DataFrame, profile: Profile, store, prefix: str = "route", before: str | None = None) -> DataFrame:
     """Run the profile's route steps in order, each readable as its own stage.
 
     Most rows pass most steps unchanged. So the steps up to the next validation are
     one pass, which writes each row once with the first and the last step that has
     it, rows replaced by their pieces included. Only live rows go on to the next
     pass; rejected ones join the result at the end.
+
+    ``before`` names the step that ``chain`` is the unwritten outcome of. Its rows,
+    rejected ones included, are then written with the first pass and readable by
+    that name; those it rejected are not part of the result.
     """
     validates = ["revalidate" in ([step] if isinstance(step, str) else step) for step in profile.route]
     starts = [i for i, again in enumerate(validates) if again or i == 0]
     done = []
     for start, end in zip(starts, [*starts[1:], len(profile.route)]):
-        chain = chain.withColumns({"_since": F.lit(start + 1), "_until": F.lit(None).cast("int")})
-        names = {}
+        names, rejected = {}, F.lit(None).cast("int")
+        if before is not None and start == 0:
+            names[0], rejected = before, F.when(F.col("reason_code").isNotNull(), F.lit(0))
+        chain = chain.withColumns({"_since": F.lit(min(names, default=start + 1)), "_until": rejected})
         for i, step in enumerate(profile.route[start:end], start=start + 1):
             names[i] = f"{prefix}-{i:02d}-{step if isinstance(step, str) else '-'.join(step)}"
             chain = route_step(chain, step, profile, store, names[i], number=i)
         rows = store.write(chain, f"{prefix}-{start + 1:02d}-to-{end:02d}")
         store.views.update({name: step_result(rows, i) for i, name in names.items()})
-        done.append(rows.filter(F.col("reason_code").isNotNull()).drop("_since", "_until"))
+        done.append(rows.filter(F.col("reason_code").isNotNull() & (F.coalesce("_until", F.lit(1)) > 0)).drop("_since", "_until"))
         chain = rows.filter(F.col("reason_code").isNull() & F.col("_until").isNull()).drop("_since", "_until")
     return reduce(DataFrame.unionByName, done, chain)
 
@@ -159,16 +165,16 @@ def clean_chain(source: DataFrame, profile: Profile, store, max_gap_days: int =
                 id_col: str | None = None, parent_col: str | None = None) -> dict[str, DataFrame]:
     """Split, validate and route stages of one profile.
 
-    Returns the written stage frames: ``split`` (all rows after the date
+    Returns the stage frames as written: ``split`` (all rows after the date
     split), ``validate`` (rows that reached validation), ``route`` (rows that
     reached the route rules) and ``result`` (final clean rows and every
     rejected row, one frame).
     """
     chain = start_chain(source, profile.key, id_col, parent_col)
     split = store.write(split_stage(chain, profile, max_gap_days), "split")
-    validated = store.write(validate_stage(split.filter(F.col("reason_code").isNull()), profile, store=store),
-                            "validate")
-    routed = route_stage(validated.filter(F.col("reason_code").isNull()), profile, store)
+    validated = validate_stage(split.filter(F.col("reason_code").isNull()), profile, store=store)
+    routed = route_stage(validated, profile, store, before="validate")
+    validated = store.read("validate")
     result = (split.filter(F.col("reason_code").isNotNull())
               .unionByName(validated.filter(F.col("reason_code").isNotNull()))
               .unionByName(routed))

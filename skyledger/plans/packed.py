@@ -73,19 +73,28 @@ class PackedRun:
 
     def validated(self) -> DataFrame:
         """Rows kept by the split, validated and de-duplicated (written)."""
-        return self._once("validate", lambda: self.store.write(validate_stage(
-            self.split().filter(F.col("reason_code").isNull()), PACKED, store=self.store), "validate"))
+        return self._once("validate", lambda: self.store.write(self._validation(), "validate"))
+
+    def _validation(self) -> DataFrame:
+        return validate_stage(self.split().filter(F.col("reason_code").isNull()), PACKED, store=self.store)
 
     def routed(self) -> DataFrame:
-        """Clean validated rows after the ordered route rules (each written)."""
-        return self._once("route", lambda: route_stage(
-            self.validated().filter(F.col("reason_code").isNull()), PACKED, self.store))
+        """Clean validated rows after the ordered route rules (each readable)."""
+        return self._once("route", self._route)
+
+    def _route(self) -> DataFrame:
+        if "validate" in self._cache:
+            return route_stage(self.validated().filter(F.col("reason_code").isNull()), PACKED, self.store)
+        routed = route_stage(self._validation(), PACKED, self.store, before="validate")
+        self._cache["validate"] = self.store.read("validate")
+        return routed
 
     def stages(self) -> dict[str, DataFrame]:
+        routed = self.routed()  # first, so that the validated rows are written with it
         result = (self.split().filter(F.col("reason_code").isNotNull())
                   .unionByName(self.validated().filter(F.col("reason_code").isNotNull()))
-                  .unionByName(self.routed()))
-        return {"split": self.split(), "validate": self.validated(), "route": self.routed(), "result": result}
+                  .unionByName(routed))
+        return {"split": self.split(), "validate": self.validated(), "route": routed, "result": result}
 
     def cleaned(self) -> DataFrame:
         """Final clean itineraries and every rejected row (written)."""
