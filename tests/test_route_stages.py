@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import parse_first
-from skyledger.operators.validate import mark_duplicates, segment_identity
-from skyledger.plans.chain import PACKED, route_stage, start_chain
+from skyledger.operators.validate import date_years, default_checks, first_verdict, mark_duplicates, plain_slots, segment_identity
+from skyledger.plans.chain import PACKED, clean_chain, route_stage, start_chain
 from skyledger.sources.stages import StageStore
 
 
@@ -33,6 +33,46 @@ def test_duplicate_segments_are_found_by_digest(spark):
     assert "hashpartitioning(_ident" in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_stay_in_place_while_repeated_identities_are_few(spark, tmp_path):
+    rows = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", "y")], "id string, _ident string").withColumns({c: F.lit(None).cast("string") for c in ("reason_code", "_v")})
+
+    def stored(df):
+        df.write.parquet(str(tmp_path / "again"))
+        return spark.read.parquet(str(tmp_path / "again"))
+
+    found = mark_duplicates(rows, ["id"], materialize=stored)
+    assert {r.id: r["_first"] for r in found.collect()} == {"a": True, "b": False, "c": True}
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_validated_rows_are_written_with_the_first_route_pass(spark):
+    rows = [(1, "BA", "t1", "i1", ["BA1"], ["2024-01-01"], ["AAA", "BBB"]), (2, "BA", "t1", "i1", ["BA1"], ["2024-01-01"], ["AAA", "BBB"]),
+            (3, "BA", "t3", "i3", ["77"], ["2024-01-01"], ["AAA", "BBB"])]
+    rows = spark.createDataFrame(rows, "record_id long, airline_code string, ticket_no string, invoice_refund_id string, flights array<string>, dates array<string>, airports array<string>")
+    store = StageStore(spark)
+    stages = clean_chain(rows, PACKED, store)
+    assert [name for name in store.written if "verdicts" not in name] == ["split", "route-01-to-08", "route-09-to-13"]
+    expected = [(1, None, None), (2, "validate", "DUPLICATE_SEGMENT"), (3, "validate", "FN_PURELY_NUMERIC")]
+    for name in ("validate", "result"):
+        assert sorted((r.record_id, r.stage, r.reason_code) for r in stages[name].collect()) == expected
+    assert [r.record_id for r in stages["route"].collect()] == [1]
+
+
+def test_plain_rows_get_the_verdict_of_the_full_checks(spark):
+    flights = ["BA1", "BA0010", "6E488", "U210", "AB000", "123", "ABC12", "ABCD1", "A1", "BA1234567", "ba1", " BA1", "BA 1", "BA1/BA2", "BA1\n", "", None]
+    dates = ["2024-02-28 - 06:07", "2024-02-29", "2023-02-29", "2024-02-30 06:07", "2024-04-31", "2024-12-31", "31/12/2024 06:07", "12/25/2024", "2014-12-31", "2030-12-31 23:59",
+             "2031-01-01", "2024-01-01 24:00", "2024-01-01 - 6:07", "2024-13-01", "2024-01-01\n", "", None]
+    airports = [["AAA", "BBB"], ["AAA", "AAA"], ["AAA", "aaa"], ["AAA", "BBB", "AAA"], ["AAAA", "BBB"], ["AAA", None], []]
+    rows = [([f], ["2024-01-01"], a) for f in flights for a in airports] + [(["BA1"], [d], ["AAA", "BBB"]) for d in dates]
+    rows += [(["BA1", f], ["2024-01-01"] * n, ["AAA", "BBB", "CCC"]) for f in ("BA1", "ba1", "BA2") for n in (1, 2, 3)] + [([], [], [])]
+    df = spark.createDataFrame([(i, "BA", *row) for i, row in enumerate(rows)], "i int, airline string, flights array<string>, dates array<string>, airports array<string>")
+    df = df.withColumns({"_years": date_years("dates"), "_plain": plain_slots()}).localCheckpoint()
+    for repeated in (False, True):
+        full, short = ({r.i: r["_v"] for r in first_verdict(df, default_checks("airline", repeated, "_years", plain), F.lit(True)).collect()} for plain in (None, "_plain"))
+        assert full == short
+    assert df.filter("_plain").count() > 20
+
+
 def test_dates_try_only_formats_with_their_separator(spark):
     texts = ["2024-03-05 - 06:07", " 5/3/2024 6:07", "3/25/2024", "20240305", "5.3.2024", "Mar 5 2024", "5 March 2024", "2024/03/05", "31-31-2024", "", None]
     day, at = datetime(2024, 3, 5), datetime(2024, 3, 5, 6, 7)
