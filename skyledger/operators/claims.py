@@ -50,15 +50,18 @@ def itinerary_time_limits(rows: DataFrame, legs: str, max_legs: int, airports: D
     """Add the journey's two claim flags to itinerary rows with their own list of
     ``legs``, by the rules of :func:`claim_time_limits` and without a shuffle."""
     limits = SmallDimension(airport_limits(airports, claim_limits))
-    out, found = rows, []
-    for i in range(max_legs + 1):
-        # Leg n flies airport n to n + 1; only airports of flyable legs count.
-        flown = F.exists(legs, lambda leg: leg["leg_no"].isin(i, i + 1))
-        out = lookup(out, limits, F.when(flown, norm_code(F.get("airports", F.lit(i)))), f"_a{i}_", {"limit_l1": 0.0, "limit_l2": 0.0})
-        found.append(f"_a{i}_")
+    # Leg n flies airport n to n + 1; only airports of flyable legs count. What is read from
+    # lists comes first and in columns of its own, so that the joins compare plain values.
+    numbers = F.transform(legs, lambda leg: leg["leg_no"])
+    flown = lambda i: F.array_contains("_numbers", i) | F.array_contains("_numbers", i + 1)
     first = F.array_min(F.transform(legs, lambda leg: F.struct(leg["departure"], leg["leg_no"], norm_code(leg["airline_code"]).alias("c"))))
+    out = rows.withColumns({"_numbers": numbers, "_first": first})
+    found = [f"_a{i}_" for i in range(max_legs + 1)]
+    out = out.withColumns({f"{a}at": F.when(flown(i), norm_code(F.get("airports", F.lit(i)))) for i, a in enumerate(found)}).drop("_numbers")
+    for a in found:
+        out = lookup(out, limits, F.col(f"{a}at"), a, {"limit_l1": 0.0, "limit_l2": 0.0})
     l1, l2 = (F.greatest(*(F.col(f"{a}{limit}") for a in found)) for limit in ("limit_l1", "limit_l2"))
-    l1, l2 = limit_flags(l1, l2, first["c"], first["departure"], as_of)
+    l1, l2 = limit_flags(l1, l2, F.col("_first.c"), F.col("_first.departure"), as_of)
     return out.select(*rows.columns, l1.alias("is_time_limit_l1"), l2.alias("is_time_limit_l2"))
 
 
