@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import parse_first
 from skyledger.operators.validate import date_years, default_checks, first_verdict, mark_duplicates, plain_slots, segment_identity
 from skyledger.plans.chain import PACKED, clean_chain, route_stage, start_chain
+from skyledger.plans.packed import PackedRun
 from skyledger.sources.stages import StageStore
 
 
@@ -79,3 +80,20 @@ def test_dates_try_only_formats_with_their_separator(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", parse_first("t").alias("d"))
     assert [r.d for r in sorted(rows.collect())] == [at, at, datetime(2024, 3, 25), day, day, day, day, None, None, None, None]
     assert 'contains' in rows._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_verdicts_and_clean_rows_have_no_tables_of_their_own(spark, tmp_path):
+    row = dict(source_file="f", ticket_no="t", invoice_refund_id="i", airline_code="BA", pax_name="P", gds_pnr="G", arrival_date=None)
+    rows = [row | dict(record_id=1, flight_number="BA 01/BA2", departure_date="2024-01-01 - 605/2024-01-09", sector="AAA-BBB/BBB-AAA"),
+            row | dict(record_id=2, flight_number="BA1", departure_date="2024-01-01 - 06:05", sector="AAA-BBB"),
+            row | dict(record_id=3, flight_number="77", departure_date="2024-01-01", sector="AAA-BBB"),
+            row | dict(record_id=4, flight_number="", departure_date="2024-01-01", sector=None)]
+    spark.createDataFrame(rows, "record_id long, source_file string, ticket_no string, invoice_refund_id string, airline_code string, pax_name string, gds_pnr string, "
+                                "flight_number string, departure_date string, arrival_date string, sector string").write.parquet(str(tmp_path / "booking_exports.parquet"))
+    run = PackedRun(spark, str(tmp_path), keep_steps=True)
+    found = sorted((r.record_id, r.part_no, r.flights, r.reason_code or "") for r in run.cleaned().collect())
+    assert found == [(1, 1, ["BA1"], ""), (1, 2, ["BA2"], ""), (2, 1, ["BA1"], "DUPLICATE_SEGMENT"), (3, 1, ["77"], "FN_PURELY_NUMERIC"), (4, 1, [], "NO_VALID_FLIGHT_NUMBERS")]
+    assert [name for name in run.store.written if "repeated" not in name] == ["split", "route-01-to-08", "route-09-to-13", "rejects"]
+    assert "_v" not in run.store.read("split").columns
+    run.drop_steps("rejects", "route-09-to-13")
+    assert run.clean_itineraries().count() == 2
