@@ -26,6 +26,9 @@ BOOKING_DATE_FORMATS = (
     "yyyy-MM-dd - HH:mm",
 )
 
+# The form most dates of exports have. A cast reads it as the formats named here do.
+_ISO, _ISO_FORMATS = r"\A[12]\d{3}-\d{2}-\d{2}(?: (?:- )?\d{2}:\d{2})?\z", {"yyyy-M-d", "yyyy-M-d H:m", "yyyy-MM-dd - HH:mm"}
+
 # Scheduled and actual times of enriched legs.
 LEG_TIME_FORMATS = ("yyyy-M-d H:m:s", "M/d/yyyy H:m:s", "M/d/yyyy H:m", "yyyy-M-d H:m")
 
@@ -78,12 +81,15 @@ def parse_first(c, formats=BOOKING_DATE_FORMATS, trim: bool = True) -> Column:
     v = strip_ws(as_col(c)) if trim else as_col(c)
     found = F.get(F.transform(F.array(v), read), F.lit(0))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return epoch + F.make_dt_interval(secs=F.unix_seconds(found))
+    found = epoch + F.make_dt_interval(secs=F.unix_seconds(found))
+    if not _ISO_FORMATS <= set(formats):
+        return found
+    return F.when(v.rlike(_ISO), F.replace(v, F.lit(" - "), F.lit(" ")).try_cast("timestamp_ntz")).otherwise(found)
 
 
 def leading_date(c) -> Column:
     """Calendar date from a leading ``yyyy-MM-dd``; NULL when unreadable."""
-    return F.try_to_date(F.regexp_extract(as_col(c), r"^(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    return F.regexp_extract(as_col(c), r"^(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
 
 
 def iso_ntz(c) -> Column:

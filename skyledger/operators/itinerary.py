@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.arrays import as_col, at
+from skyledger.functions.arrays import as_col, at, holds_each, joined
 from skyledger.functions.dates import leading_date
 from skyledger.functions.flights import normalize_flight
 from skyledger.functions.text import is_blank, list_split, not_blank, remove_ws, strip_ws
@@ -57,11 +57,8 @@ def sector_pairs(c) -> Column:
     parts are trimmed, case is kept, tokens without ``-`` are ignored.
     """
     legs = F.filter(list_split(c), lambda t: t.contains("-"))
-    parts = F.transform(legs, lambda t: F.transform(F.split(t, "-"), strip_ws))
-    return F.when(
-        F.size(legs) > 0,
-        F.concat(F.array(F.get(F.get(parts, 0), 0)), F.transform(parts, lambda p: F.try_element_at(p, F.lit(-1)))),
-    ).otherwise(F.array().cast("array<string>"))
+    origin = F.transform(F.slice(legs, 1, 1), lambda t: strip_ws(F.substring_index(t, "-", 1)))
+    return F.concat(origin, F.transform(legs, lambda t: strip_ws(F.substring_index(t, "-", -1))))
 
 
 def sector_chain(c) -> Column:
@@ -75,11 +72,15 @@ def unpack_packed_exports(df: DataFrame) -> DataFrame:
     Flights lose all inner white space; short ``HMM`` times are padded; the
     sector becomes an airport chain by origin-destination pairs.
     """
+    def times(c):
+        # The tokens are gone through only if some time among them may lack its colon.
+        return F.when(F.col(c).rlike(r"\d-\d{2}\s*-\s*\d{1,4}(?![\d:])"), F.transform(list_split(c), expand_short_time)).otherwise(list_split(c))
+
     return df.select(
         "*",
-        F.transform(list_split("flight_number"), remove_ws).alias("flights"),
-        F.transform(list_split("departure_date"), expand_short_time).alias("dates"),
-        F.transform(list_split("arrival_date"), expand_short_time).alias("arrival_dates"),
+        list_split(remove_ws("flight_number")).alias("flights"),
+        times("departure_date").alias("dates"),
+        times("arrival_date").alias("arrival_dates"),
         sector_pairs("sector").alias("airports"),
     )
 
@@ -93,6 +94,17 @@ def compact(arr) -> Column:
     return F.filter(as_col(arr), lambda x: ~is_blank(x))
 
 
+def normal_flights(style: str) -> Column:
+    """The non-blank ``flights`` in canonical form (:func:`normalize_flight`)."""
+    each = compact(F.transform("flights", lambda f: normalize_flight(f, style)))
+    if style != "alpha":
+        return each
+    # Of upper-case letters and digits only, all flights are read as one text.
+    text = joined("flights")
+    together = F.array_remove(F.split(F.regexp_replace(text, r"\b([A-Z]{1,3})0+(?=[0-9])", "$1"), ","), "")
+    return F.when(text.rlike(r"\A[A-Z0-9,]*\z") & holds_each(text, "flights"), together).otherwise(each)
+
+
 def align_itineraries(df: DataFrame, flight_style: str = "alpha", stage: str = "split") -> DataFrame:
     """Normalise flights, drop blank entries and reject impossible rows.
 
@@ -100,8 +112,7 @@ def align_itineraries(df: DataFrame, flight_style: str = "alpha", stage: str = "
     ``NO_VALID_FLIGHT_NUMBERS``. Kept rows get dates cut to the flight count n
     and airports to n + 1 (fewer airports are accepted).
     """
-    flights = compact(F.transform("flights", lambda f: normalize_flight(f, flight_style)))
-    df = df.withColumn("flights", flights).withColumn("dates", compact("dates")).withColumn("airports", compact("airports"))
+    df = df.withColumn("flights", normal_flights(flight_style)).withColumn("dates", compact("dates")).withColumn("airports", compact("airports"))
     n = F.size("flights")
     reason = (F.when(n > F.size("dates"), F.lit("ROUTE_OVERFLOW"))
               .when(n == 0, F.lit("NO_VALID_FLIGHT_NUMBERS")))
@@ -145,7 +156,7 @@ def split_on_date_gap(df: DataFrame, max_gap_days: int = 1, step: str = "date")
     """
     n = F.size("flights")
     legs = F.when(n >= 2, F.sequence(F.lit(1), n - 1)).otherwise(F.array().cast("array<int>"))
-    staged = df.withColumn("_days", F.transform("dates", leading_date))
+    staged = df.withColumn("_days", F.when(n >= 2, F.transform("dates", leading_date)))
     staged = staged.withColumn("_cuts", F.when(alive(), F.filter(
         legs, lambda i: F.abs(F.datediff(F.get(F.col("_days"), i), F.get(F.col("_days"), i - 1))) > max_gap_days))
         .otherwise(F.array().cast("array<int>")))

@@ -4,7 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import parse_first
+from skyledger.functions.dates import BOOKING_DATE_FORMATS, parse_first
+from skyledger.functions.flights import normalize_flight
+from skyledger.operators.itinerary import compact, normal_flights
 from skyledger.operators.validate import date_years, default_checks, first_verdict, mark_duplicates, plain_slots, segment_identity
 from skyledger.plans.chain import PACKED, clean_chain, route_stage, start_chain
 from skyledger.plans.packed import PackedRun
@@ -97,3 +99,22 @@ def test_verdicts_and_clean_rows_have_no_tables_of_their_own(spark, tmp_path):
     assert "_v" not in run.store.read("split").columns
     run.drop_steps("rejects", "route-09-to-13")
     assert run.clean_itineraries().count() == 2
+
+
+def test_flights_read_as_one_text_are_those_read_one_by_one(spark):
+    # Odd flight texts, made up for the test.
+    lists = [["BA0010", "6E0307", "U2012"], ["BA000", "A01", "ABCD01"], ["BA01,BA02"], ["BA01", None, "", "X0"], [" ba 01", "6.00E+78"], ["12E5", "1E05"], [], [None], ["", ""], [","]]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lists)], "i int, flights array<string>")
+    each = compact(F.transform("flights", lambda f: normalize_flight(f, "alpha")))
+    found = rows.select("i", normal_flights("alpha").alias("text"), each.alias("each")).collect()
+    assert {r.i: r.text for r in found} == {r.i: r.each for r in found}
+
+
+def test_usual_dates_are_cast_to_what_the_formats_read(spark):
+    texts = ["2024-03-05 - 06:07", "2024-03-05 06:07", "2024-02-29", " 2024-03-05 ", "2023-02-29", "2024-13-01 06:07", "2024-03-05 - 24:00", "2024-03-05 -06:07", "2024-03-05\n- 06:07", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    # Each format alone goes through the parser.
+    parsed = F.coalesce(*(parse_first("t", (fmt,)) for fmt in BOOKING_DATE_FORMATS))
+    found = rows.select("i", parse_first("t").alias("cast"), parsed.alias("parsed")).collect()
+    assert {r.i: r.cast for r in found} == {r.i: r.parsed for r in found}
+    assert sum(r.cast is not None for r in found) == 4
