@@ -72,8 +72,7 @@ class PackedRun:
         return self._once("split", lambda: self.store.write(self._pieces(), "split"))
 
     def _pieces(self) -> DataFrame:
-        # Arrival times are those of the whole booking, which pieces of it do not share.
-        return split_stage(start_chain(self.unpacked().drop("arrival_dates"), "record_id"), PACKED)
+        return split_stage(start_chain(self.unpacked(), "record_id"), PACKED)
 
     def _checked(self) -> DataFrame:
         """Rows after the split with their verdicts, written together with the split
