@@ -7,6 +7,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.dimensions import estimated_bytes
+
+# File bytes that are worth a task of their own, and the most that one task should get.
+LEAST_TASK_BYTES, MOST_TASK_BYTES = 256 * 1024, 16 * 1024 * 1024
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` of a stored table dealt evenly over tasks by the column ``key``.
+
+    A file may hold all its rows in one block, which a single task reads. Where each
+    row takes much work, that task, and those of later steps, would do it alone. Small
+    tables stay as they are, and so do those with a file for every core.
+    """
+    size, cores = estimated_bytes(rows) or 0, rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(3 * cores, size // LEAST_TASK_BYTES), size // MOST_TASK_BYTES)
+    return rows.repartition(tasks, key) if tasks > 1 and len(rows.inputFiles()) < cores else rows
+
 
 def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Lenient casts: a value that does not convert becomes NULL."""

@@ -1,7 +1,10 @@
 """Generic table operators."""
 
+from pyspark.sql import functions as F
+
 from skyledger.operators.tables import (apply_updates, assign_ids, cast_columns, find_orphans, merge_sources,
-                                        replace_parents)
+                                        replace_parents, spread)
+from skyledger.plans.packed import PackedRun
 
 
 def test_cast_columns_is_lenient(spark):
@@ -46,3 +49,22 @@ def test_partitioned_stage_rerun_replaces_only_its_partitions(spark):
     again = spark.createDataFrame([(3, "2025-06-02")], "v int, day string")
     out = sorted((r["v"], r["day"]) for r in store.write(again, "by-day", partition_by=["day"]).collect())
     assert out == [(1, "2025-06-01"), (3, "2025-06-02")]
+
+
+def test_rows_of_one_block_are_cleaned_by_several_tasks(spark, tmp_path):
+    # Bookings made up for the test; names that all differ keep the file large.
+    rows = spark.range(30000).select(
+        F.col("id").alias("record_id"), F.lit("f").alias("source_file"), F.col("id").cast("string").alias("ticket_no"), F.lit("i").alias("invoice_refund_id"),
+        F.lit("BA").alias("airline_code"), F.sha2(F.col("id").cast("string"), 256).alias("pax_name"), F.lit("G").alias("gds_pnr"), F.lit("BA1").alias("flight_number"),
+        F.lit("2024-01-01").alias("departure_date"), F.lit(None).cast("string").alias("arrival_date"), F.lit("AAA-BBB").alias("sector"))
+    rows.coalesce(1).write.parquet(str(tmp_path / "booking_exports.parquet"))
+    pieces = PackedRun(spark, str(tmp_path)).split()
+    tasks = pieces.groupBy(F.input_file_name()).count().collect()
+    assert len(tasks) > 4 and sum(t["count"] for t in tasks) == 30000
+    assert max(t["count"] for t in tasks) < 10000
+
+
+def test_small_tables_are_not_spread(spark, tmp_path):
+    spark.range(10).coalesce(1).write.parquet(str(tmp_path / "small"))
+    small = spark.read.parquet(str(tmp_path / "small"))
+    assert spread(small, "id") is small
