@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import remove_ws, strip_ws
-from skyledger.operators.tables import assign_ids
+from skyledger.operators.tables import assign_ids, spread
 from skyledger.sources.lasting import output_table
 from skyledger.sources.sinks import export_table_csv
 from skyledger.sources.stages import StageStore
@@ -42,7 +42,8 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_workbook_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One booking table of all sheets of all workbooks, with its source and an
     id that depends on a row's workbook, sheet and number alone; also written as CSV."""
-    rows = cells_by_name(read_stored_workbooks(read_table(spark, data_dir, "workbooks")), WORKBOOK_COLUMNS)
+    books = spread(read_table(spark, data_dir, "workbooks"), "workbook_id")
+    rows = cells_by_name(read_stored_workbooks(books), WORKBOOK_COLUMNS)
     rows = assign_ids(rows, ["workbook_id", "sheet", "row_no"], "row_id")
     source = F.substring_index("path", "/", -1).alias("source_file")
     merged = output_table(spark, data_dir, "workbook-bookings").replace(rows.select("workbook_id", "sheet", "row_no", "row_id", source, *WORKBOOK_COLUMNS))
@@ -64,7 +65,7 @@ def plain_amount(c: Column) -> Column:
 def load_ticket_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket sales export as a typed table: clean text, dates, fares, and
     slots as lists without gaps."""
-    sales = read_table(spark, data_dir, "ticket_sales")
+    sales = spread(read_table(spark, data_dir, "ticket_sales"), "sale_id")
     texts = [c for c in sales.columns if c != "sale_id"]
     sales = sales.withColumns({c: F.nullif(strip_ws(F.regexp_replace(c, r"\r\n|\r|\n", " ")), F.lit("")) for c in texts})
     slots = lambda name, n, read: F.array_compact(F.array(*[read(F.col(f"{name}{i}")) for i in range(1, n + 1)]))

@@ -18,6 +18,7 @@ from skyledger.functions.dates import parse_first
 from skyledger.functions.text import not_blank, remove_ws, strip_ws
 from skyledger.operators.itinerary import sector_chain
 from skyledger.operators.legs import standard_legs
+from skyledger.operators.tables import spread
 from skyledger.plans.bookings import load_ticket_sales, merge_workbook_bookings
 from skyledger.plans.chain import PACKED, SLOTS, Profile, clean_chain, keep_cleaned, merged_route
 from skyledger.plans.packed import packed_itineraries
@@ -53,12 +54,12 @@ def day_first(date: Column, written: str) -> Column:
 
 
 def packed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = packed_itineraries(read_table(spark, data_dir, "booking_exports"))
+    rows = packed_itineraries(spread(read_table(spark, data_dir, "booking_exports"), "record_id"))
     return itineraries(rows, "packed", F.col("record_id"), "record_id", "airline_code", "pax_name", PACKED.identity)
 
 
 def slot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = built_itineraries(slot_lists(read_table(spark, data_dir, "slot_bookings")))
+    rows = built_itineraries(slot_lists(spread(read_table(spark, data_dir, "slot_bookings"), "booking_id")))
     return itineraries(rows, "slot", F.col("booking_id"), "booking_id", "supplier_code", "pax_name", SLOTS.identity)
 
 
@@ -81,7 +82,7 @@ def ticket_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def direct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = read_table(spark, data_dir, "direct_bookings").withColumns({
+    rows = spread(read_table(spark, data_dir, "direct_bookings"), "direct_id").withColumns({
         "flights": F.array(*(F.nullif(remove_ws(F.col(f"flight_number{i}")), F.lit("")) for i in (1, 2))),
         "dates": F.array(*(day_first(F.col(f"departure_date{i}"), "yyyy-MM-dd HH:mm") for i in (1, 2))),
         "airports": F.array("airport1", "airport2", "airport3"),
