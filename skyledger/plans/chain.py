disrupted_claims_all_sources: read clean itineraries from the last stage only

Symptom: writing the clean itineraries of all booking sources read every stage of the cleaning chain, rejected rows included.
Evidence: on 450,000 packed bookings and the other sources, that one write read 4.9 million rows to keep 0.95 million; the whole job read 16.9 million.
Fix: clean rows are read from the last route pass, which holds all of them; only the table of rejected rows still reads the other stages.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2756 -> 1975 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 11.63 -> 7.30 GB, longest task 48 -> 36 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 10741 -> 9195 s, shuffle 11.27 -> 11.27 GB, spill 0.00 -> 0.00 GB, read 68.95 -> 43.24 GB, longest task 71 -> 62 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2599 -> 2341 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 11.64 -> 7.30 GB, longest task 47 -> 40 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -177,7 +177,8 @@ def clean_chain(source: DataFrame, profile: Profile, store, max_gap_days: int =
     Returns the stage frames as written: ``split`` (all rows after the date
     split), ``validate`` (rows that reached validation), ``route`` (rows that
     reached the route rules) and ``result`` (final clean rows and every
-    rejected row, one frame).
+    rejected row, one frame). ``clean`` and ``rejected`` are the two parts of
+    ``result``; the clean rows are read from the last stage alone.
     """
     chain = start_chain(source, profile.key, id_col, parent_col)
     checked = store.write(check_stage(split_stage(chain, profile, max_gap_days), profile), "split")
@@ -185,19 +186,25 @@ def clean_chain(source: DataFrame, profile: Profile, store, max_gap_days: int =
     validated = settle_stage(checked.filter(F.col("reason_code").isNull()), profile, store)
     if profile.route:
         routed = route_stage(validated, profile, store, before="validate")
-        validated = store.read("validate")
+        validated, clean = store.read("validate"), store.read("route-clean")
     else:
         validated = store.write(validated, "validate")
-        routed = validated.filter(F.col("reason_code").isNull())
+        routed = clean = validated.filter(F.col("reason_code").isNull())
     result = (split.filter(F.col("reason_code").isNotNull())
               .unionByName(validated.filter(F.col("reason_code").isNotNull()))
               .unionByName(routed))
-    return {"split": split, "validate": validated, "route": routed, "result": result}
+    return {"split": split, "validate": validated, "route": routed, "result": result,
+            "clean": clean, "rejected": result.filter(F.col("reason_code").isNotNull())}
 
 
 def keep_cleaned(spark: SparkSession, data_dir: str, name: str, result: DataFrame) -> DataFrame:
     """Replace the job's lasting tables of clean itineraries and of rejected rows
     by those of ``result``, and return both together."""
-    clean = output_table(spark, data_dir, f"{name}-itineraries").replace(result.filter(F.col("reason_code").isNull()))
-    rejects = output_table(spark, data_dir, f"{name}-rejects").replace(result.filter(F.col("reason_code").isNotNull()))
-    return clean.unionByName(rejects)
+    return keep_parts(spark, data_dir, name, result.filter(F.col("reason_code").isNull()), result.filter(F.col("reason_code").isNotNull()))
+
+
+def keep_parts(spark: SparkSession, data_dir: str, name: str, clean: DataFrame, rejected: DataFrame) -> DataFrame:
+    """:func:`keep_cleaned` for clean and rejected rows that are read from stages of
+    their own, so that neither table's write reads what only the other needs."""
+    kept = output_table(spark, data_dir, f"{name}-itineraries").replace(clean.select(*rejected.columns))
+    return kept.unionByName(output_table(spark, data_dir, f"{name}-rejects").replace(rejected))

@@ -20,7 +20,7 @@ from skyledger.operators.itinerary import sector_chain
 from skyledger.operators.legs import standard_legs
 from skyledger.operators.tables import spread
 from skyledger.plans.bookings import load_ticket_sales, merge_workbook_bookings
-from skyledger.plans.chain import PACKED, SLOTS, Profile, clean_chain, keep_cleaned, merged_route
+from skyledger.plans.chain import PACKED, SLOTS, Profile, clean_chain, keep_cleaned, keep_parts, merged_route
 from skyledger.plans.packed import packed_itineraries
 from skyledger.plans.slots import built_flight, built_itineraries, slot_lists
 from skyledger.sources.lasting import output_table
@@ -141,7 +141,8 @@ def merged_run(spark: SparkSession, data_dir: str, sources: tuple[str, ...] = tu
     store, name = StageStore(spark), "-".join(sources)
     rows = reduce(DataFrame.unionByName, (ROWS[source](spark, data_dir) for source in sources))
     rows = rows.withColumn("id", F.concat_ws("/", "source", "id"))
-    kept = keep_cleaned(spark, data_dir, f"merged-{name}", clean_chain(rows, profile(*sources), store, id_col="id")["result"])
+    stages = clean_chain(rows, profile(*sources), store, id_col="id")
+    kept = keep_parts(spark, data_dir, f"merged-{name}", stages["clean"], stages["rejected"])
     store.drop(*list(store.written))
     airports = read_table(spark, data_dir, "airports")
     legs = standard_legs(kept.filter(F.col("reason_code").isNull()), airports, "airline", max_legs=5, carry=("source", "source_row", "passenger"), claim_limits=read_table(spark, data_dir, "claim_limits"))

@@ -59,6 +59,9 @@ def test_validated_rows_are_written_with_the_first_route_pass(spark):
     for name in ("validate", "result"):
         assert sorted((r.record_id, r.stage, r.reason_code) for r in stages[name].collect()) == expected
     assert [r.record_id for r in stages["route"].collect()] == [1]
+    assert [r.record_id for r in stages["clean"].collect()] == [1]
+    assert sorted(r.record_id for r in stages["rejected"].collect()) == [2, 3]
+    assert {file.split("/")[-2] for file in stages["clean"].inputFiles()} == {"route-09-to-13"}
 
 
 def test_plain_rows_get_the_verdict_of_the_full_checks(spark):
