@@ -64,6 +64,20 @@ def test_validated_rows_are_written_with_the_first_route_pass(spark):
     assert {file.split("/")[-2] for file in stages["clean"].inputFiles()} == {"route-09-to-13"}
 
 
+def test_rejected_rows_are_read_once_from_each_stage(spark):
+    places = [["AAA", "BBB"], ["AAA", "BBB"], ["AAA", "BBB", "CCC", "AAA"], ["AAA", "BBB", "CCC", "DDD", "EEE", "FFF"], ["AAA", "BBB"], None]
+    flights = [[f"BA{i}" for i in range(1, len(a or [1]))] for a in places]
+    flights[4] = ["77"]
+    rows = [(i, "BA", "t", None, f, ["2024-01-01"] * len(f), a) for i, (f, a) in enumerate(zip(flights, places))]
+    rows = spark.createDataFrame(rows, "record_id long, airline_code string, ticket_no string, invoice_refund_id string, flights array<string>, dates array<string>, airports array<string>")
+    stages = clean_chain(rows, PACKED, StageStore(spark))
+    found = lambda df: sorted(str(r) for r in df.select(*stages["result"].columns).collect())
+    assert found(stages["rejected"]) == found(stages["result"].filter("reason_code is not null"))
+    assert {r.stage for r in stages["rejected"].collect()} == {"split", "validate", "route"}
+    assert found(stages["clean"]) == found(stages["result"].filter("reason_code is null"))
+    assert stages["rejected"]._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 3
+
+
 def test_plain_rows_get_the_verdict_of_the_full_checks(spark):
     flights = ["BA1", "BA0010", "6E488", "U210", "AB000", "123", "ABC12", "ABCD1", "A1", "BA1234567", "ba1", " BA1", "BA 1", "BA1/BA2", "BA1\n", "", None]
     dates = ["2024-02-28 - 06:07", "2024-02-29", "2023-02-29", "2024-02-30 06:07", "2024-04-31", "2024-12-31", "31/12/2024 06:07", "12/25/2024", "2014-12-31", "2030-12-31 23:59",
